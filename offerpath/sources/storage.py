@@ -1,0 +1,104 @@
+"""File metadata operations on whatever file system Spark itself reads: HDFS, S3 or local."""
+
+import posixpath
+import re
+import uuid
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+
+
+class Entry(NamedTuple):
+    name: str
+    path: str
+    is_folder: bool
+
+
+def literal_path(path: str) -> str:
+    """Escape the characters that Spark's readers would take for a glob pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+class Storage:
+    """The session's Hadoop file systems. Only names and small notes pass through here."""
+
+    def __init__(self, spark: SparkSession):
+        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._configuration = spark._jsc.hadoopConfiguration()
+
+    def _resolve(self, path: str):
+        resolved = self._path_class(path)
+        return resolved.getFileSystem(self._configuration), resolved
+
+    def qualified(self, path: str) -> str:
+        """The absolute form of a path, with its scheme."""
+        system, resolved = self._resolve(path)
+        return system.makeQualified(resolved).toString()
+
+    def exists(self, path: str) -> bool:
+        system, resolved = self._resolve(path)
+        return system.exists(resolved)
+
+    def entries(self, path: str) -> list[Entry]:
+        """What lies directly in a folder, by name. A file lists itself; a missing path nothing."""
+        system, resolved = self._resolve(path)
+        if not system.exists(resolved):
+            return []
+        found = []
+        for status in system.listStatus(resolved):
+            location = status.getPath().toString()
+            found.append(Entry(posixpath.basename(location), location, status.isDirectory()))
+        return sorted(found)
+
+    def make_folder(self, path: str) -> None:
+        system, resolved = self._resolve(path)
+        system.mkdirs(resolved)
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder. The target must not exist yet."""
+        system, destination = self._resolve(target)
+        if system.exists(destination):
+            raise FileExistsError(target)
+        system.mkdirs(destination.getParent())
+        if not system.rename(self._path_class(source), destination):
+            raise OSError(f"Could not move {source} to {target}")
+
+    def read_note(self, path: str) -> str:
+        """The text of a small file."""
+        system, resolved = self._resolve(path)
+        stream = system.open(resolved)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_note(self, path: str, text: str) -> None:
+        """Create a small file that appears with its whole text or not at all."""
+        draft = posixpath.join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}")
+        system, resolved = self._resolve(draft)
+        stream = system.create(resolved, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.move(draft, path)
+
+    def temporary_folder(self, parent: str) -> "TemporaryFolder":
+        """Make a new, uniquely named folder below ``parent``."""
+        path = f"{parent}/{uuid.uuid4().hex}"
+        return TemporaryFolder(path, *self._resolve(path))
+
+
+class TemporaryFolder:
+    """A folder made by this application and gone, at the latest, when the application ends."""
+
+    def __init__(self, path: str, system, resolved):
+        self.path = path
+        self._system = system
+        self._resolved = resolved
+        system.mkdirs(resolved)
+        system.deleteOnExit(resolved)
+
+    def remove(self) -> None:
+        self._system.delete(self._resolved, True)
+        self._system.cancelDeleteOnExit(self._resolved)

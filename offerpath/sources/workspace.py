@@ -1,0 +1,67 @@
+"""Working space in the cluster's shared checkpoint folder.
+
+Intermediate results that are read more than once are written there as Parquet. That cuts their
+lineage, survives the loss of any executor, and gives the planner their true size.
+"""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
+
+from offerpath.checks import InputError
+from offerpath.sources.storage import Storage, TemporaryFolder
+
+_scoped_scratch: ContextVar[TemporaryFolder | None] = ContextVar("scoped_scratch", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise InputError("Set spark.checkpoint.dir to a folder that all executors can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="offerpath-"))
+        folder = context.getCheckpointDir()
+    return folder.rstrip("/")
+
+
+def new_job_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that no other run uses. What is written there stays."""
+    return f"{shared_folder(spark)}/offerpath-jobs/{purpose}-{uuid.uuid4().hex}"
+
+
+def _new_scratch(spark: SparkSession) -> TemporaryFolder:
+    return Storage(spark).temporary_folder(f"{shared_folder(spark)}/offerpath-scratch")
+
+
+_session_scratch = cache(_new_scratch)
+
+
+def materialise(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and return a scan of the result, in ``session`` if one is given.
+
+    The files last until the enclosing `scratch_scope` or else the application ends.
+    """
+    spark = session or rows.sparkSession
+    scratch = _scoped_scratch.get() or _session_scratch(spark)
+    path = f"{scratch.path}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free what `materialise` writes inside the block, so that endless jobs don't pile it up."""
+    scratch = _new_scratch(spark)
+    token = _scoped_scratch.set(scratch)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(token)
+        scratch.remove()
