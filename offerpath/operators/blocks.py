@@ -20,7 +20,11 @@ BORROWED = "_borrowed"
 
 # Session setting: the smallest block worth a task. Groups below twice this size stay whole.
 BLOCK_ROWS_SETTING = "spark.offerpath.blockRows"
-DEFAULT_BLOCK_ROWS = 100_000
+_DEFAULT_BLOCK_ROWS = 50_000
+
+# Session setting: input up to this size fits one task as a whole, so it is not even sampled.
+SMALL_INPUT_SETTING = "spark.offerpath.smallInputBytes"
+_DEFAULT_SMALL_INPUT = 4 * 2**20
 
 # The most cuts over all groups. It bounds every broadcast in this module and in `ordering`;
 # on larger input the blocks grow instead.
@@ -78,14 +82,44 @@ class Cuts:
         return located
 
 
+def _setting(rows: DataFrame, name: str, default: int) -> int:
+    return int(rows.sparkSession.conf.get(name, str(default)))
+
+
+def _is_small(rows: DataFrame) -> bool:
+    """Goes by the size estimate on which Spark bases its own decisions to broadcast."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= _setting(rows, SMALL_INPUT_SETTING, _DEFAULT_SMALL_INPUT)
+
+
+def _sample(rows: DataFrame) -> tuple[DataFrame, int]:
+    """A thin sample, and its *stride*: the number of sampled rows that stand for one block."""
+    block_rows = _setting(rows, BLOCK_ROWS_SETTING, _DEFAULT_BLOCK_ROWS)
+    stride = min(_SAMPLES_PER_BLOCK, block_rows)
+    return rows.sample(stride / block_rows, _SAMPLE_SEED), stride
+
+
+def _long_groups(sample: DataFrame, keys: Sequence[str], stride: int) -> DataFrame:
+    sizes = sample.groupBy(*keys).agg(F.count("*").alias("_sampled"))
+    return sizes.where(F.col("_sampled") >= 2 * stride)
+
+
+def has_long_groups(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some key has more rows than a task should get at once."""
+    if _is_small(rows):
+        return False
+    sample, stride = _sample(rows.select(*keys))
+    return not _long_groups(sample, keys, stride).isEmpty()
+
+
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
     """Choose cuts for the long groups in one scan of ``rows``; None if no group is long."""
-    block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-    stride = min(_SAMPLES_PER_BLOCK, block_rows)
-    sample = rows.select(*keys, *order).sample(stride / block_rows, _SAMPLE_SEED).persist()
+    if _is_small(rows):
+        return None
+    sample, stride = _sample(rows.select(*keys, *order))
+    sample.persist()
     try:
-        sizes = sample.groupBy(*keys).agg(F.count("*").alias("_sampled"))
-        long_groups = sizes.where(F.col("_sampled") >= 2 * stride)
+        long_groups = _long_groups(sample, keys, stride)
         sampled = long_groups.agg(F.sum("_sampled")).first()[0]
         if not sampled:
             return None

@@ -7,16 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerpath.checks import InputError
-from offerpath.operators.iteration import repeat
+from offerpath.operators.iteration import Edges, repeat
 from offerpath.operators.joins import lookup
 from offerpath.operators.rewards import Rewards
 from offerpath.operators.transitions import END_MARKER, PAIR
-from offerpath.operators.values import (
-    DEFAULT_SETTINGS,
-    FitSettings,
-    edge_table,
-    with_continuations,
-)
+from offerpath.operators.values import DEFAULT_SETTINGS, FitSettings, store_edges
 from offerpath.sources.workspace import materialise
 
 _SWEEPS_PER_ESTIMATE = 4
@@ -35,17 +30,17 @@ def expected_values(
 
     Unlike an action value, this averages over the next moves instead of taking the best one.
     """
-    edges = edge_table(probabilities, rewards, settings.default_reward, keep=["probability"])
+    edges = store_edges(probabilities, rewards, settings.default_reward, keep=["probability"])
     ahead = float(settings.discount) * F.coalesce("value", F.lit(0.0))
 
     def sweep(values: DataFrame) -> DataFrame:
         return (
-            with_continuations(edges, values)
+            edges.with_states(values)
             .groupBy(F.col("antecedent").alias("state"))
             .agg(F.sum(F.col("gain") + F.col("probability") * ahead).alias("value"))
         )
 
-    states = _all_states(edges)
+    states = _all_states(edges.rows)
     values = repeat(sweep, states.withColumn("value", F.lit(0.0)), settings.depth)
     return lookup(states, values, ["state"]).withColumn("value", F.coalesce("value", F.lit(0.0)))
 
@@ -56,7 +51,7 @@ def remaining_items(probabilities: DataFrame, max_moves: int = 10) -> DataFrame:
     A transaction ends at the end marker or at an item that no move leaves.
     """
     from_items = probabilities.where(F.col("antecedent") != END_MARKER)
-    edges = materialise(from_items.select(*PAIR, "probability"))
+    edges = Edges(materialise(from_items.select(*PAIR, "probability")))
     ends = F.coalesce("end_chance", F.lit(1.0))
     enters_item = (F.col("consequent") != END_MARKER).cast("double")
     items = enters_item + F.coalesce("expected_items", F.lit(0.0))
@@ -67,7 +62,7 @@ def remaining_items(probabilities: DataFrame, max_moves: int = 10) -> DataFrame:
 
     def sweep(outlook: DataFrame) -> DataFrame:
         return (
-            with_continuations(edges, outlook)
+            edges.with_states(outlook)
             .groupBy(F.col("antecedent").alias("state"))
             .agg(
                 expectation(ends, 1).alias("end_chance"),
@@ -75,7 +70,7 @@ def remaining_items(probabilities: DataFrame, max_moves: int = 10) -> DataFrame:
             )
         )
 
-    states = edges.select(F.col("antecedent").alias("state")).distinct()
+    states = edges.rows.select(F.col("antecedent").alias("state")).distinct()
     unmoved = states.withColumns({"end_chance": F.lit(0.0), "expected_items": F.lit(0.0)})
     return repeat(sweep, unmoved, max_moves)
 
@@ -96,12 +91,12 @@ def stationary_shares(
         raise InputError("The chance to follow a move must be from 0 to below 1")
     # An idle edge to itself keeps a state in every sweep even if no move enters it.
     idle = _all_states(probabilities).select("state", "state", F.lit(0.0))
-    edges = materialise(probabilities.select(*PAIR, "probability").union(idle))
+    edges = Edges(materialise(probabilities.select(*PAIR, "probability").union(idle)), "antecedent")
     arrivals = F.sum(F.col("probability") * F.col("visits"))
 
     def sweep(visits: DataFrame) -> DataFrame:
         return (
-            lookup(edges, visits, [("antecedent", "state")])
+            edges.with_states(visits)
             .groupBy(F.col("consequent").alias("state"))
             .agg((1.0 + follow_chance * arrivals).alias("visits"))
         )
@@ -110,7 +105,7 @@ def stationary_shares(
         return F.slice(F.array_prepend(history, newest), 1, _ESTIMATES_KEPT).alias(history)
 
     nothing = F.array().cast("array<double>")
-    history = _all_states(edges).withColumns({"estimates": nothing, "changes": nothing})
+    history = _all_states(edges.rows).withColumns({"estimates": nothing, "changes": nothing})
     guess = F.lit(1 / (1 - follow_chance))
     for made in range(1, _MAX_ESTIMATES + 1):
         swept = repeat(sweep, history.select("state", guess.alias("visits")), _SWEEPS_PER_ESTIMATE)

@@ -1,19 +1,51 @@
-"""Repeat a join-and-aggregate sweep without letting the query plan grow."""
+"""Sweeps over a graph: join the edges with one row per state, aggregate, and repeat."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from offerpath.operators.blocks import has_long_groups
+from offerpath.operators.joins import lookup
 from offerpath.sources.workspace import materialise
 
-# Sweeps in one plan share a single shuffle of the edge table; longer plans are slow to optimise.
+# Sweeps in one plan share a single shuffle of the edges; longer plans are slow to optimise.
 SWEEPS_PER_PLAN = 5
 
+_NEVER_NULL = ("antecedent", "consequent", "gain")
 
-def repeat(sweep: Callable[[DataFrame], DataFrame], state: DataFrame, times: int) -> DataFrame:
+
+class Edges:
+    """Stored rows with an ``antecedent`` and a ``consequent``, ready to be joined many times.
+
+    The joins are on the item at ``end``; columns in ``by`` separate independent graphs.
+    """
+
+    def __init__(self, stored: DataFrame, end: str = "consequent", by: Sequence[str] = ()):
+        # Spark would add some of these filters to some of the sweeps, which would then no longer
+        # share their shuffle.
+        filled = (f"`{name}` IS NOT NULL" for name in _NEVER_NULL if name in stored.columns)
+        self.rows = stored.where(" AND ".join(filled))
+        self.by = list(by)
+        self._end = end
+        self._balanced = not by and not has_long_groups(stored, [end])
+
+    def with_states(self, states: DataFrame | None) -> DataFrame:
+        """Each edge with the columns that ``states`` holds for the ``state`` at its end."""
+        if states is None:
+            return self.rows
+        if not self._balanced:
+            return lookup(self.rows, states, [*self.by, (self._end, "state")])
+        # No item has enough edges to need splitting, so the states can stay where the last sweep's
+        # aggregate left them. A sweep is then a single stage, without sorting.
+        same_item = F.expr(f"{self._end} = state")
+        return self.rows.join(states.hint("shuffle_hash"), same_item, "left").drop("state")
+
+
+def repeat(sweep: Callable[[DataFrame], DataFrame], states: DataFrame, times: int) -> DataFrame:
     """Apply ``sweep``, which must read its argument only once, ``times`` times."""
     for done in range(times):
         if done and done % SWEEPS_PER_PLAN == 0:
-            state = materialise(state)
-        state = sweep(state)
-    return state
+            states = materialise(states)
+        states = sweep(states)
+    return states

@@ -22,5 +22,5 @@ def lookup(
     """
     pairs = [(key, key) if isinstance(key, str) else key for key in on]
     hidden = {theirs: f"_key{place}" for place, (_, theirs) in enumerate(pairs)}
-    matches = [F.col(ours).eqNullSafe(F.col(hidden[theirs])) for ours, theirs in pairs]
+    matches = F.expr(" AND ".join(f"`{ours}` <=> {hidden[theirs]}" for ours, theirs in pairs))
     return rows.join(table.withColumnsRenamed(hidden), matches, how).drop(*hidden.values())

@@ -13,9 +13,8 @@ from offerpath.operators.values import (
     FitSettings,
     Horizon,
     best_values,
-    edge_table,
     edge_value,
-    with_continuations,
+    store_edges,
 )
 from offerpath.sources.workspace import materialise
 
@@ -56,13 +55,10 @@ def score_candidates(
     is null if it has an `unscorable_reason`.
     """
     horizons = _horizons_by_moves_made(settings)
-    best = best_values(edge_table(probabilities, rewards, settings.default_reward), horizons)
-    entered = with_rewards(
-        candidates.withColumn("consequent", F.col("state")), rewards, settings.default_reward
-    )
-    continued = with_continuations(
-        entered.withColumn("gain", F.col("probability") * F.col("reward")), best
-    )
+    best = best_values(store_edges(probabilities, rewards, settings.default_reward), horizons)
+    entered = with_rewards(candidates, rewards, settings.default_reward, item="state")
+    entered = entered.withColumn("gain", F.col("probability") * F.col("reward"))
+    continued = entered if best is None else lookup(entered, best, ["state"])
     by_depth = F.array(*(edge_value(continued, name, settings.discount) for name in horizons))
     value = (
         F.when(unscorable_reason().isNotNull(), None)
@@ -82,9 +78,9 @@ def trace_best_paths(
     """
     if settings.depth < 1:
         raise InputError("A path needs a depth of at least 1")
-    edges = edge_table(probabilities, rewards, settings.default_reward)
+    edges = store_edges(probabilities, rewards, settings.default_reward)
     horizons = _horizons_by_moves_made(settings)
-    continued = with_continuations(edges, best_values(edges, horizons))
+    continued = edges.with_states(best_values(edges, horizons))
     steps = [f"step_{number}" for number in range(1, settings.depth + 1)]
     best_moves = (
         best_by(edge_value(continued, horizon, settings.discount), "consequent", "gain").alias(step)

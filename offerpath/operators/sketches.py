@@ -56,6 +56,8 @@ def heavy_pairs(moves: DataFrame, min_share: float = 5e-4, max_error: float = 1e
             F.expr(f"approx_top_k_accumulate(pair, {tracked})").alias("sketch"),
             F.count("*").alias("moves"),
         )
+        # Grouped by a constant, because the combining function fails on an empty partition.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
             F.sum("moves").alias("total_moves"),

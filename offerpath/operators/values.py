@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from offerpath.checks import InputError, require_columns
-from offerpath.operators.iteration import SWEEPS_PER_PLAN
+from offerpath.operators.iteration import SWEEPS_PER_PLAN, Edges
 from offerpath.operators.joins import lookup
 from offerpath.operators.rewards import DEFAULT_REWARD, Rewards, with_rewards
 from offerpath.sources.workspace import materialise
@@ -31,6 +31,9 @@ PROBABILITY_COLUMNS = {
     "probability": NumericType,
 }
 
+# A fit to convergence drops hopeless edges once its first error has shrunk by this factor.
+_ELIMINATION_PRECISION = 1e-3
+
 
 @dataclass(frozen=True)
 class FitSettings:
@@ -60,43 +63,33 @@ def with_gains(
     return rewarded.withColumn("gain", F.col("probability") * F.col("reward"))
 
 
-def edge_table(
+def store_edges(
     probabilities: DataFrame,
     rewards: Rewards = None,
     default_reward: float = DEFAULT_REWARD,
+    *,
+    by: Sequence[str] = (),
     keep: Sequence[str] = (),
-) -> DataFrame:
-    """Write the table that the sweeps read: each pair with its ``gain`` and the kept columns."""
-    edges = with_gains(probabilities, rewards, default_reward)
-    return materialise(edges.select(*keep, "antecedent", "consequent", "gain"))
-
-
-def with_continuations(edges: DataFrame, best: DataFrame | None, by: Sequence[str] = ()) -> DataFrame:
-    """Attach to each edge the `best_values` of the state it leads to."""
-    return edges if best is None else lookup(edges, best, [*by, ("consequent", "state")])
+) -> Edges:
+    """Write what the sweeps read: each pair with its ``gain`` and the columns to keep."""
+    gains = with_gains(probabilities, rewards, default_reward)
+    return Edges(materialise(gains.select(*by, "antecedent", "consequent", *keep, "gain")), by=by)
 
 
 def edge_value(continued: DataFrame, name: str, discount: float) -> Column:
     """An edge's gain plus its discounted continuation ``name``, which is 0 where there is none."""
-    ahead = F.coalesce(name, F.lit(0.0)) if name in continued.columns else F.lit(0.0)
-    return F.col("gain") + float(discount) * ahead
+    ahead = f"coalesce({name}, 0)" if name in continued.columns else "0"
+    return F.expr(f"gain + double('{float(discount)}') * {ahead}")
 
 
-def sweep(
-    edges: DataFrame,
-    best: DataFrame | None,
-    discounts: Mapping[str, float],
-    by: Sequence[str] = (),
-) -> DataFrame:
+def sweep(edges: Edges, best: DataFrame | None, discounts: Mapping[str, float]) -> DataFrame:
     """Look one move further ahead in each named column. One that ``best`` lacks starts at 0."""
-    continued = with_continuations(edges, best, by)
+    continued = edges.with_states(best)
     maxima = [F.max(edge_value(continued, name, d)).alias(name) for name, d in discounts.items()]
-    return continued.groupBy(*by, F.col("antecedent").alias("state")).agg(*maxima)
+    return continued.groupBy(*edges.by, F.col("antecedent").alias("state")).agg(*maxima)
 
 
-def best_values(
-    edges: DataFrame, horizons: Mapping[str, Horizon], by: Sequence[str] = ()
-) -> DataFrame | None:
+def best_values(edges: Edges, horizons: Mapping[str, Horizon]) -> DataFrame | None:
     """Each ``state``'s highest action value, in one column per named horizon.
 
     All horizons share the sweeps of the deepest: a shallower one joins in as many sweeps before
@@ -108,25 +101,16 @@ def best_values(
         if done and done % SWEEPS_PER_PLAN == 0:
             best = materialise(best)
         running = {name: h.discount for name, h in horizons.items() if h.depth >= deepest - done}
-        best = sweep(edges, best, running, by)
+        best = sweep(edges, best, running)
     return best
 
 
-def score_edges(
-    edges: DataFrame,
-    best: DataFrame | None,
-    discount: float,
-    by: Sequence[str] = (),
-    keep: Sequence[str] = (),
-) -> DataFrame:
-    """The model rows for ``edges``, given each state's continuation in the column ``best``."""
-    continued = with_continuations(edges, best, by)
-    return continued.select(
-        *by,
-        F.col("antecedent").alias("premise"),
-        F.col("consequent").alias("conclusion"),
-        *keep,
-        edge_value(continued, "best", discount).alias("value"),
+def as_model(continued: DataFrame, discount: float) -> DataFrame:
+    """Turn edges with their continuation ``best`` into model rows; further columns stay."""
+    return (
+        continued.withColumn("value", edge_value(continued, "best", discount))
+        .drop("gain", "best")
+        .withColumnsRenamed({"antecedent": "premise", "consequent": "conclusion"})
     )
 
 
@@ -138,13 +122,13 @@ def action_values(
     by: Sequence[str] = (),
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Fit a model: one row (``premise``, ``conclusion``, ``value``) per input row.
+    """Fit a model: a row (``premise``, ``conclusion``, ``value``) per pair with a probability.
 
     Columns in ``by`` separate independent models; columns in ``keep`` are passed through.
     """
-    edges = edge_table(probabilities, rewards, settings.default_reward, [*by, *keep])
-    best = best_values(edges, {"best": Horizon(settings.discount, settings.depth - 1)}, by)
-    model = score_edges(edges, best, settings.discount, by, keep)
+    edges = store_edges(probabilities, rewards, settings.default_reward, by=by, keep=keep)
+    best = best_values(edges, {"best": Horizon(settings.discount, settings.depth - 1)})
+    model = as_model(edges.with_states(best), settings.discount)
     return model if settings.depth > 0 else model.withColumn("value", F.lit(0.0))
 
 
@@ -154,6 +138,17 @@ class ConvergedFit(NamedTuple):
     last_change: float
 
 
+def _contenders(edges: Edges, best: DataFrame, discount: float, error: float) -> Edges:
+    """The edges that can still be their state's best, given best values within ``error``."""
+    valued = edges.with_states(best)
+    valued = valued.withColumn("value", edge_value(valued, "best", discount))
+    highest = valued.groupBy("antecedent").agg(F.max("value").alias("highest"))
+    close = lookup(valued, highest, ["antecedent"]).where(
+        F.col("value") >= F.col("highest") - 2 * error
+    )
+    return Edges(materialise(close.select(*edges.rows.columns)))
+
+
 def converged_values(
     probabilities: DataFrame,
     rewards: Rewards = None,
@@ -161,21 +156,27 @@ def converged_values(
     default_reward: float = DEFAULT_REWARD,
     tolerance: float = 1e-12,
 ) -> ConvergedFit:
-    """Fit without a depth limit, until no value can be further than ``tolerance`` from its limit."""
+    """Fit without a depth limit, until every value is within ``tolerance`` of its limit.
+
+    Once the values are roughly known, most edges provably cannot be their state's best, and the
+    remaining sweeps leave them out (action elimination).
+    """
     if not 0 <= discount < 1 or tolerance <= 0:
         raise InputError("Convergence needs a discount from 0 to below 1 and a positive tolerance")
-    edges = edge_table(probabilities, rewards, default_reward)
+    edges = swept = store_edges(probabilities, rewards, default_reward)
     # "earlier" runs one sweep behind "best", so their difference takes no extra join.
     best, sweeps = sweep(edges, None, {"best": discount}), 1
-    bound = float("inf")
-    while True:
+    error = math.inf
+    while error > tolerance:
+        if swept is edges and discount**sweeps < _ELIMINATION_PRECISION:
+            swept = _contenders(edges, best, discount, error)
         for _ in range(SWEEPS_PER_PLAN):
-            best = sweep(edges, best, {"best": discount, "earlier": discount})
+            best = sweep(swept, best, {"best": discount, "earlier": discount})
         best, sweeps = materialise(best), sweeps + SWEEPS_PER_PLAN
         change = best.agg(F.max(F.abs(F.col("best") - F.col("earlier")))).first()[0] or 0.0
         if not math.isfinite(change):
             raise InputError("The values do not stay finite; check the probabilities and rewards")
-        # Each sweep shrinks the true change by the discount; what exceeds that is rounding noise.
-        bound = min(change, bound * discount**SWEEPS_PER_PLAN)
-        if bound * discount / (1 - discount) <= tolerance:
-            return ConvergedFit(score_edges(edges, best, discount), sweeps, change)
+        # Each sweep shrinks the error by the discount, even if rounding keeps the change from 0.
+        error = min(change * discount / (1 - discount), error * discount**SWEEPS_PER_PLAN)
+    model = as_model(edges.with_states(best.drop("earlier")), discount)
+    return ConvergedFit(model, sweeps, change)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from offerpath.checks import InputError, require_columns
 from offerpath.operators import transitions, values
+from offerpath.operators.iteration import Edges
 from offerpath.sources.storage import Storage
 from offerpath.sources.tables import Table
 
@@ -66,15 +67,15 @@ class ResumableFit:
             gains = values.with_gains(probabilities, rewards, self._settings.default_reward)
             self._edges.replace(gains.select(*transitions.PAIR, "gain"))
 
-        edges = self._edges.read()
+        edges = Edges(self._edges.read())
         if stop_at_depth is not None and stop_at_depth < self._settings.depth:
             self._look_ahead(edges, stop_at_depth)
             return False
         best = self._look_ahead(edges, self._settings.depth - 1)
-        self.model.replace(values.score_edges(edges, best, self._settings.discount))
+        self.model.replace(values.as_model(edges.with_states(best), self._settings.discount))
         return True
 
-    def _look_ahead(self, edges: DataFrame, target: int) -> DataFrame | None:
+    def _look_ahead(self, edges: Edges, target: int) -> DataFrame | None:
         saved = self.saved_depth()
         logger.info("Fitting from depth %d to depth %d", saved, target)
         best = self._progress.read() if saved else None

@@ -15,6 +15,13 @@ from offerpath.sources.versions import VersionedFolder
 
 EXPORT_DIALECT = Dialect(escape='"', multi_line=True)
 
+_OPTIONS = {
+    "header": "true",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    **EXPORT_DIALECT.options(),
+}
+
 # A file with multi-line fields is read by one task, so files are kept to a size that suits one.
 _MAX_RECORDS_PER_FILE = 2_000_000
 
@@ -24,13 +31,14 @@ def export_csv(table: DataFrame, path: str) -> str:
     nested = [field.name for field in table.schema if not isinstance(field.dataType, AtomicType)]
     if nested:
         raise InputError(f"CSV cannot hold nested columns: {', '.join(nested)}")
+    if len(table.columns) == 1 and not table.where(table[0].isNull()).isEmpty():
+        raise InputError("CSV cannot hold a null in a table's only column: it is a blank line")
     writer = table.write.options(
-        header=True,
         lineSep="\r\n",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=_MAX_RECORDS_PER_FILE,
-        **EXPORT_DIALECT.options(),
+        **_OPTIONS,
     )
     versions = VersionedFolder(table.sparkSession, path)
     versions.commit(writer.csv, table.schema, whole=True)
@@ -51,10 +59,9 @@ def import_csv(spark: SparkSession, path: str, schema: StructType | str) -> Data
     # By default "" also reads as null. With a null marker that no text equals, only a field with
     # nothing at all in it does.
     reader = spark.read.schema(schema).options(
-        header=True,
         enforceSchema=False,
         mode="FAILFAST",
         nullValue=uuid.uuid4().hex,
-        **EXPORT_DIALECT.options(),
+        **_OPTIONS,
     )
     return reader.csv(literal_path(current_export(spark, path) or str(path)))

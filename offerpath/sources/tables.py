@@ -102,7 +102,7 @@ class KeyedTable:
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
         self._changes.append(rows.withColumn(_DELETED, deleted), load)
         if len(self._changes.versions.live()) > self._max_parts:
-            self._changes.replace(self.read())
+            self._changes.replace(self.read().withColumn(_DELETED, F.lit(False)))
 
     def add(self, increments: DataFrame, load: str) -> None:
         """Add every column that is not a key onto the stored totals."""

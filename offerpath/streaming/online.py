@@ -8,7 +8,7 @@ from offerpath.operators.feedback import tap_tallies
 from offerpath.operators.joins import lookup
 from offerpath.operators.policy import finite_actions
 from offerpath.operators.rewards import Rewards
-from offerpath.operators.values import DEFAULT_SETTINGS, score_edges, with_gains
+from offerpath.operators.values import DEFAULT_SETTINGS, as_model, with_gains
 from offerpath.plans.serving import recommend
 from offerpath.sources.tables import KeyedTable, Table
 from offerpath.sources.workspace import materialise
@@ -72,9 +72,12 @@ class OnlineLearner(StreamJob):
     def _updated(self, current: DataFrame, tallies: DataFrame) -> DataFrame:
         best = current.groupBy(F.col("premise").alias("state")).agg(F.max("value").alias("best"))
         rates = tallies.withColumn("probability", F.col("n_taps") / F.col("n_shown"))
-        observed = score_edges(
-            with_gains(rates, self._rewards), best, self._discount, keep=["n_shown", "n_taps"]
-        ).toDF(*_ACTION, "new_shown", "new_taps", "observed")
+        continued = lookup(with_gains(rates, self._rewards), best, [("consequent", "state")])
+        observed = (
+            as_model(continued, self._discount)
+            .select(*_ACTION, "n_shown", "n_taps", "value")
+            .toDF(*_ACTION, "new_shown", "new_taps", "observed")
+        )
         merged = lookup(observed, current, _ACTION).fillna(0, ["value", "n_shown", "n_taps"])
         n_shown = F.col("n_shown") + F.col("new_shown")
         step = F.col("new_shown") / (n_shown + self._prior_offers)

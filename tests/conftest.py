@@ -1,7 +1,10 @@
 import pytest
 
-from offerpath.operators.blocks import BLOCK_ROWS_SETTING
-from tests.support import local_session, settings, tables_at
+from tests.support import TINY_BLOCKS, local_session, settings, tables_at
+
+
+def pytest_addoption(parser):
+    parser.addoption("--scale", default="sf0.01", help="folder of tables below TEST_DATA_DIR")
 
 
 @pytest.fixture(scope="session")
@@ -10,13 +13,13 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def shop() -> str:
+def shop(request) -> str:
     """The folder of the shop's tables."""
-    return tables_at("sf0.01")
+    return tables_at(request.config.getoption("--scale", "sf0.01"))
 
 
 @pytest.fixture(params=["whole groups", "tiny blocks"])
 def any_blocks(request, spark):
     """Runs a test twice: with groups left whole, and with them cut every few rows."""
-    with settings(spark, {BLOCK_ROWS_SETTING: 3} if request.param == "tiny blocks" else {}):
+    with settings(spark, TINY_BLOCKS if request.param == "tiny blocks" else {}):
         yield

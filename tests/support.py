@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -13,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from offerpath.operators.blocks import BLOCK_ROWS_SETTING, SMALL_INPUT_SETTING
 from offerpath.session import build_session
+from offerpath.sources.storage import Storage
 
 LOG = "transactid string, itemid string, transtype string, seq bigint"
 COUNTS = "antecedent string, consequent string, frequency bigint"
@@ -22,6 +25,8 @@ MODEL = "premise string, conclusion string, value double"
 REWARDS = "state string, reward double"
 REQUESTS = "request_id bigint, state string, amount int"
 
+TINY_BLOCKS = {BLOCK_ROWS_SETTING: 3, SMALL_INPUT_SETTING: 0}
+
 NAN = float("nan")
 INFINITY = float("inf")
 
@@ -72,6 +77,32 @@ def log_of(spark: SparkSession, transactions: Mapping[str | None, Iterable[str]]
     return frame(spark, LOG, lines)
 
 
+def write_files(folder: Path, texts: Mapping[str, str]) -> str:
+    """Write each text to its relative path; returns the folder."""
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+class Interrupted(Exception):
+    """Stands for a crash."""
+
+
+@contextmanager
+def crash_before_commit(table_name: str) -> Iterator[None]:
+    """Let writes to the table of this name fail after their data is written."""
+    write_note = Storage.write_note
+
+    def fail_for_table(storage: Storage, path: str, text: str) -> None:
+        if f"/{table_name}/_commits/" in path:
+            raise Interrupted(table_name)
+        write_note(storage, path, text)
+
+    with patch.object(Storage, "write_note", fail_for_table):
+        yield
+
+
 @contextmanager
 def settings(spark: SparkSession, overrides: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""
