@@ -43,10 +43,14 @@ class Cuts:
     order: Sequence[str]
     most_per_group: int
 
-    def assign_blocks(self, rows: DataFrame) -> DataFrame:
-        """Add the `BLOCK` column, which is null in the groups that stay whole."""
-        block = F.when(F.col("_cuts").isNotNull(), F.col(BLOCK))
-        return self._locate(rows).withColumn(BLOCK, block).drop("_cuts")
+    def whole_groups(self, rows: DataFrame) -> DataFrame:
+        """The rows of the groups that are not cut."""
+        marked = lookup(rows, F.broadcast(self.table), self.keys)
+        return marked.where(F.col("_cuts").isNull()).drop("_cuts")
+
+    def cut_groups(self, rows: DataFrame) -> DataFrame:
+        """The rows of the groups that are cut, each with its `BLOCK`."""
+        return self._locate(rows, "inner").drop("_cuts")
 
     def assign_overlapping_blocks(self, rows: DataFrame) -> DataFrame:
         """Add `BLOCK`, and end each block with a `BORROWED` copy of the next one's first row.
@@ -57,7 +61,7 @@ class Cuts:
         is_cut = F.get("_cuts", F.col(BLOCK) - 1).eqNullSafe(F.struct(*self.order))
         # Exploding null drops the row. A filter would be pushed below the search steps, with all
         # of them inlined into its condition.
-        between_cuts = self._locate(rows).select(
+        between_cuts = self._locate(rows, "left").select(
             *self.keys,
             *self.order,
             F.explode(F.when(~is_cut, F.array(BLOCK))).alias(BLOCK),
@@ -71,10 +75,10 @@ class Cuts:
         )
         return between_cuts.unionByName(cut_rows)
 
-    def _locate(self, rows: DataFrame) -> DataFrame:
+    def _locate(self, rows: DataFrame, how: str) -> DataFrame:
         """Binary search among the group's cuts, one projection per bit so that it compiles."""
         place = F.struct(*self.order)
-        located = lookup(rows, F.broadcast(self.table), self.keys).withColumn(BLOCK, F.lit(0))
+        located = lookup(rows, F.broadcast(self.table), self.keys, how).withColumn(BLOCK, F.lit(0))
         for bit in reversed(range(self.most_per_group.bit_length())):
             further = F.col(BLOCK) + (1 << bit)
             reached = F.get("_cuts", further - 1) <= place

@@ -4,12 +4,11 @@ All draws are hashes of the seed and the request, so partitioning, batching and
 change a slate.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerpath.functions.draws import coin, random_index
@@ -50,19 +49,13 @@ def build_pool(states: DataFrame) -> Pool:
     return Pool(bucketed.select("state", (start + within).alias("idx")), starts[-1])
 
 
-def _first_unused_draws(
-    seekers: DataFrame, keys: Sequence[str], used: DataFrame, pool: Pool, settings: Exploration
-) -> DataFrame:
-    """Per ``keys``, the first ``drawn`` state that ``used`` does not list for the request."""
-    attempts = F.array(*map(F.lit, range(settings.tries))).cast("array<int>")
-    index = random_index(max(pool.size, 1), settings.seed, "draw", *keys, "attempt")
-    draws = seekers.select(*keys, F.explode(attempts).alias("attempt")).withColumn("idx", index)
-    drawn = lookup(draws, pool.states, ["idx"], "inner")
-    return (
-        lookup(drawn, used, ["request_id", "state"], "left_anti")
-        .groupBy(*keys)
-        .agg(F.min_by("state", "attempt").alias("drawn"))
+def _draws(pool: Pool, settings: Exploration, *identity: str) -> Column:
+    """The pool indexes that a row draws, in the order of its tries."""
+    indexes = (
+        random_index(max(pool.size, 1), settings.seed, f"draw {attempt}", *identity)
+        for attempt in range(settings.tries)
     )
+    return F.array(*indexes).cast("array<bigint>")
 
 
 def draw_unused_states(
@@ -72,16 +65,16 @@ def draw_unused_states(
 
     ``n_used`` counts the pool states in the basket, which decides how likely that is.
     """
-    asked = requests.select("request_id").distinct()
-    baskets = requests.select("request_id", F.explode("used_states").alias("state")).distinct()
-    in_pool = lookup(baskets, pool.states.select("state"), ["state"], "left_semi")
-    n_used = in_pool.groupBy("request_id").agg(F.count("*").cast("int").alias("n_used"))
-    drawn = _first_unused_draws(asked, ["request_id"], baskets, pool, settings)
-    return (
-        asked.join(n_used, "request_id", "left")
-        .join(drawn, "request_id", "left")
-        .fillna(0, "n_used")
+    baskets = requests.select("request_id", F.explode_outer("used_states").alias("state"))
+    unused = F.array_except(_draws(pool, settings, "request_id"), "used")
+    chosen = (
+        lookup(baskets, pool.states, ["state"])
+        .groupBy("request_id")
+        .agg(F.collect_set("idx").alias("used"))
+        .select("request_id", F.size("used").alias("n_used"), F.get(unused, 0).alias("idx"))
     )
+    drawn = lookup(chosen, pool.states, ["idx"])
+    return drawn.select("request_id", "n_used", F.col("state").alias("drawn"))
 
 
 def explore(
@@ -95,9 +88,14 @@ def explore(
     slot = ["request_id", "rank"]
     slots = materialise(slates.select(*slot, F.col("item").alias("greedy_item")))
     exploring = slots.where(coin(settings.rate, settings.seed, "explore", *slot))
-    shown = slots.select("request_id", F.col("greedy_item").alias("state"))
-    drawn = _first_unused_draws(exploring, slot, shown, pool, settings)
-    return slots.join(drawn, slot, "left").select(
+    tries = F.posexplode(_draws(pool, settings, *slot)).alias("attempt", "idx")
+    draws = lookup(exploring.select(*slot, tries), pool.states, ["idx"], "inner")
+    first_unused = (
+        lookup(draws, slots, ["request_id", ("state", "greedy_item")], "left_anti")
+        .groupBy(*slot)
+        .agg(F.min_by("state", "attempt").alias("drawn"))
+    )
+    return slots.join(first_unused, slot, "left").select(
         *slot,
         "greedy_item",
         F.coalesce("drawn", "greedy_item").alias("item"),

@@ -30,7 +30,7 @@ def audit_exploration(served: DataFrame, rate: float = 0.1, deviations: int = 3)
     ``off_target`` marks counts more than ``deviations`` standard deviations away from ``rate``.
     """
     explored = F.col("explored")
-    # Squared and scaled to whole numbers, so that a count right on the limit is judged exactly.
+    # Squared and scaled to whole numbers, so that a count right on the limit compares exactly.
     target = Fraction(rate).limit_denominator(10_000)
     part, whole = target.numerator, target.denominator
     offers = F.count("*").cast("decimal(19,0)")
@@ -81,7 +81,7 @@ def conversion_rates(
     served: DataFrame, lines: DataFrame, within_minutes: int = CONVERSION_MINUTES
 ) -> DataFrame:
     """Per slot, how often and how fast greedy and explored offers were followed by a purchase."""
-    offers = distinct_offers(served, "explored", "transactid", "item", "shown_at")
+    offers = materialise(distinct_offers(served, "explored", "transactid", "item", "shown_at"))
     return (
         with_seconds_to_purchase(offers, lines, within_minutes)
         .groupBy("slot", "explored")
@@ -96,7 +96,7 @@ def conversion_rates(
 
 def daily_earnings(served: DataFrame, rewards: DataFrame, changes: DataFrame) -> DataFrame:
     """Per day, what tapped offers earned at the reward in force when each was shown."""
-    taps = distinct_offers(served.where("tapped"), "item", "explored", "shown_at")
+    taps = materialise(distinct_offers(served.where("tapped"), "item", "explored", "shown_at"))
     return (
         with_rewards_in_force(taps, rewards, changes, item="item", time="shown_at")
         .groupBy(F.to_date("shown_at").alias("shown_on"), "explored")
@@ -133,7 +133,7 @@ def estimate_tap_rate(served: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def tap_tallies(served: DataFrame) -> DataFrame:
-    """Per state and other item, as a pair: ``n_shown`` offers with a known answer, and ``n_taps``."""
+    """Per pair of state and other item: ``n_shown`` offers with a known answer, and ``n_taps``."""
     answered = served.where(F.col("tapped").isNotNull() & (F.col("item") != F.col("state")))
     return (
         distinct_offers(answered, "state", "item", "tapped")

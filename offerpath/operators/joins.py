@@ -18,7 +18,8 @@ def lookup(
     Any share of ``rows`` may carry one key. Spark broadcasts ``table`` if it measures it as small,
     and otherwise splits the hot key's partition with a skew join. It only does the latter when
     both sides come straight out of a shuffle, which a plain ``=`` on a table just grouped by the
-    same key prevents. The null-safe comparison gives that table a shuffle of its own.
+    same key prevents. The null-safe comparison gives that table a shuffle of its own. For the
+    same reason, two tables with one key should be joined with each other and looked up once.
     """
     pairs = [(key, key) if isinstance(key, str) else key for key in on]
     hidden = {theirs: f"_key{place}" for place, (_, theirs) in enumerate(pairs)}

@@ -54,14 +54,16 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        # The tie-break lets a cut fall inside a run of equal rows. Writing the rows fixes it, so
-        # that every later step and every retried task sees the same blocks.
+        # The tie-break lets a cut fall inside a run of equal rows. Writing the long groups fixes
+        # it, so that every later step and every retried task sees the same blocks.
         spread = rows.withColumn(_TIE_BREAK, F.rand())
         total_order = [*order, _TIE_BREAK]
         cuts = find_cuts(spread, keys, total_order)
         if cuts is None:
             return cls(rows, keys, order, False)
-        return cls(materialise(cuts.assign_blocks(spread)), keys, total_order, True)
+        in_blocks = materialise(cuts.cut_groups(spread))
+        both = cuts.whole_groups(rows).unionByName(in_blocks, allowMissingColumns=True)
+        return cls(both, keys, total_order, True)
 
     def rows(self) -> DataFrame:
         return self._rows.drop(BLOCK, _TIE_BREAK)

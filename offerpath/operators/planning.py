@@ -56,9 +56,11 @@ def score_candidates(
     """
     horizons = _horizons_by_moves_made(settings)
     best = best_values(store_edges(probabilities, rewards, settings.default_reward), horizons)
-    entered = with_rewards(candidates, rewards, settings.default_reward, item="state")
-    entered = entered.withColumn("gain", F.col("probability") * F.col("reward"))
-    continued = entered if best is None else lookup(entered, best, ["state"])
+    states = candidates.select("state").distinct()
+    states = with_rewards(states, rewards, settings.default_reward, item="state")
+    prospects = states if best is None else states.join(best, "state", "left")
+    gain = F.col("probability") * F.col("reward")
+    continued = lookup(candidates, prospects, ["state"]).withColumn("gain", gain)
     by_depth = F.array(*(edge_value(continued, name, settings.discount) for name in horizons))
     value = (
         F.when(unscorable_reason().isNotNull(), None)

@@ -51,7 +51,7 @@ def ranked_actions(model: DataFrame) -> DataFrame:
 
 
 def actions_for(requests: DataFrame, model: DataFrame, state: str = "state") -> DataFrame:
-    """Each request with every ``conclusion`` and ``value`` of its state; unknown states get none."""
+    """Each request with every ``conclusion`` and ``value`` that its state has, if any."""
     known = requests.where(F.col(state).isNotNull())
     return lookup(known, finite_actions(model), [(state, "premise")], "inner")
 
@@ -75,6 +75,6 @@ def nest_actions(model: DataFrame) -> DataFrame:
 
 
 def page_actions(model: DataFrame, page_size: int) -> DataFrame:
-    """Like `nest_actions`, with each list spread over rows of ``page_size``, numbered by ``page``."""
+    """Like `nest_actions`, with each list cut into rows of ``page_size``, numbered ``page``."""
     page = F.ceil(F.col("rank") / page_size).cast("int")
     return _nest(ranked_actions(model).withColumn("page", page), "page")

@@ -40,9 +40,9 @@ def model_problems(model: DataFrame, assortment: DataFrame) -> DataFrame:
         (F.min(finite) < F.max(finite)).alias("values_differ"),
     )
     listed = assortment.select("itemid", F.col("on_offer").eqNullSafe(True).alias("offered"))
-    premises = model.select("premise").distinct().withColumn("continues", F.lit(True))
-    facts = lookup(pairs, listed, [("conclusion", "itemid")])
-    facts = lookup(facts, premises, [("conclusion", "premise")])
+    premises = model.select(F.col("premise").alias("itemid"), F.lit(True).alias("continues"))
+    items = listed.join(premises.distinct(), "itemid", "full")
+    facts = lookup(pairs, items, [("conclusion", "itemid")])
     problems = {
         "repeated": F.col("n_rows") > 1,
         "conflicting": F.col("values_differ"),

@@ -73,20 +73,19 @@ def fresh_slates(requests: DataFrame, model: DataFrame, allowed: DataFrame) -> D
     skipped = (
         lookup(asked.select("request_id", "state", basket), ranked, ["state", "item"], "inner")
         .groupBy("request_id")
-        .agg(F.collect_list("rank").alias("skipped"))
+        .agg(F.sort_array(F.collect_list("rank")).alias("skipped"))
     )
+    within_slate = F.filter("skipped", lambda rank, earlier: rank - earlier <= F.col("amount"))
     reaching = (
         lookup(asked.drop("used_states"), skipped, ["request_id"])
-        .withColumn("skipped", F.coalesce("skipped", F.array().cast("array<int>")))
+        .withColumn("skipped", F.coalesce(within_slate, F.array().cast("array<int>")))
         .withColumn("reach", F.col("amount").cast("long") + F.size("skipped"))
     )
     skipped_above = F.size(F.filter("skipped", lambda rank: rank < F.col("rank")))
     return (
         take_ranks(reaching, ranked, ["state"], "reach")
         .where(~F.array_contains("skipped", F.col("rank")))
-        .withColumn("rank", F.col("rank") - skipped_above)
-        .where(F.col("rank") <= F.col("amount"))
-        .select("request_id", "rank", "item", "value")
+        .select("request_id", (F.col("rank") - skipped_above).alias("rank"), "item", "value")
     )
 
 
@@ -116,8 +115,8 @@ def slates_with_fallback(
     known = model_states(model).withColumn("known_state", F.col("state"))
     selling = in_category.select("category").distinct()
     categorised = lookup(categories, selling, ["category"], "left_semi")
-    routed = lookup(open_requests(requests), known, ["state"])
-    routed = lookup(routed, categorised, [("state", "item")]).select(
+    routes = known.join(categorised.withColumnRenamed("item", "state"), "state", "full")
+    routed = lookup(open_requests(requests), routes, ["state"]).select(
         "request_id",
         "amount",
         F.when(F.col("known_state").isNotNull(), "model")

@@ -133,10 +133,17 @@ def action_values(
 
 
 class ConvergedFit(NamedTuple):
+    """A model, the sweeps it took, and the most that the last one changed a state's value."""
+
     model: DataFrame
     sweeps: int
     last_change: float
 
+    def summary(self) -> DataFrame:
+        """The two figures as one row."""
+        figures = self.model.sparkSession.range(1).select(*map(F.lit, self[1:]))
+        return figures.toDF("sweeps", "last_change")
+
 
 def _contenders(edges: Edges, best: DataFrame, discount: float, error: float) -> Edges:
     """The edges that can still be their state's best, given best values within ``error``."""

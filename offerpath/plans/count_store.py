@@ -1,4 +1,9 @@
-"""Transition counts that are kept current load by load, however late a line arrives."""
+"""Transition counts that are kept current load by load, however late a line arrives.
+
+New lines can only change a transaction's moves within their own span and next to it. So a load
+takes back the moves of the stored lines there and counts them again with the new lines among them.
+A never-closed transaction is thus recounted around its new lines, and not as a whole.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,37 +14,35 @@ from offerpath.operators.transitions import PAIR, moves
 from offerpath.sources.tables import KeyedTable, Table
 from offerpath.sources.workspace import materialise, scratch_scope
 
-_LINE = ("transactid", "seq", "itemid")
+_PLACE = ("seq", "itemid")
 _COUNTS_SCHEMA = "antecedent string, consequent string, delta bigint, frequency bigint"
 
 
-def _surroundings(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """The stored lines whose moves the new lines can change.
+def _spans(lines: DataFrame) -> DataFrame:
+    """The ``first`` and ``last`` line of each transaction."""
+    line = F.struct(*_PLACE)
+    return lines.groupBy("transactid").agg(F.min(line).alias("first"), F.max(line).alias("last"))
 
-    Those are, per transaction, the lines within the span of the new ones and the nearest line on
-    either side. So a never-closed transaction is recounted around its new lines, not as a whole.
-    """
-    spans = new.groupBy("transactid").agg(F.min("seq").alias("first"), F.max("seq").alias("last"))
-    touched = lookup(stored, spans, ["transactid"], "inner")
-    before, after = F.col("seq") < F.col("first"), F.col("seq") > F.col("last")
-    line = F.struct("seq", "itemid")
+
+def _within_or_next_to_span(lines: DataFrame) -> DataFrame:
+    """Per transaction, the lines from ``new_first`` to ``new_last`` and the nearest either side."""
+    line = F.struct(*_PLACE)
+    before, after = line < F.col("new_first"), line > F.col("new_last")
     nearest = F.array(F.max(F.when(before, line)), F.min(F.when(after, line)))
     borders = (
-        touched.groupBy("transactid")
+        lines.groupBy("transactid")
         .agg(F.array_compact(nearest).alias("nearest"))
         .select("transactid", F.inline("nearest"))
     )
-    return touched.where(~before & ~after).select(*_LINE).unionByName(borders)
+    return lines.where(~before & ~after).select("transactid", *_PLACE).unionByName(borders)
 
 
-def count_changes(stored: DataFrame | None, new: DataFrame) -> DataFrame:
-    """The ``delta`` that new purchase lines make to each pair's frequency, where it is not 0."""
+def _count_changes(new: DataFrame, surroundings: DataFrame | None) -> DataFrame:
+    """The ``delta`` that new lines make to each pair's frequency, where it is not 0."""
     signed = new.withColumn("sign", F.lit(1))
-    if stored is not None:
-        # The surroundings' moves are taken back, then counted again with the new lines among them.
+    if surroundings is not None:
         both_signs = F.explode(F.array(F.lit(-1), F.lit(1)))
-        around = materialise(_surroundings(stored, new)).withColumn("sign", both_signs)
-        signed = signed.unionByName(around)
+        signed = signed.unionByName(surroundings.withColumn("sign", both_signs))
     deltas = moves(signed, by=["sign"]).groupBy(*PAIR).agg(F.sum("sign").alias("delta"))
     return deltas.where(F.col("delta") != 0)
 
@@ -47,14 +50,15 @@ def count_changes(stored: DataFrame | None, new: DataFrame) -> DataFrame:
 class CountStore:
     """After each load, the stored counts equal a full recount of all lines loaded so far.
 
-    A load first stores its purchase lines and then merges its changes into the counts, which is
-    the step that finishes it. After a stop in between, the earlier counts are still what readers
-    see, and applying the load again completes it.
+    A load first stores its lines and their spans, and then merges its changes into the counts,
+    which is the step that finishes it. After a stop in between, the earlier counts are still what
+    readers see, and applying the load again completes it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._lines = Table(spark, f"{folder}/lines")
+        self._spans = Table(spark, f"{folder}/spans")
         self._counts = KeyedTable(spark, f"{folder}/counts", _COUNTS_SCHEMA, PAIR)
 
     def read(self) -> DataFrame:
@@ -70,12 +74,32 @@ class CountStore:
         finished = self._counts.loads()
         if load in finished:
             return
-        self._lines.append(purchase_lines(log).select(*_LINE), load)
-        counted = [part for part in self._lines.versions.live() if part.load in finished]
-        stored = self._lines.scan(counted) if counted else None
+        self._lines.append(purchase_lines(log).select("transactid", *_PLACE), load)
+        new = self._lines.read_loads(load)
+        self._spans.append(_spans(new).withColumn("load", F.lit(load)), load)
         with scratch_scope(self._spark):
-            deltas = materialise(count_changes(stored, self._lines.read_load(load)))
+            surroundings = self._surroundings(load, finished) if finished else None
+            deltas = materialise(_count_changes(new, surroundings))
             current = self._counts.read(only=deltas).drop("delta")
             frequency = F.coalesce("frequency", F.lit(0)) + F.col("delta")
             merged = lookup(deltas, current, PAIR).withColumn("frequency", frequency)
             self._counts.upsert(merged, load, delete_where=F.col("frequency") == 0)
+        self._spans.compact()
+
+    def _surroundings(self, load: str, finished: set[str]) -> DataFrame:
+        """The counted lines whose moves the load can change.
+
+        Where a transaction simply continues, the stored spans already hold that line. The lines
+        themselves are read only from the earlier loads that late lines reach into.
+        """
+        new = self._spans.read_loads(load).drop("load").toDF("transactid", "new_first", "new_last")
+        counted = self._spans.read().where(~F.col("load").isin(self._spans.loads() - finished))
+        touched = materialise(lookup(counted, new, ["transactid"], "inner"))
+        nearby = touched.select(*new.columns, F.inline(F.array("first", "last")))
+
+        entered = touched.where("first < new_last AND last > new_first")
+        if loads := [row.load for row in entered.select("load").distinct().collect()]:
+            late = entered.select(*new.columns).distinct()
+            stored = lookup(self._lines.read_loads(*loads), late, ["transactid"], "inner")
+            nearby = nearby.unionByName(stored)
+        return materialise(_within_or_next_to_span(nearby))

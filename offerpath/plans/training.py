@@ -101,7 +101,7 @@ def publish_channel_models(
 def backfill_best_offers(
     log: DataFrame, weeks: int = 4, settings: FitSettings = JOB_SETTINGS
 ) -> DataFrame:
-    """Each state's best offer under weekly retraining on ``weeks`` weeks, all periods in one run."""
+    """Each state's best offer under weekly retraining on ``weeks`` weeks, for all periods."""
     period = ["period_start"]
     models = fit_log(in_rolling_periods(log, weeks), settings=settings, by=period)
     return greedy_actions(models, period)

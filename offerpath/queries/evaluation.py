@@ -75,11 +75,11 @@ lists AS (
         PARTITION BY ranker, antecedent
         ORDER BY if(ranker = 'value', value, probability) DESC, consequent) AS rank
     FROM q4, rankers QUALIFY rank <= 3)
-SELECT ranker, sum(frequency)::BIGINT AS n_moves,
+SELECT ranker, coalesce(sum(frequency), 0)::BIGINT AS n_moves,
     sum(if(antecedent IN (SELECT premise FROM model), frequency, 0))::BIGINT AS n_covered,
-    sum(if(rank IS NULL, 0, frequency))::BIGINT AS n_hits, n_hits / n_moves AS hit_rate,
-    coalesce(sum(frequency / rank), 0) / n_moves AS mrr
-FROM (FROM tests, rankers) LEFT JOIN lists USING (ranker, antecedent, consequent)
+    sum(if(rank IS NULL, 0, frequency))::BIGINT AS n_hits, n_hits / nullif(n_moves, 0) AS hit_rate,
+    coalesce(sum(frequency / rank), 0) / nullif(n_moves, 0) AS mrr
+FROM rankers LEFT JOIN tests ON true LEFT JOIN lists USING (ranker, antecedent, consequent)
 GROUP BY ranker"""
 
 _DISCOUNTS = (0.25, 0.5, 1.0)

@@ -18,7 +18,7 @@ from offerpath.sources.workspace import new_job_folder
 
 
 def scan_log_folder(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All files directly in the import folder as one table, by column position and in line order."""
+    """All files directly in the import folder as one table, by column position, in line order."""
     logs = restored_logs(spark, sf_dir, new_job_folder(spark, "scan-folder"))
     schema = text_schema(["transactid", "itemid", "transtype", "time_text", "channel"])
     folder = LogFolder(spark, f"{logs}/import", separator=TILL_SEPARATOR, schema=schema)
@@ -64,7 +64,7 @@ FROM file_lines"""
 
 
 def scan_log_formats(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The same per-item figures from the log stored as Parquet, JSON and ORC, through one reader."""
+    """Equal per-item figures from the log stored as Parquet, JSON and ORC, through one reader."""
     log = load_table(spark, sf_dir, "translog")
     folder = new_job_folder(spark, "log-formats")
     to_the_microsecond = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -110,7 +110,7 @@ MODEL_CSV_ROUND_TRIP_SQL = "SELECT premise, conclusion, value FROM model_actions
 
 
 def export_table_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The item list after an export to CSV and an import, with its nulls and awkward text intact."""
+    """The item list after an export to CSV and an import, with nulls and awkward text intact."""
     assortment = load_table(spark, sf_dir, "assortment")
     path = new_job_folder(spark, "assortment-export")
     export_csv(assortment, path)

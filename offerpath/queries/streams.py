@@ -111,7 +111,7 @@ FROM supplied GROUP BY ALL"""
 
 
 def learn_policy_online(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The live model's values after serving the requests and learning from the taps as they came."""
+    """The live model's values after serving the requests and learning from the taps."""
     folder = new_job_folder(spark, "online-learning")
     model = load_table(spark, sf_dir, "model_actions")
     learner = OnlineLearner(spark, folder, model, load_table(spark, sf_dir, "item_rewards"))

@@ -95,7 +95,8 @@ SECOND_ORDER_PROBABILITIES_SQL = f"""
 WITH {sql.PURCHASES},
 runs AS (
     SELECT * FROM purchases
-    QUALIFY itemid IS DISTINCT FROM lag(itemid) OVER (PARTITION BY transactid ORDER BY seq, itemid)),
+    WINDOW lines AS (PARTITION BY transactid ORDER BY seq, itemid)
+    QUALIFY itemid IS DISTINCT FROM lag(itemid) OVER lines),
 triples AS (
     SELECT itemid AS earlier, lead(itemid) OVER lines AS antecedent,
         lead(itemid, 2) OVER lines AS consequent

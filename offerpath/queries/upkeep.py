@@ -19,7 +19,7 @@ from offerpath.streaming.replay import arrival_order, with_delivery
 
 
 def merge_count_increments(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load the log into stored counts as a backlog and two weeks; returns what each load changed."""
+    """What each load changed when the log went into stored counts as a backlog and two weeks."""
     log = load_table(spark, sf_dir, "translog")
     day = F.col("delivered_on")
     load_no = F.when(day < date(2025, 3, 17), 1).when(day < date(2025, 3, 24), 2).otherwise(3)

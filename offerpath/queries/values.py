@@ -1,20 +1,16 @@
 """The value function of the stored counts, looked at from different sides."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerpath.operators import chains, planning, values
-from offerpath.plans.reports import set_aside
+from offerpath.plans.reports import report_figures, set_aside
 from offerpath.plans.training import JOB_SETTINGS
 from offerpath.queries import sql_parts as sql
 from offerpath.queries.inputs import stored_probabilities
 from offerpath.sources.catalog import load_table
 from offerpath.sources.workspace import new_job_folder
 
-logger = logging.getLogger(__name__)
-
 
 def _probabilities_and_rewards(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
     return stored_probabilities(spark, sf_dir), load_table(spark, sf_dir, "item_rewards")
@@ -59,9 +55,9 @@ FROM candidate_moves LEFT JOIN rewards USING (state) LEFT JOIN ahead USING (stat
 
 
 def converged_action_values(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Action values without a depth limit; logs the sweeps taken and the last change."""
+    """Action values without a depth limit; reports the sweeps taken and the last change."""
     fit = values.converged_values(*_probabilities_and_rewards(spark, sf_dir))
-    logger.info("Converged after %d sweeps; the last change was %g", fit.sweeps, fit.last_change)
+    report_figures(fit.summary(), new_job_folder(spark, "convergence-report"), "Converged")
     return fit.model
 
 

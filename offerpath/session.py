@@ -11,6 +11,7 @@ RECOMMENDED_SETTINGS = {
     # Joins on best sellers rely on adaptive execution to split their oversized partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Every sweep of a fit generates the same code; without ids in it, it is compiled once.
     "spark.sql.codegen.useIdInClassName": "false",

@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from offerpath.checks import InputError
 from offerpath.sources.storage import Entry, Storage, literal_path
+from offerpath.sources.workspace import no_rows
 
 
 @dataclass(frozen=True)
@@ -115,7 +116,7 @@ class DelimitedFiles:
                 layouts[tuple(map(header.index, columns))].append(self._paths[name])
         scans = [self._read_places(*layout) for layout in layouts.items()]
         if not scans:
-            return self._spark.createDataFrame([], text_schema(["file_name", *columns]))
+            return no_rows(self._spark, text_schema(["file_name", *columns]))
         return reduce(DataFrame.union, scans).toDF("file_name", *columns)
 
     def _read_places(self, places: Sequence[int], paths: list[str]) -> DataFrame:

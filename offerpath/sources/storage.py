@@ -23,7 +23,8 @@ class Storage:
     """The session's Hadoop file systems. Only names and small notes pass through here."""
 
     def __init__(self, spark: SparkSession):
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._configuration = spark._jsc.hadoopConfiguration()
 
     def _resolve(self, path: str):
@@ -50,6 +51,16 @@ class Storage:
             found.append(Entry(posixpath.basename(location), location, status.isDirectory()))
         return sorted(found)
 
+    def names(self, folder: str) -> list[str]:
+        """Only the names in a folder, fetched from the JVM in one piece however many there are."""
+        system, resolved = self._resolve(folder)
+        if not system.exists(resolved):
+            return []
+        file_util = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
+        paths = file_util.stat2Paths(system.listStatus(resolved))
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return [posixpath.basename(path) for path in listing.splitlines()]
+
     def make_folder(self, path: str) -> None:
         system, resolved = self._resolve(path)
         system.mkdirs(resolved)

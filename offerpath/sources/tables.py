@@ -12,24 +12,27 @@ from offerpath.checks import InputError
 from offerpath.operators.joins import lookup
 from offerpath.sources.storage import Storage, literal_path
 from offerpath.sources.versions import Version, VersionedFolder
+from offerpath.sources.workspace import no_rows
 
 _DELETED = "_deleted"
 _PARTITION = "partition_key"
+_MAX_PARTS = 16
 
 
 class Table:
     """A versioned Parquet folder. With a DDL ``schema``, it reads as empty before any write."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
-        self.spark = spark
         self.versions = VersionedFolder(spark, path)
+        self._spark = spark
         self._schema = schema
 
     def exists(self) -> bool:
         return bool(self.versions.history())
 
-    def has_load(self, load: str) -> bool:
-        return self.versions.has_load(load)
+    def loads(self) -> set[str]:
+        """The names of the finished loads."""
+        return {version.load for version in self.versions.history() if version.load}
 
     def replace(self, rows: DataFrame, load: str = "") -> None:
         """Make ``rows`` the table's whole content."""
@@ -39,25 +42,27 @@ class Table:
         """Add ``rows``, unless this load has been added before."""
         self.versions.commit(rows.write.parquet, rows.schema, whole=False, load=load)
 
+    def compact(self, max_parts: int = _MAX_PARTS) -> None:
+        """Rewrite the content in one piece if it is spread over more than ``max_parts`` writes."""
+        if len(self.versions.live()) > max_parts:
+            self.replace(self.read())
+
     def read(self) -> DataFrame:
         """The content as of now; later writes don't change the DataFrame."""
         return self.scan(self.versions.live())
 
-    def read_load(self, load: str) -> DataFrame:
-        """The rows that one load wrote."""
-        return self.scan([version for version in self.versions.history() if version.load == load])
+    def read_loads(self, *loads: str) -> DataFrame:
+        """The rows that the named loads wrote."""
+        return self.scan([version for version in self.versions.history() if version.load in loads])
 
     def scan(self, versions: Sequence[Version]) -> DataFrame:
         """The rows of the given writes."""
         if versions:
-            reader = self.spark.read.schema(self.versions.schema_of(versions[-1]))
+            reader = self._spark.read.schema(self.versions.schema_of(versions[-1]))
             return reader.parquet(*(literal_path(version.folder) for version in versions))
         if self._schema is None:
             raise InputError(f"Nothing has been published at {self.versions.path}")
-        fields = StructType.fromDDL(self._schema).fields
-        return self.spark.range(0).select(
-            *(F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
-        )
+        return no_rows(self._spark, StructType.fromDDL(self._schema))
 
 
 class KeyedTable:
@@ -67,18 +72,20 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_parts: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        max_parts: int = _MAX_PARTS,
     ):
         self.keys = list(keys)
         self._changes = Table(spark, path, f"{schema}, {_DELETED} boolean")
         self._max_parts = max_parts
 
-    def has_load(self, load: str) -> bool:
-        return self._changes.has_load(load)
-
     def loads(self) -> set[str]:
         """The names of the finished loads."""
-        return {version.load for version in self._changes.versions.history() if version.load}
+        return self._changes.loads()
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or with ``only`` just those whose key occurs in it."""
@@ -95,7 +102,7 @@ class KeyedTable:
 
     def changes(self, load: str) -> DataFrame:
         """The rows that one load inserted, updated or deleted."""
-        return self._changes.read_load(load).drop(_DELETED)
+        return self._changes.read_loads(load).drop(_DELETED)
 
     def upsert(self, rows: DataFrame, load: str, delete_where: Column | None = None) -> None:
         """Insert or update ``rows``, one per key; keys matching ``delete_where`` are removed."""

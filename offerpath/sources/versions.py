@@ -32,17 +32,20 @@ class Version(NamedTuple):
 
 
 class VersionedFolder:
+    """The versions below ``path``."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._commits = f"{self.path}/_commits"
         self._storage = Storage(spark)
 
     def history(self) -> list[Version]:
         """All finished writes, oldest first."""
         versions = []
-        for entry in self._storage.entries(f"{self.path}/_commits"):
-            if match := _COMMIT_NOTE.fullmatch(entry.name):
+        for name in self._storage.names(self._commits):
+            if match := _COMMIT_NOTE.fullmatch(name):
                 number, whole, load = int(match[1]), match[2] == "whole", unquote(match[3])
-                versions.append(Version(number, whole, load, self._folder(number), entry.path))
+                versions.append(Version(number, whole, load, self._folder(number), name))
         return sorted(versions)
 
     def live(self) -> list[Version]:
@@ -64,12 +67,9 @@ class VersionedFolder:
         oldest = live[0].number if live else 0
         return [self._folder(number) for number in self._numbers_on_disk() if number < oldest]
 
-    def has_load(self, load: str) -> bool:
-        """Whether a write under this name has finished."""
-        return any(version.load == load for version in self.history())
-
     def schema_of(self, version: Version) -> StructType:
-        return StructType.fromJson(json.loads(self._storage.read_note(version.note)))
+        note = self._storage.read_note(f"{self._commits}/{version.note}")
+        return StructType.fromJson(json.loads(note))
 
     def commit(
         self,
@@ -87,11 +87,11 @@ class VersionedFolder:
         number = max(taken, default=0) + 1
         write(self._folder(number))
         name = f"{number:06d}-{'whole' if whole else 'part'}-{quote(load, safe='')}.json"
-        self._storage.write_note(f"{self.path}/_commits/{name}", (schema or StructType()).json())
+        self._storage.write_note(f"{self._commits}/{name}", (schema or StructType()).json())
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/v{number:06d}"
 
     def _numbers_on_disk(self) -> list[int]:
-        matches = (_DATA_FOLDER.fullmatch(entry.name) for entry in self._storage.entries(self.path))
+        matches = map(_DATA_FOLDER.fullmatch, self._storage.names(self.path))
         return [int(match[1]) for match in matches if match]

@@ -10,6 +10,7 @@ from offerpath.operators.transactions import purchase_lines
 from offerpath.sources.tables import Table
 from offerpath.streaming.job import StreamJob
 
+# Offers and purchases can only match within one cell.
 _CELL = ("transactid", "item", "period")
 _CONVERSION = ("request_id", "slot", "item", "shown_at")
 
@@ -47,18 +48,21 @@ class ConversionMatcher(StreamJob):
         return offers.unionByName(purchases, allowMissingColumns=True).dropna(subset=list(_CELL))
 
     def apply(self, batch: DataFrame, load: str) -> None:
-        self._events.append(batch, load)
-        arrived = self._events.read_load(load)
+        # Leaves one row per offer and cell, and one per cell for all its purchases.
+        condensed = batch.groupBy(*_CELL, "request_id", "slot", "shown_at").agg(
+            F.min("bought").alias("first"), F.max("bought").alias("last")
+        )
+        self._events.append(condensed, load)
+        arrived = self._events.read_loads(load)
         first, last = arrived.agg(F.min("period"), F.max("period")).first()
         if first is None:
             return
         # The range lets the scans skip stored files from other times.
         in_range = F.col("period").between(first - self._within, last)
         cells = arrived.select(*_CELL).distinct()
-        events = lookup(self._events.read().where(in_range), cells, _CELL, "left_semi")
+        converted = self._converted(self._events.read().where(in_range), cells)
         emitted = self._conversions.read().where(in_range)
-        fresh = self._converted(events).join(emitted, ["request_id", "slot"], "left_anti")
-        self._conversions.append(fresh, load)
+        self._conversions.append(converted.join(emitted, ["request_id", "slot"], "left_anti"), load)
 
     def read(self) -> DataFrame:
         return self._conversions.read().select(*_CONVERSION)
@@ -66,16 +70,18 @@ class ConversionMatcher(StreamJob):
     def _period(self, micros: Column) -> Column:
         return micros - F.pmod(micros, F.lit(self._within))
 
-    def _converted(self, events: DataFrame) -> DataFrame:
-        is_purchase = F.col("bought").isNotNull()
+    def _converted(self, events: DataFrame, cells: DataFrame) -> DataFrame:
+        """The offers that the purchases in the given cells convert."""
+        is_purchase = F.col("first").isNotNull()
         spans = (
             events.where(is_purchase)
+            .join(cells, list(_CELL), "left_semi")
             .groupBy(*_CELL)
-            .agg(F.min("bought").alias("first"), F.max("bought").alias("last"))
+            .agg(F.min("first").alias("first"), F.max("last").alias("last"))
         )
         shown = epoch_micros(F.col("shown_at"))
         return (
-            lookup(events.where(~is_purchase), spans, _CELL, "inner")
+            lookup(events.where(~is_purchase).drop("first", "last"), spans, _CELL, "inner")
             .where((F.col("last") >= shown) & (F.col("first") <= shown + self._within))
             .select(*_CONVERSION, self._period(shown).alias("period"))
             .distinct()

@@ -62,7 +62,7 @@ class LogIngest(StreamJob):
             .agg(F.min_by(F.array(*LOG_COLUMNS), "row").alias("header"))
         )
         self.quarantine.append(headers.where(F.col("header") != F.lit(list(TILL_HEADER))), load)
-        accepted = lookup(lines, self.quarantine.read_load(load), ["file_name"], "left_anti")
+        accepted = lookup(lines, self.quarantine.read_loads(load), ["file_name"], "left_anti")
         kept = purchase_lines(accepted).select("file_name", "transactid", "itemid")
         self._lines.append(kept, load)
 

@@ -7,8 +7,9 @@ from offerpath.operators.exploration import DEFAULT_EXPLORATION, Exploration
 from offerpath.operators.feedback import tap_tallies
 from offerpath.operators.joins import lookup
 from offerpath.operators.policy import finite_actions
-from offerpath.operators.rewards import Rewards
-from offerpath.operators.values import DEFAULT_SETTINGS, as_model, with_gains
+from offerpath.operators.rewards import Rewards, with_rewards
+from offerpath.operators.transitions import PAIR
+from offerpath.operators.values import DEFAULT_SETTINGS
 from offerpath.plans.serving import recommend
 from offerpath.sources.tables import KeyedTable, Table
 from offerpath.sources.workspace import materialise
@@ -70,12 +71,13 @@ class OnlineLearner(StreamJob):
         return lookup(self._values.read(), served, _ACTION).fillna(0, "n_served")
 
     def _updated(self, current: DataFrame, tallies: DataFrame) -> DataFrame:
-        best = current.groupBy(F.col("premise").alias("state")).agg(F.max("value").alias("best"))
-        rates = tallies.withColumn("probability", F.col("n_taps") / F.col("n_shown"))
-        continued = lookup(with_gains(rates, self._rewards), best, [("consequent", "state")])
+        best = current.groupBy("premise").max("value").toDF("consequent", "best")
+        items = with_rewards(tallies.select("consequent").distinct(), self._rewards)
+        prospects = items.join(best, "consequent", "left").fillna(0, "best")
+        earned = F.col("reward") * F.col("n_taps") / F.col("n_shown")
         observed = (
-            as_model(continued, self._discount)
-            .select(*_ACTION, "n_shown", "n_taps", "value")
+            lookup(tallies, prospects, ["consequent"])
+            .select(*PAIR, "n_shown", "n_taps", earned + self._discount * F.col("best"))
             .toDF(*_ACTION, "new_shown", "new_taps", "observed")
         )
         merged = lookup(observed, current, _ACTION).fillna(0, ["value", "n_shown", "n_taps"])

@@ -28,7 +28,7 @@ def arrival_order() -> Column:
 
 
 def with_delivery(rows: DataFrame, order: Column, deliveries: int = DELIVERIES) -> DataFrame:
-    """Add ``delivery``, from 0: the one of equally wide ranges of the number ``order`` a row is in."""
+    """Cut the range of the number ``order`` into equal parts; add each row's as ``delivery``."""
     placed = rows.withColumn("delivery", order)
     first, last = (bound or 0 for bound in placed.agg(F.min("delivery"), F.max("delivery")).first())
     progress = (F.coalesce("delivery", F.lit(first)) - first) / (last - first + 1)
@@ -52,7 +52,7 @@ def table_feed(rows: DataFrame, order: Column, folder: str) -> Feed:
 
 
 def log_file_feed(archived_lines: DataFrame, watched: str, folder: str) -> Feed:
-    """Stage archived log files in ``folder``; the stream watches the archive's folder ``watched``."""
+    """Stage archived log files in ``folder``; the stream watches their folder ``watched``."""
     spark = archived_lines.sparkSession
     storage = Storage(spark)
     staged, inbox = f"{folder}/staged", f"{folder}/inbox"

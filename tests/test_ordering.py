@@ -15,10 +15,8 @@ def nulls_first(*values):
 def test_running_steps_equal_a_loop_over_each_group(spark, any_blocks):
     chance = random.Random(1)
     places = [None, *chance.sample(range(-(2**62), 2**62, 2**50), 199)]
-    rows = [
-        (chance.choice(["hot", "hot", "hot", None, "", "rare"]), place, chance.choice([*"ab", None]))
-        for place in places
-    ]
+    keys = ["hot", "hot", "hot", None, "", "rare"]
+    rows = [(chance.choice(keys), place, chance.choice([*"ab", None])) for place in places]
     rows += [("gaps", place, "x" if place == 3 else None) for place in range(40)]
     expected = []
     for _, group in groupby(sorted(rows, key=lambda row: nulls_first(*row[:2])), lambda r: r[0]):

@@ -11,7 +11,8 @@ def test_item_reach_is_close_to_the_exact_count(spark, shop):
         f"""WITH {sql.PURCHASES} SELECT itemid, count(*), count(DISTINCT transactid)
         FROM purchases WHERE transactid IS NOT NULL GROUP BY ALL"""
     )
-    exact, found = sorted(exact.fetchall()), sorted(estimates.approx_item_reach(spark, shop).collect())
+    exact = sorted(exact.fetchall())
+    found = sorted(estimates.approx_item_reach(spark, shop).collect())
     assert [row[:2] for row in found] == [row[:2] for row in exact]
     assert all(abs(got[2] - true[2]) <= 0.05 * true[2] for got, true in zip(found, exact))
 
@@ -71,6 +72,7 @@ def test_length_percentiles_stand_at_the_right_rank(spark, shop):
     wanted = [(name, p, len(lengths[name])) for name in lengths for p in (50, 75, 90, 99)]
     assert_rows([row[:3] for row in found], wanted)
     for channel, percentile, total, length in found:
-        first, last = bisect_left(lengths[channel], length) + 1, bisect_right(lengths[channel], length)
+        first = bisect_left(lengths[channel], length) + 1
+        last = bisect_right(lengths[channel], length)
         slack = 0.001 * total + 1
         assert first <= last and first - slack <= percentile * total / 100 <= last + slack

@@ -8,7 +8,8 @@ from tests.support import INFINITY, MODEL, NAN, REQUESTS, assert_rows, frame, lo
 
 @pytest.fixture
 def model(spark):
-    rows = [("X", "A", 0.1), ("X", "B", 0.2), ("X", "C", 0.3), ("X", "D", NAN), ("X", "E", INFINITY)]
+    rows = [("X", "A", 0.1), ("X", "B", 0.2), ("X", "C", 0.3)]
+    rows += [("X", "D", NAN), ("X", "E", INFINITY)]
     rows += [("tie", "B", 0.0), ("tie", "A", -0.0), ("tie", "B", 0.0), ("broken", "A", NAN)]
     return frame(spark, MODEL, [*rows, ("", "A", -0.2), ("", "B", -0.1)])
 

@@ -37,13 +37,14 @@ def test_each_stage_rejects_input_without_its_columns(spark):
 def test_stages_order_by_the_columns_they_are_given(spark):
     schema = "transactid string, itemid string, transtype string, seq int, minute int"
     log = frame(spark, schema, [("t", "A", "-1", 1, 9), ("t", "B", "-1", 2, 3)])
-    chain = [stage(orderCols=["minute"]) for stage in (stages.PurchaseFilter, stages.TransitionCounter)]
+    order = ["minute"]
+    chain = [stages.PurchaseFilter(orderCols=order), stages.TransitionCounter(orderCols=order)]
     assert_rows(PipelineModel(chain).transform(log), [("B", "A", 1)])
 
 
 def test_a_copy_keeps_all_settings_but_the_overridden(spark):
-    original = stages.training_pipeline(markEnding=True, discount=0.9, rewards={"B": 3})
-    estimator = original.getStages()[-1]
+    original = stages.training_pipeline(markEnding=True, discount=0.9)
+    estimator = original.getStages()[-1].setRewards({"B": 3})
     _, counter, _, copied = original.copy({estimator.depth: 2}).getStages()
     assert counter.getOrDefault("markEnding")
     kept = [copied.getOrDefault(name) for name in ("depth", "discount", "rewards")]

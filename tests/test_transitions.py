@@ -101,7 +101,7 @@ def test_only_a_pause_over_the_limit_starts_a_visit(spark, any_blocks):
     steady = [opening + timedelta(minutes=30 * step) for step in range(8)]
     late = steady[-1] + timedelta(minutes=30, microseconds=1)
     times = [*steady, late, late, None]
-    lines = [(None, item, "-1", seq, ts) for seq, (item, ts) in enumerate(zip("ABBABABCDEF", times))]
+    lines = [(None, item, "-1", seq, times[seq]) for seq, item in enumerate("ABBABABCDEF")]
 
     visit_log = transactions.visits_as_log(
         transactions.split_into_visits(frame(spark, f"{LOG}, ts timestamp_ntz", lines))
@@ -125,7 +125,8 @@ def test_sample_holds_a_tenth_of_the_transactions_whole(spark, shop):
 def test_sample_keeps_its_choices_as_the_log_grows(spark):
     def chosen(ids, seed=0):
         log = log_of(spark, dict.fromkeys(ids, "AB"))
-        return {row.transactid for row in transactions.sample_transactions(log, 0.5, seed).collect()}
+        sample = transactions.sample_transactions(log, 0.5, seed)
+        return {row.transactid for row in sample.collect()}
 
     early, later = [None, "", *map(str, range(50))], list(map(str, range(50, 100)))
     assert chosen(later + early) & set(early) == chosen(early) != chosen(early, seed=1)
