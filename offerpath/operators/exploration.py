@@ -37,6 +37,10 @@ class Pool(NamedTuple):
     states: DataFrame
     size: int
 
+    def stored(self) -> "Pool":
+        """The same pool with its numbering written out, for drawing from it many times."""
+        return Pool(materialise(self.states), self.size)
+
 
 def build_pool(states: DataFrame) -> Pool:
     """Number the distinct values of ``state`` without gaps, in a way only their set decides."""

@@ -1,7 +1,8 @@
 """Window functions over ordered groups of any length.
 
 They give what a window partitioned by the group would, but sort long groups in `blocks`.
-Order columns sort ascending with nulls first, and null is a group key like any other.
+Order columns sort ascending with nulls first, and null is a group key like any other. The input
+is read more than once, so it must give the same rows each time.
 """
 
 from collections.abc import Callable, Sequence
@@ -24,8 +25,8 @@ def with_successor(
 ) -> DataFrame:
     """The key and order columns, plus as ``name`` the next row's value of order column ``column``.
 
-    It takes a single shuffle and writes nothing, however long the groups are. In return, rows that
-    are equal in keys and order may be merged; `OrderedGroups` keeps every one.
+    The rows are shuffled once and never written, however long the groups are. In return, those
+    that are equal in keys and order may be merged; `OrderedGroups` keeps every one.
     """
     rows = rows.select(*keys, *order)
     cuts = find_cuts(rows, keys, order)

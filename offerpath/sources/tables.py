@@ -88,12 +88,13 @@ class KeyedTable:
         return self._changes.loads()
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or with ``only`` just those whose key occurs in it."""
+        """The current rows, or with ``only`` just those that match the key columns it has."""
         live = self._changes.versions.live()
         parts = [self._changes.scan([v]).withColumn("_version", F.lit(v.number)) for v in live]
         rows = reduce(DataFrame.unionByName, parts) if parts else self._changes.scan([])
         if only is not None:
-            rows = lookup(rows, only.select(*self.keys), self.keys, "left_semi")
+            given = [key for key in self.keys if key in only.columns]
+            rows = lookup(rows, only.select(*given), given, "left_semi")
         if len(live) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first))

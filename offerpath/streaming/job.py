@@ -3,11 +3,27 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from offerpath.sources.workspace import materialise, scratch_scope
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch where it first comes.
+
+    ``dropDuplicates`` would send all copies of a row to one task. An aggregate merges them before
+    the shuffle, and a row is new if all its copies carry the same batch's time.
+    """
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
 class StreamJob(ABC):
     """A streaming query that keeps its checkpoint and its tables in ``folder``.
 
@@ -15,15 +31,16 @@ class StreamJob(ABC):
     each load only once, so the effect is exactly once.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
-        """The streaming part of the job: filters, deduplication and running aggregates."""
+        """The streaming part of the job: filters, deduplication and running aggregates.
+
+        Of an aggregate, each batch holds the rows that changed.
+        """
 
     @abstractmethod
     def apply(self, batch: DataFrame, load: str) -> None:
@@ -38,7 +55,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.prepare(*streams)
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._run_batch)
             .trigger(**trigger)

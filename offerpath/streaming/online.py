@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerpath.operators.exploration import DEFAULT_EXPLORATION, Exploration
+from offerpath.operators.exploration import DEFAULT_EXPLORATION, Exploration, Pool, build_pool
 from offerpath.operators.feedback import tap_tallies
 from offerpath.operators.joins import lookup
-from offerpath.operators.policy import finite_actions
+from offerpath.operators.policy import finite_actions, model_states
 from offerpath.operators.rewards import Rewards, with_rewards
 from offerpath.operators.transitions import PAIR
 from offerpath.operators.values import DEFAULT_SETTINGS
 from offerpath.plans.serving import recommend
 from offerpath.sources.tables import KeyedTable, Table
 from offerpath.sources.workspace import materialise
-from offerpath.streaming.job import StreamJob
+from offerpath.streaming.job import StreamJob, first_arrivals
 from offerpath.streaming.serving import SLATE_SCHEMA
 
 _ACTION = ("premise", "conclusion")
@@ -37,12 +37,14 @@ class OnlineLearner(StreamJob):
         rewards: Rewards = None,
         *,
         exploration: Exploration = DEFAULT_EXPLORATION,
+        pool: Pool | None = None,
         discount: float = DEFAULT_SETTINGS.discount,
         prior_offers: int = 10,
     ):
         super().__init__(spark, folder)
         self._rewards = rewards
         self._exploration = exploration
+        self._pool = (pool or build_pool(model_states(model))).stored()
         self._discount = discount
         self._prior_offers = prior_offers
         self.slates = Table(spark, f"{folder}/slates", f"{SLATE_SCHEMA}, state string")
@@ -54,14 +56,14 @@ class OnlineLearner(StreamJob):
     def prepare(self, requests: DataFrame, served: DataFrame) -> DataFrame:
         asked = requests.select("request_id", "state", "amount")
         answered = served.select("request_id", "slot", "state", "item", "tapped")
-        events = asked.unionByName(answered, allowMissingColumns=True)
-        return events.dropDuplicates(["request_id", "slot"])
+        return first_arrivals(asked.unionByName(answered, allowMissingColumns=True))
 
     def apply(self, batch: DataFrame, load: str) -> None:
         events = self.settle(batch)
-        current = materialise(self._values.read())
+        touched = events.select(F.explode(F.array("state", "item")).alias("premise")).distinct()
+        current = materialise(self._values.read(only=touched))
         requests = events.where(F.col("slot").isNull())
-        slates = recommend(requests, current, self._exploration)
+        slates = recommend(requests, current, self._exploration, self._pool)
         self.slates.append(slates.join(requests.select("request_id", "state"), "request_id"), load)
         self._values.upsert(self._updated(current, tap_tallies(events)), load)
 

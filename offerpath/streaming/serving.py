@@ -1,6 +1,6 @@
 """Serve and monitor streams of requests and log lines with a fixed model.
 
-A request counts once however late it returns, so the ids seen stay in the stream's state without a
+A request counts once however late it returns, so those seen stay in the stream's state without a
 watermark. On a cluster, use Spark's RocksDB state store, which keeps that state off the heap.
 """
 
@@ -21,15 +21,14 @@ from offerpath.operators.slates import REQUEST_COLUMNS, greedy_slates
 from offerpath.operators.transactions import purchase_lines
 from offerpath.sources.tables import KeyedTable, Table
 from offerpath.sources.workspace import materialise
-from offerpath.streaming.job import StreamJob
+from offerpath.streaming.job import StreamJob, first_arrivals
 
 SLATE_SCHEMA = "request_id bigint, rank int, greedy_item string, item string, explored boolean"
 
 
-def first_arrivals(requests: DataFrame, *others: str) -> DataFrame:
+def _new_requests(requests: DataFrame, *others: str) -> DataFrame:
     """The requests for at least one offer, without their retries."""
-    wanted = requests.where(F.col("amount") >= 1).select(*REQUEST_COLUMNS, *others)
-    return wanted.dropDuplicates(["request_id"])
+    return first_arrivals(requests.where(F.col("amount") >= 1).select(*REQUEST_COLUMNS, *others))
 
 
 class SlateServer(StreamJob):
@@ -41,16 +40,16 @@ class SlateServer(StreamJob):
         folder: str,
         model: DataFrame,
         exploration: Exploration = DEFAULT_EXPLORATION,
+        pool: Pool | None = None,
     ):
         super().__init__(spark, folder)
-        pool = build_pool(model_states(model))
-        self._pool = Pool(materialise(pool.states), pool.size)
+        self._pool = (pool or build_pool(model_states(model))).stored()
         self._ranked = materialise(ranked_actions(model))
         self._exploration = exploration
         self._slates = Table(spark, f"{folder}/slates", SLATE_SCHEMA)
 
     def prepare(self, requests: DataFrame) -> DataFrame:
-        return first_arrivals(requests)
+        return _new_requests(requests)
 
     def apply(self, batch: DataFrame, load: str) -> None:
         greedy = greedy_slates(self.settle(batch), self._ranked)
@@ -63,8 +62,6 @@ class SlateServer(StreamJob):
 class CurrentOffers(StreamJob):
     """Keeps each transaction's last item, as ``state``, and the best ``offer`` to follow it."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, model: DataFrame):
         super().__init__(spark, folder)
         best = greedy_actions(model).select("premise", "conclusion").toDF("state", "offer")
@@ -98,7 +95,7 @@ class MissMonitor(StreamJob):
         self._hours = KeyedTable(spark, f"{folder}/hours", schema, ["hour_start"])
 
     def prepare(self, requests: DataFrame) -> DataFrame:
-        return first_arrivals(requests.where(F.col("asked_at").isNotNull()), "asked_at")
+        return _new_requests(requests.where(F.col("asked_at").isNotNull()), "asked_at")
 
     def apply(self, batch: DataFrame, load: str) -> None:
         lacking = F.col("amount") - F.coalesce("supply", F.lit(0))

@@ -1,5 +1,6 @@
 import pytest
 
+from tests.odd_shop import write_odd_shop
 from tests.support import TINY_BLOCKS, local_session, settings, tables_at
 
 
@@ -12,9 +13,11 @@ def spark(tmp_path_factory):
     return local_session(tmp_path_factory.mktemp("checkpoints"))
 
 
-@pytest.fixture(scope="session")
-def shop(request) -> str:
-    """The folder of the shop's tables."""
+@pytest.fixture(scope="module", params=["given tables", "odd rows"])
+def shop(request, tmp_path_factory) -> str:
+    """Runs a test twice: on the shop's tables, and on small awkward ones built for the tests."""
+    if request.param == "odd rows":
+        return write_odd_shop(tmp_path_factory.mktemp("odd-shop"))
     return tables_at(request.config.getoption("--scale", "sf0.01"))
 
 

@@ -19,8 +19,9 @@ def results(request, spark, shop):
         return result.columns, result.collect()
 
     tests = [test for test in request.session.items if test.module is request.module]
+    selected = {test.callspec.params["name"] for test in tests}
     with ThreadPoolExecutor(4) as pool:
-        yield {name: pool.submit(run, name) for name in (t.callspec.params["name"] for t in tests)}
+        yield {name: pool.submit(run, name) for name in QUERIES if name in selected}
         pool.shutdown(cancel_futures=True)
 
 
