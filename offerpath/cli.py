@@ -1,33 +1,45 @@
-"""Command line for the training and the serving job."""
+"""Train a model from log files, serve requests from it, or run a ready-made query."""
 
 import argparse
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
-
 from offerpath.checks import InputError
 from offerpath.operators.exploration import DEFAULT_EXPLORATION, Exploration
 from offerpath.operators.values import FitSettings
 from offerpath.plans.serving import serve_from_files
 from offerpath.plans.training import JOB_SETTINGS, train_from_folder
+from offerpath.queries.index import all_queries
 from offerpath.session import build_session
 from offerpath.sources.exports import current_export
+from offerpath.sources.tables import Table
 
 
-def _train(spark: SparkSession, args: argparse.Namespace) -> str:
+def _train(args: argparse.Namespace) -> str:
+    spark = build_session("offerpath-train")
     settings = FitSettings(discount=args.discount, depth=args.depth)
     train_from_folder(spark, args.import_folder, args.model_path, settings)
     return current_export(spark, args.model_path)
 
 
-def _serve(spark: SparkSession, args: argparse.Namespace) -> str:
+def _serve(args: argparse.Namespace) -> str:
     exploration = Exploration(rate=args.exploration_rate, seed=args.seed)
-    requests = spark.read.parquet(args.requests)
+    requests = build_session("offerpath-serve").read.parquet(args.requests)
     slates = serve_from_files(requests, args.model_path, args.output_folder, exploration)
     return slates.versions.newest().folder
 
 
+def _query(args: argparse.Namespace) -> str:
+    spark = build_session(f"offerpath-{args.name}")
+    result = Table(spark, args.output_path)
+    result.replace(all_queries()[args.name](spark, args.tables))
+    return result.versions.newest().folder
+
+
+def _list(args: argparse.Namespace) -> str:
+    return "\n".join(f"{name}: {query.__doc__}" for name, query in all_queries().items())
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="offerpath", description=__doc__)
     jobs = parser.add_subparsers(required=True)
@@ -46,15 +58,23 @@ def _parser() -> argparse.ArgumentParser:
     serve.add_argument("--exploration-rate", type=float, default=DEFAULT_EXPLORATION.rate)
     serve.add_argument("--seed", type=int, default=DEFAULT_EXPLORATION.seed)
     serve.set_defaults(job=_serve)
+
+    query = jobs.add_parser("query", help="run a ready-made query and store its result as Parquet")
+    query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
+    query.add_argument("tables", help="folder of the shop's Parquet tables")
+    query.add_argument("output_path", help="where to write the result")
+    query.set_defaults(job=_query)
+
+    jobs.add_parser("list", help="describe the ready-made queries").set_defaults(job=_list)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job and print the folder that holds its output files."""
+    """Run one command. Jobs print the folder that holds their output files."""
     parser = _parser()
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
-        print(args.job(build_session("offerpath"), args))
+        print(args.job(args))
     except InputError as error:
         parser.exit(1, f"offerpath: {error}\n")

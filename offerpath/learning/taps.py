@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from offerpath.operators.joins import lookup
 from offerpath.operators.transitions import between_items, sum_counts, with_probabilities
 from offerpath.sources.versions import VersionedFolder
-from offerpath.sources.workspace import materialise
+from offerpath.workspace import materialise
 
 # Slots up to this one get a coefficient of their own, on top of the common trend.
 _DISTINCT_SLOTS = 5

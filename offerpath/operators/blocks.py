@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerpath.operators.joins import lookup
-from offerpath.sources.workspace import materialise
+from offerpath.workspace import materialise
 
 BLOCK = "_block"
 BORROWED = "_borrowed"

@@ -12,12 +12,15 @@ from offerpath.operators.joins import lookup
 from offerpath.operators.rewards import Rewards
 from offerpath.operators.transitions import END_MARKER, PAIR
 from offerpath.operators.values import DEFAULT_SETTINGS, FitSettings, store_edges
-from offerpath.sources.workspace import materialise
+from offerpath.workspace import materialise
 
 _SWEEPS_PER_ESTIMATE = 4
 _ESTIMATES_KEPT = 8
 _MAX_ESTIMATES = 500
 
+# Mixing is not certain to converge, so after this many estimates plain iteration takes over.
+_MAX_MIXED_ESTIMATES = 40
+
 
 def _all_states(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array(*PAIR)).alias("state")).distinct()
@@ -119,7 +122,8 @@ def stationary_shares(
         change, total, overlaps = _measure_estimates(history, min(made, _ESTIMATES_KEPT))
         if change <= tolerance:
             return history.select("state", (F.col("estimates")[0] / total).alias("share"))
-        guess = sum(w * F.col("estimates")[i] for i, w in enumerate(_mixing_weights(overlaps)))
+        weights = _mixing_weights(overlaps) if made < _MAX_MIXED_ESTIMATES else [1.0]
+        guess = F.expr(" + ".join(f"{w!r}D * estimates[{i}]" for i, w in enumerate(weights)))
     raise InputError(f"The shares did not settle to a tolerance of {tolerance}")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from offerpath.functions.draws import coin, random_index
 from offerpath.operators.joins import lookup
-from offerpath.sources.workspace import materialise
+from offerpath.workspace import materialise
 
 # States are numbered within this many hash buckets, whose sizes are the only thing collected.
 _POOL_BUCKETS = 4096
@@ -105,3 +105,25 @@ def explore(
         F.coalesce("drawn", "greedy_item").alias("item"),
         F.col("drawn").isNotNull().alias("explored"),
     )
+
+
+def with_propensities(
+    slots: DataFrame, pool: Pool, settings: Exploration = DEFAULT_EXPLORATION
+) -> DataFrame:
+    """Add to the output of `explore` each slot's ``propensity``: its chance to show what it shows.
+
+    Logged with the offers, it lets later models be evaluated on them. It is not simply the
+    exploration rate, because draws can all miss, the more often the more of the pool a slate holds.
+    """
+    greedy = slots.select("request_id", F.col("greedy_item").alias("state"))
+    taken = (
+        lookup(greedy, pool.states.select("state"), ["state"], "left_semi")
+        .groupBy("request_id")
+        .agg(F.count_distinct("state").alias("taken"))
+    )
+    n_taken = F.coalesce("taken", F.lit(0))
+    one_miss = n_taken / pool.size if pool.size else F.lit(1.0)
+    replaced = min(max(settings.rate, 0.0), 1.0) * (1 - F.pow(one_miss, max(settings.tries, 0)))
+    propensity = F.when(F.col("explored"), replaced / (pool.size - n_taken)).otherwise(1 - replaced)
+    matched = slots.join(taken, "request_id", "left")
+    return matched.select(*slots.columns, propensity.alias("propensity"))

@@ -14,7 +14,7 @@ from offerpath.operators.joins import lookup
 from offerpath.operators.ordering import OrderedGroups
 from offerpath.operators.policy import ranked_actions
 from offerpath.operators.rewards import with_rewards_in_force
-from offerpath.sources.workspace import materialise
+from offerpath.workspace import materialise
 
 CONVERSION_MINUTES = 30
 

@@ -9,7 +9,7 @@ from offerpath.functions.draws import random_bits
 from offerpath.operators.iteration import SWEEPS_PER_PLAN
 from offerpath.operators.joins import lookup
 from offerpath.operators.policy import greedy_actions
-from offerpath.sources.workspace import materialise
+from offerpath.workspace import materialise
 
 # A pass follows a table of pointers this many times more, so it makes them four times as long.
 _EXTRA_HOPS = 3

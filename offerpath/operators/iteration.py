@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from offerpath.operators.blocks import has_long_groups
 from offerpath.operators.joins import lookup
-from offerpath.sources.workspace import materialise
+from offerpath.workspace import materialise
 
 # Sweeps in one plan share a single shuffle of the edges; longer plans are slow to optimise.
 SWEEPS_PER_PLAN = 5

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from offerpath.operators.blocks import BLOCK, BORROWED, find_cuts
 from offerpath.operators.joins import lookup
-from offerpath.sources.workspace import materialise
+from offerpath.workspace import materialise
 
 _TIE_BREAK = "_tie_break"
 _CARRIED = "_carried"

@@ -16,7 +16,7 @@ from offerpath.operators.values import (
     edge_value,
     store_edges,
 )
-from offerpath.sources.workspace import materialise
+from offerpath.workspace import materialise
 
 
 def _horizons_by_moves_made(settings: FitSettings) -> dict[str, Horizon]:
@@ -70,26 +70,54 @@ def score_candidates(
     return continued.select(*candidates.columns, value.alias("value"))
 
 
-def trace_best_paths(
-    probabilities: DataFrame, rewards: Rewards = None, settings: FitSettings = DEFAULT_SETTINGS
+def _best_move_per_step(
+    probabilities: DataFrame, rewards: Rewards, settings: FitSettings
 ) -> DataFrame:
-    """The path behind each state's best value: one row per ``start_state`` and ``step``.
+    """Each ``antecedent``'s best move as ``step_1`` of a path, as ``step_2``, and so on.
 
-    A step's ``contribution`` is its discounted gain, so a path's contributions add up to that
-    value. A path ends early only at an item that no move leaves.
+    A move is a struct with the ``consequent`` and its ``gain``. A later step looks less far ahead.
     """
     if settings.depth < 1:
-        raise InputError("A path needs a depth of at least 1")
+        raise InputError("Choosing a move needs a depth of at least 1")
     edges = store_edges(probabilities, rewards, settings.default_reward)
     horizons = _horizons_by_moves_made(settings)
     continued = edges.with_states(best_values(edges, horizons))
-    steps = [f"step_{number}" for number in range(1, settings.depth + 1)]
-    best_moves = (
-        best_by(edge_value(continued, horizon, settings.discount), "consequent", "gain").alias(step)
-        for step, horizon in zip(steps, horizons)
+    values = (edge_value(continued, horizon, settings.discount) for horizon in horizons)
+    moves = (best_by(value, "consequent", "gain") for value in values)
+    return continued.groupBy("antecedent").agg(
+        *(move.alias(f"step_{number}") for number, move in enumerate(moves, start=1))
+    )
+
+
+def offer_stability(
+    probabilities: DataFrame, rewards: Rewards = None, settings: FitSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """For each ``depth`` up to the limit, how many states' best offer is the one at the limit.
+
+    Every level of depth costs a sweep; this shows from where on they stop changing the offers.
+    """
+    tallies = (
+        F.struct(
+            F.lit(settings.depth - made).alias("depth"),
+            F.count("*").alias("n_states"),
+            F.expr(f"count_if(step_{made + 1}.consequent = step_1.consequent)").alias("n_settled"),
+        )
+        for made in range(settings.depth)
     )
-    choices = materialise(continued.groupBy("antecedent").agg(*best_moves))
+    choices = _best_move_per_step(probabilities, rewards, settings)
+    return choices.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
+
 
+def trace_best_paths(
+    probabilities: DataFrame, rewards: Rewards = None, settings: FitSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The path behind each state's best value: one row per ``start_state`` and ``step``.
+
+    A step's ``contribution`` is its discounted gain, so a path's contributions add up to that
+    value. A path ends early only at an item that no move leaves.
+    """
+    choices = materialise(_best_move_per_step(probabilities, rewards, settings))
+    steps = choices.columns[1:]
     paths = choices.select(F.col("antecedent").alias("start_state"), steps[0])
     for taken, following in zip(steps, steps[1:]):
         arrived = paths.withColumn("antecedent", F.col(f"{taken}.consequent"))

@@ -14,7 +14,7 @@ from offerpath.checks import require_columns
 from offerpath.operators.joins import JoinKey, lookup
 from offerpath.operators.policy import finite_actions, model_states, ranked_actions
 from offerpath.operators.ranking import rank_all
-from offerpath.sources.workspace import materialise
+from offerpath.workspace import materialise
 
 REQUEST_COLUMNS = {"request_id": DataType, "state": StringType, "amount": IntegralType}
 

@@ -12,7 +12,7 @@ from offerpath.checks import require_columns
 from offerpath.functions.clock import week_start
 from offerpath.functions.draws import coin
 from offerpath.operators.ordering import OrderedGroups
-from offerpath.sources.workspace import materialise
+from offerpath.workspace import materialise
 
 # Till conventions: the id prefix of service lines (deposits, coupons) and the type of a purchase.
 SERVICE_PREFIX = "__"

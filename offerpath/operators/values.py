@@ -23,7 +23,7 @@ from offerpath.checks import InputError, require_columns
 from offerpath.operators.iteration import SWEEPS_PER_PLAN, Edges
 from offerpath.operators.joins import lookup
 from offerpath.operators.rewards import DEFAULT_REWARD, Rewards, with_rewards
-from offerpath.sources.workspace import materialise
+from offerpath.workspace import materialise
 
 PROBABILITY_COLUMNS = {
     "antecedent": StringType,

@@ -12,7 +12,7 @@ from offerpath.operators.joins import lookup
 from offerpath.operators.transactions import purchase_lines
 from offerpath.operators.transitions import PAIR, moves
 from offerpath.sources.tables import KeyedTable, Table
-from offerpath.sources.workspace import materialise, scratch_scope
+from offerpath.workspace import materialise, scratch_scope
 
 _PLACE = ("seq", "itemid")
 _COUNTS_SCHEMA = "antecedent string, consequent string, delta bigint, frequency bigint"

@@ -9,7 +9,7 @@ from offerpath.operators.policy import MODEL_COLUMNS
 from offerpath.plans.reports import set_aside
 from offerpath.sources.models import accepted_records, read_model_records, rejected_records
 from offerpath.sources.tables import Table
-from offerpath.sources.workspace import materialise, scratch_scope
+from offerpath.workspace import materialise, scratch_scope
 
 
 def screen_model_files(

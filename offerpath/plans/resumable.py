@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from offerpath.checks import InputError, require_columns
 from offerpath.operators import transitions, values
 from offerpath.operators.iteration import Edges
-from offerpath.sources.storage import Storage
 from offerpath.sources.tables import Table
+from offerpath.storage import Storage
 
 logger = logging.getLogger(__name__)
 

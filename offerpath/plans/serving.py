@@ -14,7 +14,7 @@ from offerpath.operators.slates import greedy_slates
 from offerpath.plans.releases import screen_model_files
 from offerpath.sources.models import accepted_records, import_model
 from offerpath.sources.tables import Table
-from offerpath.sources.workspace import scratch_scope
+from offerpath.workspace import scratch_scope
 
 
 def recommend(

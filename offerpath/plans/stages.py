@@ -25,8 +25,8 @@ from offerpath.operators import transactions, transitions, values
 from offerpath.operators.policy import actions_for
 from offerpath.operators.rewards import Rewards
 from offerpath.sources.models import export_model
-from offerpath.sources.storage import Storage
-from offerpath.sources.workspace import materialise
+from offerpath.storage import Storage
+from offerpath.workspace import materialise
 
 
 def _param(name: str, doc: str, converter=None) -> Param:

@@ -20,7 +20,7 @@ from offerpath.sources.delimited import text_schema
 from offerpath.sources.logs import TILL_SEPARATOR, LogFolder
 from offerpath.sources.models import export_model
 from offerpath.sources.tables import PartitionedTable, Table
-from offerpath.sources.workspace import scratch_scope
+from offerpath.workspace import scratch_scope
 
 logger = logging.getLogger(__name__)
 

@@ -6,7 +6,7 @@ from offerpath.operators import sketches
 from offerpath.operators.transitions import moves
 from offerpath.queries.inputs import logged_purchases
 from offerpath.sources.tables import Table
-from offerpath.sources.workspace import new_job_folder
+from offerpath.workspace import new_job_folder
 
 
 def approx_item_reach(spark: SparkSession, sf_dir: str) -> DataFrame:

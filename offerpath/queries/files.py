@@ -14,7 +14,7 @@ from offerpath.sources.delimited import text_schema
 from offerpath.sources.exports import export_csv, import_csv
 from offerpath.sources.logs import TILL_SEPARATOR, LogFolder
 from offerpath.sources.models import export_model, import_model
-from offerpath.sources.workspace import new_job_folder
+from offerpath.workspace import new_job_folder
 
 
 def scan_log_folder(spark: SparkSession, sf_dir: str) -> DataFrame:

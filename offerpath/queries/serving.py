@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerpath.operators import policy, slates
-from offerpath.operators.exploration import build_pool, draw_unused_states
+from offerpath.operators.exploration import build_pool, draw_unused_states, with_propensities
 from offerpath.plans.serving import recommend, serve_from_files, serve_greedily
 from offerpath.plans.training import fit_log
 from offerpath.queries import sql_parts as sql
 from offerpath.queries.inputs import logged_purchases, restored_release
 from offerpath.sources.catalog import load_table
 from offerpath.sources.models import export_model
-from offerpath.sources.workspace import new_job_folder
+from offerpath.workspace import materialise, new_job_folder
 
 
 def _live_model(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -116,6 +116,14 @@ def explore_from_assortment(spark: SparkSession, sf_dir: str) -> DataFrame:
     return recommend(_requests(spark, sf_dir), _live_model(spark, sf_dir), pool=pool)
 
 
+def serve_with_propensities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Exploring slates with the exact chance of each shown item, to log for later evaluation."""
+    model = _live_model(spark, sf_dir)
+    pool = build_pool(policy.model_states(model))
+    slots = materialise(recommend(_requests(spark, sf_dir), model, pool=pool))
+    return with_propensities(slots, pool)
+
+
 def serve_unused_on_offer(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Slates of the best actions that are on offer and not already in the basket."""
     on_offer = slates.items_on_offer(load_table(spark, sf_dir, "assortment"))

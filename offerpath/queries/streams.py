@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from offerpath.queries import sql_parts as sql
 from offerpath.sources.catalog import load_table
-from offerpath.sources.workspace import new_job_folder
 from offerpath.streaming.conversions import ConversionMatcher
 from offerpath.streaming.ingest import LogIngest
 from offerpath.streaming.online import OnlineLearner
 from offerpath.streaming.replay import Feed, arrival_order, log_file_feed, replay, table_feed
 from offerpath.streaming.serving import CurrentOffers, MissMonitor, SlateServer
 from offerpath.streaming.training import ModelRefresh, RunningCounts
+from offerpath.workspace import new_job_folder
 
 
 def _log_feed(spark: SparkSession, sf_dir: str, folder: str) -> Feed:

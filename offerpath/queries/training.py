@@ -14,7 +14,7 @@ from offerpath.queries.inputs import restored_logs
 from offerpath.sources.catalog import load_table
 from offerpath.sources.models import export_model, import_model
 from offerpath.sources.orders import list_prices_as_rewards, order_lines_as_log
-from offerpath.sources.workspace import materialise, new_job_folder
+from offerpath.workspace import materialise, new_job_folder
 
 
 def train_from_log_folder(spark: SparkSession, sf_dir: str) -> DataFrame:

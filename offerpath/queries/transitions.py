@@ -7,7 +7,7 @@ from offerpath.queries import sql_parts as sql
 from offerpath.queries.inputs import logged_purchases, stored_probabilities
 from offerpath.sources.catalog import load_table
 from offerpath.sources.tables import Table
-from offerpath.sources.workspace import new_job_folder, scratch_scope
+from offerpath.workspace import new_job_folder, scratch_scope
 
 
 def filter_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ from offerpath.plans.reward_store import RewardStore
 from offerpath.queries import sql_parts as sql
 from offerpath.queries.inputs import restored_release
 from offerpath.sources.catalog import load_table
-from offerpath.sources.workspace import new_job_folder
 from offerpath.streaming.replay import arrival_order, with_delivery
+from offerpath.workspace import new_job_folder
 
 
 def merge_count_increments(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from offerpath.plans.training import JOB_SETTINGS
 from offerpath.queries import sql_parts as sql
 from offerpath.queries.inputs import stored_probabilities
 from offerpath.sources.catalog import load_table
-from offerpath.sources.workspace import new_job_folder
+from offerpath.workspace import new_job_folder
 
 
 def _probabilities_and_rewards(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -95,6 +95,23 @@ paths AS (
 SELECT * FROM paths"""
 
 
+def best_offer_stability(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For depths 1 to 10, how many states already have the best offer that depth 10 gives them."""
+    return planning.offer_stability(*_probabilities_and_rewards(spark, sf_dir))
+
+
+_BEST_OFFER_BY_DEPTH = " UNION ALL ".join(
+    f"""SELECT {n} AS depth, premise, first(conclusion ORDER BY value DESC, conclusion) AS offer
+    FROM q{n} GROUP BY ALL"""
+    for n in range(1, 11)
+)
+
+BEST_OFFER_STABILITY_SQL = f"""
+WITH {sql.STORED_SHARES}, {sql.values(10)}, best AS ({_BEST_OFFER_BY_DEPTH})
+SELECT best.depth, count(*) AS n_states, count(*) FILTER (best.offer = deepest.offer) AS n_settled
+FROM best JOIN (FROM best WHERE depth = 10) deepest USING (premise) GROUP BY ALL"""
+
+
 def expected_state_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The discounted reward to expect after each item without any steering, as a baseline."""
     return chains.expected_values(*_probabilities_and_rewards(spark, sf_dir))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from offerpath.checks import InputError
 from offerpath.sources.delimited import data_files
-from offerpath.sources.storage import Storage
+from offerpath.storage import Storage
 
 
 def restore_files(lines: DataFrame, root: str) -> list[str]:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from offerpath.checks import InputError
-from offerpath.sources.storage import Entry, Storage, literal_path
-from offerpath.sources.workspace import no_rows
+from offerpath.storage import Entry, Storage, literal_path
+from offerpath.workspace import no_rows
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,8 @@ def text_schema(names: Sequence[str]) -> StructType:
 
 def decoded_path(encoded: Column) -> Column:
     """Undo the percent-encoding of a path or name in a file scan's ``_metadata``."""
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.when(encoded.contains("%"), decoded).otherwise(encoded)
 
 
 def scanned_file_name() -> Column:

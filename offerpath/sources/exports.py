@@ -10,8 +10,8 @@ from pyspark.sql.types import AtomicType, StructType
 
 from offerpath.checks import InputError
 from offerpath.sources.delimited import Dialect
-from offerpath.sources.storage import literal_path
 from offerpath.sources.versions import VersionedFolder
+from offerpath.storage import literal_path
 
 EXPORT_DIALECT = Dialect(escape='"', multi_line=True)
 

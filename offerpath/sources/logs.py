@@ -12,8 +12,8 @@ from pyspark.sql.types import StructType
 from offerpath.checks import InputError
 from offerpath.operators.joins import lookup
 from offerpath.sources.delimited import DelimitedFiles, Dialect, data_files, scanned_file_name
-from offerpath.sources.storage import Entry, literal_path
-from offerpath.sources.workspace import materialise
+from offerpath.storage import Entry, literal_path
+from offerpath.workspace import materialise
 
 logger = logging.getLogger(__name__)
 

@@ -10,9 +10,9 @@ from pyspark.sql.types import StructType
 
 from offerpath.checks import InputError
 from offerpath.operators.joins import lookup
-from offerpath.sources.storage import Storage, literal_path
 from offerpath.sources.versions import Version, VersionedFolder
-from offerpath.sources.workspace import no_rows
+from offerpath.storage import Storage, literal_path
+from offerpath.workspace import no_rows
 
 _DELETED = "_deleted"
 _PARTITION = "partition_key"
@@ -40,6 +40,8 @@ class Table:
 
     def append(self, rows: DataFrame, load: str) -> None:
         """Add ``rows``, unless this load has been added before."""
+        if not load:
+            raise InputError("A load needs a name, by which a repeat of it is recognised")
         self.versions.commit(rows.write.parquet, rows.schema, whole=False, load=load)
 
     def compact(self, max_parts: int = _MAX_PARTS) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from offerpath.checks import InputError
-from offerpath.sources.storage import Storage
+from offerpath.storage import Storage
 
 _DATA_FOLDER = re.compile(r"v(\d+)")
 _COMMIT_NOTE = re.compile(r"(\d+)-(whole|part)-(.*)\.json")
@@ -94,4 +94,4 @@ class VersionedFolder:
 
     def _numbers_on_disk(self) -> list[int]:
         matches = map(_DATA_FOLDER.fullmatch, self._storage.names(self.path))
-        return [int(match[1]) for match in matches if match]
+        return sorted(int(match[1]) for match in matches if match)

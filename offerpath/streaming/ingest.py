@@ -9,8 +9,8 @@ from offerpath.operators.joins import lookup
 from offerpath.operators.transactions import LOG_COLUMNS, purchase_lines
 from offerpath.sources.delimited import Dialect, decoded_path, text_schema
 from offerpath.sources.logs import TILL_HEADER, TILL_SEPARATOR
-from offerpath.sources.storage import Storage
 from offerpath.sources.tables import Table
+from offerpath.storage import Storage
 from offerpath.streaming.job import StreamJob
 
 _SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from offerpath.sources.workspace import materialise, scratch_scope
+from offerpath.workspace import materialise, scratch_scope
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

@@ -12,9 +12,9 @@ from offerpath.operators.transitions import PAIR
 from offerpath.operators.values import DEFAULT_SETTINGS
 from offerpath.plans.serving import recommend
 from offerpath.sources.tables import KeyedTable, Table
-from offerpath.sources.workspace import materialise
 from offerpath.streaming.job import StreamJob, first_arrivals
 from offerpath.streaming.serving import SLATE_SCHEMA
+from offerpath.workspace import materialise
 
 _ACTION = ("premise", "conclusion")
 _VALUES_SCHEMA = "premise string, conclusion string, value double, n_shown bigint, n_taps bigint"

@@ -3,16 +3,18 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerpath.sources.archive import restore_files
-from offerpath.sources.storage import Storage
+from offerpath.storage import Storage
 from offerpath.streaming.ingest import watch_log_folder
 from offerpath.streaming.job import StreamJob
 
 DELIVERIES = 3
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -35,6 +37,21 @@ def with_delivery(rows: DataFrame, order: Column, deliveries: int = DELIVERIES)
     return placed.withColumn("delivery", F.floor(progress * deliveries).cast("int"))
 
 
+def _stream_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session with at most one shuffle partition per core.
+
+    A stream's state partitions are never coalesced, and each writes files in every batch.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        inherited = session.conf.get(name, None) == value
+        if not inherited and (session.conf.isModifiable(name) or name.startswith("fs.")):
+            session.conf.set(name, value)
+    partitions = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
+    session.conf.set(_PARTITIONS, partitions)
+    return session
+
+
 def table_feed(rows: DataFrame, order: Column, folder: str) -> Feed:
     """Stage a table in ``folder`` as deliveries that follow ``order``."""
     spark = rows.sparkSession
@@ -47,8 +64,8 @@ def table_feed(rows: DataFrame, order: Column, folder: str) -> Feed:
         if storage.exists(f"{staged}/delivery={number}"):
             storage.move(f"{staged}/delivery={number}", f"{inbox}/delivery-{number}")
 
-    reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-    return Feed(reader.parquet(inbox), deliver)
+    reader = _stream_session(spark).readStream.schema(rows.schema)
+    return Feed(reader.parquet(inbox, recursiveFileLookup=True), deliver)
 
 
 def log_file_feed(archived_lines: DataFrame, watched: str, folder: str) -> Feed:

@@ -20,8 +20,8 @@ from offerpath.operators.policy import finite_actions, greedy_actions, model_sta
 from offerpath.operators.slates import REQUEST_COLUMNS, greedy_slates
 from offerpath.operators.transactions import purchase_lines
 from offerpath.sources.tables import KeyedTable, Table
-from offerpath.sources.workspace import materialise
 from offerpath.streaming.job import StreamJob, first_arrivals
+from offerpath.workspace import materialise
 
 SLATE_SCHEMA = "request_id bigint, rank int, greedy_item string, item string, explored boolean"
 

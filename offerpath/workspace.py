@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offerpath.checks import InputError
-from offerpath.sources.storage import Storage, TemporaryFolder
+from offerpath.storage import Storage, TemporaryFolder, literal_path
 
 _scoped_scratch: ContextVar[TemporaryFolder | None] = ContextVar("scoped_scratch", default=None)
 
@@ -38,8 +38,8 @@ def new_job_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/offerpath-jobs/{purpose}-{uuid.uuid4().hex}"
 
 
-def _new_scratch(spark: SparkSession) -> TemporaryFolder:
-    return Storage(spark).temporary_folder(f"{shared_folder(spark)}/offerpath-scratch")
+def _new_scratch(spark: SparkSession, shared: str) -> TemporaryFolder:
+    return Storage(spark).temporary_folder(f"{shared}/offerpath-scratch")
 
 
 _session_scratch = cache(_new_scratch)
@@ -51,10 +51,10 @@ def materialise(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     The files last until the enclosing `scratch_scope` or else the application ends.
     """
     spark = session or rows.sparkSession
-    scratch = _scoped_scratch.get() or _session_scratch(spark)
+    scratch = _scoped_scratch.get() or _session_scratch(spark, shared_folder(spark))
     path = f"{scratch.path}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal_path(path))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -66,7 +66,7 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free what `materialise` writes inside the block, so that endless jobs don't pile it up."""
-    scratch = _new_scratch(spark)
+    scratch = _new_scratch(spark, shared_folder(spark))
     token = _scoped_scratch.set(scratch)
     try:
         yield

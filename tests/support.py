@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from offerpath.operators.blocks import BLOCK_ROWS_SETTING, SMALL_INPUT_SETTING
 from offerpath.session import build_session
-from offerpath.sources.storage import Storage
+from offerpath.storage import Storage
 
 LOG = "transactid string, itemid string, transtype string, seq bigint"
 COUNTS = "antecedent string, consequent string, frequency bigint"

@@ -3,7 +3,12 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from offerpath.operators.exploration import Exploration, build_pool, draw_unused_states
+from offerpath.operators.exploration import (
+    Exploration,
+    build_pool,
+    draw_unused_states,
+    with_propensities,
+)
 from offerpath.plans.serving import recommend
 from offerpath.queries import serving, streams
 from offerpath.queries import sql_parts as sql
@@ -81,6 +86,18 @@ def test_slates_depend_on_the_seed_and_not_on_partitioning(spark):
     assert slots(1, seed=3) == slots(5, seed=3) != slots(5, seed=4)
 
 
+def test_propensities_are_the_rates_at_which_items_are_shown(spark):
+    actions = [("X", "A", 0.9), ("X", "A", 0.8), ("X", "B", 0.7), ("X", "unpooled", 0.6)]
+    pool, exploration = pool_of(spark, ["A", "B", "C", ""]), Exploration(rate=0.6, tries=2)
+    slots = recommend(requests_for(spark, 5000, 4), frame(spark, MODEL, actions), exploration, pool)
+    shown = with_propensities(slots, pool, exploration)
+    outcomes = shown.groupBy("rank", "item", "propensity").count().collect()
+    assert len(outcomes) == 4 * 3
+    assert sum(outcome.propensity for outcome in outcomes) == pytest.approx(4)
+    for _, _, propensity, times in outcomes:
+        assert_binomial(times, 5000, propensity)
+
+
 def test_catalogue_numbers_the_live_states_without_gaps(spark, shop):
     catalogue = serving.state_catalogue(spark, shop).collect()
     assert_rows([row[:1] for row in catalogue], database(shop).sql(LIVE_STATES).fetchall())
@@ -128,6 +145,19 @@ def test_slates_from_model_files_explore_the_accepted_premises(spark, shop):
     assert_epsilon_greedy(slots, shop, f"{sql.RELEASE}, {sql.ranked('released')}", premises)
 
 
+def test_served_propensities_follow_from_each_slate(spark, shop):
+    slots = serving.serve_with_propensities(spark, shop).collect()
+    assert_epsilon_greedy(slots, shop, sql.ranked(), LIVE_STATES)
+    pool = {state for (state,) in database(shop).sql(LIVE_STATES).fetchall()}
+    greedy = {(slot.request_id, slot.greedy_item) for slot in slots}
+    taken = Counter(request for request, item in greedy if item in pool)
+    for slot in slots:
+        miss = taken[slot.request_id] / len(pool)
+        one_item = 0.1 * sum(miss**earlier / len(pool) for earlier in range(10))
+        expected = one_item if slot.explored else 0.9 + 0.1 * miss**10
+        assert slot.propensity == pytest.approx(expected)
+
+
 def test_streamed_slates_equal_the_batch_ones(spark, shop):
     slots = streams.stream_slates(spark, shop).collect()
     assert_epsilon_greedy(slots, shop, sql.ranked(), LIVE_STATES)

@@ -102,6 +102,14 @@ def test_a_bad_time_is_null_and_keeps_its_row(spark, tmp_path):
     assert_rows(folder.read().drop("file_name"), [("good", datetime(2025, 3, 30, 2, 30)), *nulls])
 
 
+def test_only_the_exact_default_format_counts_as_a_time(spark, tmp_path):
+    near_misses = [" 2025-01-06 10:00:00", "2025-01-06 10:00:00 ", "2025-1-6 10:00:00"]
+    near_misses += ["2025-01-06T10:00:00", "2025-01-06 24:00:00", "2025-01-06 10:00:00.5"]
+    path = write_files(tmp_path, {"log.dat": "\n".join(f"#x,{time}" for time in near_misses)})
+    records = LogFolder(spark, path, header=False, schema="item string, at timestamp_ntz").read()
+    assert_rows(records, [("log.dat", "#x", None)] * len(near_misses))
+
+
 def test_model_records_are_told_good_from_bad(spark, tmp_path):
     good = {"1.5": 1.5, " -2E-3 ": -0.002, '"+.5"': 0.5, "7.": 7.0}
     bad = ['"0,75"', "NaN", "Infinity", "1e999", "1d", "0x1p3", "n/a", " "]

@@ -48,6 +48,15 @@ def test_train_and_serve_from_the_command_line(spark, tmp_path, caplog):
     assert_rows(slates, [(1, 1, "A", "A", False), (1, 2, "D", "D", False)])
 
 
+def test_queries_are_listed_and_run_from_the_command_line(spark, tmp_path, capsys):
+    cli.main(["list"])
+    assert "greedy_action: The highest-valued action" in capsys.readouterr().out
+    model = frame(spark, MODEL, [("A", "B", 0.7), ("A", "C", 0.2)])
+    model.write.parquet(f"{tmp_path}/model_actions.parquet")
+    cli.main(["query", "greedy_action", str(tmp_path), f"{tmp_path}/out"])
+    assert_rows(spark.read.parquet(capsys.readouterr().out.strip()), [("A", "B", 0.7)])
+
+
 def test_the_command_line_explains_a_missing_folder(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         cli.main(["train", f"{tmp_path}/nowhere", f"{tmp_path}/model"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from offerpath.checks import InputError
 from offerpath.sources.tables import KeyedTable, PartitionedTable, Table
-from offerpath.sources.workspace import materialise, scratch_scope, shared_folder
+from offerpath.workspace import materialise, scratch_scope, shared_folder
 from tests.support import Interrupted, assert_rows, crash_before_commit, frame
 
 STOCK = "item string, units bigint"
