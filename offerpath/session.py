@@ -1,6 +1,6 @@
 """A Spark session with the settings that the jobs are tuned for.
 
-The library works with any session and never changes the configuration of one it is handed.
+The library works with any classic session and leaves its settings as it found them.
 """
 
 from collections.abc import Mapping

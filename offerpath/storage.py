@@ -94,9 +94,9 @@ class Storage:
             stream.close()
         self.move(draft, path)
 
-    def temporary_folder(self, parent: str) -> "TemporaryFolder":
-        """Make a new, uniquely named folder below ``parent``."""
-        path = f"{parent}/{uuid.uuid4().hex}"
+    def temporary_folder(self, prefix: str) -> "TemporaryFolder":
+        """Make a new folder whose path is ``prefix`` and a unique ending."""
+        path = f"{prefix}-{uuid.uuid4().hex}"
         return TemporaryFolder(path, *self._resolve(path))
 
 

@@ -1,6 +1,7 @@
 """Feed stored tables and archived files to a streaming job, to backfill or to rehearse it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,21 +38,6 @@ def with_delivery(rows: DataFrame, order: Column, deliveries: int = DELIVERIES)
     return placed.withColumn("delivery", F.floor(progress * deliveries).cast("int"))
 
 
-def _stream_session(spark: SparkSession) -> SparkSession:
-    """A copy of the session with at most one shuffle partition per core.
-
-    A stream's state partitions are never coalesced, and each writes files in every batch.
-    """
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items():
-        inherited = session.conf.get(name, None) == value
-        if not inherited and (session.conf.isModifiable(name) or name.startswith("fs.")):
-            session.conf.set(name, value)
-    partitions = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
-    session.conf.set(_PARTITIONS, partitions)
-    return session
-
-
 def table_feed(rows: DataFrame, order: Column, folder: str) -> Feed:
     """Stage a table in ``folder`` as deliveries that follow ``order``."""
     spark = rows.sparkSession
@@ -64,7 +50,7 @@ def table_feed(rows: DataFrame, order: Column, folder: str) -> Feed:
         if storage.exists(f"{staged}/delivery={number}"):
             storage.move(f"{staged}/delivery={number}", f"{inbox}/delivery-{number}")
 
-    reader = _stream_session(spark).readStream.schema(rows.schema)
+    reader = spark.readStream.schema(rows.schema)
     return Feed(reader.parquet(inbox, recursiveFileLookup=True), deliver)
 
 
@@ -84,10 +70,26 @@ def log_file_feed(archived_lines: DataFrame, watched: str, folder: str) -> Feed:
     return Feed(watch_log_folder(spark, f"{inbox}/{watched}"), deliver)
 
 
+@contextmanager
+def _one_partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """Limit the shuffle partitions for a moment; a stream keeps the number it is started with.
+
+    Its state partitions are never coalesced, and each of them writes files in every batch.
+    """
+    configured, cores = int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism
+    with ExitStack() as undo:
+        if configured > cores:
+            undo.callback(spark.conf.set, _PARTITIONS, configured)
+            spark.conf.set(_PARTITIONS, cores)
+        yield
+
+
 def replay(job: StreamJob, *feeds: Feed) -> DataFrame:
     """Make the deliveries in turn, stopping the job after each and restarting it for the next."""
     for number in range(DELIVERIES):
         for feed in feeds:
             feed.deliver(number)
-        job.start(*(feed.stream for feed in feeds)).awaitTermination()
+        with _one_partition_per_core(job.spark):
+            query = job.start(*(feed.stream for feed in feeds))
+        query.awaitTermination()
     return job.read()

@@ -3,6 +3,7 @@
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
@@ -15,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from offerpath.operators.blocks import BLOCK_ROWS_SETTING, SMALL_INPUT_SETTING
+from offerpath.queries.index import all_queries
 from offerpath.session import build_session
 from offerpath.storage import Storage
 
@@ -60,6 +62,20 @@ def database(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+@contextmanager
+def running_queries(
+    spark: SparkSession, folder: str, names: Iterable[str]
+) -> Iterator[dict[str, Future]]:
+    """The future rows of the named queries. A few run at once, as one leaves most cores idle."""
+
+    def rows_of(name: str) -> list:
+        return all_queries()[name](spark, folder).collect()
+
+    with ThreadPoolExecutor(5) as pool:
+        yield {name: pool.submit(rows_of, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     """A small DataFrame. Going through Arrow spares the tests a Python worker per scan."""
     declared = StructType.fromDDL(schema)

@@ -1,5 +1,4 @@
-import math
-from collections import Counter, defaultdict
+from collections import Counter
 
 import pytest
 
@@ -10,13 +9,10 @@ from offerpath.operators.exploration import (
     with_propensities,
 )
 from offerpath.plans.serving import recommend
-from offerpath.queries import serving, streams
-from offerpath.queries import sql_parts as sql
-from offerpath.sources.catalog import load_table
-from tests.support import MODEL, assert_rows, database, frame
+from tests.guarantees import assert_binomial
+from tests.support import MODEL, assert_rows, frame
 
 BASKETS = "request_id bigint, used_states array<string>"
-LIVE_STATES = "SELECT DISTINCT premise FROM model_actions WHERE isfinite(value)"
 
 
 def pool_of(spark, states):
@@ -27,10 +23,6 @@ def requests_for(spark, count, amount):
     return spark.range(count).selectExpr("id AS request_id", "'X' AS state", f"{amount} AS amount")
 
 
-def assert_binomial(count, trials, chance):
-    assert abs(count - trials * chance) <= 5 * math.sqrt(trials * chance * (1 - chance))
-
-
 def test_pool_numbers_depend_only_on_the_set_of_states(spark):
     states = ["", " ", "007", "7", *map(str, range(100, 9000))]
     pool = pool_of(spark, states)
@@ -96,70 +88,3 @@ def test_propensities_are_the_rates_at_which_items_are_shown(spark):
     assert sum(outcome.propensity for outcome in outcomes) == pytest.approx(4)
     for _, _, propensity, times in outcomes:
         assert_binomial(times, 5000, propensity)
-
-
-def test_catalogue_numbers_the_live_states_without_gaps(spark, shop):
-    catalogue = serving.state_catalogue(spark, shop).collect()
-    assert_rows([row[:1] for row in catalogue], database(shop).sql(LIVE_STATES).fetchall())
-    assert sorted(row.idx for row in catalogue) == list(range(len(catalogue)))
-
-
-def test_each_shop_request_draws_a_live_state_outside_its_basket(spark, shop):
-    pool = {state for (state,) in database(shop).sql(LIVE_STATES).fetchall()}
-    asked = database(shop).sql("SELECT request_id, used_states FROM slate_requests").fetchall()
-    used = {request: pool.intersection(basket or []) for request, basket in asked}
-    rows = serving.random_unused_state(spark, shop).collect()
-    assert_rows([row[:2] for row in rows], [(request, len(used[request])) for request in used])
-    drawn = [row for row in rows if row.drawn is not None]
-    assert all(row.drawn in pool and row.drawn not in used[row.request_id] for row in drawn)
-    misses = sum((len(basket) / len(pool)) ** 10 for basket in used.values())
-    assert abs(len(rows) - len(drawn) - misses) <= 5 * math.sqrt(misses) + 1
-
-
-def assert_epsilon_greedy(slots, shop, ranked_sql, pool_sql):
-    greedy = database(shop).sql(
-        f"""WITH {sql.REQUESTS}, {ranked_sql} SELECT request_id, rank, conclusion
-        FROM requests JOIN ranked ON premise = state AND rank <= amount"""
-    )
-    assert_rows([slot[:3] for slot in slots], greedy.fetchall())
-    pool = sorted(state for (state,) in database(shop).sql(pool_sql).fetchall())
-    slates = defaultdict(set)
-    for slot in slots:
-        slates[slot.request_id].add(slot.greedy_item)
-    explored = [slot for slot in slots if slot.explored]
-    assert all(slot.item == slot.greedy_item for slot in slots if not slot.explored)
-    assert all(slot.item not in slates[slot.request_id] for slot in explored)
-    assert {slot.item for slot in explored} <= set(pool)
-    assert_binomial(len(explored), len(slots), 0.1)
-    assert_binomial(sum(slot.item < pool[len(pool) // 2] for slot in explored), len(explored), 0.5)
-
-
-def test_slates_explore_the_assortment(spark, shop):
-    slots = serving.explore_from_assortment(spark, shop).collect()
-    assert_epsilon_greedy(slots, shop, sql.ranked(), "SELECT itemid FROM assortment WHERE on_offer")
-
-
-def test_slates_from_model_files_explore_the_accepted_premises(spark, shop):
-    slots = serving.serve_from_model_files(spark, shop).collect()
-    premises = f"WITH {sql.RELEASE} SELECT DISTINCT premise FROM released"
-    assert_epsilon_greedy(slots, shop, f"{sql.RELEASE}, {sql.ranked('released')}", premises)
-
-
-def test_served_propensities_follow_from_each_slate(spark, shop):
-    slots = serving.serve_with_propensities(spark, shop).collect()
-    assert_epsilon_greedy(slots, shop, sql.ranked(), LIVE_STATES)
-    pool = {state for (state,) in database(shop).sql(LIVE_STATES).fetchall()}
-    greedy = {(slot.request_id, slot.greedy_item) for slot in slots}
-    taken = Counter(request for request, item in greedy if item in pool)
-    for slot in slots:
-        miss = taken[slot.request_id] / len(pool)
-        one_item = 0.1 * sum(miss**earlier / len(pool) for earlier in range(10))
-        expected = one_item if slot.explored else 0.9 + 0.1 * miss**10
-        assert slot.propensity == pytest.approx(expected)
-
-
-def test_streamed_slates_equal_the_batch_ones(spark, shop):
-    slots = streams.stream_slates(spark, shop).collect()
-    assert_epsilon_greedy(slots, shop, sql.ranked(), LIVE_STATES)
-    requests = load_table(spark, shop, "slate_requests")
-    assert_rows(slots, recommend(requests, load_table(spark, shop, "model_actions")))

@@ -1,34 +1,24 @@
 """Every query that has an SQL statement returns the same rows as DuckDB does."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from offerpath.queries.index import all_queries, sql_for
-from tests.support import assert_rows, database
+from tests.support import assert_rows, database, running_queries
 
-QUERIES = {name: query for name, query in all_queries().items() if sql_for(query)}
+STATEMENTS = {name: sql_for(query) for name, query in all_queries().items() if sql_for(query)}
 
 
 @pytest.fixture(scope="module")
 def results(request, spark, shop):
-    """The selected queries' columns and rows. A few run at once, as one leaves most cores idle."""
-
-    def run(name):
-        result = QUERIES[name](spark, shop)
-        return result.columns, result.collect()
-
     tests = [test for test in request.session.items if test.module is request.module]
-    selected = {test.callspec.params["name"] for test in tests}
-    with ThreadPoolExecutor(4) as pool:
-        yield {name: pool.submit(run, name) for name in QUERIES if name in selected}
-        pool.shutdown(cancel_futures=True)
+    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    with running_queries(spark, shop, selected) as running:
+        yield running
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", STATEMENTS)
 def test_query_agrees_with_its_sql(name, results, shop):
-    columns, rows = results[name].result()
-    expected = database(shop).sql(sql_for(QUERIES[name]))
-    assert columns == expected.columns
-    assert rows
+    rows = results[name].result()
+    expected = database(shop).sql(STATEMENTS[name])
+    assert list(rows[0].asDict()) == expected.columns
     assert_rows(rows, expected.fetchall())

@@ -1,20 +1,6 @@
-from bisect import bisect_left, bisect_right
-
 from offerpath.operators import sketches
-from offerpath.queries import estimates
-from offerpath.queries import sql_parts as sql
-from tests.support import assert_rows, database
-
-
-def test_item_reach_is_close_to_the_exact_count(spark, shop):
-    exact = database(shop).sql(
-        f"""WITH {sql.PURCHASES} SELECT itemid, count(*), count(DISTINCT transactid)
-        FROM purchases WHERE transactid IS NOT NULL GROUP BY ALL"""
-    )
-    exact = sorted(exact.fetchall())
-    found = sorted(estimates.approx_item_reach(spark, shop).collect())
-    assert [row[:2] for row in found] == [row[:2] for row in exact]
-    assert all(abs(got[2] - true[2]) <= 0.05 * true[2] for got, true in zip(found, exact))
+from tests.guarantees import assert_heavy_pairs
+from tests.support import assert_rows
 
 
 def test_summaries_stay_small_and_count_a_transaction_once_across_weeks(spark):
@@ -32,22 +18,6 @@ def test_summaries_stay_small_and_count_a_transaction_once_across_weeks(spark):
     assert all(len(row.transactions) < 2**17 for row in summaries(300_000).collect())
 
 
-def assert_heavy_pairs(found, exact):
-    total = sum(exact.values())
-    reported = {row[:2]: row.frequency for row in found}
-    assert reported and len(reported) == len(found)
-    assert {row.total_moves for row in found} == {total}
-    assert {pair for pair, moves in exact.items() if moves * 2000 >= total} <= reported.keys()
-    assert all(exact[pair] * 2500 >= total for pair in reported)
-    assert all(0 <= moves - exact[pair] <= total / 10_000 for pair, moves in reported.items())
-
-
-def test_heavy_transitions_of_the_log(spark, shop):
-    counts = database(shop).sql(f"WITH {sql.PURCHASES}, {sql.counts()} FROM counts").fetchall()
-    found = estimates.approx_heavy_transitions(spark, shop).collect()
-    assert_heavy_pairs(found, {row[:2]: row[2] for row in counts})
-
-
 def test_heavy_pairs_among_more_pairs_than_the_sketch_holds(spark):
     moves = spark.range(0, 600_000, 1, 4).selectExpr(
         "IF(id % 2000 = 1, '', 'a>é') AS antecedent",
@@ -59,20 +29,3 @@ def test_heavy_pairs_among_more_pairs_than_the_sketch_holds(spark):
     rare = dict.fromkeys(range(600_000 - sum(exact.values())), 1)
     assert_heavy_pairs(sketches.heavy_pairs(moves).collect(), exact | rare)
     assert_rows(sketches.heavy_pairs(moves.where("antecedent = 'none'")), [])
-
-
-def test_length_percentiles_stand_at_the_right_rank(spark, shop):
-    grouped = database(shop).sql(
-        f"""WITH {sql.PURCHASES} SELECT channel, list(n ORDER BY n)
-        FROM (SELECT channel, count(*) AS n FROM purchases GROUP BY channel, transactid)
-        GROUP BY ALL"""
-    )
-    lengths = dict(grouped.fetchall())
-    found = estimates.approx_transaction_lengths(spark, shop).collect()
-    wanted = [(name, p, len(lengths[name])) for name in lengths for p in (50, 75, 90, 99)]
-    assert_rows([row[:3] for row in found], wanted)
-    for channel, percentile, total, length in found:
-        first = bisect_left(lengths[channel], length) + 1
-        last = bisect_right(lengths[channel], length)
-        slack = 0.001 * total + 1
-        assert first <= last and first - slack <= percentile * total / 100 <= last + slack

@@ -4,7 +4,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from offerpath.operators.exploration import Exploration
-from offerpath.queries.streams import learn_policy_online
 from offerpath.streaming.conversions import ConversionMatcher
 from offerpath.streaming.ingest import LogIngest, watch_log_folder
 from offerpath.streaming.online import OnlineLearner
@@ -17,7 +16,6 @@ from tests.support import (
     REQUESTS,
     assert_rows,
     crash_before_commit,
-    database,
     frame,
     write_files,
 )
@@ -123,13 +121,3 @@ def test_taps_on_an_explored_item_lift_it_into_later_slates(spark, tmp_path):
         ("new", "Z", 0.4, 0, 0, 0),
     ]
     assert_rows(learnt, expected)
-
-
-def test_online_learning_uses_each_answered_offer_once(spark, shop):
-    learnt = learn_policy_online(spark, shop).where("n_shown > 0").drop("value", "n_served")
-    answered = database(shop).sql(
-        """SELECT state, item, count(*), count(*) FILTER (tapped)
-        FROM (SELECT DISTINCT * FROM served_offers)
-        WHERE tapped IS NOT NULL AND item <> state GROUP BY ALL"""
-    )
-    assert_rows(learnt, answered.fetchall())

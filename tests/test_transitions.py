@@ -1,4 +1,3 @@
-import math
 import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
@@ -8,8 +7,7 @@ import pytest
 
 from offerpath.checks import InputError
 from offerpath.operators import transactions, transitions
-from offerpath.queries.transitions import sample_whole_transactions
-from tests.support import COUNTS, LOG, assert_rows, database, frame, log_of
+from tests.support import COUNTS, LOG, assert_rows, frame, log_of
 
 TWO_BASKETS = {"first": "AABC", "second": "ABD"}
 
@@ -114,14 +112,6 @@ def test_only_a_pause_over_the_limit_starts_a_visit(spark, any_blocks):
     assert_rows(transitions.count_moves(transactions.purchase_lines(visit_log)), trained_on)
 
 
-def test_sample_holds_a_tenth_of_the_transactions_whole(spark, shop):
-    log = database(shop).sql("SELECT transactid, itemid, transtype, seq FROM translog").fetchall()
-    sample = sample_whole_transactions(spark, shop).collect()
-    chosen, total = {row.transactid for row in sample}, len({line[0] for line in log})
-    assert_rows(sample, [line for line in log if line[0] in chosen])
-    assert abs(len(chosen) - 0.1 * total) <= 5 * math.sqrt(total * 0.1 * 0.9)
-
-
 def test_sample_keeps_its_choices_as_the_log_grows(spark):
     def chosen(ids, seed=0):
         log = log_of(spark, dict.fromkeys(ids, "AB"))
