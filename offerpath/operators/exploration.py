@@ -91,7 +91,8 @@ def explore(
     """
     slot = ["request_id", "rank"]
     slots = materialise(slates.select(*slot, F.col("item").alias("greedy_item")))
-    exploring = slots.where(coin(settings.rate, settings.seed, "explore", *slot))
+    explores = coin(settings.rate, settings.seed, "explore", *slot)
+    exploring, staying = slots.where(explores), slots.where(~explores)
     tries = F.posexplode(_draws(pool, settings, *slot)).alias("attempt", "idx")
     draws = lookup(exploring.select(*slot, tries), pool.states, ["idx"], "inner")
     first_unused = (
@@ -99,7 +100,8 @@ def explore(
         .groupBy(*slot)
         .agg(F.min_by("state", "attempt").alias("drawn"))
     )
-    return slots.join(first_unused, slot, "left").select(
+    tried = exploring.join(first_unused, slot, "left")
+    return tried.unionByName(staying, allowMissingColumns=True).select(
         *slot,
         "greedy_item",
         F.coalesce("drawn", "greedy_item").alias("item"),

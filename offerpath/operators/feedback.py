@@ -60,14 +60,16 @@ def with_seconds_to_purchase(
     purchases = lines.where(F.col("transactid").isNotNull() & F.col("ts").isNotNull()).select(
         "transactid", F.col("itemid").alias("item"), epoch_micros(F.col("ts")).alias("_bought")
     )
-    timeline = (
+    same_item = ["transactid", "item"]
+    relevant = lookup(purchases, offers.select(*same_item).distinct(), same_item, "left_semi")
+    timeline = materialise(
         offers.withColumn("_shown", epoch_micros(F.col("shown_at")))
-        .unionByName(purchases, allowMissingColumns=True)
+        .unionByName(relevant, allowMissingColumns=True)
         .withColumn("_backwards", -F.coalesce("_bought", "_shown"))
     )
     # On a tie the purchase, whose `_shown` is null, sorts first and so counts for the offer.
     matched = (
-        OrderedGroups.of(timeline, ["transactid", "item"], ["_backwards", "_shown"])
+        OrderedGroups.of(timeline, same_item, ["_backwards", "_shown"])
         .with_previous("_next_bought", "_bought")
         .rows()
         .where(F.col("_bought").isNull())
@@ -81,7 +83,7 @@ def conversion_rates(
     served: DataFrame, lines: DataFrame, within_minutes: int = CONVERSION_MINUTES
 ) -> DataFrame:
     """Per slot, how often and how fast greedy and explored offers were followed by a purchase."""
-    offers = materialise(distinct_offers(served, "explored", "transactid", "item", "shown_at"))
+    offers = distinct_offers(served, "explored", "transactid", "item", "shown_at")
     return (
         with_seconds_to_purchase(offers, lines, within_minutes)
         .groupBy("slot", "explored")

@@ -21,9 +21,9 @@ _CARRIED = "_carried"
 
 
 def with_successor(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, name: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column | str, name: str
 ) -> DataFrame:
-    """The key and order columns, plus as ``name`` the next row's value of order column ``column``.
+    """The key and order columns, plus as ``name`` a ``value`` made from those of the next row.
 
     The rows are shuffled once and never written, however long the groups are. In return, those
     that are equal in keys and order may be merged; `OrderedGroups` keeps every one.
@@ -31,10 +31,10 @@ def with_successor(
     rows = rows.select(*keys, *order)
     cuts = find_cuts(rows, keys, order)
     if cuts is None:
-        return rows.withColumn(name, F.lead(column).over(Window.partitionBy(*keys).orderBy(*order)))
+        return rows.withColumn(name, F.lead(value).over(Window.partitionBy(*keys).orderBy(*order)))
     return (
         cuts.assign_overlapping_blocks(rows)
-        .withColumn(name, F.lead(column).over(Window.partitionBy(*keys, BLOCK).orderBy(*order)))
+        .withColumn(name, F.lead(value).over(Window.partitionBy(*keys, BLOCK).orderBy(*order)))
         .where(~F.col(BORROWED))
         .drop(BLOCK, BORROWED)
     )

@@ -55,6 +55,19 @@ def greedy_slates(requests: DataFrame, ranked: DataFrame) -> DataFrame:
     return slots.select("request_id", "rank", F.col("conclusion").alias("item"), "value")
 
 
+def _with_skipped_ranks(requests: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Swap each request's basket for ``skipped``: the ranks that its slate has to pass over."""
+    basket = F.explode(F.array_distinct("used_states")).alias("item")
+    in_basket = (
+        lookup(requests.select("request_id", "state", basket), ranked, ["state", "item"], "inner")
+        .groupBy("request_id")
+        .agg(F.sort_array(F.collect_list("rank")).alias("ranks"))
+    )
+    reached = F.filter("ranks", lambda rank, earlier: rank - earlier <= F.col("amount"))
+    skipped = F.coalesce(reached, F.array().cast("array<int>")).alias("skipped")
+    return lookup(requests, in_basket, ["request_id"]).select(*REQUEST_COLUMNS, skipped)
+
+
 def fresh_slates(requests: DataFrame, model: DataFrame, allowed: DataFrame) -> DataFrame:
     """Slates of distinct ``allowed`` states that are neither the request's nor in ``used_states``.
 
@@ -67,20 +80,8 @@ def fresh_slates(requests: DataFrame, model: DataFrame, allowed: DataFrame) -> D
         .agg(F.max("value").alias("value"))
     )
     ranked = rank_all(materialise(candidates), ["state"], "value", "item")
-
-    asked = open_requests(requests, "used_states")
-    basket = F.explode(F.array_distinct("used_states")).alias("item")
-    skipped = (
-        lookup(asked.select("request_id", "state", basket), ranked, ["state", "item"], "inner")
-        .groupBy("request_id")
-        .agg(F.sort_array(F.collect_list("rank")).alias("skipped"))
-    )
-    within_slate = F.filter("skipped", lambda rank, earlier: rank - earlier <= F.col("amount"))
-    reaching = (
-        lookup(asked.drop("used_states"), skipped, ["request_id"])
-        .withColumn("skipped", F.coalesce(within_slate, F.array().cast("array<int>")))
-        .withColumn("reach", F.col("amount").cast("long") + F.size("skipped"))
-    )
+    asked = _with_skipped_ranks(open_requests(requests, "used_states"), ranked)
+    reaching = asked.withColumn("reach", F.col("amount").cast("long") + F.size("skipped"))
     skipped_above = F.size(F.filter("skipped", lambda rank: rank < F.col("rank")))
     return (
         take_ranks(reaching, ranked, ["state"], "reach")
@@ -89,6 +90,33 @@ def fresh_slates(requests: DataFrame, model: DataFrame, allowed: DataFrame) -> D
     )
 
 
+def _fallback_lists(model: DataFrame, sales: DataFrame) -> DataFrame:
+    """Every list that a request may use, named by ``source`` and ``list``, with scored items."""
+
+    def listed(rows: DataFrame, source: str, name: Column, item: str, score: str) -> DataFrame:
+        entries = rows.select(F.lit(source), name, item, F.col(score).cast("double"))
+        return entries.toDF("source", "list", "item", "score")
+
+    in_category = sales.where(F.col("category").isNotNull())
+    return (
+        listed(finite_actions(model), "model", F.col("premise"), "conclusion", "value")
+        .union(listed(in_category, "category", F.col("category"), "itemid", "sold"))
+        .union(listed(sales, "overall", F.lit(None).cast("string"), "itemid", "sold"))
+    )
+
+
+def _fallback_routes(model: DataFrame, sales: DataFrame, categories: DataFrame) -> DataFrame:
+    """The ``source`` and ``list`` of each ``state`` that has a better one than the whole shop's."""
+    known = model_states(model).withColumn("known_state", F.col("state"))
+    selling = sales.select("category").dropna().distinct()
+    categorised = lookup(categories, selling, ["category"], "left_semi").toDF("state", "category")
+    return known.join(categorised, "state", "full").select(
+        "state",
+        F.when(F.col("known_state").isNull(), "category").otherwise("model").alias("source"),
+        F.coalesce("known_state", "category").alias("list"),
+    )
+
+
 def slates_with_fallback(
     requests: DataFrame, model: DataFrame, assortment: DataFrame, lines: DataFrame
 ) -> DataFrame:
@@ -97,36 +125,12 @@ def slates_with_fallback(
     ``source`` names the list that a request used: "model", "category" for the best sellers of the
     state's category, or "overall" for those of the whole shop.
     """
-    categories = assortment.select(F.col("itemid").alias("item"), "category")
-    sold = lines.groupBy(F.col("itemid").alias("item")).agg(F.count("*").alias("score"))
-    sales = materialise(lookup(sold, categories, ["item"]))
-    in_category = sales.where(F.col("category").isNotNull())
-
-    def as_list(rows: DataFrame, source: str, name: Column, item: str, score: str) -> DataFrame:
-        listed = rows.select(F.lit(source), name, item, F.col(score).cast("double"))
-        return listed.toDF("source", "list", "item", "score")
-
-    lists = (
-        as_list(finite_actions(model), "model", F.col("premise"), "conclusion", "value")
-        .union(as_list(in_category, "category", F.col("category"), "item", "score"))
-        .union(as_list(sales, "overall", F.lit(None).cast("string"), "item", "score"))
-    )
-
-    known = model_states(model).withColumn("known_state", F.col("state"))
-    selling = in_category.select("category").distinct()
-    categorised = lookup(categories, selling, ["category"], "left_semi")
-    routes = known.join(categorised.withColumnRenamed("item", "state"), "state", "full")
-    routed = lookup(open_requests(requests), routes, ["state"]).select(
-        "request_id",
-        "amount",
-        F.when(F.col("known_state").isNotNull(), "model")
-        .when(F.col("category").isNotNull(), "category")
-        .otherwise("overall")
-        .alias("source"),
-        F.coalesce("known_state", "category").alias("list"),
-    )
-    ranked = rank_all(lists, ["source", "list"], "score", "item")
-    slots = take_ranks(routed, ranked, ["source", "list"])
+    categories = assortment.select("itemid", "category")
+    sold = lines.groupBy("itemid").agg(F.count("*").alias("sold"))
+    sales = materialise(lookup(sold, categories, ["itemid"]))
+    ranked = rank_all(_fallback_lists(model, sales), ["source", "list"], "score", "item")
+    routed = lookup(open_requests(requests), _fallback_routes(model, sales, categories), ["state"])
+    slots = take_ranks(routed.fillna("overall", "source"), ranked, ["source", "list"])
     return slots.select("request_id", "rank", "item", "source")
 
 

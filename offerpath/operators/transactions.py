@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
 from offerpath.checks import require_columns
-from offerpath.functions.clock import week_start
 from offerpath.functions.draws import coin
 from offerpath.operators.ordering import OrderedGroups
 from offerpath.workspace import materialise
@@ -49,13 +48,6 @@ def sample_transactions(log: DataFrame, share: float, seed: int = 0) -> DataFram
     return log.where(coin(share, seed, "sample", "transactid"))
 
 
-def in_rolling_periods(lines: DataFrame, weeks: int, day: str = "delivered_on") -> DataFrame:
-    """Repeat each line for every period of ``weeks`` weeks it lies in, adding ``period_start``."""
-    monday = week_start(F.col(day))
-    starts = F.array(*(F.date_sub(monday, 7 * back) for back in range(weeks)))
-    return lines.withColumn("period_start", F.explode(starts))
-
-
 def split_into_visits(lines: DataFrame, idle_minutes: int = 30) -> DataFrame:
     """Cut transactions at pauses longer than ``idle_minutes``. Lines without ``ts`` are dropped.
 

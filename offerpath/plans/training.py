@@ -11,9 +11,10 @@ from pyspark.sql.types import NumericType
 from offerpath.checks import require_columns
 from offerpath.operators import transitions
 from offerpath.operators.feedback import smoothed_tap_rates
+from offerpath.operators.periods import count_rolling_moves
 from offerpath.operators.policy import greedy_actions, top_actions
 from offerpath.operators.rewards import Rewards, unusable_rewards
-from offerpath.operators.transactions import LOG_COLUMNS, in_rolling_periods, purchase_lines
+from offerpath.operators.transactions import LOG_COLUMNS, purchase_lines
 from offerpath.operators.values import DEFAULT_SETTINGS, FitSettings, action_values
 from offerpath.plans.reports import set_aside
 from offerpath.sources.delimited import text_schema
@@ -103,8 +104,9 @@ def backfill_best_offers(
 ) -> DataFrame:
     """Each state's best offer under weekly retraining on ``weeks`` weeks, for all periods."""
     period = ["period_start"]
-    models = fit_log(in_rolling_periods(log, weeks), settings=settings, by=period)
-    return greedy_actions(models, period)
+    counts = count_rolling_moves(purchase_lines(log), weeks)
+    probabilities = transitions.with_probabilities(counts, by=period)
+    return greedy_actions(action_values(probabilities, settings=settings, by=period), period)
 
 
 def fit_with_history(

@@ -21,12 +21,12 @@ from offerpath.workspace import new_job_folder
 def merge_count_increments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each load changed when the log went into stored counts as a backlog and two weeks."""
     log = load_table(spark, sf_dir, "translog")
-    day = F.col("delivered_on")
-    load_no = F.when(day < date(2025, 3, 17), 1).when(day < date(2025, 3, 24), 2).otherwise(3)
+    day, second, third = F.col("delivered_on"), date(2025, 3, 17), date(2025, 3, 24)
+    loads = [day < second, (day >= second) & (day < third), day >= third]
     store = CountStore(spark, new_job_folder(spark, "count-store"))
     changes = []
-    for number in (1, 2, 3):
-        store.apply(log.where(load_no == number), f"load-{number}")
+    for number, in_load in enumerate(loads, start=1):
+        store.apply(log.where(in_load), f"load-{number}")
         changes.append(store.changes(f"load-{number}").select(F.lit(number).alias("load_no"), "*"))
     return reduce(DataFrame.unionByName, changes)
 

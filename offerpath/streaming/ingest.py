@@ -22,10 +22,10 @@ def watch_log_folder(spark: SparkSession, path: str) -> DataFrame:
     Each line comes with its ``file_name`` and the byte offset of its ``split`` of that file.
     """
     # Without the recursive lookup, a subfolder named like "run=2" would be taken for a partition
-    # and hide the files next to it.
+    # and hide the files next to it. By default, a file a week older than the newest is ignored.
     lines = (
         spark.readStream.schema(text_schema(list(LOG_COLUMNS)))
-        .options(recursiveFileLookup=True, **Dialect(TILL_SEPARATOR).options())
+        .options(recursiveFileLookup=True, maxFileAge="36500d", **Dialect(TILL_SEPARATOR).options())
         .csv(path)
     )
     folder = re.sub(_SCHEME_AND_HOST, "", Storage(spark).qualified(path)).rstrip("/")

@@ -1,3 +1,4 @@
+import os
 from datetime import datetime, timedelta
 
 import pytest
@@ -47,13 +48,14 @@ def crash(job, table_name, *streams):
         catch_up(job, *streams)
 
 
-def test_files_are_loaded_once_and_foreign_ones_quarantined(spark, tmp_path):
+def test_files_are_loaded_once_however_old_and_foreign_ones_quarantined(spark, tmp_path):
     header = "transactID|itemID|transType|till\n"
     folder = tmp_path / "till logs"
     write_files(folder, {"1.csv": f"{header}t|A|-1\nt|A|-1\n", "run=2/9.csv": f"{header}x|X|-1\n"})
     job, stream = LogIngest(spark, f"{tmp_path}/job"), watch_log_folder(spark, str(folder))
     catch_up(job, stream)
     write_files(folder, {"2 b.txt": f"{header}|B|-1\n", "3.csv": f"a|b|c\nu|C|-1\n{header}"})
+    os.utime(folder / "2 b.txt", (NOON.timestamp(), NOON.timestamp()))
     crash(job, "lines", stream)
     assert_rows(catch_up(job, stream), [("1.csv", "t", "A")] * 2 + [("2 b.txt", None, "B")])
     assert_rows(job.quarantine.read(), [("3.csv", ["a", "b", "c"])])

@@ -1,12 +1,13 @@
 import random
 from collections import Counter, defaultdict
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from itertools import groupby, pairwise
 
 import pytest
 
 from offerpath.checks import InputError
 from offerpath.operators import transactions, transitions
+from offerpath.operators.periods import count_rolling_moves
 from tests.support import COUNTS, LOG, assert_rows, frame, log_of
 
 TWO_BASKETS = {"first": "AABC", "second": "ABD"}
@@ -73,6 +74,29 @@ def test_pairs_moves_and_triples_equal_a_loop_over_each_transaction(spark, any_b
     assert_rows(transitions.count_triples(log), [(*triple, n) for triple, n in triples.items()])
 
 
+def test_rolling_counts_equal_counting_each_period_apart(spark, any_blocks):
+    chance = random.Random(11)
+    mondays = [date(2025, 1, 6) + timedelta(weeks=week) for week in range(-2, 7)]
+    days = [monday + timedelta(days=day) for monday in mondays[2:] for day in (0, 6)]
+    lines = []
+    for _ in range(70):
+        owner, day = chance.choice(["guest", "guest", None, "t"]), chance.choice(days)
+        start = chance.randrange(150)
+        lines += [(owner, chance.choice("ABCD"), "-1", start + n // 2, day) for n in range(5)]
+
+    expected = Counter()
+    for monday in mondays:
+        baskets = defaultdict(list)
+        for owner, item, _, _, day in sorted(lines, key=lambda line: (line[3], line[1])):
+            if monday <= day < monday + timedelta(weeks=3):
+                baskets[owner].append(item)
+        for basket in baskets.values():
+            expected.update((monday, a, b) for a, b in pairwise(basket) if a != b)
+
+    counts = count_rolling_moves(frame(spark, f"{LOG}, delivered_on date", lines), weeks=3)
+    assert_rows(counts, [(*key, frequency) for key, frequency in expected.items()])
+
+
 def test_probabilities_are_shares_of_the_antecedent_total(spark):
     expected = [
         ("A", "B", 50, 0.5),
