@@ -12,8 +12,8 @@ def restore_files(lines: DataFrame, root: str) -> list[str]:
     """Write each ``line``, in ``line_no`` order, to its file below ``root``.
 
     A file's path is its ``folder``, if the table has that column, and its ``file_name``. The
-    executors write the text, one task per file since a file has one writer; only the names are
-    collected. Existing files are never replaced. Returns the relative paths, sorted.
+    executors write the text, each file in one task since it can have only one writer; only the
+    names are collected. Existing files are never replaced. Returns the relative paths, sorted.
     """
     spark = lines.sparkSession
     path = F.concat_ws("/", *(name for name in ("folder", "file_name") if name in lines.columns))
@@ -22,11 +22,12 @@ def restore_files(lines: DataFrame, root: str) -> list[str]:
     if escaping := [name for name in keys if ".." in name.split("/")]:
         raise InputError(f"Archived paths must stay below the target folder: {escaping}")
 
+    writers = max(1, min(len(keys), spark.sparkContext.defaultParallelism))
     storage = Storage(spark)
     staging = storage.temporary_folder(f"{root}/_staging")
     try:
         (
-            keyed.repartition("file_key")
+            keyed.repartition(writers, "file_key")
             .sortWithinPartitions("file_key", "line_no")
             .select("file_key", "line")
             .write.partitionBy("file_key")

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from offerpath.operators.blocks import BLOCK_ROWS_SETTING, SMALL_INPUT_SETTING
 from offerpath.queries.index import all_queries
-from offerpath.session import build_session
+from offerpath.session import build_local_session
 from offerpath.storage import Storage
 
 LOG = "transactid string, itemid string, transtype string, seq bigint"
@@ -34,15 +34,7 @@ INFINITY = float("inf")
 
 
 def local_session(checkpoint_folder: Path | str) -> SparkSession:
-    settings = {
-        "spark.master": "local[*]",
-        "spark.driver.memory": "6g",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.log.level": "ERROR",
-    }
-    spark = build_session("offerpath-tests", settings)
+    spark = build_local_session("offerpath-tests")
     if not spark.conf.get("spark.checkpoint.dir", None):
         spark.sparkContext.setCheckpointDir(str(checkpoint_folder))
     return spark
