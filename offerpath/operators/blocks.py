@@ -76,7 +76,11 @@ class Cuts:
         return between_cuts.unionByName(cut_rows)
 
     def _locate(self, rows: DataFrame, how: str) -> DataFrame:
-        """Binary search among the group's cuts, one projection per bit so that it compiles."""
+        """Binary search among the group's cuts, with one projection per bit.
+
+        Spark compiles those into one loop with the join, where all rows share their group's array
+        of cuts. A higher-order function would not be compiled, and would copy it for every row.
+        """
         place = F.struct(*self.order)
         located = lookup(rows, F.broadcast(self.table), self.keys, how).withColumn(BLOCK, F.lit(0))
         for bit in reversed(range(self.most_per_group.bit_length())):

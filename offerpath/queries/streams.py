@@ -27,7 +27,7 @@ def stream_ingest_log_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The purchase lines of the import folder's files, each file loaded once as it arrives."""
     folder = new_job_folder(spark, "stream-ingest")
     files = log_file_feed(load_table(spark, sf_dir, "log_lines"), "import", f"{folder}/logs")
-    return replay(LogIngest(spark, folder), files)
+    return replay(LogIngest(spark, folder), files).drop("seq")
 
 
 STREAM_INGEST_LOG_FILES_SQL = f"""

@@ -15,6 +15,11 @@ from offerpath.streaming.job import StreamJob
 
 _SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
 
+_LINES_SCHEMA = (
+    "transactid string, itemid string, seq struct<file_name: string, split: bigint, row: bigint>"
+)
+_QUARANTINE_SCHEMA = "file_name string, header array<string>"
+
 
 def watch_log_folder(spark: SparkSession, path: str) -> DataFrame:
     """A stream of the first three fields of every line, headers included, of the files in a folder.
@@ -39,17 +44,14 @@ def watch_log_folder(spark: SparkSession, path: str) -> DataFrame:
 class LogIngest(StreamJob):
     """Appends the purchase lines of each file that starts with the tills' header.
 
+    Their ``seq`` sorts them by file name and then by line, so moves can be counted on the table.
     Other files stay where they are and are listed, with their header, in `quarantine`.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._lines = Table(
-            spark, f"{folder}/lines", "file_name string, transactid string, itemid string"
-        )
-        self.quarantine = Table(
-            spark, f"{folder}/quarantine", "file_name string, header array<string>"
-        )
+        self._lines = Table(spark, f"{folder}/lines", _LINES_SCHEMA)
+        self.quarantine = Table(spark, f"{folder}/quarantine", _QUARANTINE_SCHEMA)
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         return lines
@@ -63,8 +65,8 @@ class LogIngest(StreamJob):
         )
         self.quarantine.append(headers.where(F.col("header") != F.lit(list(TILL_HEADER))), load)
         accepted = lookup(lines, self.quarantine.read_loads(load), ["file_name"], "left_anti")
-        kept = purchase_lines(accepted).select("file_name", "transactid", "itemid")
-        self._lines.append(kept, load)
+        seq = F.struct("file_name", "split", "row").alias("seq")
+        self._lines.append(purchase_lines(accepted).select("transactid", "itemid", seq), load)
 
     def read(self) -> DataFrame:
-        return self._lines.read()
+        return self._lines.read().select("seq.file_name", "*")

@@ -1,13 +1,17 @@
 import pytest
 
 from tests.odd_shop import write_odd_shop
-from tests.support import TINY_BLOCKS, local_session, settings, tables_at
+from tests.support import TINY_BLOCKS, database, local_session, settings, tables_at
 
 
 def pytest_addoption(parser):
     parser.addoption("--scale", default="sf0.01", help="folder of tables below TEST_DATA_DIR")
 
 
+def pytest_sessionfinish():
+    database.cache_clear()
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     return local_session(tmp_path_factory.mktemp("checkpoints"))

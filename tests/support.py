@@ -46,7 +46,7 @@ def tables_at(scale: str) -> str:
 
 
 @cache
-def database(folder: str) -> duckdb.DuckDBPyConnection:
+def database(folder: str) -> "duckdb.DuckDBPyConnection":
     """A DuckDB connection with a view of each table in the folder."""
     connection = duckdb.connect()
     for path in Path(folder).glob("*.parquet"):

@@ -3,13 +3,16 @@ from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from offerpath.operators.exploration import Exploration
+from offerpath.operators.transitions import count_moves
 from offerpath.streaming.conversions import ConversionMatcher
 from offerpath.streaming.ingest import LogIngest, watch_log_folder
 from offerpath.streaming.online import OnlineLearner
+from offerpath.streaming.replay import replay, table_feed
 from offerpath.streaming.serving import CurrentOffers, MissMonitor
-from offerpath.streaming.training import ModelRefresh
+from offerpath.streaming.training import ModelRefresh, RunningCounts
 from tests.support import (
     COUNTS,
     LOG,
@@ -18,6 +21,7 @@ from tests.support import (
     assert_rows,
     crash_before_commit,
     frame,
+    settings,
     write_files,
 )
 
@@ -54,10 +58,12 @@ def test_files_are_loaded_once_however_old_and_foreign_ones_quarantined(spark, t
     write_files(folder, {"1.csv": f"{header}t|A|-1\nt|A|-1\n", "run=2/9.csv": f"{header}x|X|-1\n"})
     job, stream = LogIngest(spark, f"{tmp_path}/job"), watch_log_folder(spark, str(folder))
     catch_up(job, stream)
-    write_files(folder, {"2 b.txt": f"{header}|B|-1\n", "3.csv": f"a|b|c\nu|C|-1\n{header}"})
+    write_files(folder, {"2 b.txt": f"{header}t|B|-1\n", "3.csv": f"a|b|c\nu|C|-1\n{header}"})
     os.utime(folder / "2 b.txt", (NOON.timestamp(), NOON.timestamp()))
     crash(job, "lines", stream)
-    assert_rows(catch_up(job, stream), [("1.csv", "t", "A")] * 2 + [("2 b.txt", None, "B")])
+    lines = catch_up(job, stream)
+    assert_rows(lines.drop("seq"), [("1.csv", "t", "A")] * 2 + [("2 b.txt", "t", "B")])
+    assert_rows(count_moves(lines), [("A", "B", 1)])
     assert_rows(job.quarantine.read(), [("3.csv", ["a", "b", "c"])])
 
 
@@ -69,6 +75,28 @@ def test_a_crash_between_merging_and_publishing_counts_nothing_twice(spark, tmp_
     assert_rows(catch_up(job, inbox.stream), [("A", "B", 0.25), ("A", "C", 0.75)])
 
 
+def test_a_running_job_takes_in_lines_as_they_come(spark, tmp_path):
+    inbox, job = Inbox(spark, tmp_path / "in", LOG), RunningCounts(spark, f"{tmp_path}/job")
+    query = job.start(inbox.stream, interval="100 milliseconds")
+    try:
+        for seq, item in enumerate("AB"):
+            inbox.add(("t", item, "-1", seq))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.read(), [("A", "B", 1)])
+
+
+def test_a_replay_makes_three_batches_and_restores_the_session(spark, tmp_path):
+    job = CurrentOffers(spark, f"{tmp_path}/job", frame(spark, MODEL, []))
+    log = frame(spark, LOG, [("t", item, "-1", seq) for seq, item in enumerate("ABC")])
+    with settings(spark, {"spark.sql.shuffle.partitions": 200}):
+        offers = replay(job, table_feed(log, F.col("seq"), str(tmp_path)))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    assert_rows(offers, [("t", "C", 2, None)])
+    assert len(list((tmp_path / "job/checkpoint/commits").glob("[0-9]"))) == 3
+
+
 def test_a_late_line_never_replaces_the_current_item(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "in", LOG)
     job = CurrentOffers(spark, f"{tmp_path}/job", frame(spark, MODEL, [("B", "next", 1.0)]))

@@ -28,11 +28,13 @@ def test_readers_see_the_old_content_until_a_replacement_is_complete(spark, tmp_
     assert [Path(p).name for p in table.versions.superseded_folders()] == ["v000001", "v000002"]
 
 
-def test_a_load_is_appended_once(spark, tmp_path):
+def test_a_load_is_appended_once_even_after_compaction(spark, tmp_path):
     table = Table(spark, str(tmp_path), STOCK)
     assert table.read().collect() == []
     for load in ("2025/01/06 10:00", "second", "2025/01/06 10:00"):
         table.append(frame(spark, STOCK, [(load, 1)]), load)
+        table.compact(max_parts=1)
+    assert len(table.versions.live()) == 1
     assert_rows(table.read(), [("2025/01/06 10:00", 1), ("second", 1)])
 
 
