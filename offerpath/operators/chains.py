@@ -18,8 +18,8 @@ _SWEEPS_PER_ESTIMATE = 4
 _ESTIMATES_KEPT = 8
 _MAX_ESTIMATES = 500
 
-# Mixing is not certain to converge, so after this many estimates plain iteration takes over.
-_MAX_MIXED_ESTIMATES = 40
+# Mixing can stall, so it is used only after the change has fallen to this share of its last low.
+_PROGRESS = 0.8
 
 
 def _all_states(edges: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def stationary_shares(
     state gets from one fresh start everywhere: visits = 1 + follow_chance * (P' visits).
 
     Small closed groups of items make plain iteration crawl, so each new estimate mixes the last
-    few such that their errors cancel (Anderson acceleration). That about halves the sweeps.
+    few such that their errors cancel (Anderson acceleration). That saves up to half the sweeps.
     """
     if not 0 <= follow_chance < 1:
         raise InputError("The chance to follow a move must be from 0 to below 1")
@@ -109,7 +109,7 @@ def stationary_shares(
 
     nothing = F.array().cast("array<double>")
     history = _all_states(edges.rows).withColumns({"estimates": nothing, "changes": nothing})
-    guess = F.lit(1 / (1 - follow_chance))
+    guess, lowest_change = F.lit(1 / (1 - follow_chance)), 1.0
     for made in range(1, _MAX_ESTIMATES + 1):
         swept = repeat(sweep, history.select("state", guess.alias("visits")), _SWEEPS_PER_ESTIMATE)
         history = materialise(
@@ -122,7 +122,8 @@ def stationary_shares(
         change, total, overlaps = _measure_estimates(history, min(made, _ESTIMATES_KEPT))
         if change <= tolerance:
             return history.select("state", (F.col("estimates")[0] / total).alias("share"))
-        weights = _mixing_weights(overlaps) if made < _MAX_MIXED_ESTIMATES else [1.0]
+        weights = _mixing_weights(overlaps) if change < _PROGRESS * lowest_change else [1.0]
+        lowest_change = min(lowest_change, change)
         guess = F.expr(" + ".join(f"{w!r}D * estimates[{i}]" for i, w in enumerate(weights)))
     raise InputError(f"The shares did not settle to a tolerance of {tolerance}")
 
