@@ -3,7 +3,8 @@
 The library works with any classic session and leaves its settings as it found them.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -44,3 +45,19 @@ def build_local_session(name: str, cores: int = 8) -> SparkSession:
     """A quiet session on this machine alone, for trials and tests."""
     size = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
     return build_session(name, _LOCAL_SETTINGS | size)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, overrides: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in overrides}
+    for name, value in overrides.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

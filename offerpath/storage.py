@@ -3,10 +3,15 @@
 import posixpath
 import re
 import uuid
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# On an object store every rename is a round trip and a copy, so several run at once.
+_CONCURRENT_MOVES = 16
+
 
 class Entry(NamedTuple):
     name: str
@@ -56,10 +61,18 @@ class Storage:
         system, resolved = self._resolve(folder)
         if not system.exists(resolved):
             return []
-        file_util = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
-        paths = file_util.stat2Paths(system.listStatus(resolved))
-        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
-        return [posixpath.basename(path) for path in listing.splitlines()]
+        return [posixpath.basename(path) for path in self._paths_of(system.listStatus(resolved))]
+
+    def matching(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern, sorted, from one listing."""
+        system, resolved = self._resolve(pattern)
+        statuses = system.globStatus(resolved)
+        return [] if statuses is None else sorted(self._paths_of(statuses))
+
+    def _paths_of(self, statuses) -> list[str]:
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return listing.split("\0") if listing else []
 
     def make_folder(self, path: str) -> None:
         system, resolved = self._resolve(path)
@@ -74,6 +87,11 @@ class Storage:
         if not system.rename(self._path_class(source), destination):
             raise OSError(f"Could not move {source} to {target}")
 
+    def move_all(self, targets: Mapping[str, str]) -> None:
+        """Rename each source to its target, several at a time."""
+        with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
+            list(pool.map(self.move, targets.keys(), targets.values()))
+
     def read_note(self, path: str) -> str:
         """The text of a small file."""
         system, resolved = self._resolve(path)
@@ -85,11 +103,15 @@ class Storage:
 
     def write_note(self, path: str, text: str) -> None:
         """Create a small file that appears with its whole text or not at all."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file that appears with its whole content or not at all."""
         draft = posixpath.join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}")
         system, resolved = self._resolve(draft)
         stream = system.create(resolved, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, path)
@@ -110,6 +132,11 @@ class TemporaryFolder:
         system.mkdirs(resolved)
         system.deleteOnExit(resolved)
 
+    def new_entry(self) -> tuple[str, Callable[[], None]]:
+        """A path inside the folder that nothing else uses, and the function that removes it."""
+        ending = f"/{uuid.uuid4().hex}"
+        return self.path + ending, lambda: self._system.delete(self._resolved.suffix(ending), True)
+
     def remove(self) -> None:
         self._system.delete(self._resolved, True)
         self._system.cancelDeleteOnExit(self._resolved)

@@ -6,10 +6,11 @@ lineage, survives the loss of any executor, and gives the planner their true siz
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from offerpath.checks import InputError
 from offerpath.storage import Storage, TemporaryFolder, literal_path
 
 _scoped_scratch: ContextVar[TemporaryFolder | None] = ContextVar("scoped_scratch", default=None)
+_removers: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,16 +47,41 @@ def _new_scratch(spark: SparkSession, shared: str) -> TemporaryFolder:
 _session_scratch = cache(_new_scratch)
 
 
-def materialise(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+def _scratch(spark: SparkSession) -> TemporaryFolder:
+    return _scoped_scratch.get() or _session_scratch(spark, shared_folder(spark))
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path that is cleared with the enclosing `scratch_scope` or the application."""
+    return _scratch(spark).new_entry()[0]
+
+
+def materialise(rows: DataFrame, session: SparkSession | None = None, **options: str) -> DataFrame:
     """Compute ``rows`` once and return a scan of the result, in ``session`` if one is given.
 
-    The files last until the enclosing `scratch_scope` or else the application ends.
+    ``options`` go to the Parquet writer. The files last until they are given to `release`, or
+    until the enclosing `scratch_scope` or else the application ends.
     """
     spark = session or rows.sparkSession
-    scratch = _scoped_scratch.get() or _session_scratch(spark, shared_folder(spark))
-    path = f"{scratch.path}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(literal_path(path))
+    path, remove = _scratch(spark).new_entry()
+    rows.write.options(**options).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(literal_path(path))
+    _removers[stored] = remove
+    return stored
+
+
+def release(*stored: DataFrame | None) -> None:
+    """Free results of `materialise` that nothing will read again. Anything else is left alone."""
+    for rows in stored:
+        if rows is not None and rows in _removers:
+            _removers.pop(rows)()
+
+
+def supersede(previous: DataFrame | None, rows: DataFrame) -> DataFrame:
+    """Materialise a loop's next state and free the one it replaces."""
+    stored = materialise(rows)
+    release(previous)
+    return stored
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
