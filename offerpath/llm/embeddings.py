@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from offerpath.checks import InputError
 from offerpath.llm.arrays import distinct
 from offerpath.llm.components import connected_components, spanning_stars, with_roots
-from offerpath.llm.frames import FINGERPRINT, fingerprint, shuffle_partitions, store
+from offerpath.llm.frames import FINGERPRINT, fingerprint, match, shuffle_partitions, store
 from offerpath.llm.tasks import Batches, map_batches
 from offerpath.llm.tiles import block_count, map_tiles, random_block, tiles_in
 from offerpath.operators.joins import lookup
@@ -147,7 +147,7 @@ def _links(nodes: DataFrame, plan: HashTables, min_cosine: float, block_rows: in
     entries = hashed.select("node", F.posexplode("buckets").alias("table", "bucket"))
     shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
     sizes = store(shared.select("bucket", block_count("count", block_rows).alias("blocks")))
-    members = store(lookup(entries, sizes, ["bucket"], "inner"))
+    members = store(match(entries, sizes, ["bucket"], "inner"))
     return map_tiles(
         lookup(members, vectors, ["node"]).withColumn("block", random_block(F.col("blocks"))),
         F.sequence(F.lit(0), F.col("blocks") - 1),

@@ -1,9 +1,11 @@
 """DataFrame steps that the corpus operators share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerpath.operators.joins import lookup
+from offerpath.operators.joins import JoinKey, lookup
 from offerpath.session import session_settings
 from offerpath.workspace import materialise
 
@@ -23,6 +25,14 @@ def store(rows: DataFrame) -> DataFrame:
         return materialise(rows, compression="zstd")
 
 
+def match(rows: DataFrame, table: DataFrame, on: Sequence[JoinKey], how: str = "left") -> DataFrame:
+    """`lookup` in a table that grows with the corpus, and is therefore never broadcast.
+
+    A trial on a sample then runs the plan, and shows the costs, of the full job.
+    """
+    return lookup(rows, table.hint("merge"), on, how)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session's owner has chosen for data of this size."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -59,5 +69,5 @@ def attach(rows: DataFrame, keys: list[Column], table: DataFrame, how: str = "le
 
 
 def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """`attach` a table that has at most one row per `DOCUMENT` key."""
-    return attach(docs, _document_key(), findings, how)
+    """`attach` a table that has at most one row per `DOCUMENT` key, as `match` would."""
+    return attach(docs, _document_key(), findings.hint("merge"), how)

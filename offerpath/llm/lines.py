@@ -17,6 +17,7 @@ from offerpath.llm.frames import (
     FINGERPRINT,
     fingerprint,
     keyed_texts,
+    match,
     store,
     with_findings,
 )
@@ -62,13 +63,13 @@ def _line_index(texts: DataFrame, min_near_chars: int) -> DataFrame:
 def _sharing(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` another row has too."""
     shared = rows.groupBy(key).count().where(F.col("count") > 1)
-    return lookup(rows, shared, [key], "left_semi")
+    return match(rows, shared, [key], "left_semi")
 
 
 def _lines_at(places: DataFrame, texts: DataFrame) -> DataFrame:
     """The text of the ``line`` at each place."""
     wanted = places.groupBy(*DOCUMENT).agg(F.collect_set("line_no").alias("wanted"))
-    split = lookup(texts, wanted, DOCUMENT, "inner").select(
+    split = match(texts, wanted, DOCUMENT, "inner").select(
         *DOCUMENT, "wanted", F.explode(F.array(_split_lines())).alias("lines")
     )
     found = F.transform(

@@ -23,10 +23,16 @@ from pyspark.sql import functions as F
 
 from offerpath.checks import InputError
 from offerpath.llm.arrays import text_portions
-from offerpath.llm.frames import DOCUMENT, keyed_texts, shuffle_partitions, store, with_findings
+from offerpath.llm.frames import (
+    DOCUMENT,
+    keyed_texts,
+    match,
+    shuffle_partitions,
+    store,
+    with_findings,
+)
 from offerpath.llm.suffix_sort import Windows, compare_windows
 from offerpath.llm.tasks import Batches, map_batches
-from offerpath.operators.joins import lookup
 from offerpath.workspace import release
 
 _KEY = "doc_id long, text_hash long"
@@ -140,16 +146,17 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400, bucket_rows: int = 40_
     anchors = store(map_batches(texts, partial(_find_anchors, windows), _ANCHORS))
     shared = store(anchors.groupBy("core_hash").count().where(F.col("count") > 1))
     wanted = store(
-        lookup(anchors, shared, ["core_hash"], "left_semi")
+        match(anchors, shared, ["core_hash"], "left_semi")
         .groupBy(*DOCUMENT)
         .agg(F.collect_set(F.array("anchor", "start", "end")).alias("wanted"))
     )
     suffixes = shared.agg(F.sum("count")).first()[0] or 0
     release(anchors, shared)
 
-    records = map_batches(lookup(texts, wanted, DOCUMENT, "inner"), _cut_records, _RECORDS)
+    records = store(map_batches(match(texts, wanted, DOCUMENT, "inner"), _cut_records, _RECORDS))
     buckets = max(shuffle_partitions(docs), math.ceil(suffixes / bucket_rows))
     first = _sort(records, buckets, windows, forwards=True)
+    release(wanted, records)
     unsettled = first.where(F.col("reaches").isNotNull())
     buckets = math.ceil(unsettled.count() / bucket_rows)
     second = _sort(_swap_sides(unsettled, windows), buckets, windows, forwards=False)
