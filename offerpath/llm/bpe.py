@@ -31,8 +31,8 @@ _BYTE_OF_CHARACTER = {character: byte for byte, character in _CHARACTER_OF_BYTE.
 _SPACES = b" \t\n\v\f\r"
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
-PORTION_BYTES = 8 * 2**20
-_CACHE_BYTES = 64 * 2**20
+PORTION_BYTES = 3 * 2**20
+_CACHE_BYTES = 24 * 2**20
 _CHUNKS_PER_CALL = 256
 
 
@@ -200,11 +200,14 @@ def codec_for(vocabulary: Vocabulary) -> Codec:
     return Codec(vocabulary)
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, *, offsets: bool = True) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, vocabulary: Vocabulary, *, offsets: bool = True, round_trip: bool = False
+) -> DataFrame:
     """``doc_id`` and the token ``ids`` of each whole ``text``, without any shuffle.
 
     With ``offsets``, the arrays ``starts`` and ``ends`` give each token's code points in its text;
-    the tokens that share a split character each cover it.
+    the tokens that share a split character each cover it. With ``round_trip``, the same task
+    decodes the ids again into ``decoded_bytes``, which spares `decode_ids` a second Python worker.
 
     A null or empty text has no tokens, and the spelling of a special token is ordinary text. Every
     row gives one row, also if it is repeated or its id is null. Other columns are left out.
@@ -215,12 +218,17 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, *, offsets: bool = Tru
         codec = codec_for(shared.value)
         for batch in batches:
             for part in text_portions(batch["text"], PORTION_BYTES):
-                columns = {"doc_id": batch["doc_id"][part], "ids": codec.encode(batch["text"][part])}
+                ids = codec.encode(batch["text"][part])
+                columns = {"doc_id": batch["doc_id"][part], "ids": ids}
                 if offsets:
-                    columns["starts"], columns["ends"] = codec.offsets(columns["ids"])
+                    columns["starts"], columns["ends"] = codec.offsets(ids)
+                if round_trip:
+                    columns["decoded_bytes"] = codec.decode(ids)
                 yield columns
 
-    schema = "doc_id long, ids array<int>" + (", starts array<int>, ends array<int>" * offsets)
+    schema = "doc_id long, ids array<int>"
+    schema += ", starts array<int>, ends array<int>" if offsets else ""
+    schema += ", decoded_bytes binary" if round_trip else ""
     texts = docs.select(F.col("doc_id").cast("long"), "text").toDF("doc_id", "text")
     return map_batches(texts, encode, schema)
 

@@ -95,8 +95,8 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document with the multilingual vocabulary, decode it, and digest both."""
     vocabulary = bpe.Vocabulary.from_ranks(bpe.tokenizer_file(MULTILINGUAL_RANKS))
-    encoded = bpe.encode_texts(load_table(spark, folder, "documents"), vocabulary)
-    return bpe.decode_ids(encoded, vocabulary).select(
+    docs = load_table(spark, folder, "documents")
+    return bpe.encode_texts(docs, vocabulary, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -90,6 +90,14 @@ class _Texts:
         codes = np.insert(words.codes, np.repeat(words.bounds[:-1], gap), -1)
         return cls(_table_rows(words.vocabulary, buckets), codes, bounds_of(words.counts + gap))
 
+    @classmethod
+    def joined(cls, parts: list[Self]) -> Self:
+        shifts = bounds_of([len(part.table_rows) for part in parts]).astype(np.int32)
+        codes = [part.codes + shift * (part.codes >= 0) for part, shift in zip(parts, shifts)]
+        sizes = np.concatenate([np.diff(part.bounds) for part in parts])
+        table_rows = np.concatenate([part.table_rows for part in parts])
+        return cls(table_rows, np.concatenate(codes), bounds_of(sizes))
+
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
@@ -228,7 +236,7 @@ def train_cnn(texts: pa.Array, labels: np.ndarray, settings: CnnSettings) -> Tex
     if not len(labels):
         return model
 
-    coded = model.coded(texts)
+    coded = _Texts.joined([model.coded(texts[part]) for part in text_portions(texts)])
     model.embeddings[:, 0] = 0.25 * _evidence(coded, labels, settings.hash_buckets)
     model.output_bias[:] = -3
     adam = _Adam([model.filters, model.filter_bias, model.output, model.output_bias])
