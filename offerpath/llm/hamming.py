@@ -16,8 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerpath.checks import InputError
-from offerpath.llm.frames import shuffle_partitions, store
-from offerpath.llm.tiles import block_count, map_tiles, random_block, tiles_in
+from offerpath.llm.components import connected_components, spanning_stars
+from offerpath.llm.frames import match, shuffle_partitions, store
+from offerpath.llm.tiles import (
+    block_count,
+    map_tiles,
+    map_tiles_across_roots,
+    random_block,
+    tiles_in,
+)
 from offerpath.operators.joins import lookup
 
 
@@ -44,42 +51,36 @@ class MultiIndex:
         """The most symbols in which two signatures can differ and still be sure to meet."""
         return self.chunks * (self.chunk_errors + 1) - 1
 
-    @property
-    def _masks(self) -> list[tuple[int, ...]]:
-        """The symbols of a chunk that each of its keys keeps."""
-        return list(combinations(range(self.chunk_symbols), self.chunk_symbols - self.chunk_errors))
-
     def _entries(self, signatures: DataFrame) -> DataFrame:
+        """Each ``node`` with the ``bucket`` of each of its keys."""
         size = self.symbol_type.itemsize
+        symbols = [F.substring("chunk", at * size + 1, size) for at in range(self.chunk_symbols)]
+        kept = combinations(symbols, self.chunk_symbols - self.chunk_errors)
+        keys = F.array(*(F.xxhash64("chunk_no", F.lit(no), *some) for no, some in enumerate(kept)))
         chunk_bytes = size * self.chunk_symbols
-        chunks = signatures.withColumn("chunk_no", F.explode(F.lit(list(range(self.chunks)))))
         chunk = F.substring("signature", F.col("chunk_no") * chunk_bytes + 1, chunk_bytes)
-        keys = [
-            F.xxhash64("chunk_no", F.lit(no), *(F.substring("chunk", at * size + 1, size) for at in mask))
-            for no, mask in enumerate(self._masks)
-        ]
-        keyed = chunks.withColumn("chunk", chunk).select(
-            "node", "chunk_no", F.posexplode(F.array(*keys)).alias("mask_no", "bucket")
+        return (
+            signatures.withColumn("chunk_no", F.explode(F.lit(list(range(self.chunks)))))
+            .withColumn("chunk", chunk)
+            .select("node", F.explode(keys).alias("bucket"))
         )
-        key_no = F.col("chunk_no") * len(keys) + F.col("mask_no")
-        return keyed.select("node", "bucket", key_no.alias("key_no"))
 
     def members(self, signatures: DataFrame) -> DataFrame:
-        """Each ``node`` of each ``bucket`` that has several, with its ``key_no`` and ``size``.
+        """Each ``node`` of each ``bucket`` that has several, with the bucket's ``size``.
 
-        Near copies share most of their keys. Of buckets with the same members, only that of the
-        first key is kept.
+        Near copies share most of their keys, so only one of all buckets with the same members is
+        kept.
         """
         entries = self._entries(signatures.repartition(shuffle_partitions(signatures), "node"))
         buckets = store(
-            entries.groupBy("bucket", "key_no")
+            entries.groupBy("bucket")
             .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("nodes_hash"))
             .where(F.col("size") > 1)
             .groupBy("size", "nodes_hash")
-            .agg(F.min_by("bucket", "key_no").alias("bucket"), F.min("key_no").alias("key_no"))
+            .agg(F.min("bucket").alias("bucket"))
             .drop("nodes_hash")
         )
-        return lookup(entries.drop("key_no"), buckets, ["bucket"], "inner")
+        return match(entries, buckets, ["bucket"], "inner")
 
     def _signatures_in(self, batch: pa.RecordBatch) -> np.ndarray:
         joined = b"".join(batch["signature"].to_numpy(zero_copy_only=False))
@@ -101,7 +102,8 @@ class MultiIndex:
             by_side = np.where(sides, within, self.symbols)
             partners[:, block], distances[:, block] = ids[by_side.argmin(2)], by_side.min(2)
         near = distances <= self.max_distance
-        yield {"node": nodes[near.nonzero()[1]], "partner": partners[near], "distance": distances[near]}
+        found = nodes[near.nonzero()[1]]
+        yield {"node": found, "partner": partners[near], "distance": distances[near]}
 
     def nearest_pairs(self, members: DataFrame, signatures: DataFrame) -> DataFrame:
         """A few likely pairs: each node with the nearest smaller and larger node that it meets.
@@ -110,61 +112,37 @@ class MultiIndex:
         """
         block = random_block(block_count("size", self.block_rows))
         blocked = lookup(members, signatures, ["node"]).withColumn("block", block)
-        found = map_tiles(
-            blocked, F.array("block"), self._nearest_in_blocks, "node long, partner long, distance int"
-        )
+        schema = "node long, partner long, distance int"
+        found = map_tiles(blocked, F.array("block"), self._nearest_in_blocks, schema)
         nearest = found.groupBy("node", F.col("partner") < F.col("node")).agg(
             F.min(F.struct("distance", "partner"))["partner"].alias("partner")
         )
         ends = ("node", "partner")
         return nearest.select(F.greatest(*ends), F.least(*ends)).toDF(*ends).distinct()
 
-    def _first_shared_keys(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-        equal = (ones == others).reshape(len(ones), self.chunks, self.chunk_symbols)
-        return equal[:, :, self._masks].all(axis=3).reshape(len(ones), -1).argmax(axis=1)
-
-    def _pairs_in_tiles(self, batch: pa.RecordBatch) -> Iterator[dict]:
-        """A pair is reported only by the bucket of the first key that it shares."""
-        signatures = self._signatures_in(batch)
-        nodes, roots, key_nos = (batch[name].to_numpy() for name in ("node", "root", "key_no"))
-        pairs = [np.empty((2, 0), np.int64)]
+    def near_rows(self, batch: pa.RecordBatch) -> np.ndarray:
+        """The two rows of each pair in a tile that is within the distance and differs in root."""
+        signatures, roots = self._signatures_in(batch), batch["root"].to_numpy()
+        pairs = [np.empty((2, 0), np.int32)]
         for left, right in tiles_in(batch):
             near = self._distances(signatures[left], signatures[right]) <= self.max_distance
-            near &= roots[left, None] != roots[right]
-            if near.any():
-                one, other = np.nonzero(np.tril(near) if left == right else near)
-                rows = np.array([one + left.start, other + right.start])
-                is_first = self._first_shared_keys(*signatures[rows]) == key_nos[left.start]
-                pairs.append(nodes[rows[:, is_first]])
-        yield dict(zip(("node", "partner"), np.concatenate(pairs, axis=1)))
-
-    def pairs_across(self, members: DataFrame, signatures: DataFrame) -> DataFrame:
-        """Every pair within `max_distance` whose nodes differ in ``root``, once.
-
-        The most common root of a bucket gets blocks of its own, which never meet each other. A
-        huge group that is already connected thus costs only its comparison with the rest.
+            one, other = np.nonzero(near & (roots[left, None] != roots[right]))
+            pairs.append(np.array([one + left.start, other + right.start], np.int32))
+        pairs = np.concatenate(pairs, axis=1)
+        return pairs[:, pairs[0] < pairs[1]]
+
+    def _connect_in_tiles(self, batch: pa.RecordBatch) -> Iterator[dict]:
+        rows = np.array(spanning_stars(*self.near_rows(batch)))
+        yield dict(zip(("node", "partner"), spanning_stars(*batch["node"].to_numpy()[rows])))
+
+    def neighbourhoods(self, members: DataFrame, signatures: DataFrame) -> DataFrame:
+        """New buckets, one per ``node`` at most, that hold every near pair of different roots.
+
+        A tile passes on only enough of its pairs to connect the same nodes, so what leaves it is
+        linear in its rows even if they are all near each other.
         """
-        buckets = (
-            members.groupBy("bucket", "root")
-            .count()
-            .groupBy("bucket")
-            .agg(F.max(F.struct("count", "root")).alias("main"), F.sum("count").alias("size"))
-            .where(F.col("size") > F.col("main.count"))
-            .select(
-                "bucket",
-                F.col("main.root").alias("main_root"),
-                block_count("main.count", self.block_rows).alias("main_blocks"),
-                block_count(F.col("size") - F.col("main.count"), self.block_rows).alias("blocks"),
-            )
-        )
-        is_main = F.col("root") == F.col("main_root")
-        blocks, main_blocks = F.col("blocks"), F.col("main_blocks")
-        block = F.when(is_main, blocks + random_block(main_blocks)).otherwise(random_block(blocks))
-        partners = F.when(is_main, blocks).otherwise(blocks + main_blocks)
-        mixed = lookup(members, buckets, ["bucket"], "inner").withColumn("block", block)
-        return map_tiles(
-            lookup(mixed, signatures, ["node"]),
-            F.sequence(F.lit(0), partners - 1),
-            self._pairs_in_tiles,
-            "node long, partner long",
-        )
+        weighed = members.withColumn("weight", F.lit(1))
+        links = map_tiles_across_roots(weighed, signatures, self.block_rows, self._connect_in_tiles)
+        stars = connected_components(store(links))
+        nodes = F.explode(F.array("node", "root")).alias("node")
+        return stars.select(nodes, F.col("root").alias("bucket")).distinct()

@@ -2,24 +2,34 @@
 
 Documents with equal shingle sets become one *node*, so exact copies cost nothing further. The join
 then runs in two passes. The first confirms only each node's nearest partners, which connects most
-groups with a number of comparisons linear in their size. The second confirms every pair under the
-signature distance that would still join two groups, so no link that matters is skipped.
+groups with a number of comparisons linear in their size. The second confirms, in tiles, every pair
+under the signature distance that would still join two groups, so no link that matters is skipped.
 """
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerpath.llm.components import connected_components, with_roots
-from offerpath.llm.frames import DOCUMENT, keyed_texts, store, with_findings
+from offerpath.llm.components import connected_components, spanning_stars, with_roots
+from offerpath.llm.frames import DOCUMENT, keyed_texts, match, store, with_findings
 from offerpath.llm.hamming import MultiIndex
 from offerpath.llm.shingles import SKETCH, Shingling
 from offerpath.llm.tasks import vectorised
+from offerpath.llm.tiles import map_tiles_across_roots
 from offerpath.operators.joins import lookup
 from offerpath.workspace import release
 
 # How far the index reaches beyond the expected distance at the threshold, in standard deviations.
 _SAFETY_MARGIN = 4
 
+# In a block, a text takes the room of this many signatures, and of one more per so many shingles.
+_TEXT_WEIGHT = 4
+_SHINGLES_PER_WEIGHT = 1024
+
 
 def index_for(shingling: Shingling, block_rows: int = 256) -> MultiIndex:
     """The most selective index whose distance safely covers the pairs at the threshold.
@@ -64,6 +74,43 @@ def _confirmed(pairs: DataFrame, candidates: DataFrame, shingling: Shingling) ->
     return store(both.where(is_similar("text", "other_text")).select("node", "partner"))
 
 
+def _confirm_in_tiles(
+    shingling: Shingling, index: MultiIndex, batch: pa.RecordBatch
+) -> Iterator[dict]:
+    """Links between the roots that a confirmed pair joins. One such pair per two roots is enough."""
+    texts = batch["text"].dictionary_encode()
+    sets, codes = list(shingling.sets(texts.dictionary)), texts.indices.to_pylist()
+    roots, joined = batch["root"].to_pylist(), set()
+    for one, other in zip(*index.near_rows(batch).tolist()):
+        link = (roots[one], roots[other])
+        if link not in joined and shingling.is_similar(sets[codes[one]], sets[codes[other]]):
+            joined.add(link)
+    ends = np.array(list(joined), np.int64).reshape(-1, 2).T
+    yield dict(zip(("node", "partner"), spanning_stars(*ends)))
+
+
+def _remaining_links(
+    members: DataFrame,
+    candidates: DataFrame,
+    components: DataFrame,
+    shingling: Shingling,
+    index: MultiIndex,
+) -> DataFrame:
+    """Every link between two ``components``. Texts travel once per tile, not once per pair."""
+    signatures = candidates.select("node", "signature")
+    doubtful = index.neighbourhoods(store(with_roots(members, components)), signatures)
+    weight = _TEXT_WEIGHT + F.floor(F.col("n_shingles") / _SHINGLES_PER_WEIGHT)
+    loaded = store(
+        lookup(with_roots(doubtful, components), candidates, ["node"]).withColumn("weight", weight)
+    )
+    return map_tiles_across_roots(
+        loaded.select("node", "bucket", "root", "weight"),
+        loaded.select("node", "signature", "text"),
+        index.block_rows,
+        partial(_confirm_in_tiles, shingling, index),
+    )
+
+
 def _grouped(docs: DataFrame, shingling: Shingling, index: MultiIndex | None) -> DataFrame:
     index = index or index_for(shingling)
     texts = keyed_texts(docs)
@@ -71,13 +118,13 @@ def _grouped(docs: DataFrame, shingling: Shingling, index: MultiIndex | None) ->
     signed = nodes.where(F.col("signature").isNotNull())
     members = store(index.members(signed.select("node", "signature")))
     meeting = lookup(signed, members.select("node").distinct(), ["node"], "left_semi")
-    candidates = store(lookup(texts, meeting, DOCUMENT, "inner").dropDuplicates(["node"]))
+    candidates = store(match(texts, meeting, DOCUMENT, "inner").dropDuplicates(["node"]))
     signatures = candidates.select("node", "signature")
 
     nearest = _confirmed(index.nearest_pairs(members, signatures), candidates, shingling)
     components = connected_components(nearest)
-    remaining = index.pairs_across(with_roots(members, components), signatures)
-    components = connected_components(components.union(_confirmed(remaining, candidates, shingling)))
+    remaining = _remaining_links(members, candidates, components, shingling, index)
+    components = connected_components(store(components.union(remaining)))
     release(members, candidates)
 
     rooted = with_roots(nodes, components)

@@ -1,8 +1,9 @@
 """Sets of word shingles: their b-bit MinHash signatures (Li and König, 2010) and their overlap."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import lru_cache
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -40,26 +41,28 @@ class Shingling:
     def symbol_type(self) -> np.dtype:
         return np.min_scalar_type(2**self.bits - 1)
 
-    def sketches(self, texts: pa.Array) -> pa.StructArray:
-        """The `SKETCH` of each text: the size of its set, a 128-bit hash of it and its signature."""
-        random = np.random.default_rng(self.seed)
-        multipliers = random.integers(2**32, size=(self.permutations, 1), dtype=np.uint32) | 1
-        sketches = []
+    def sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The full set of each text, as the sorted 64-bit hashes of its shingles."""
         for part in text_portions(texts):
             words = Words.of(pc.ascii_lower(texts[part]))
             spelled = words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
             hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64)[words.codes]
             for start, end in pairwise(words.bounds.tolist()):
                 width = max(1, min(self.words, end - start))
-                shingles = distinct(mixed(window_hashes(hashes[start:end], width)))
-                sketches.append(
-                    {
-                        "n_shingles": len(shingles),
-                        "set_hash": xxhash.xxh3_128_digest(shingles),
-                        "signature": self._signature(shingles, multipliers),
-                    }
-                )
-        return pa.array(sketches)
+                yield distinct(mixed(window_hashes(hashes[start:end], width)))
+
+    def sketches(self, texts: pa.Array) -> pa.StructArray:
+        """Each text's `SKETCH`: the size of its set, a 128-bit hash of it and its signature."""
+        random = np.random.default_rng(self.seed)
+        multipliers = random.integers(2**32, size=(self.permutations, 1), dtype=np.uint32) | 1
+        return pa.array(
+            {
+                "n_shingles": len(shingles),
+                "set_hash": xxhash.xxh3_128_digest(shingles),
+                "signature": self._signature(shingles, multipliers),
+            }
+            for shingles in self.sets(texts)
+        )
 
     def _signature(self, shingles: np.ndarray, multipliers: np.ndarray) -> bytes:
         smallest = np.full(self.permutations, 2**32 - 1, np.uint32)
@@ -68,18 +71,16 @@ class Shingling:
             np.minimum(smallest, (multipliers * step).min(axis=1), out=smallest)
         return (smallest % 2**self.bits).astype(self.symbol_type).tobytes()
 
-    def _shingle_set(self, text: bytes) -> set[tuple[bytes, ...]]:
-        words = text.lower().split()
-        return set(zip(*(words[shift:] for shift in range(min(self.words, len(words))))))
+    @cached_property
+    def _least_ratio(self) -> tuple[int, int]:
+        return Fraction(str(self.min_similarity)).as_integer_ratio()
 
-    def are_similar(self, ones: pa.Array, others: pa.Array) -> pa.BooleanArray:
-        """Whether the full sets of each pair of texts reach the similarity, in exact arithmetic."""
-        least = Fraction(str(self.min_similarity))
-        set_of = lru_cache(maxsize=4)(self._shingle_set)
+    def is_similar(self, one: np.ndarray, other: np.ndarray) -> bool:
+        """Whether two of the `sets` reach the similarity, in exact arithmetic."""
+        shared = int(np.count_nonzero(other.take(other.searchsorted(one), mode="clip") == one))
+        above, below = self._least_ratio
+        return below * shared >= above * (len(one) + len(other) - shared)
 
-        def is_similar(one: pa.Scalar, other: pa.Scalar) -> bool:
-            first, second = set_of(one.as_py()), set_of(other.as_py())
-            shared = len(first & second)
-            return shared >= least * (len(first) + len(second) - shared)
-
-        return pa.array(map(is_similar, ones.cast(pa.binary()), others.cast(pa.binary())), pa.bool_())
+    def are_similar(self, ones: pa.Array, others: pa.Array) -> pa.BooleanArray:
+        """`is_similar` for pairs of texts."""
+        return pa.array(map(self.is_similar, self.sets(ones), self.sets(others)), pa.bool_())

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from offerpath.llm.arrays import distinct, run_starts
 from offerpath.llm.tasks import Batches, map_batches
+from offerpath.operators.joins import lookup
 
 _TILE = ("bucket", "low_block", "high_block")
 
@@ -55,6 +56,40 @@ def map_tiles(
     return map_batches(tiled, compare_all, schema)
 
 
+def map_tiles_across_roots(
+    members: DataFrame,
+    payloads: DataFrame,
+    block_weight: int,
+    compare: Callable[[pa.RecordBatch], Iterator[dict]],
+) -> DataFrame:
+    """`map_tiles` where only members that differ in ``root`` need to meet. It returns links.
+
+    Each member has a ``weight`` and gets the columns that ``payloads`` has for its ``node``. The
+    heaviest root of a bucket has blocks of its own, which never meet each other. A huge group that
+    is already connected thus costs only its comparison with the rest.
+    """
+    buckets = (
+        members.groupBy("bucket", "root")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("bucket")
+        .agg(F.max(F.struct("weight", "root")).alias("main"), F.sum("weight").alias("total"))
+        .where(F.col("total") > F.col("main.weight"))
+        .select(
+            "bucket",
+            F.col("main.root").alias("main_root"),
+            block_count("main.weight", block_weight).alias("main_blocks"),
+            block_count(F.col("total") - F.col("main.weight"), block_weight).alias("blocks"),
+        )
+    )
+    is_main = F.col("root") == F.col("main_root")
+    blocks, main_blocks = F.col("blocks"), F.col("main_blocks")
+    block = F.when(is_main, blocks + random_block(main_blocks)).otherwise(random_block(blocks))
+    partners = F.sequence(F.lit(0), F.when(is_main, blocks).otherwise(blocks + main_blocks) - 1)
+    mixed = lookup(members, buckets, ["bucket"], "inner").withColumn("block", block)
+    loaded = lookup(mixed, payloads, ["node"])
+    return map_tiles(loaded, partners, compare, "node long, partner long")
+
+
 def _tile_starts(batch: pa.RecordBatch) -> list[int]:
     return distinct(np.concatenate([run_starts(batch[key].to_numpy()) for key in _TILE])).tolist()
 

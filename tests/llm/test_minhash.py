@@ -10,7 +10,14 @@ from offerpath.llm import queries
 from offerpath.llm.hamming import MultiIndex
 from offerpath.llm.minhash import drop_near_duplicates, group_near_duplicates, index_for
 from offerpath.llm.shingles import Shingling
-from tests.llm.corpus import ODD_DOCUMENTS, component_ids, documents, given, prose
+from tests.llm.corpus import (
+    ODD_DOCUMENTS,
+    component_ids,
+    documents,
+    given,
+    prose,
+    smallest_reachable,
+)
 from tests.support import assert_rows, frame, tables_at
 
 
@@ -33,9 +40,9 @@ def plain_groups(rows: list[tuple]) -> list[tuple]:
 
 
 @pytest.mark.parametrize(("chunk_errors", "symbol_type"), [(1, np.uint16), (2, np.uint8)])
-def test_the_index_finds_exactly_the_pairs_within_its_distance(spark, chunk_errors, symbol_type):
+def test_the_index_joins_exactly_the_pairs_within_its_distance(spark, chunk_errors, symbol_type):
     index = MultiIndex(20, np.dtype(symbol_type), 5, chunk_errors, block_rows=4)
-    signatures = np.random.default_rng(0).integers(0, 3, (120, 20)).astype(symbol_type)
+    signatures = np.random.default_rng(0).integers(0, 3 * chunk_errors, (120, 20)).astype(symbol_type)
     rows = [(node, signature.tobytes()) for node, signature in enumerate(signatures)]
     table = frame(spark, "node bigint, signature binary", rows)
     members = index.members(table).withColumn("root", F.greatest("node", F.lit(60)))
@@ -44,8 +51,9 @@ def test_the_index_finds_exactly_the_pairs_within_its_distance(spark, chunk_erro
         for a, b in combinations(range(120), 2)
         if b > 60 and (signatures[a] != signatures[b]).sum() <= index.max_distance
     ]
-    assert len(expected) > 10
-    assert_rows(map(sorted, index.pairs_across(members, table).collect()), expected)
+    groups = smallest_reachable({node for pair in expected for node in pair}, expected)
+    assert len(set(groups.values())) > 5
+    assert_rows(index.neighbourhoods(members, table), groups.items())
 
 
 def test_the_default_index_is_the_documented_one():
