@@ -13,7 +13,11 @@ from offerpath.workspace import materialise
 # whose ids are null or repeated still get their own findings.
 DOCUMENT = ("doc_id", "text_hash")
 
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Rows are whole documents, and a batch of them is held by the JVM and by Python at once.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -21,7 +25,7 @@ def store(rows: DataFrame) -> DataFrame:
 
     A job then needs the local disk of its largest step, not that of all its steps together.
     """
-    with session_settings(rows.sparkSession, _FREE_SHUFFLES):
+    with session_settings(rows.sparkSession, _WHILE_STORING):
         return materialise(rows, compression="zstd")
 
 

@@ -61,6 +61,7 @@ def map_batches(
             if count := len(next(iter(columns.values()), ())):
                 nulls = {f.name: pa.nulls(count, f.type) for f in fields if f.name not in columns}
                 yield pa.RecordBatch.from_pydict(columns | nulls, fields)
+                pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(typed, declared)
 
