@@ -6,6 +6,7 @@ of several widths slide over the words, and the largest response of each in the
 logistic output. One offending phrase therefore counts the same in a text of any length.
 """
 
+import io
 import string
 from dataclasses import dataclass
 from typing import Self
@@ -122,6 +123,16 @@ class TextCnn:
     output: np.ndarray
     output_bias: np.ndarray
 
+    def to_bytes(self) -> bytes:
+        """The weights as a compressed NumPy archive."""
+        archive = io.BytesIO()
+        np.savez_compressed(archive, **vars(self))
+        return archive.getvalue()
+
+    @classmethod
+    def from_bytes(cls, archive: bytes) -> Self:
+        return cls(**np.load(io.BytesIO(archive)))
+
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each whole text. Null is empty."""
         scores = [np.empty(0)]

@@ -1,14 +1,17 @@
 """Score documents for toxicity with a convolutional classifier, and reject them by language."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache, partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerpath.llm.frames import DOCUMENT, attach, keyed_texts, store
 from offerpath.llm.labels import drawn, known_labels
-from offerpath.llm.tasks import vectorised
+from offerpath.llm.tasks import Batches, map_batches, vectorised
 from offerpath.llm.text_cnn import CnnSettings, TextCnn, train_cnn
 
 DEFAULT_THRESHOLD = 0.7
@@ -17,15 +20,20 @@ DEFAULT_THRESHOLD = 0.7
 _STEPS = 100
 
 
+@lru_cache(maxsize=1)
+def _unpacked(model: bytes) -> TextCnn:
+    return TextCnn.from_bytes(model)
+
+
 @dataclass(frozen=True)
 class TrainingBound:
-    """The most labelled documents, and bytes of their text, of each class that a fit collects."""
+    """The most labelled documents, and bytes of their text, of each class that a fit uses."""
 
     documents: int = 4000
     text_bytes: int = 16 * 2**20
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, bound: TrainingBound) -> pa.Table:
+def training_sample(docs: DataFrame, labels: DataFrame, bound: TrainingBound) -> DataFrame:
     """Whole texts and their labels. Both broadcasts hold at most twice ``bound.documents`` ids."""
     known = known_labels(labels, "toxic")
     clean, toxic = (drawn(known.where(F.col("label") == k), bound.documents) for k in (0, 1))
@@ -38,8 +46,15 @@ def training_sample(docs: DataFrame, labels: DataFrame, bound: TrainingBound) ->
         .withColumn("total", F.sum("size").over(so_far))
         .where(F.col("total") <= bound.text_bytes)
     )
-    table = sample.join(F.broadcast(fitting), "doc_id", "left_semi").toArrow()
-    return table.sort_by([(key, "ascending") for key in DOCUMENT])
+    return sample.join(F.broadcast(fitting), "doc_id", "left_semi")
+
+
+def _train(settings: CnnSettings, batches: Batches) -> Iterator[dict]:
+    texts, labels = pa.array([], pa.string()), np.empty(0, int)
+    if parts := list(batches):
+        sample = pa.concat_batches(parts)
+        texts, labels = sample["text"], sample["label"].to_numpy()
+    yield {"model": [train_cnn(texts, labels, settings).to_bytes()]}
 
 
 def fit_toxicity(
@@ -48,13 +63,14 @@ def fit_toxicity(
     settings: CnnSettings = CnnSettings(),
     bound: TrainingBound = TrainingBound(),
 ) -> TextCnn:
-    """Train on a bounded sample of the documents that ``labels`` marks as ``toxic`` 0 or 1.
+    """Train, in one task, on a bounded sample of the documents with a ``toxic`` label.
 
     Labels with a null id or value are ignored, and 1 wins where they disagree. Without any label
     the model scores every text 0.5.
     """
-    sample = training_sample(docs, labels, bound)
-    return train_cnn(sample["text"].combine_chunks(), sample["label"].to_numpy(), settings)
+    sample = training_sample(docs, labels, bound).repartition(1).sortWithinPartitions(*DOCUMENT)
+    (trained,) = map_batches(sample, partial(_train, settings), "model binary").collect()
+    return TextCnn.from_bytes(trained.model)
 
 
 def score_toxicity(docs: DataFrame, model: TextCnn) -> DataFrame:
@@ -62,9 +78,12 @@ def score_toxicity(docs: DataFrame, model: TextCnn) -> DataFrame:
 
     A null text scores as an empty one. Repeated rows stay, and so do all columns but ``score``.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    score = vectorised(lambda texts: pa.array(shared.value.score(texts)), "double")
-    return docs.withColumn("score", score("text"))
+    shared = docs.sparkSession.sparkContext.broadcast(model.to_bytes())
+
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(_unpacked(shared.value).score(texts))
+
+    return docs.withColumn("score", vectorised(score, "double")("text"))
 
 
 def language_thresholds(scored: DataFrame, labels: DataFrame) -> DataFrame:

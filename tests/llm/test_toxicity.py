@@ -61,7 +61,7 @@ def test_the_training_sample_keeps_to_its_bound(spark):
     rows = labelled_texts(range(200))
     docs = documents(spark, [row[:2] for row in rows])
     labels = frame(spark, LABELS, [(key, 1, label) for key, _, label in rows])
-    sample = toxicity.training_sample(docs, labels, toxicity.TrainingBound(20, 5000)).to_pylist()
+    sample = toxicity.training_sample(docs, labels, toxicity.TrainingBound(20, 5000)).collect()
     for label in (0, 1):
         assert 4000 < sum(len(row["text"].encode()) for row in sample if row["label"] == label) <= 5000
 
