@@ -20,13 +20,17 @@ PURCHASE_TYPE = "-1"
 LOG_COLUMNS = {"transactid": DataType, "itemid": StringType, "transtype": StringType}
 
 
+def is_purchase(service_prefix: str = SERVICE_PREFIX, purchase_type: str = PURCHASE_TYPE) -> Column:
+    """Whether a line is the purchase of a real item."""
+    return (F.col("transtype") == purchase_type) & ~F.col("itemid").startswith(service_prefix)
+
+
 def purchase_lines(
     log: DataFrame, service_prefix: str = SERVICE_PREFIX, purchase_type: str = PURCHASE_TYPE
 ) -> DataFrame:
     """Keep the purchases of real items, with all their columns. The type compares as text."""
     require_columns(log.schema, LOG_COLUMNS, "the log")
-    is_purchase = F.col("transtype") == purchase_type
-    return log.where(is_purchase & ~F.col("itemid").startswith(service_prefix))
+    return log.where(is_purchase(service_prefix, purchase_type))
 
 
 def drop_reason(service_prefix: str = SERVICE_PREFIX, purchase_type: str = PURCHASE_TYPE) -> Column:

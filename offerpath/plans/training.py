@@ -14,7 +14,7 @@ from offerpath.operators.feedback import smoothed_tap_rates
 from offerpath.operators.periods import count_rolling_moves
 from offerpath.operators.policy import greedy_actions, top_actions
 from offerpath.operators.rewards import Rewards, unusable_rewards
-from offerpath.operators.transactions import LOG_COLUMNS, purchase_lines
+from offerpath.operators.transactions import LOG_COLUMNS, is_purchase, purchase_lines
 from offerpath.operators.values import DEFAULT_SETTINGS, FitSettings, action_values
 from offerpath.plans.reports import set_aside
 from offerpath.sources.delimited import text_schema
@@ -52,11 +52,12 @@ def train_from_folder(
     """
     schema = text_schema(list(LOG_COLUMNS))
     folder = LogFolder(spark, import_folder, separator=TILL_SEPARATOR, schema=schema)
-    differing = folder.differing_headers()
-    for name, header in differing.items():
-        logger.warning("%s is read by position although its header differs: %s", name, header)
     with scratch_scope(spark):
-        export_model(fit_log(folder.read_in_order(), settings=settings), model_path)
+        purchases = folder.read_in_order(keep=is_purchase())
+        differing = folder.differing_headers()
+        for name, header in differing.items():
+            logger.warning("%s is read by position although its header differs: %s", name, header)
+        export_model(fit_log(purchases, settings=settings), model_path)
     return differing
 
 

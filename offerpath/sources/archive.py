@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerpath.checks import InputError
-from offerpath.sources.delimited import data_files
-from offerpath.storage import Storage
+from offerpath.storage import Storage, literal_path
 
 
 def restore_files(lines: DataFrame, root: str) -> list[str]:
@@ -22,21 +21,20 @@ def restore_files(lines: DataFrame, root: str) -> list[str]:
     if escaping := [name for name in keys if ".." in name.split("/")]:
         raise InputError(f"Archived paths must stay below the target folder: {escaping}")
 
-    writers = max(1, min(len(keys), spark.sparkContext.defaultParallelism))
     storage = Storage(spark)
     staging = storage.temporary_folder(f"{root}/_staging")
     try:
         (
-            keyed.repartition(writers, "file_key")
+            keyed.repartition(max(1, len(keys)), "file_key")
             .sortWithinPartitions("file_key", "line_no")
             .select("file_key", "line")
             .write.partitionBy("file_key")
             .option("maxRecordsPerFile", 0)
             .text(f"{staging.path}/files")
         )
-        for name, key in keys.items():
-            (written,) = data_files(spark, f"{staging.path}/files/file_key={key}")
-            storage.move(written.path, f"{root}/{name}")
+        targets = {f"file_key={key}": f"{root}/{name}" for name, key in keys.items()}
+        written = storage.matching(f"{literal_path(staging.path)}/files/file_key=*/part-*")
+        storage.move_all({path: targets[path.split("/")[-2]] for path in written})
     finally:
         staging.remove()
     return sorted(keys)

@@ -4,15 +4,15 @@ import csv
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from offerpath.checks import InputError
-from offerpath.storage import Entry, Storage, literal_path
-from offerpath.workspace import no_rows
+from offerpath.sources.listing import decoded_path, readable_paths, scanned_file_name
+from offerpath.storage import Entry, literal_path
+from offerpath.workspace import materialise, no_rows
 
 
 @dataclass(frozen=True)
@@ -29,6 +29,10 @@ class Dialect:
     def options(self) -> dict[str, str]:
         return {"sep": self.separator, "escape": self.escape, "multiLine": str(self.multi_line)}
 
+    def parse(self, line: Column, schema: StructType, **options: str) -> Column:
+        """A line's fields by position, as a struct. Missing ones are null, surplus ones ignored."""
+        return F.from_csv(line, schema.toDDL(), self.options() | options)
+
     def split(self, header: str) -> list[str]:
         escape = None if self.escape == '"' else self.escape
         return next(csv.reader([header], delimiter=self.separator, escapechar=escape))
@@ -39,61 +43,76 @@ def text_schema(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def decoded_path(encoded: Column) -> Column:
-    """Undo the percent-encoding of a path or name in a file scan's ``_metadata``."""
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.when(encoded.contains("%"), decoded).otherwise(encoded)
+def is_filled(line: Column) -> Column:
+    """Whether a line holds a record: anything but spaces."""
+    return F.trim(line) != ""
 
 
-def scanned_file_name() -> Column:
-    """The ``file_name`` of the file that a scanned row comes from."""
-    return decoded_path(F.col("_metadata.file_name")).alias("file_name")
+def line_order() -> Column:
+    """Sorts the rows of a scan by file name and line, as long as its splits stay the same."""
+    split = F.col("_metadata.file_block_start").alias("split")
+    return F.struct(scanned_file_name(), split, F.monotonically_increasing_id().alias("row"))
 
 
-def data_files(spark: SparkSession, path: str | None, extension: str | None = None) -> list[Entry]:
-    """One file, or the files directly in a folder, by name. Fails if there are none.
+def row_in_task() -> Column:
+    """A row's position in its partition, from 0: the low bits of Spark's increasing id."""
+    return F.monotonically_increasing_id() % 2**33
 
-    Names that start with "_" or "." are markers and unfinished uploads, and are left out.
-    """
-    if not path:
-        raise InputError("No input path was given")
-    storage = Storage(spark)
-    if not storage.exists(str(path)):
-        raise InputError(f"The input path {path} does not exist")
-    ending = f".{extension.removeprefix('.')}" if extension else ""
-    files = [
-        entry
-        for entry in storage.entries(str(path))
-        if not entry.is_folder and entry.name[0] not in "_." and entry.name.endswith(ending)
-    ]
-    if not files:
-        raise InputError(f"The folder {path} holds no {ending + ' ' if ending else ''}files")
-    return files
+
+def _session_with_a_task_per_split(spark: SparkSession) -> SparkSession:
+    """A copy of the session whose scans never give a task several files."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    split_bytes = session.conf.get("spark.sql.files.maxPartitionBytes")
+    session.conf.set("spark.sql.files.openCostInBytes", split_bytes)
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    return session
 
 
 class DelimitedFiles:
-    """Files of one folder in one dialect. Blank lines are skipped; empty fields are null."""
+    """Files in one dialect, each with its header on line 1, even if that line is blank.
 
-    def __init__(self, spark: SparkSession, files: Sequence[Entry], dialect: Dialect):
+    Later lines that are empty or only spaces are skipped, and empty fields are null. Reading the
+    records also finds the headers, so the text is scanned once if the records are asked for first.
+    """
+
+    def __init__(self, spark: SparkSession, files: list[Entry], dialect: Dialect):
         self._spark = spark
-        self._paths = {entry.name: literal_path(entry.path) for entry in files}
+        self._paths = readable_paths(spark, files)
         self._dialect = dialect
+        self._first_lines: list[Row] | None = None
+
+    def _lines(self, content: Column) -> DataFrame:
+        """The ``content`` made of each line's ``value``, with the line's place as ``seq``."""
+        reader = _session_with_a_task_per_split(self._spark).read
+        # Cutting only at line feeds leaves a header's carriage return to tell its file's line end.
+        text = reader.text(self._paths, lineSep="\n" if self._dialect.multi_line else None)
+        is_header = (F.col("_metadata.file_block_start") == 0) & (row_in_task() == 0)
+        return (
+            text.withColumn("header", F.when(is_header, F.struct("_metadata.file_path", "value")))
+            .where(F.col("header").isNotNull() | is_filled(F.col("value")))
+            .select(line_order().alias("seq"), "header", content.alias("content"))
+        )
 
-    @cached_property
+    def _collect_first_lines(self, lines: DataFrame) -> None:
+        first_lines = lines.where(F.col("header").isNotNull()).select(
+            "seq.file_name", decoded_path(F.col("header.file_path")).alias("path"), "header.value"
+        )
+        self._first_lines = sorted(first_lines.collect())
+
+    def _store_records(self, lines: DataFrame) -> DataFrame:
+        stored = materialise(lines, self._spark)
+        self._collect_first_lines(stored)
+        return stored.where(F.col("header").isNull())
+
+    @property
     def headers(self) -> dict[str, list[str]]:
-        """The column names of each file that has any text, in order of file name.
+        """The column names of each file that has a line, in order of file name.
 
         The executors find the first lines; what comes back is as large as the folder's listing.
         """
-        first_lines = (
-            self._spark.read.text(list(self._paths.values()))
-            .where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
-            .select("_metadata.file_name", "value", F.monotonically_increasing_id().alias("row"))
-            .groupBy("file_name")
-            .agg(F.min_by("value", "row").alias("line"))
-            .select(decoded_path(F.col("file_name")), "line")
-        )
-        return {name: self._dialect.split(line) for name, line in sorted(first_lines.collect())}
+        if self._first_lines is None:
+            self._collect_first_lines(self._lines(F.lit(None)))
+        return {first.file_name: self._dialect.split(first.value) for first in self._first_lines}
 
     def unlike_first(self) -> dict[str, list[str]]:
         """The headers that differ from the first file's, by file name."""
@@ -105,23 +124,36 @@ class DelimitedFiles:
         lacks = {name: [c for c in columns if c not in has] for name, has in self.headers.items()}
         return {name: lacking for name, lacking in lacks.items() if lacking}
 
+    def read_by_position(self, record: Column, keep: Column) -> DataFrame:
+        """The fields of the struct ``record`` and ``seq``. Only rows to ``keep`` are stored."""
+        lines = self._lines(record).select(F.struct("*").alias("_line"), "content.*")
+        wanted = lines.where(F.col("_line.header").isNotNull() | keep).select("_line.*")
+        return self._store_records(wanted).select("content.*", "seq")
+
     def read_by_name(self, columns: Sequence[str]) -> DataFrame:
         """``file_name`` and ``columns``, wherever each header puts them.
 
         Names match exactly and the first match wins. Files that lack a column give no rows.
-        Files that have the columns in the same places share one scan.
+        Files that have the columns in the same places are parsed together.
         """
+        multi_line = self._dialect.multi_line
+        lines = None if multi_line else self._store_records(self._lines(F.col("value")))
         layouts = defaultdict(list)
-        for name, header in self.headers.items():
+        for header, first in zip(self.headers.values(), self._first_lines):
             if set(columns) <= set(header):
-                layouts[tuple(map(header.index, columns))].append(self._paths[name])
-        scans = [self._read_places(*layout) for layout in layouts.items()]
-        if not scans:
-            return no_rows(self._spark, text_schema(["file_name", *columns]))
-        return reduce(DataFrame.union, scans).toDF("file_name", *columns)
-
-    def _read_places(self, places: Sequence[int], paths: list[str]) -> DataFrame:
-        fields = [f"field_{place}" for place in range(max(places) + 1)]
-        reader = self._spark.read.options(header=True, **self._dialect.options())
-        records = reader.schema(text_schema(fields)).csv(paths)
-        return records.select(scanned_file_name(), *(fields[place] for place in places))
+                line_end = "\r\n" if first.value.endswith("\r") else "\n"
+                layouts[tuple(map(header.index, columns)), line_end].append(first)
+
+        scans = [no_rows(self._spark, text_schema(["file_name", *columns]))]
+        for (places, line_end), files in layouts.items():
+            schema = text_schema([f"field_{place}" for place in range(max(places) + 1)])
+            if multi_line:
+                reader = self._spark.read.options(lineSep=line_end, **self._dialect.options())
+                records = reader.csv([literal_path(f.path) for f in files], schema, header=True)
+                records = records.select(scanned_file_name(), "*")
+            else:
+                own = lines.where(F.col("seq.file_name").isin([f.file_name for f in files]))
+                parsed = own.withColumn("content", self._dialect.parse(F.col("content"), schema))
+                records = parsed.select("seq.file_name", "content.*")
+            scans.append(records.select("file_name", *(schema.names[place] for place in places)))
+        return reduce(DataFrame.union, scans)

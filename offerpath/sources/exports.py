@@ -1,31 +1,75 @@
 """Exchange flat tables as CSV: a header, commas, doubled inner quotes and CRLF line ends.
 
 An export is a versioned folder, so a rerun replaces it in one step and a reader never sees half.
+For other tools, the current files are in the highest-numbered folder that holds ``_SUCCESS``.
 """
 
+import csv
+import io
+import posixpath
 import uuid
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import AtomicType, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, DataType, StructType
 
 from offerpath.checks import InputError
-from offerpath.sources.delimited import Dialect
+from offerpath.sources.delimited import Dialect, row_in_task
 from offerpath.sources.versions import VersionedFolder
-from offerpath.storage import literal_path
+from offerpath.storage import Storage, literal_path
 
 EXPORT_DIALECT = Dialect(escape='"', multi_line=True)
 
-_OPTIONS = {
-    "header": "true",
+_LINE_END = "\r\n"
+_NEEDS_QUOTES = r'[",\r\n]|^[\x00- ]*$'
+_TIME_FORMATS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    **EXPORT_DIALECT.options(),
 }
 
 # A file with multi-line fields is read by one task, so files are kept to a size that suits one.
 _MAX_RECORDS_PER_FILE = 2_000_000
 
 
+def _field(value: Column, kind: DataType) -> Column:
+    """A value as CSV text. Null is nothing at all, and empty text a pair of quotes."""
+    text = value.cast("string")
+    if kind.typeName() in ("timestamp", "timestamp_ntz"):
+        text = F.when(value.isNotNull(), F.to_csv(F.struct(value), _TIME_FORMATS))
+    elif kind.typeName() in ("string", "binary"):
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        text = F.when(text.rlike(_NEEDS_QUOTES), quoted).otherwise(text)
+    return F.coalesce(text, F.lit(""))
+
+
+def _write_files(table: DataFrame, folder: str) -> None:
+    """Spark's CSV writer would change line breaks inside fields, so the records go out as text."""
+    line = io.StringIO()
+    csv.writer(line, lineterminator=_LINE_END).writerow(table.columns)
+    header = line.getvalue()
+    fields = (_field(table[place], field.dataType) for place, field in enumerate(table.schema))
+    opening = F.when(row_in_task() % _MAX_RECORDS_PER_FILE == 0, header).otherwise("")
+    # Exploding keeps Spark from numbering a local table's rows before it deals them out to tasks.
+    records = table.select(F.explode(F.array(F.concat_ws(",", *fields))).alias("record"))
+    writer = records.select(F.concat(opening, "record")).write
+
+    storage = Storage(table.sparkSession)
+    staging = storage.temporary_folder(f"{folder}/_staging")
+    try:
+        writer.option("maxRecordsPerFile", _MAX_RECORDS_PER_FILE)
+        writer.text(f"{staging.path}/files", compression="none", lineSep=_LINE_END)
+        written = storage.matching(f"{literal_path(staging.path)}/files/part-*")
+        # The first task leaves a file even if it has no rows.
+        written = written if storage.size(written[0]) else written[1:]
+        storage.move_all({path: f"{folder}/part-{n:06d}.csv" for n, path in enumerate(written)})
+    finally:
+        staging.remove()
+    if not written:
+        storage.write_note(f"{folder}/part-000000.csv", header)
+    storage.write_note(f"{folder}/_SUCCESS", "")
+
+
 def export_csv(table: DataFrame, path: str) -> str:
     """Write the table in parallel, replacing an earlier export. Returns the folder of CSV files."""
     nested = [field.name for field in table.schema if not isinstance(field.dataType, AtomicType)]
@@ -33,22 +77,23 @@ def export_csv(table: DataFrame, path: str) -> str:
         raise InputError(f"CSV cannot hold nested columns: {', '.join(nested)}")
     if len(table.columns) == 1 and not table.where(table[0].isNull()).isEmpty():
         raise InputError("CSV cannot hold a null in a table's only column: it is a blank line")
-    writer = table.write.options(
-        lineSep="\r\n",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        maxRecordsPerFile=_MAX_RECORDS_PER_FILE,
-        **_OPTIONS,
-    )
     versions = VersionedFolder(table.sparkSession, path)
-    versions.commit(writer.csv, table.schema, whole=True)
+    versions.commit(partial(_write_files, table), table.schema, whole=True)
     return versions.newest().folder
 
 
 def current_export(spark: SparkSession, path: str) -> str | None:
-    """The folder with the CSV files of the newest export at ``path``; None if there is none."""
-    live = VersionedFolder(spark, path).live() if path else []
-    return live[-1].folder if live else None
+    """The folder with the CSV files of the newest export at ``path``; None if there is none.
+
+    The folder of one version, as `export_csv` returns it, stands for that version.
+    """
+    if not path:
+        return None
+    if live := VersionedFolder(spark, path).live():
+        return live[-1].folder
+    path = Storage(spark).qualified(str(path))
+    siblings = VersionedFolder(spark, posixpath.dirname(path)).history()
+    return path if any(version.folder == path for version in siblings) else None
 
 
 def import_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -62,6 +107,9 @@ def import_csv(spark: SparkSession, path: str, schema: StructType | str) -> Data
         enforceSchema=False,
         mode="FAILFAST",
         nullValue=uuid.uuid4().hex,
-        **_OPTIONS,
+        header=True,
+        lineSep=_LINE_END,
+        **_TIME_FORMATS,
+        **EXPORT_DIALECT.options(),
     )
     return reader.csv(literal_path(current_export(spark, path) or str(path)))

@@ -5,14 +5,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offerpath.checks import InputError
 from offerpath.operators.joins import lookup
-from offerpath.sources.delimited import DelimitedFiles, Dialect, data_files, scanned_file_name
-from offerpath.storage import Entry, literal_path
+from offerpath.sources.delimited import DelimitedFiles, Dialect, is_filled, line_order, text_schema
+from offerpath.sources.listing import data_files, readable_paths, scanned_file_name
+from offerpath.storage import Entry
 from offerpath.workspace import materialise
 
 logger = logging.getLogger(__name__)
@@ -52,7 +53,7 @@ class LogFolder:
 
     def differing_headers(self) -> dict[str, list[str]]:
         """The headers unlike the first file's, by file name. Reading by position mixes those up."""
-        return self._delimited.unlike_first() if self.file_format == "csv" and self.header else {}
+        return self._delimited.unlike_first() if self._has_headers else {}
 
     def missing_columns(self, columns: Sequence[str] = TILL_HEADER) -> dict[str, list[str]]:
         """The files that `read_by_name` skips, with the columns they lack."""
@@ -60,20 +61,23 @@ class LogFolder:
 
     def read(self) -> DataFrame:
         """All records of all files in one scan, each with its ``file_name``."""
+        if self._has_headers:
+            return self.read_in_order().drop("seq")
         return self._scan().select(scanned_file_name(), "*")
 
-    def read_in_order(self) -> DataFrame:
+    def read_in_order(self, keep: Column | None = None) -> DataFrame:
         """Like `read`, plus a ``seq`` that sorts the records by file name and then by line.
 
-        Large files are still read in parallel splits. The result is written once, because Spark
-        may split the files differently the next time.
+        Large files are still read in parallel splits. The records, or only those to ``keep``, are
+        written once, because Spark may split the files differently the next time.
         """
-        seq = F.struct(
-            scanned_file_name(),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("row"),
-        )
-        stored = materialise(self._scan().withColumn("seq", seq))
+        keep = F.lit(True) if keep is None else keep
+        if self._has_headers:
+            stored = self._delimited.read_by_position(self._csv_record(), keep)
+        else:
+            stored = materialise(self._scan().withColumn("seq", line_order()).where(keep))
+        if self.strict and (differing := self.differing_headers()):
+            raise InputError(f"Headers differ from the first file's in {', '.join(differing)}")
         return stored.select("seq.file_name", "*")
 
     def read_numbered(self) -> DataFrame:
@@ -96,20 +100,26 @@ class LogFolder:
             logger.warning("Skipping %s: its header lacks %s", name, ", ".join(lacking))
         return self._delimited.read_by_name(columns)
 
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.format(self.file_format).options(
-            header=self.header,
-            timestampFormat=self.timestamp_format,
-            timestampNTZFormat=self.timestamp_format,
-            **Dialect(self.separator).options(),
-        )
+    @property
+    def _has_headers(self) -> bool:
+        return self.file_format == "csv" and self.header
+
+    @property
+    def _time_formats(self) -> dict[str, str]:
+        return dict.fromkeys(("timestampFormat", "timestampNTZFormat"), self.timestamp_format)
+
+    def _csv_record(self) -> Column:
+        schema = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+        if schema is None:
+            first = next(filter(None, self._delimited.headers.values()), [""])
+            usable = (self.header and name and first.count(name) == 1 for name in first)
+            schema = text_schema([first[n] if ok else f"_c{n}" for n, ok in enumerate(usable)])
+        return Dialect(self.separator).parse(F.col("value"), schema, **self._time_formats)
 
     def _scan(self) -> DataFrame:
-        if self.strict and (differing := self.differing_headers()):
-            raise InputError(f"Headers differ from the first file's in {', '.join(differing)}")
-        paths = [literal_path(entry.path) for entry in self.files]
-        schema = self.schema
-        if schema is None and self.file_format == "csv":
-            schemas = (self._reader().load(path).schema for path in paths)
-            schema = next((found for found in schemas if found.fields), None)
-        return self._reader().load(paths, schema=schema)
+        """The records of files without a header line."""
+        paths = readable_paths(self.spark, self.files)
+        if self.file_format != "csv":
+            return self.spark.read.load(paths, self.file_format, self.schema, **self._time_formats)
+        lines = self.spark.read.text(paths).where(is_filled(F.col("value")))
+        return lines.select(self._csv_record().alias("record")).select("record.*")

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from offerpath.checks import InputError, require_columns
 from offerpath.functions.numbers import parse_decimal
 from offerpath.operators.policy import MODEL_COLUMNS
-from offerpath.sources.delimited import DelimitedFiles, data_files
+from offerpath.sources.delimited import DelimitedFiles
 from offerpath.sources.exports import EXPORT_DIALECT, current_export, export_csv
+from offerpath.sources.listing import data_files
 
 _HEADER = tuple(MODEL_COLUMNS)
 
@@ -28,24 +29,26 @@ def _text_records(spark: SparkSession, path: str, multi_line: bool) -> DataFrame
     export = current_export(spark, path)
     dialect = replace(EXPORT_DIALECT, multi_line=multi_line or export is not None)
     files = DelimitedFiles(spark, data_files(spark, export or path), dialect)
+    records = files.read_by_name(_HEADER)
     if missing := files.missing(_HEADER):
         details = "; ".join(f"{name} lacks {', '.join(lacks)}" for name, lacks in missing.items())
         raise InputError(f"Cannot use the model files at {path}: the header of {details}")
-    return files.read_by_name(_HEADER)
+    return records
 
 
 def import_model(spark: SparkSession, path: str) -> DataFrame:
     """The inverse of `export_model`: every row as it was, NaN, infinities and empty ids included.
 
-    Reading fails on a value that is no number at all. For files from elsewhere that may hold bad
-    records, use `read_model_records`.
+    Reading fails on a value that is missing or no number at all. For files from elsewhere that may
+    hold bad records, use `read_model_records`.
     """
-    not_a_number = F.raise_error(F.concat(F.lit("A model value is not a number: "), "value"))
+    shown = F.coalesce("value", F.lit("it is missing"))
+    not_a_number = F.raise_error(F.concat(F.lit("A model value is not a number: "), shown))
     value = F.coalesce(F.col("value").try_cast("double"), not_a_number)
     return _text_records(spark, path, multi_line=True).select(
         F.coalesce("premise", F.lit("")).alias("premise"),
         F.coalesce("conclusion", F.lit("")).alias("conclusion"),
-        F.when(F.col("value").isNotNull(), value).alias("value"),
+        value.alias("value"),
     )
 
 

@@ -24,8 +24,12 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def _draft_of(path: str) -> str:
+    return posixpath.join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}")
+
+
 class Storage:
-    """The session's Hadoop file systems. Only names and small notes pass through here."""
+    """The session's Hadoop file systems."""
 
     def __init__(self, spark: SparkSession):
         self._jvm = spark._jvm
@@ -92,6 +96,21 @@ class Storage:
         with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
             list(pool.map(self.move, targets.keys(), targets.values()))
 
+    def _copy(self, source: str, target: str) -> None:
+        draft = _draft_of(target)
+        file_util = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
+        file_util.copy(*self._resolve(source), *self._resolve(draft), False, self._configuration)
+        self.move(draft, target)
+
+    def copy_all(self, targets: Mapping[str, str]) -> None:
+        """Copy each source file, several at a time. A target appears whole or not at all."""
+        with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
+            list(pool.map(self._copy, targets.keys(), targets.values()))
+
+    def size(self, path: str) -> int:
+        system, resolved = self._resolve(path)
+        return system.getFileStatus(resolved).getLen()
+
     def read_note(self, path: str) -> str:
         """The text of a small file."""
         system, resolved = self._resolve(path)
@@ -107,7 +126,7 @@ class Storage:
 
     def write_bytes(self, path: str, content: bytes) -> None:
         """Create a small file that appears with its whole content or not at all."""
-        draft = posixpath.join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}")
+        draft = _draft_of(path)
         system, resolved = self._resolve(draft)
         stream = system.create(resolved, False)
         try:

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from offerpath.operators.blocks import BLOCK_ROWS_SETTING, SMALL_INPUT_SETTING
 from offerpath.queries.index import all_queries
-from offerpath.session import build_local_session
+from offerpath.session import build_local_session, session_settings
 from offerpath.storage import Storage
 
 LOG = "transactid string, itemid string, transtype string, seq bigint"
@@ -29,6 +29,8 @@ REQUESTS = "request_id bigint, state string, amount int"
 
 TINY_BLOCKS = {BLOCK_ROWS_SETTING: 3, SMALL_INPUT_SETTING: 0}
 
+settings = session_settings
+
 NAN = float("nan")
 INFINITY = float("inf")
 
@@ -111,22 +113,6 @@ def crash_before_commit(table_name: str) -> Iterator[None]:
         yield
 
 
-@contextmanager
-def settings(spark: SparkSession, overrides: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in overrides}
-    for name, value in overrides.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def _plain(value):
     if isinstance(value, dict):
         value = list(value.values())

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from offerpath.checks import InputError
 from offerpath.sources.archive import restore_files
@@ -151,7 +152,7 @@ def test_exports_are_csv_that_other_tools_read(spark, tmp_path):
     assert only_file.read_bytes().startswith(b"premise,conclusion,value\r\nA,B,0.5\r\n")
     with only_file.open(newline="", encoding="utf-8") as text:
         premises = [record["premise"] for record in csv.DictReader(text)]
-    assert premises == [text.replace("\n", "\r\n") for text in ["A", *AWKWARD_TEXTS]]
+    assert premises == ["A", *AWKWARD_TEXTS]
 
 
 def test_a_table_comes_back_with_nulls_and_empty_text_apart(spark, tmp_path):
@@ -183,3 +184,52 @@ def test_archived_lines_become_files_again(spark, tmp_path):
     assert (tmp_path / "in/c").read_text(encoding="utf-8") == "é\n"
     with pytest.raises(InputError, match="stay below"):
         restore_files(frame(spark, schema, [("..", "c", 1, "x")]), str(tmp_path))
+
+
+def test_hundreds_of_archived_files_are_restored(spark, tmp_path):
+    lines = [(f"{n}.csv", 1, str(n)) for n in range(300)]
+    restore_files(frame(spark, "file_name string, line_no int, line string", lines), str(tmp_path))
+    assert all((tmp_path / name).read_text() == f"{line}\n" for name, _, line in lines)
+
+
+def test_no_file_is_hidden_and_only_line_one_is_a_header(spark, tmp_path):
+    header = "transactID|itemID|transType\n"
+    texts = {
+        "_2.csv": f"{header}\t\nt|A|-1\n",
+        ".2.csv": f"{header}t|B|-1\n",
+        "3.csv": f"\n{header}t|C|-1\n",
+        "_SUCCESS": "marker",
+    }
+    folder = LogFolder(spark, write_files(tmp_path, texts), separator="|")
+    named = [(".2.csv", 1, "t", "B", "-1"), ("_2.csv", 1, "\t", None, None)]
+    named += [("_2.csv", 2, "t", "A", "-1")]
+    unnamed = [("3.csv", 1, "transactID", "itemID", "transType"), ("3.csv", 2, "t", "C", "-1")]
+    assert_rows(folder.read_numbered(), named + unnamed)
+    assert_rows(folder.read_by_name(), [(name, *fields) for name, _, *fields in named])
+    assert folder.differing_headers() == {"3.csv": []}
+    assert LogFolder(spark, str(tmp_path), separator="|", header=False).read().count() == 7
+
+
+def test_the_pass_that_reads_the_records_also_finds_the_headers(spark, tmp_path):
+    path = write_files(tmp_path, {"1.csv": "a\n1\n2\n", "2.csv": "b\n3\n"})
+    folder = LogFolder(spark, path, schema="n int")
+    records = folder.read_in_order(keep=F.col("n") > 1)
+    write_files(tmp_path, {"1.csv": "", "2.csv": ""})
+    assert folder.differing_headers() == {"2.csv": ["b"]}
+    assert_rows(records.select("n"), [(2,), (3,)])
+
+
+@pytest.mark.parametrize("line", ["A,B,", "A"])
+def test_model_import_fails_on_a_record_without_a_value(spark, tmp_path, line):
+    folder = write_files(tmp_path, {"model.csv": f"premise,conclusion,value\n{line}\n"})
+    with pytest.raises(PySparkException, match="it is missing"):
+        import_model(spark, folder).collect()
+
+
+def test_the_folder_that_an_export_returns_reads_like_its_root(spark, tmp_path):
+    rows = [("a\nb", "c\r\nd", float(n)) for n in range(5)]
+    folder = export_model(frame(spark, MODEL, rows).repartition(9), str(tmp_path))
+    assert max(tmp_path.glob("v*/_SUCCESS")).parent == Path(folder)
+    for path in (str(tmp_path), folder):
+        assert_rows(read_model_records(spark, path).select("premise", "conclusion", "value"), rows)
+    assert_rows(import_model(spark, export_model(frame(spark, MODEL, []), str(tmp_path))), [])
