@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 from offerpath.operators.joins import lookup
 from offerpath.operators.transactions import purchase_lines
 from offerpath.operators.transitions import PAIR, moves
-from offerpath.sources.tables import KeyedTable, Table
+from offerpath.sources.tables import KeyedTable, SlicedTable
 from offerpath.workspace import materialise, scratch_scope
 
+# Lines and spans are filed under a hash of their transaction; a load reads only its own buckets.
+_BUCKETS = 16
+
 _PLACE = ("seq", "itemid")
 _COUNTS_SCHEMA = "antecedent string, consequent string, delta bigint, frequency bigint"
 
@@ -57,8 +60,9 @@ class CountStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._lines = Table(spark, f"{folder}/lines")
-        self._spans = Table(spark, f"{folder}/spans")
+        bucket = F.pmod(F.xxhash64("transactid"), F.lit(_BUCKETS))
+        self._lines = SlicedTable(spark, f"{folder}/lines", bucket)
+        self._spans = SlicedTable(spark, f"{folder}/spans", bucket)
         self._counts = KeyedTable(spark, f"{folder}/counts", _COUNTS_SCHEMA, PAIR)
 
     def read(self) -> DataFrame:
@@ -93,13 +97,15 @@ class CountStore:
         themselves are read only from the earlier loads that late lines reach into.
         """
         new = self._spans.read_loads(load).drop("load").toDF("transactid", "new_first", "new_last")
-        counted = self._spans.read().where(~F.col("load").isin(self._spans.loads() - finished))
+        stored_spans = self._spans.read_slices(self._spans.slices_of(new))
+        counted = stored_spans.where(~F.col("load").isin(self._spans.loads() - finished))
         touched = materialise(lookup(counted, new, ["transactid"], "inner"))
         nearby = touched.select(*new.columns, F.inline(F.array("first", "last")))
 
         entered = touched.where("first < new_last AND last > new_first")
         if loads := [row.load for row in entered.select("load").distinct().collect()]:
             late = entered.select(*new.columns).distinct()
-            stored = lookup(self._lines.read_loads(*loads), late, ["transactid"], "inner")
+            lines = self._lines.read_slices(self._lines.slices_of(late), loads)
+            stored = lookup(lines, late, ["transactid"], "inner")
             nearby = nearby.unionByName(stored)
         return materialise(_within_or_next_to_span(nearby))

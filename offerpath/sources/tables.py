@@ -1,7 +1,8 @@
 """Parquet tables that jobs replace, append to or merge into, each load exactly once."""
 
 import hashlib
-from collections.abc import Sequence
+import posixpath
+from collections.abc import Callable, Collection, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,6 +17,7 @@ from offerpath.workspace import no_rows
 
 _DELETED = "_deleted"
 _PARTITION = "partition_key"
+_SLICE = "slice"
 _MAX_PARTS = 16
 
 
@@ -36,13 +38,13 @@ class Table:
 
     def replace(self, rows: DataFrame, load: str = "") -> None:
         """Make ``rows`` the table's whole content."""
-        self.versions.commit(rows.write.parquet, rows.schema, whole=True, load=load)
+        self.versions.commit(self._writer(rows), rows.schema, whole=True, load=load)
 
     def append(self, rows: DataFrame, load: str) -> None:
         """Add ``rows``, unless this load has been added before."""
         if not load:
             raise InputError("A load needs a name, by which a repeat of it is recognised")
-        self.versions.commit(rows.write.parquet, rows.schema, whole=False, load=load)
+        self.versions.commit(self._writer(rows), rows.schema, whole=False, load=load)
 
     def compact(self, max_parts: int = _MAX_PARTS) -> None:
         """Rewrite the content in one piece if it is spread over more than ``max_parts`` writes."""
@@ -60,12 +62,48 @@ class Table:
     def scan(self, versions: Sequence[Version]) -> DataFrame:
         """The rows of the given writes."""
         if versions:
-            reader = self._spark.read.schema(self.versions.schema_of(versions[-1]))
-            return reader.parquet(*(literal_path(version.folder) for version in versions))
+            return self._scan_folders([version.folder for version in versions], versions[-1])
         if self._schema is None:
             raise InputError(f"Nothing has been published at {self.versions.path}")
         return no_rows(self._spark, StructType.fromDDL(self._schema))
 
+    def _writer(self, rows: DataFrame) -> Callable[[str], None]:
+        return rows.write.parquet
+
+    def _scan_folders(self, folders: Sequence[str], newest: Version) -> DataFrame:
+        reader = self._spark.read.schema(self.versions.schema_of(newest))
+        return reader.parquet(*map(literal_path, folders), recursiveFileLookup=True)
+
+
+class SlicedTable(Table):
+    """A `Table` whose writes have a folder per value of the number ``slice_of``.
+
+    A reader that knows which slices it needs opens no other files, however long the history is.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, slice_of: Column, schema: str | None = None):
+        super().__init__(spark, path, schema)
+        self._slice_of = slice_of
+
+    def _writer(self, rows: DataFrame) -> Callable[[str], None]:
+        sliced = rows.withColumn(_SLICE, self._slice_of).hint("rebalance", _SLICE)
+        return sliced.write.partitionBy(_SLICE).parquet
+
+    def slices_of(self, rows: DataFrame) -> set[int]:
+        """The slices that such rows belong to."""
+        return {row[0] for row in rows.select(self._slice_of).distinct().collect()}
+
+    def read_slices(self, slices: Collection[int], loads: Collection[str] = ()) -> DataFrame:
+        """Some slices of the current content, or with ``loads`` of what those loads wrote."""
+        history = self.versions.history()
+        versions = [v for v in history if v.load in loads] if loads else self.versions.live()
+        if not versions:
+            return self.scan(versions)
+        wanted = {(posixpath.basename(v.folder), f"{_SLICE}={n}") for v in versions for n in slices}
+        folders = Storage(self._spark).matching(f"{literal_path(self.versions.path)}/*/{_SLICE}=*")
+        found = [folder for folder in folders if tuple(folder.split("/")[-2:]) in wanted]
+        return self._scan_folders(found, versions[-1])
+
 
 class KeyedTable:
     """A table with one row per key. A load writes only the rows it changes.

@@ -7,8 +7,11 @@ from offerpath.functions.clock import MICROS_PER_MINUTE, epoch_micros
 from offerpath.operators.feedback import CONVERSION_MINUTES
 from offerpath.operators.joins import lookup
 from offerpath.operators.transactions import purchase_lines
-from offerpath.sources.tables import Table
+from offerpath.sources.tables import SlicedTable
 from offerpath.streaming.job import StreamJob
+from offerpath.workspace import materialise
+
+_MICROS_PER_DAY = 24 * 60 * MICROS_PER_MINUTE
 
 # Offers and purchases can only match within one cell.
 _CELL = ("transactid", "item", "period")
@@ -21,15 +24,17 @@ class ConversionMatcher(StreamJob):
     Time is cut into periods of that length, so an offer can only convert in its own period or the
     next. Of a transaction's purchases of an item in a period, the first and last time are enough
     to tell. Each offer therefore meets two rows at most, however often the item is bought; a
-    stream-stream join would pair them all. Both sides are kept in a table, so none is too late.
+    stream-stream join would pair them all. Both sides are kept in a table, so none is too late,
+    and a batch reads only the days that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, within_minutes: int = CONVERSION_MINUTES):
         super().__init__(spark, folder)
         self._within = within_minutes * MICROS_PER_MINUTE
-        self._events = Table(spark, f"{folder}/events")
+        day = F.expr(f"period div {_MICROS_PER_DAY}")
+        self._events = SlicedTable(spark, f"{folder}/events", day)
         schema = "request_id bigint, slot int, item string, shown_at timestamp_ntz, period bigint"
-        self._conversions = Table(spark, f"{folder}/conversions", schema)
+        self._conversions = SlicedTable(spark, f"{folder}/conversions", day, schema)
 
     def prepare(self, served: DataFrame, log: DataFrame) -> DataFrame:
         shown_in = self._period(epoch_micros(F.col("shown_at")))
@@ -52,16 +57,12 @@ class ConversionMatcher(StreamJob):
         condensed = batch.groupBy(*_CELL, "request_id", "slot", "shown_at").agg(
             F.min("bought").alias("first"), F.max("bought").alias("last")
         )
-        self._events.append(condensed, load)
-        arrived = self._events.read_loads(load)
-        first, last = arrived.agg(F.min("period"), F.max("period")).first()
-        if first is None:
+        self._events.append(self.settle(condensed), load)
+        cells = self._events.read_loads(load).select(*_CELL).distinct()
+        if not (days := self._events.slices_of(cells)):
             return
-        # The range lets the scans skip stored files from other times.
-        in_range = F.col("period").between(first - self._within, last)
-        cells = arrived.select(*_CELL).distinct()
-        converted = self._converted(self._events.read().where(in_range), cells)
-        emitted = self._conversions.read().where(in_range)
+        converted = materialise(self._converted(self._events.read_slices(days), cells))
+        emitted = self._conversions.read_slices(self._conversions.slices_of(converted))
         self._conversions.append(converted.join(emitted, ["request_id", "slot"], "left_anti"), load)
 
     def read(self) -> DataFrame:
