@@ -3,12 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerpath.functions.clock import epoch_micros
 from offerpath.queries import sql_parts as sql
 from offerpath.sources.catalog import load_table
 from offerpath.streaming.conversions import ConversionMatcher
 from offerpath.streaming.ingest import LogIngest
 from offerpath.streaming.online import OnlineLearner
-from offerpath.streaming.replay import Feed, arrival_order, log_file_feed, replay, table_feed
+from offerpath.streaming.replay import (
+    Feed,
+    arrival_order,
+    delivery_starts,
+    log_file_feed,
+    replay,
+    table_feed,
+)
 from offerpath.streaming.serving import CurrentOffers, MissMonitor, SlateServer
 from offerpath.streaming.training import ModelRefresh, RunningCounts
 from offerpath.workspace import new_job_folder
@@ -26,8 +34,8 @@ def _arrival_feed(spark: SparkSession, sf_dir: str, table: str, folder: str) ->
 def stream_ingest_log_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The purchase lines of the import folder's files, each file loaded once as it arrives."""
     folder = new_job_folder(spark, "stream-ingest")
-    files = log_file_feed(load_table(spark, sf_dir, "log_lines"), "import", f"{folder}/logs")
-    return replay(LogIngest(spark, folder), files).drop("seq")
+    job, archive = LogIngest(spark, folder), load_table(spark, sf_dir, "log_lines")
+    return replay(job, log_file_feed(archive, "import", f"{folder}/logs", job.watch)).drop("seq")
 
 
 STREAM_INGEST_LOG_FILES_SQL = f"""
@@ -115,5 +123,12 @@ def learn_policy_online(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = new_job_folder(spark, "online-learning")
     model = load_table(spark, sf_dir, "model_actions")
     learner = OnlineLearner(spark, folder, model, load_table(spark, sf_dir, "item_rewards"))
-    requests = _arrival_feed(spark, sf_dir, "slate_requests", folder)
-    return replay(learner, requests, _arrival_feed(spark, sf_dir, "served_offers", folder))
+    requests, served = (load_table(spark, sf_dir, t) for t in ("slate_requests", "served_offers"))
+    asked, shown = epoch_micros(F.col("asked_at")), epoch_micros(F.col("shown_at"))
+    # Both feeds are cut at the same times, so a tap only ever changes later slates.
+    starts = delivery_starts(requests.select(asked).union(served.select(shown)))
+    return replay(
+        learner,
+        table_feed(requests, asked, f"{folder}/slate_requests", starts),
+        table_feed(served, shown, f"{folder}/served_offers", starts),
+    )

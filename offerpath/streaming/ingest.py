@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from offerpath.operators.joins import lookup
 from offerpath.operators.transactions import LOG_COLUMNS, purchase_lines
-from offerpath.sources.delimited import Dialect, decoded_path, text_schema
+from offerpath.sources.delimited import Dialect, text_schema
+from offerpath.sources.listing import decoded_path, reveal_hidden, scanned_file_name
 from offerpath.sources.logs import TILL_HEADER, TILL_SEPARATOR
 from offerpath.sources.tables import Table
 from offerpath.storage import Storage
@@ -21,23 +22,18 @@ _LINES_SCHEMA = (
 _QUARANTINE_SCHEMA = "file_name string, header array<string>"
 
 
-def watch_log_folder(spark: SparkSession, path: str) -> DataFrame:
-    """A stream of the first three fields of every line, headers included, of the files in a folder.
-
-    Each line comes with its ``file_name`` and the byte offset of its ``split`` of that file.
-    """
+def _watch_lines(spark: SparkSession, path: str) -> DataFrame:
     # Without the recursive lookup, a subfolder named like "run=2" would be taken for a partition
     # and hide the files next to it. By default, a file a week older than the newest is ignored.
-    lines = (
-        spark.readStream.schema(text_schema(list(LOG_COLUMNS)))
-        .options(recursiveFileLookup=True, maxFileAge="36500d", **Dialect(TILL_SEPARATOR).options())
-        .csv(path)
-    )
+    lines = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d").text(path)
     folder = re.sub(_SCHEME_AND_HOST, "", Storage(spark).qualified(path)).rstrip("/")
     file_name = decoded_path(F.col("_metadata.file_name"))
     file_path = F.regexp_replace(decoded_path(F.col("_metadata.file_path")), _SCHEME_AND_HOST, "")
-    return lines.where(file_path == F.concat(F.lit(f"{folder}/"), file_name)).select(
-        file_name.alias("file_name"), F.col("_metadata.file_block_start").alias("split"), "*"
+    record = Dialect(TILL_SEPARATOR).parse(F.col("value"), text_schema(list(LOG_COLUMNS)))
+    return (
+        lines.where(file_path == F.concat(F.lit(f"{folder}/"), file_name))
+        .select(scanned_file_name(), "_metadata.file_block_start", record.alias("record"))
+        .select("file_name", F.col("file_block_start").alias("split"), "record.*")
     )
 
 
@@ -52,8 +48,25 @@ class LogIngest(StreamJob):
         super().__init__(spark, folder)
         self._lines = Table(spark, f"{folder}/lines", _LINES_SCHEMA)
         self.quarantine = Table(spark, f"{folder}/quarantine", _QUARANTINE_SCHEMA)
+        self._watched: str | None = None
+        self._revealed = f"{folder}/revealed"
+
+    def watch(self, path: str) -> DataFrame:
+        """The stream to start the job with: the first three fields of every line in a folder.
+
+        Spark's source cannot see files that start with "_" or ".". The job copies them for it
+        whenever it starts and after each batch.
+        """
+        self._watched = path
+        Storage(self.spark).make_folder(self._revealed)
+        return _watch_lines(self.spark, path).union(_watch_lines(self.spark, self._revealed))
+
+    def _reveal_hidden_files(self) -> None:
+        if self._watched:
+            reveal_hidden(self.spark, Storage(self.spark).entries(self._watched), self._revealed)
 
     def prepare(self, lines: DataFrame) -> DataFrame:
+        self._reveal_hidden_files()
         return lines
 
     def apply(self, batch: DataFrame, load: str) -> None:
@@ -67,6 +80,7 @@ class LogIngest(StreamJob):
         accepted = lookup(lines, self.quarantine.read_loads(load), ["file_name"], "left_anti")
         seq = F.struct("file_name", "split", "row").alias("seq")
         self._lines.append(purchase_lines(accepted).select("transactid", "itemid", seq), load)
+        self._reveal_hidden_files()
 
     def read(self) -> DataFrame:
         return self._lines.read().select("seq.file_name", "*")

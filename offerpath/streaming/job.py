@@ -1,13 +1,21 @@
 """What all streaming jobs share: a checkpoint, and micro-batches applied as named loads."""
 
 from abc import ABC, abstractmethod
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from offerpath.session import session_settings
 from offerpath.workspace import materialise, scratch_scope
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# A stream copies the session's settings as it starts, so jobs take turns in changing them.
+_starting = Lock()
+
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch where it first comes.
@@ -51,16 +59,23 @@ class StreamJob(ABC):
         """The job's result as of the last finished batch."""
 
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Run a batch every ``interval``; without one, work off what has arrived and stop."""
+        """Run a batch every ``interval``; without one, work off what has arrived and stop.
+
+        Nothing is dropped for being late, so state only grows. It is kept off the heap, in
+        RocksDB, unless the session names a state store.
+        """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(*streams)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._run_batch)
             .trigger(**trigger)
-            .start()
         )
+        with _starting:
+            store = {_STATE_STORE: self.spark.conf.get(_STATE_STORE, _ROCKSDB)}
+            with session_settings(self.spark, store):
+                return writer.start()
 
     def settle(self, batch: DataFrame) -> DataFrame:
         """Evaluate a batch exactly once and move it to the job's own session.

@@ -70,7 +70,7 @@ class OnlineLearner(StreamJob):
     def read(self) -> DataFrame:
         """Each action's ``value``, the feedback behind it and ``n_served``, its slots so far."""
         served = self.slates.read().groupBy("state", "item").count().toDF(*_ACTION, "n_served")
-        return lookup(self._values.read(), served, _ACTION).fillna(0, "n_served")
+        return self._values.read().join(served, list(_ACTION), "full").fillna(0)
 
     def _updated(self, current: DataFrame, tallies: DataFrame) -> DataFrame:
         best = current.groupBy("premise").max("value").toDF("consequent", "best")

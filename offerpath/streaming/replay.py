@@ -1,21 +1,18 @@
 """Feed stored tables and archived files to a streaming job, to backfill or to rehearse it."""
 
-from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerpath.operators.ordering import OrderedGroups
 from offerpath.sources.archive import restore_files
 from offerpath.storage import Storage
-from offerpath.streaming.ingest import watch_log_folder
 from offerpath.streaming.job import StreamJob
 
 DELIVERIES = 3
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -26,24 +23,41 @@ class Feed:
 
 
 def arrival_order() -> Column:
-    """A row's position in its Parquet file, for tables that are stored in order of arrival."""
-    return F.col("_metadata.row_index")
+    """Sorts a Parquet table by file and row, for tables that are stored in order of arrival."""
+    row = F.lpad(F.col("_metadata.row_index").cast("string"), 19, "0")
+    return F.concat_ws(" ", "_metadata.file_path", row)
+
+
+def delivery_starts(places: DataFrame, deliveries: int = DELIVERIES) -> list:
+    """Cut the distinct values of a one-column table into equal parts; the first value of each.
+
+    So no part is empty, unless there are too few values, and no outlier moves a cut.
+    """
+    distinct = places.toDF("place").dropna().distinct().withColumn("feed", F.lit(0))
+    numbered = OrderedGroups.of(distinct, ["feed"], ["place"]).with_position("number").rows()
+    count = distinct.count()
+    firsts = [part * count // deliveries + 1 for part in range(deliveries)]
+    return sorted(row.place for row in numbered.where(F.col("number").isin(firsts)).collect())
 
 
-def with_delivery(rows: DataFrame, order: Column, deliveries: int = DELIVERIES) -> DataFrame:
-    """Cut the range of the number ``order`` into equal parts; add each row's as ``delivery``."""
-    placed = rows.withColumn("delivery", order)
-    first, last = (bound or 0 for bound in placed.agg(F.min("delivery"), F.max("delivery")).first())
-    progress = (F.coalesce("delivery", F.lit(first)) - first) / (last - first + 1)
-    return placed.withColumn("delivery", F.floor(progress * deliveries).cast("int"))
+def with_delivery(
+    rows: DataFrame, order: Column, deliveries: int = DELIVERIES, starts: list | None = None
+) -> DataFrame:
+    """Add each row's ``delivery``, from 0, by ``order``. Nulls come in the first one.
 
+    Feeds that must stay in step are given the same `delivery_starts`.
+    """
+    starts = delivery_starts(rows.select(order), deliveries) if starts is None else starts
+    reached = (F.when(order >= start, 1).otherwise(0) for start in starts[1:])
+    return rows.withColumn("delivery", sum(reached, F.lit(0)))
 
-def table_feed(rows: DataFrame, order: Column, folder: str) -> Feed:
+
+def table_feed(rows: DataFrame, order: Column, folder: str, starts: list | None = None) -> Feed:
     """Stage a table in ``folder`` as deliveries that follow ``order``."""
     spark = rows.sparkSession
     storage = Storage(spark)
     staged, inbox = f"{folder}/staged", f"{folder}/inbox"
-    with_delivery(rows, order).write.partitionBy("delivery").parquet(staged)
+    with_delivery(rows, order, starts=starts).write.partitionBy("delivery").parquet(staged)
     storage.make_folder(inbox)
 
     def deliver(number: int) -> None:
@@ -54,8 +68,10 @@ def table_feed(rows: DataFrame, order: Column, folder: str) -> Feed:
     return Feed(reader.parquet(inbox, recursiveFileLookup=True), deliver)
 
 
-def log_file_feed(archived_lines: DataFrame, watched: str, folder: str) -> Feed:
-    """Stage archived log files in ``folder``; the stream watches their folder ``watched``."""
+def log_file_feed(
+    archived_lines: DataFrame, watched: str, folder: str, watch: Callable[[str], DataFrame]
+) -> Feed:
+    """Stage archived log files in ``folder``; ``watch`` streams their folder ``watched``."""
     spark = archived_lines.sparkSession
     storage = Storage(spark)
     staged, inbox = f"{folder}/staged", f"{folder}/inbox"
@@ -63,25 +79,10 @@ def log_file_feed(archived_lines: DataFrame, watched: str, folder: str) -> Feed:
     storage.make_folder(f"{inbox}/{watched}")
 
     def deliver(number: int) -> None:
-        for place, path in enumerate(by_age):
-            if place * DELIVERIES // len(by_age) == number:
-                storage.move(f"{staged}/{path}", f"{inbox}/{path}")
-
-    return Feed(watch_log_folder(spark, f"{inbox}/{watched}"), deliver)
-
+        due = (path for n, path in enumerate(by_age) if n * DELIVERIES // len(by_age) == number)
+        storage.move_all({f"{staged}/{path}": f"{inbox}/{path}" for path in due})
 
-@contextmanager
-def _one_partition_per_core(spark: SparkSession) -> Iterator[None]:
-    """Limit the shuffle partitions for a moment; a stream keeps the number it is started with.
-
-    Its state partitions are never coalesced, and each of them writes files in every batch.
-    """
-    configured, cores = int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism
-    with ExitStack() as undo:
-        if configured > cores:
-            undo.callback(spark.conf.set, _PARTITIONS, configured)
-            spark.conf.set(_PARTITIONS, cores)
-        yield
+    return Feed(watch(f"{inbox}/{watched}"), deliver)
 
 
 def replay(job: StreamJob, *feeds: Feed) -> DataFrame:
@@ -89,7 +90,5 @@ def replay(job: StreamJob, *feeds: Feed) -> DataFrame:
     for number in range(DELIVERIES):
         for feed in feeds:
             feed.deliver(number)
-        with _one_partition_per_core(job.spark):
-            query = job.start(*(feed.stream for feed in feeds))
-        query.awaitTermination()
+        job.start(*(feed.stream for feed in feeds)).awaitTermination()
     return job.read()

@@ -1,7 +1,7 @@
 """Serve and monitor streams of requests and log lines with a fixed model.
 
 A request counts once however late it returns, so those seen stay in the stream's state without a
-watermark. On a cluster, use Spark's RocksDB state store, which keeps that state off the heap.
+watermark. `StreamJob` keeps that state off the heap.
 """
 
 from pyspark.sql import DataFrame, SparkSession

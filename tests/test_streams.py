@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
 import pytest
@@ -7,8 +8,11 @@ from pyspark.sql import functions as F
 
 from offerpath.operators.exploration import Exploration
 from offerpath.operators.transitions import count_moves
+from offerpath.plans.serving import recommend
+from offerpath.queries.streams import learn_policy_online
+from offerpath.sources.catalog import load_table
 from offerpath.streaming.conversions import ConversionMatcher
-from offerpath.streaming.ingest import LogIngest, watch_log_folder
+from offerpath.streaming.ingest import LogIngest
 from offerpath.streaming.online import OnlineLearner
 from offerpath.streaming.replay import replay, table_feed
 from offerpath.streaming.serving import CurrentOffers, MissMonitor
@@ -21,7 +25,7 @@ from tests.support import (
     assert_rows,
     crash_before_commit,
     frame,
-    settings,
+    tables_at,
     write_files,
 )
 
@@ -56,7 +60,8 @@ def test_files_are_loaded_once_however_old_and_foreign_ones_quarantined(spark, t
     header = "transactID|itemID|transType|till\n"
     folder = tmp_path / "till logs"
     write_files(folder, {"1.csv": f"{header}t|A|-1\nt|A|-1\n", "run=2/9.csv": f"{header}x|X|-1\n"})
-    job, stream = LogIngest(spark, f"{tmp_path}/job"), watch_log_folder(spark, str(folder))
+    job = LogIngest(spark, f"{tmp_path}/job")
+    stream = job.watch(str(folder))
     catch_up(job, stream)
     write_files(folder, {"2 b.txt": f"{header}t|B|-1\n", "3.csv": f"a|b|c\nu|C|-1\n{header}"})
     os.utime(folder / "2 b.txt", (NOON.timestamp(), NOON.timestamp()))
@@ -87,14 +92,23 @@ def test_a_running_job_takes_in_lines_as_they_come(spark, tmp_path):
     assert_rows(job.read(), [("A", "B", 1)])
 
 
-def test_a_replay_makes_three_batches_and_restores_the_session(spark, tmp_path):
+def test_hidden_files_are_ingested_and_a_header_on_line_two_is_none(spark, tmp_path):
+    text = "transactID|itemID|transType\nt|A|-1\n"
+    job = LogIngest(spark, f"{tmp_path}/job")
+    stream = job.watch(write_files(tmp_path / "logs", {"_2.csv": text, "3.csv": f"\n{text}"}))
+    catch_up(job, stream)
+    write_files(tmp_path / "logs", {".2.csv": text})
+    assert_rows(catch_up(job, stream).drop("seq"), [("_2.csv", "t", "A"), (".2.csv", "t", "A")])
+    assert_rows(job.quarantine.read().select("file_name"), [("3.csv",)])
+
+
+def test_a_replay_makes_three_batches_despite_an_outlier(spark, tmp_path):
     job = CurrentOffers(spark, f"{tmp_path}/job", frame(spark, MODEL, []))
-    log = frame(spark, LOG, [("t", item, "-1", seq) for seq, item in enumerate("ABC")])
-    with settings(spark, {"spark.sql.shuffle.partitions": 200}):
-        offers = replay(job, table_feed(log, F.col("seq"), str(tmp_path)))
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
-    assert_rows(offers, [("t", "C", 2, None)])
+    log = frame(spark, LOG, [("t", item, "-1", seq) for seq, item in zip([-999, 1, 2], "ABC")])
+    assert_rows(replay(job, table_feed(log, F.col("seq"), str(tmp_path))), [("t", "C", 2, None)])
     assert len(list((tmp_path / "job/checkpoint/commits").glob("[0-9]"))) == 3
+    assert "RocksDBStateStoreProvider" in (tmp_path / "job/checkpoint/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_a_late_line_never_replaces_the_current_item(spark, tmp_path):
@@ -151,3 +165,14 @@ def test_taps_on_an_explored_item_lift_it_into_later_slates(spark, tmp_path):
         ("new", "Z", 0.4, 0, 0, 0),
     ]
     assert_rows(learnt, expected)
+
+
+def test_online_learning_does_not_depend_on_the_layout_of_its_tables(spark, tmp_path):
+    given = tables_at("sf0.001")
+    for name in ("slate_requests", "served_offers", "model_actions", "item_rewards"):
+        load_table(spark, given, name).repartition(4).write.parquet(f"{tmp_path}/{name}.parquet")
+    with ThreadPoolExecutor() as pool:
+        one, four = pool.map(lambda path: learn_policy_online(spark, path), [given, str(tmp_path)])
+    assert_rows(one, four)
+    slots = recommend(*(load_table(spark, given, t) for t in ("slate_requests", "model_actions")))
+    assert one.agg(F.sum("n_served")).first()[0] >= slots.count()
