@@ -18,25 +18,28 @@ from offerpath.workspace import materialise
 
 _TIE_BREAK = "_tie_break"
 _CARRIED = "_carried"
+_NEXT = "_next"
 
 
 def with_successor(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column | str, name: str
 ) -> DataFrame:
-    """The key and order columns, plus as ``name`` a ``value`` made from those of the next row.
+    """The distinct rows of keys and order, plus as ``name`` a ``value`` made from the next one.
 
-    The rows are shuffled once and never written, however long the groups are. In return, those
-    that are equal in keys and order may be merged; `OrderedGroups` keeps every one.
+    The rows are shuffled once and never written, however long the groups are. Where the copies of
+    a row matter, use `OrderedGroups`.
     """
     rows = rows.select(*keys, *order)
     cuts = find_cuts(rows, keys, order)
     if cuts is None:
-        return rows.withColumn(name, F.lead(value).over(Window.partitionBy(*keys).orderBy(*order)))
+        rows, groups = rows.withColumn(BORROWED, F.lit(False)), Window.partitionBy(*keys)
+    else:
+        rows, groups = cuts.assign_overlapping_blocks(rows), Window.partitionBy(*keys, BLOCK)
+    place, in_order = F.struct(*order), groups.orderBy(*order)
     return (
-        cuts.assign_overlapping_blocks(rows)
-        .withColumn(name, F.lead(value).over(Window.partitionBy(*keys, BLOCK).orderBy(*order)))
-        .where(~F.col(BORROWED))
-        .drop(BLOCK, BORROWED)
+        rows.withColumns({name: F.lead(value).over(in_order), _NEXT: F.lead(place).over(in_order)})
+        .where(~F.col(BORROWED) & ~place.eqNullSafe(F.col(_NEXT)))
+        .select(*keys, *order, name)
     )
 
 
@@ -115,5 +118,6 @@ class OrderedGroups:
             .agg(per_block.alias(_CARRIED))
             .withColumn(_CARRIED, over_blocks(_CARRIED).over(earlier))
         )
-        # One row per block of a long group, so at most 2 * MAX_CUTS rows.
-        return lookup(rows, F.broadcast(carried), [*self._keys, BLOCK])
+        # One row per block of a long group, so at most 2 * MAX_CUTS rows. Storing them keeps later
+        # steps from repeating this one.
+        return lookup(rows, F.broadcast(materialise(carried)), [*self._keys, BLOCK])

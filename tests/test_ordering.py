@@ -3,7 +3,7 @@ from itertools import groupby
 
 from pyspark.sql import functions as F
 
-from offerpath.operators.ordering import OrderedGroups
+from offerpath.operators.ordering import OrderedGroups, with_successor
 from offerpath.operators.ranking import rank_all, rank_top
 from tests.support import assert_rows, frame, settings
 
@@ -53,3 +53,10 @@ def test_ranks_follow_score_then_item(spark, any_blocks):
     assert_rows(rank_top(table, ["key"], "score", "item", 7), expected[:7])
     with settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": 5}):
         assert_rows(rank_top(table, ["key"], "score", "item", 7), expected[:7])
+
+
+def test_successors_are_those_of_the_distinct_rows_with_or_without_blocks(spark, any_blocks):
+    places = [None, *range(40)]
+    table = frame(spark, "key string, place int", [("hot", place) for place in places] * 3)
+    expected = [("hot", *pair) for pair in zip(places, [*places[1:], None])]
+    assert_rows(with_successor(table, ["key"], ["place"], "place", "next"), expected)
