@@ -12,7 +12,7 @@ from offerpath.operators.joins import lookup
 from offerpath.operators.rewards import Rewards
 from offerpath.operators.transitions import END_MARKER, PAIR
 from offerpath.operators.values import DEFAULT_SETTINGS, FitSettings, store_edges
-from offerpath.workspace import materialise
+from offerpath.workspace import materialise, supersede
 
 _SWEEPS_PER_ESTIMATE = 4
 _ESTIMATES_KEPT = 8
@@ -92,9 +92,10 @@ def stationary_shares(
     """
     if not 0 <= follow_chance < 1:
         raise InputError("The chance to follow a move must be from 0 to below 1")
+    moves = materialise(probabilities.select(*PAIR, "probability"))
     # An idle edge to itself keeps a state in every sweep even if no move enters it.
-    idle = _all_states(probabilities).select("state", "state", F.lit(0.0))
-    edges = Edges(materialise(probabilities.select(*PAIR, "probability").union(idle)), "antecedent")
+    idle = _all_states(moves).select("state", "state", F.lit(0.0))
+    edges = Edges(supersede(moves, moves.union(idle)), "antecedent")
     arrivals = F.sum(F.col("probability") * F.col("visits"))
 
     def sweep(visits: DataFrame) -> DataFrame:
@@ -112,12 +113,13 @@ def stationary_shares(
     guess, lowest_change = F.lit(1 / (1 - follow_chance)), 1.0
     for made in range(1, _MAX_ESTIMATES + 1):
         swept = repeat(sweep, history.select("state", guess.alias("visits")), _SWEEPS_PER_ESTIMATE)
-        history = materialise(
+        history = supersede(
+            history,
             swept.join(history, "state").select(
                 "state",
                 remember("estimates", F.col("visits")),
                 remember("changes", F.col("visits") - guess),
-            )
+            ),
         )
         change, total, overlaps = _measure_estimates(history, min(made, _ESTIMATES_KEPT))
         if change <= tolerance:

@@ -9,7 +9,7 @@ from offerpath.functions.draws import random_bits
 from offerpath.operators.iteration import SWEEPS_PER_PLAN
 from offerpath.operators.joins import lookup
 from offerpath.operators.policy import greedy_actions
-from offerpath.workspace import materialise
+from offerpath.workspace import materialise, supersede
 
 # A pass follows a table of pointers this many times more, so it makes them four times as long.
 _EXTRA_HOPS = 3
@@ -31,9 +31,9 @@ def _jump(pointers: DataFrame) -> DataFrame:
 
 def _chain_ends(offers: DataFrame) -> DataFrame:
     """Each ``item`` that is on a loop or a dead end: those still reached by ever longer jumps."""
-    pointers, reached = offers, None
+    pointers, stored, reached = offers, None, None
     while True:
-        pointers = materialise(_jump(pointers))
+        pointers = stored = supersede(stored, _jump(pointers))
         ends = pointers.select(F.col("target").alias("item")).distinct()
         reached, reached_before = ends.count(), reached
         if reached == reached_before:
@@ -76,7 +76,7 @@ def follow_best_offers(model: DataFrame) -> DataFrame:
         .withColumns({"steps": F.lit(1).cast("long"), "smallest": F.col("item")})
     )
     while True:
-        walks = materialise(_lengthen(walks))
+        walks = supersede(walks, _lengthen(walks))
         if walks.where("changed").isEmpty():
             break
 
@@ -125,7 +125,7 @@ def connected_items(items: DataFrame, pairs: DataFrame) -> DataFrame:
     links = pairs.select("antecedent", "consequent").toDF("one", "other")
     merges = []
     for seed in count():
-        links = materialise(_distinct_links(links))
+        links = supersede(links, _distinct_links(links))
         if links.isEmpty():
             break
         merges.append(materialise(_jump(_leaders(links, seed))))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from offerpath.operators.blocks import has_long_groups
 from offerpath.operators.joins import lookup
-from offerpath.workspace import materialise
+from offerpath.workspace import supersede
 
 # Sweeps in one plan share a single shuffle of the edges; longer plans are slow to optimise.
 SWEEPS_PER_PLAN = 5
@@ -37,15 +37,16 @@ class Edges:
         if not self._balanced:
             return lookup(self.rows, states, [*self.by, (self._end, "state")])
         # No item has enough edges to need splitting, so the states can stay where the last sweep's
-        # aggregate left them. A sweep is then a single stage, without sorting.
+        # aggregate left them. A sweep is then a single stage.
         same_item = F.expr(f"{self._end} = state")
-        return self.rows.join(states.hint("shuffle_hash"), same_item, "left").drop("state")
+        return self.rows.join(states, same_item, "left").drop("state")
 
 
 def repeat(sweep: Callable[[DataFrame], DataFrame], states: DataFrame, times: int) -> DataFrame:
     """Apply ``sweep``, which must read its argument only once, ``times`` times."""
+    stored = None
     for done in range(times):
         if done and done % SWEEPS_PER_PLAN == 0:
-            states = materialise(states)
+            states = stored = supersede(stored, states)
         states = sweep(states)
     return states

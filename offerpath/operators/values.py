@@ -23,7 +23,7 @@ from offerpath.checks import InputError, require_columns
 from offerpath.operators.iteration import SWEEPS_PER_PLAN, Edges
 from offerpath.operators.joins import lookup
 from offerpath.operators.rewards import DEFAULT_REWARD, Rewards, with_rewards
-from offerpath.workspace import materialise
+from offerpath.workspace import materialise, supersede
 
 PROBABILITY_COLUMNS = {
     "antecedent": StringType,
@@ -95,11 +95,11 @@ def best_values(edges: Edges, horizons: Mapping[str, Horizon]) -> DataFrame | No
     All horizons share the sweeps of the deepest: a shallower one joins in as many sweeps before
     the end as it needs. Horizons of depth 0 get no column, and None means that all were.
     """
-    best = None
+    best = stored = None
     deepest = max((horizon.depth for horizon in horizons.values()), default=0)
     for done in range(deepest):
         if done and done % SWEEPS_PER_PLAN == 0:
-            best = materialise(best)
+            best = stored = supersede(stored, best)
         running = {name: h.discount for name, h in horizons.items() if h.depth >= deepest - done}
         best = sweep(edges, best, running)
     return best
@@ -173,13 +173,14 @@ def converged_values(
     edges = swept = store_edges(probabilities, rewards, default_reward)
     # "earlier" runs one sweep behind "best", so their difference takes no extra join.
     best, sweeps = sweep(edges, None, {"best": discount}), 1
-    error = math.inf
+    error, stored = math.inf, None
     while error > tolerance:
         if swept is edges and discount**sweeps < _ELIMINATION_PRECISION:
             swept = _contenders(edges, best, discount, error)
         for _ in range(SWEEPS_PER_PLAN):
             best = sweep(swept, best, {"best": discount, "earlier": discount})
-        best, sweeps = materialise(best), sweeps + SWEEPS_PER_PLAN
+        best = stored = supersede(stored, best)
+        sweeps += SWEEPS_PER_PLAN
         change = best.agg(F.max(F.abs(F.col("best") - F.col("earlier")))).first()[0] or 0.0
         if not math.isfinite(change):
             raise InputError("The values do not stay finite; check the probabilities and rewards")

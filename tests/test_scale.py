@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from offerpath.operators import blocks
 from offerpath.operators.joins import lookup
 from offerpath.operators.policy import top_actions
-from offerpath.operators.transitions import count_moves, with_probabilities
+from offerpath.operators.transactions import split_into_visits
+from offerpath.operators.transitions import (
+    count_moves,
+    count_triples,
+    neighbour_pairs,
+    with_probabilities,
+)
 from offerpath.operators.values import FitSettings, action_values
 from offerpath.queries.serving import top_k_actions
 from offerpath.queries.transitions import transition_counts
@@ -70,6 +76,13 @@ def test_counting_shuffles_the_lines_once_even_with_blocks(spark, hot_lines, cap
     assert shuffled_by == [("antecedent", "consequent"), ("transactid", blocks.BLOCK)]
 
 
+@pytest.mark.parametrize("operator", [neighbour_pairs, count_triples, split_into_visits])
+def test_chained_steps_share_one_shuffle_of_the_lines(spark, hot_lines, capsys, operator):
+    with settings(spark, BLOCKS_OF_1000):
+        operator(hot_lines.withColumn("ts", F.timestamp_seconds("seq"))).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(transactid") == 1
+
+
 def test_a_hot_key_is_split_when_joined_to_its_own_total(spark, capsys):
     rows = spark.range(0, 30_000, 1, 8).selectExpr("nullif(IF(id % 3 = 0, 0, id), 1) key", "id")
     with settings(spark, LARGE_JOINS):
@@ -97,7 +110,7 @@ def test_every_sweep_splits_the_edges_into_a_best_seller(spark, capsys):
 
 def test_the_sweeps_of_a_balanced_graph_share_one_shuffle_of_the_edges(spark, capsys):
     counts = graph(spark, "string(id * 7 % 10000)")
-    with settings(spark, BLOCKS_OF_1000):
+    with settings(spark, BLOCKS_OF_1000 | {"spark.sql.autoBroadcastJoinThreshold": -1}):
         model = action_values(with_probabilities(counts), settings=FitSettings(depth=4))
         plan = final_plan(top_actions(model, 3), capsys)
     assert plan.count("ShuffledHashJoin") == 3
