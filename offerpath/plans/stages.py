@@ -28,6 +28,9 @@ from offerpath.sources.models import export_model
 from offerpath.storage import Storage
 from offerpath.workspace import materialise
 
+# The key under which the filter notes its order columns in the metadata of its output.
+_ORDER = "offerpath.order"
+
 
 def _param(name: str, doc: str, converter=None) -> Param:
     return Param(Params._dummy(), name, doc, converter)
@@ -50,14 +53,15 @@ class _Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
 class _OrderedStage(_Stage):
     orderCols = _param(
         "orderCols",
-        "columns that order a transaction's lines; if unset, seq where the input has it",
+        "columns that order a transaction's lines; if unset, those of the filter, or else seq",
         TypeConverters.toListString,
     )
 
     def _order_columns(self, schema: StructType) -> list[str]:
         if self.isDefined(self.orderCols):
             return self.getOrDefault(self.orderCols)
-        return [name for name in schema.names if name.lower() == "seq"]
+        passed_on = (field.metadata[_ORDER] for field in schema if _ORDER in field.metadata)
+        return next(passed_on, [name for name in schema.names if name.lower() == "seq"])
 
 
 class PurchaseFilter(_OrderedStage, Transformer):
@@ -79,7 +83,8 @@ class PurchaseFilter(_OrderedStage, Transformer):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         kept = self.transformSchema(dataset.schema).names
         prefix, kind = self.getOrDefault(self.servicePrefix), self.getOrDefault(self.purchaseType)
-        return transactions.purchase_lines(dataset, prefix, kind).select(*kept)
+        lines = transactions.purchase_lines(dataset, prefix, kind).select(*kept)
+        return lines.withMetadata("itemid", {_ORDER: self._order_columns(dataset.schema)})
 
 
 class TransitionCounter(_OrderedStage, Transformer):
@@ -199,11 +204,13 @@ class ActionValueEstimator(_StageWithTables, Estimator):
         return ActionValueModel(actionValues=materialise(fitted))
 
 
-def training_pipeline(markEnding: bool = False, **estimator_params: Any) -> Pipeline:
+def training_pipeline(
+    markEnding: bool = False, orderCols: list[str] | None = None, **estimator_params: Any
+) -> Pipeline:
     """Filter, count, normalise and fit, from a raw log to an `ActionValueModel`."""
     return Pipeline(
         stages=[
-            PurchaseFilter(),
+            PurchaseFilter() if orderCols is None else PurchaseFilter(orderCols=orderCols),
             TransitionCounter(markEnding=markEnding),
             TransitionNormaliser(),
             ActionValueEstimator(**estimator_params),

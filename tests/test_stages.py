@@ -3,8 +3,11 @@ from pyspark.ml import Pipeline, PipelineModel
 
 from offerpath.checks import InputError
 from offerpath.plans import stages
+from offerpath.plans.training import train_from_folder
+from offerpath.queries.inputs import restored_logs
+from offerpath.sources.logs import LogFolder
 from offerpath.sources.models import import_model
-from tests.support import REWARDS, assert_rows, frame
+from tests.support import REWARDS, assert_rows, frame, tables_at
 
 MODEL_OF_LOG = [("A", "B", 1.25), ("B", "C", 0.5), ("B", "D", 0.5)]
 
@@ -40,6 +43,17 @@ def test_stages_order_by_the_columns_they_are_given(spark):
     order = ["minute"]
     chain = [stages.PurchaseFilter(orderCols=order), stages.TransitionCounter(orderCols=order)]
     assert_rows(PipelineModel(chain).transform(log), [("B", "A", 1)])
+    set_once = stages.training_pipeline(orderCols=order).getStages()[:2]
+    assert_rows(PipelineModel(set_once).transform(log), [("B", "A", 1)])
+
+
+def test_a_folder_through_the_pipeline_gives_the_model_of_the_training_job(spark, tmp_path):
+    logs = f"{restored_logs(spark, tables_at('sf0.001'), str(tmp_path))}/import"
+    schema = "transactID string, itemID string, transType string"
+    log = LogFolder(spark, logs, separator="|", schema=schema).read_in_order()
+    exported = stages.export_fitted(stages.training_pipeline(depth=4).fit(log), f"{tmp_path}/chain")
+    train_from_folder(spark, logs, f"{tmp_path}/job")
+    assert_rows(import_model(spark, exported), import_model(spark, f"{tmp_path}/job"))
 
 
 def test_a_copy_keeps_all_settings_but_the_overridden(spark):
