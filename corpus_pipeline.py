@@ -78,7 +78,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table. Each writes Parquet, which the next one reads."""
+    """Apply the stages to the ``documents`` table. Each writes Parquet, which the next reads."""
     docs = load_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         previous, docs = docs, store(stage(spark, docs, sf_dir))

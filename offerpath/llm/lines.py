@@ -43,7 +43,7 @@ def _length_classes(length: Column) -> Column:
 
 
 def _line_index(texts: DataFrame, min_near_chars: int) -> DataFrame:
-    """The place and fingerprint of every line that isn't blank, and the hashes of its ``halves``."""
+    """The place and fingerprint of every non-blank line, and the hashes of its ``halves``."""
     lines = (
         texts.select(*DOCUMENT, F.posexplode(_split_lines()).alias("line_no", "line"))
         .where(F.ltrim("line", F.lit(" \t\v\f\r")) != "")
@@ -162,7 +162,7 @@ def _near_repeats(firsts: DataFrame, texts: DataFrame, max_edits: int) -> DataFr
 
 
 def repeated_lines(docs: DataFrame, max_edits: int = 1, min_near_chars: int = 10) -> DataFrame:
-    """The document key and the ``line_no``, from 0, of every line that `drop_repeated_lines` drops."""
+    """The document key and ``line_no``, from 0, of each line that `drop_repeated_lines` drops."""
     if max_edits < 0:
         raise InputError("max_edits must not be negative")
     texts = keyed_texts(docs)

@@ -146,7 +146,8 @@ class _Reader:
             self._close()
         parent = self._open[-1]
         heads_article = tag == "header" and self._open_tags["article"] > 0
-        is_furniture = parent.is_furniture or marked or (tag in _FURNITURE_TAGS and not heads_article)
+        marked |= tag in _FURNITURE_TAGS and not heads_article
+        is_furniture = parent.is_furniture or marked
         if tag in ("html", "body", "main"):
             label, is_furniture = "", False
         self._open.append(_Element(tag, _hash(f"<{tag} {label}", parent.path), is_furniture))

@@ -77,7 +77,7 @@ def _confirmed(pairs: DataFrame, candidates: DataFrame, shingling: Shingling) ->
 def _confirm_in_tiles(
     shingling: Shingling, index: MultiIndex, batch: pa.RecordBatch
 ) -> Iterator[dict]:
-    """Links between the roots that a confirmed pair joins. One such pair per two roots is enough."""
+    """Links between the roots that a confirmed pair joins. One pair per two roots is enough."""
     texts = batch["text"].dictionary_encode()
     sets, codes = list(shingling.sets(texts.dictionary)), texts.indices.to_pylist()
     roots, joined = batch["root"].to_pylist(), set()

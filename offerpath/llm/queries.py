@@ -3,8 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerpath.llm import bpe, embeddings, lines, minhash, packing, passages, quality, templates
-from offerpath.llm import toxicity, warc
+from offerpath.llm import (
+    bpe,
+    embeddings,
+    lines,
+    minhash,
+    packing,
+    passages,
+    quality,
+    templates,
+    toxicity,
+    warc,
+)
 from offerpath.llm.frames import store
 from offerpath.llm.labels import is_held_out
 from offerpath.operators.joins import lookup
@@ -21,7 +31,7 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every document for toxicity, and judge it by a fixed threshold and by its language's."""
+    """Score every document for toxicity, and judge it by a fixed and a per-language threshold."""
     docs, labels = load_table(spark, folder, "documents"), training_labels(spark, folder)
     scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
     return toxicity.flag_toxic(scored.select("doc_id", "lang", "score"), labels).select(
@@ -72,7 +82,8 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
     is_revisit = F.col("record_type") == "revisit"
     responses = records.where(~is_revisit).select("response", "page_id", "stored_bytes").distinct()
-    resolved = lookup(records, responses.toDF("response", "original", "payload_bytes"), ["response"])
+    originals = responses.toDF("response", "original", "payload_bytes")
+    resolved = lookup(records, originals, ["response"])
     refers_to = F.when(is_revisit, F.col("original")).alias("refers_to")
     return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", refers_to)
 

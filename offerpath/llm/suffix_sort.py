@@ -38,7 +38,7 @@ class Windows:
         return self.length - self.spread + 1
 
     def anchors(self, text: bytes) -> Iterator[np.ndarray]:
-        """Four rows: anchors, the start and end of the windows they serve, and their cores' hashes."""
+        """Four rows: anchors, the start and end of their windows, and their cores' hashes."""
         for offset in range(0, len(text) - self.length + 1, _WINDOWS_PER_STEP):
             found = self._anchors_in(text[offset : offset + _WINDOWS_PER_STEP + self.length - 1])
             found[:3] += offset
@@ -129,5 +129,6 @@ def compare_windows(records: pa.Table, windows: Windows) -> tuple[np.ndarray, np
         _, firsts, classes, counts = np.unique(names, True, True, True)
         repeated[reach, order[rows[counts[classes] > 1]]] = True
         leaders = rows[firsts]
-        at_boundary[reach, order[leaders[(runs[leaders] == 1) | (runs[leaders] == runs[-1])]]] = True
+        outermost = (runs[leaders] == 1) | (runs[leaders] == runs[-1])
+        at_boundary[reach, order[leaders[outermost]]] = True
     return repeated, at_boundary

@@ -1,9 +1,10 @@
-"""Extract the main text of web pages by deducing each host's template (Arasu and Garcia-Molina, 2003).
+"""Extract the main text of web pages by deducing each host's template.
 
 A token's *occurrence vector* says how often each page of a host holds it. Tokens that one part of
 a template prints have the same vector and form an *equivalence class*. A class is *valid* if its
 tokens always come in one order and it lies wholly within a slot of each class around it. The
 large, frequent and valid classes, nested, are the template; what they leave open are the slots.
+The method is that of Arasu and Garcia-Molina (2003).
 """
 
 from collections import Counter, defaultdict
@@ -77,7 +78,7 @@ def _equivalence_classes(outlines: DataFrame, settings: TemplateSettings) -> Dat
     vectors = (
         outlines.select("host", "page_hash", F.inline("counts"))
         .groupBy("host", "name", "is_tag")
-        .agg(F.count("*").alias("pages"), F.sum(F.col("times") * F.col("page_hash")).alias("vector"))
+        .agg(F.count("*").alias("pages"), F.expr("sum(times * page_hash)").alias("vector"))
         .where(F.col("pages") >= settings.min_pages)
     )
     hosts = outlines.where(F.size("kinds") > 0).groupBy("host").agg(F.count("*").alias("of_host"))
@@ -95,7 +96,7 @@ def _equivalence_classes(outlines: DataFrame, settings: TemplateSettings) -> Dat
 def nest_classes(
     names: Sequence[int], classes: Sequence[Collection[int]]
 ) -> Iterator[tuple[list[int], int]]:
-    """The classes that are valid on one page: their tokens in order, and the token before their slot.
+    """The valid classes of a page: their tokens in order, and the token before their slot.
 
     The strongest class is placed first. A later one must repeat its tokens in a single order, and
     each of its occurrences must start and end in the same slot. A class in no slot follows 0.
@@ -127,24 +128,24 @@ def _element_ends(kinds: Sequence[int]) -> dict[int, int]:
 
 
 def _validate_classes(batches: Batches) -> Iterator[dict]:
-    """Per batch, how many pages agree on a class's order and slot, and the slot text in its tags."""
+    """Per batch, the pages that agree on a class's order and slot, and its tags' slot text."""
     for batch in batches:
         agreeing, slot_chars = Counter(), defaultdict(int)
         for first in range(0, len(batch), 256):
             for page in batch[first : first + 256].to_pylist():
-                names = page["names"]
-                support = {name: each["pages"] for each in page["classes"] for name in each["names"]}
+                names, classes = page["names"], page["classes"]
+                support = {name: each["pages"] for each in classes for name in each["names"]}
                 weights = (w * (name not in support) for name, w in zip(names, page["weights"]))
                 passed = list(accumulate(weights))
                 ends = _element_ends(page["kinds"])
                 inside = {names[start]: passed[end] - passed[start] for start, end in ends.items()}
-                for order, after in nest_classes(names, [set(c["names"]) for c in page["classes"]]):
+                for order, after in nest_classes(names, [set(each["names"]) for each in classes]):
                     for position, name in enumerate(order):
                         key = (page["host"], name, min(order), position, after, support[name])
                         agreeing[key] += 1
                         slot_chars[key] += inside.get(name, 0)
-        columns = dict(zip(("host", "name", "class_id", "position", "after", "pages"), zip(*agreeing)))
-        yield {"agreeing": list(agreeing.values()), "slot_chars": list(slot_chars.values()), **columns}
+        keys = zip(("host", "name", "class_id", "position", "after", "pages"), zip(*agreeing))
+        yield dict(keys, agreeing=list(agreeing.values()), slot_chars=list(slot_chars.values()))
 
 
 _VALIDATED = (
@@ -153,7 +154,9 @@ _VALIDATED = (
 )
 
 
-def deduce_templates(pages: DataFrame, settings: TemplateSettings = TemplateSettings()) -> DataFrame:
+def deduce_templates(
+    pages: DataFrame, settings: TemplateSettings = TemplateSettings()
+) -> DataFrame:
     """One row per token of each host's template, from all of the host's pages.
 
     A token ``name`` has a ``position`` in its class, and the class lies in the slot ``after``
@@ -176,7 +179,7 @@ def deduce_templates(pages: DataFrame, settings: TemplateSettings = TemplateSett
 
 
 def _main_region(tokens: list[Token], weights: Mapping[int, int]) -> tuple[int, int]:
-    """Descend into the one container that holds most of the slot text, but no further than an article.
+    """Descend into the container with most of the slot text, but no further than an article.
 
     ``weights`` has the slot text of the elements, by the place of their start.
     """

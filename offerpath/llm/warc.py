@@ -3,7 +3,7 @@
 import posixpath
 import string
 import uuid
-from collections.abc import Iterable, Iterator, Sized
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
 from urllib.parse import quote
@@ -26,12 +26,14 @@ EXTENSION = ".warc.zst"
 PAGE_ID_FIELD = "X-Page-ID"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 _BATCH_BYTES = 4 * 2**20
 
 
-def _filled(items: Iterable[tuple[Sized, int]], limit: int) -> Iterator[list]:
+def _filled(items: Iterable[tuple[object, int]], limit: int) -> Iterator[list]:
     """Lists of consecutive items whose sizes just reach ``limit``."""
     group, total = [], 0
     for item, size in items:
@@ -87,7 +89,8 @@ def _build_archives(date: str, archive_bytes: int, batches: Batches) -> Iterator
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Each page's ``payload`` and, if it only revisits another page, that ``original``."""
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    rows = pages.select(F.col("page_id").cast("long"), "url", payload, F.unhex(F.sha2(payload, 256)))
+    payload_hash = F.unhex(F.sha2(payload, 256))
+    rows = pages.select(F.col("page_id").cast("long"), "url", payload, payload_hash)
     rows = rows.toDF("page_id", "url", "payload", "payload_hash")
     page = F.struct("page_id", "url")
     originals = store(

@@ -44,11 +44,13 @@ def test_groups_and_link_counts_equal_brute_force(spark):
     centres = dice.standard_normal((8, 16))
     crowded = np.concatenate([np.zeros(150, int), dice.integers(8, size=150)])
     vectors = (centres[crowded] + dice.normal(0, 0.25, (300, 16))).tolist()
-    vectors += [vectors[0]] * 30 + [[value * 1e200 for value in vectors[1]], [1, 2], [2, 4], [1, 2, 0]]
+    vectors += [vectors[0]] * 30 + [[value * 1e200 for value in vectors[1]]]
+    vectors += [[1, 2], [2, 4], [1, 2, 0]]
     vectors += [None, [], [0.0] * 16, [NAN, 1], [INFINITY, 1], [1, 2, None]] * 2
     rows = [*zip(dice.permutation(999).tolist(), vectors), (None, vectors[2]), (None, [-5.0])]
     rows += [rows[3], (None, None)]
-    found = group_similar_vectors(with_clashes(frame(spark, VECTORS, rows)), block_rows=8, miss_rate=1e-7)
+    table = with_clashes(frame(spark, VECTORS, rows))
+    found = group_similar_vectors(table, block_rows=8, miss_rate=1e-7)
     assert_rows(found, plain_groups(rows))
 
 

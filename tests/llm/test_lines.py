@@ -43,6 +43,10 @@ def edited(line: str, dice: random.Random) -> str:
     return line
 
 
+def edited_lines(bases: list[str], count: int, dice: random.Random) -> str:
+    return "\n".join(edited(dice.choice(bases), dice) for _ in range(count))
+
+
 def assert_like_plain(spark, rows: list[tuple], edits: int, least: int) -> None:
     docs = documents(spark, rows)
     ordered = docs.select("doc_id", "text").orderBy("doc_id", F.xxhash64("text")).collect()
@@ -56,7 +60,7 @@ def test_one_edit_anywhere_in_lines_of_any_length_is_found(spark):
     dice = random.Random(1)
     bases = [prose(size, size)[:size] for size in [*range(1, 45), 63, 64, 65, 257, 600, 4099]]
     bases += ["a" * 70, "ab" * 50]
-    rows = [(key, "\n".join(edited(dice.choice(bases), dice) for _ in range(6))) for key in range(120)]
+    rows = [(key, edited_lines(bases, 6, dice)) for key in range(120)]
     long_line = prose(0, 30_000)
     rows += [(200, long_line), (201, long_line[:99_999] + long_line[100_000:]), *ODD_DOCUMENTS]
     assert_like_plain(spark, rows, edits=1, least=4)
@@ -66,7 +70,7 @@ def test_one_edit_anywhere_in_lines_of_any_length_is_found(spark):
 def test_other_edit_bounds(spark, edits):
     dice = random.Random(edits)
     bases = [prose(size, size)[:size] for size in range(1, 20)]
-    rows = [(key, "\n".join(edited(dice.choice(bases), dice) for _ in range(3))) for key in range(40)]
+    rows = [(key, edited_lines(bases, 3, dice)) for key in range(40)]
     assert_like_plain(spark, rows, edits, least=1)
 
 

@@ -42,7 +42,8 @@ def plain_groups(rows: list[tuple]) -> list[tuple]:
 @pytest.mark.parametrize(("chunk_errors", "symbol_type"), [(1, np.uint16), (2, np.uint8)])
 def test_the_index_joins_exactly_the_pairs_within_its_distance(spark, chunk_errors, symbol_type):
     index = MultiIndex(20, np.dtype(symbol_type), 5, chunk_errors, block_rows=4)
-    signatures = np.random.default_rng(0).integers(0, 3 * chunk_errors, (120, 20)).astype(symbol_type)
+    dice = np.random.default_rng(0)
+    signatures = dice.integers(0, 3 * chunk_errors, (120, 20)).astype(symbol_type)
     rows = [(node, signature.tobytes()) for node, signature in enumerate(signatures)]
     table = frame(spark, "node bigint, signature binary", rows)
     members = index.members(table).withColumn("root", F.greatest("node", F.lit(60)))
@@ -72,12 +73,14 @@ def test_groups_equal_brute_force_around_the_threshold(spark):
             texts.append(" ".join(f"x{copy}" if at in changed else w for at, w in enumerate(base)))
     texts += ["One two", "one\tTWO ", "one two three", "É", "é", prose(9, 50_000), prose(9, 49_000)]
     rows = [*zip(dice.sample(range(500), len(texts)), texts), *ODD_DOCUMENTS]
-    found = group_near_duplicates(documents(spark, rows), index=index_for(Shingling(), block_rows=4))
+    tiny_blocks = index_for(Shingling(), block_rows=4)
+    found = group_near_duplicates(documents(spark, rows), index=tiny_blocks)
     assert_rows(found, plain_groups(rows))
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
-    rows = [*ODD_DOCUMENTS, (5, prose(1, 99)), (3, prose(1, 100)), (None, prose(1, 100)), (900, None)]
+    rows = [*ODD_DOCUMENTS, (5, prose(1, 99)), (3, prose(1, 100))]
+    rows += [(None, prose(1, 100)), (900, None)]
     kept = drop_near_duplicates(documents(spark, rows)).select("doc_id", "text", "node")
     assert_rows(kept, [(*row, "theirs") for row in {*ODD_DOCUMENTS, (3, prose(1, 100))}])
 

@@ -53,7 +53,8 @@ def free_room(placed: list, capacity: int) -> list[int]:
 def test_planning_over_counts_equals_best_fit_piece_by_piece():
     for seed in range(200):
         dice = random.Random(seed)
-        lengths = dice.choices(dice.sample(range(1, 41), dice.randint(1, 12)), k=dice.randint(0, 90))
+        possible = dice.sample(range(1, 41), dice.randint(1, 12))
+        lengths = dice.choices(possible, k=dice.randint(0, 90))
         layouts = packing.plan_layouts(Counter(lengths), 40)
         free = sorted(layout.free for layout in layouts for _ in range(layout.sequences))
         assert free == plain_best_fit(lengths, 40)
@@ -88,7 +89,8 @@ def test_a_piece_that_cannot_be_placed_is_refused(spark, length):
 
 
 def test_an_empty_table_gives_no_pieces(spark):
-    assert packing.pack_pieces(packing.cut_pieces(documents(spark, []), vocabulary())).collect() == []
+    pieces = packing.cut_pieces(documents(spark, []), vocabulary())
+    assert packing.pack_pieces(pieces).collect() == []
 
 
 def test_the_query_packs_the_given_documents(spark):

@@ -45,7 +45,8 @@ def test_multikey_quicksort_orders_rows_with_long_common_beginnings(rows):
 def test_repeats_that_lie_across_many_bucket_boundaries(spark, length):
     dice = random.Random(length)
     letters = ["a", "\x00", "é", "😀"]
-    texts = ("".join(dice.choices(letters, [12, 4, 1, 0.2], k=dice.randint(0, 60))) for _ in range(99))
+    weights = [12, 4, 1, 0.2]
+    texts = ("".join(dice.choices(letters, weights, k=dice.randint(0, 60))) for _ in range(99))
     assert_like_plain(spark, [*enumerate(texts), (99, "unique")], length, bucket_rows=500 // length)
 
 

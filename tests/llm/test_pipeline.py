@@ -25,7 +25,10 @@ REPEATING = {
 
 
 def write_tables(spark, folder, rows: list[tuple], labels: list[tuple]) -> str:
-    full = [(key, text, "en" if key else None, None, text and len(text) or None) for key, text in rows]
+    full = [
+        (key, text, "en" if key else None, None, len(text or "") or None)
+        for key, text in rows
+    ]
     with_clashes(frame(spark, DOCUMENTS, full)).write.parquet(str(folder / "documents.parquet"))
     frame(spark, LABELS, labels).write.parquet(str(folder / "labels.parquet"))
     return str(folder)

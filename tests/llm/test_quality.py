@@ -9,7 +9,7 @@ from offerpath.llm.boosting import fit_forest
 from tests.llm.corpus import LABELS, ODD_DOCUMENTS, documents, given, prose
 from tests.support import assert_rows, frame, tables_at
 
-BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+BASE = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -21,7 +21,8 @@ def plain_statistics(key: int | None, text: str | None) -> tuple:
     repeats = len({at + k for at, each in enumerate(windows) if times[each] > 1 for k in range(5)})
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     failed = len(words) < 10 or 100 * repeats > 20 * len(words)
-    return key, len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeats, failed
+    copied_lines = len(lines) - len(set(lines))
+    return key, len(words), len("".join(words)), symbols, copied_lines, repeats, failed
 
 
 def test_trees_learn_an_interaction():
@@ -61,7 +62,8 @@ def test_statistics_of_odd_texts_and_a_model_without_labels(spark):
 
 
 def test_an_empty_table_stays_empty(spark):
-    docs, labels = documents(spark, []), frame(spark, LABELS, [(1, 1, 0), (None, 0, 0), (2, None, 0)])
+    docs = documents(spark, [])
+    labels = frame(spark, LABELS, [(1, 1, 0), (None, 0, 0), (2, None, 0)])
     assert quality.judge_quality(docs, quality.fit_quality(docs, labels)).collect() == []
 
 

@@ -62,10 +62,10 @@ def test_odd_pages_copies_and_small_hosts_keep_their_text(spark):
         ('<script>x="</p>"</SCRIPT><!-- <p>no --><p title="a>b">yes<br>more<!-- open', "yes\nmore"),
         ("<title>t</title><style>p{}</style><ul><li>one<li>two</ul></i></div>", "one\ntwo"),
         ("<p>a <button>Buy <b>now</b></button><span class='ad'>ad</span>b<svg/> c", "a b c"),
-        ("<header>x</header><article><header><h1>T</h1></header><p>a<form>f</form></article>", "T\na"),
+        ("<header>x</header><article><header><h1>T</h1></header><p>a<form>f</form>", "T\na"),
         ("<div class=has-sidebar><p>a<div id=comments><article>b</article></div></div>", "a"),
         ("<div class='cookie-notice'>x</div><p hidden>y<p>a<aside>z</aside>", "a"),
-        ("<h1>Title</h1><div><p>A body that is much longer.</div><p>x", "Title\nA body that is much longer."),
+        ("<h1>Title</h1><div><p>A much longer body.</div><p>x", "Title\nA much longer body."),
         ("<table><tr><td>a<td>b<tr><td>c</table><p class=", "a\nb\nc"),
     ],
 )
@@ -90,5 +90,6 @@ def test_the_query_extracts_the_given_articles(spark):
         lines = (" ".join(html.unescape(block.replace("<b>", "")).split()) for block in blocks)
         return "\n".join(filter(None, lines))
 
-    texts = [(key, url, plain_text(page)) for key, url, page in given("pages", "page_id", "url", "html")]
+    pages = given("pages", "page_id", "url", "html")
+    texts = [(key, url, plain_text(page)) for key, url, page in pages]
     assert_rows(queries.article_texts(spark, tables_at("sf0.01")), [(*t, len(t[2])) for t in texts])

@@ -26,7 +26,8 @@ def labelled_texts(keys: range) -> list[tuple[int, str, int]]:
 @pytest.fixture(scope="module")
 def model(spark):
     rows = labelled_texts(range(200))
-    labels = [(key, None, label) for key, _, label in rows] + [(0, 1, 0), (None, 1, 1), (1, 1, None)]
+    labels = [(key, None, label) for key, _, label in rows]
+    labels += [(0, 1, 0), (None, 1, 1), (1, 1, None)]
     docs = documents(spark, [row[:2] for row in rows] + ODD_DOCUMENTS)
     return toxicity.fit_toxicity(docs, frame(spark, LABELS, [*labels, (900, 1, 0)]))
 
@@ -34,7 +35,8 @@ def model(spark):
 def test_one_insult_counts_anywhere_in_a_text_of_any_length(spark, model):
     long_text = prose(1, 150_000)
     toxic = [(1, f"{long_text} Snarkfish!"), (2, f"(GRUMBLEWORTS) {long_text}"), (3, "blighterkin")]
-    scored = toxicity.score_toxicity(documents(spark, [*toxic, (4, long_text), *ODD_DOCUMENTS]), model)
+    docs = documents(spark, [*toxic, (4, long_text), *ODD_DOCUMENTS])
+    scored = toxicity.score_toxicity(docs, model)
     rows = scored.select("doc_id", "score", "label").collect()
     assert sorted(row.doc_id for row in rows if row.score >= 0.7) == [1, 2, 3]
     assert len(rows) == 4 + len(ODD_DOCUMENTS)
@@ -63,14 +65,15 @@ def test_the_training_sample_keeps_to_its_bound(spark):
     labels = frame(spark, LABELS, [(key, 1, label) for key, _, label in rows])
     sample = toxicity.training_sample(docs, labels, toxicity.TrainingBound(20, 5000)).collect()
     for label in (0, 1):
-        assert 4000 < sum(len(row["text"].encode()) for row in sample if row["label"] == label) <= 5000
+        assert 4000 < sum(len(row.text.encode()) for row in sample if row.label == label) <= 5000
 
 
 def test_each_language_gets_the_threshold_that_separates_its_labels(spark):
     rows = [(1, "en", 0.2), (2, "en", 0.405), (3, "de", 0.855), (4, "de", 1.0), (5, "fr", 0.8)]
     rows += [(6, None, 0.1), (7, None, 0.9), (8, "en", 0.5), (None, "es", 0.69)]
     labels = frame(spark, LABELS, [(key, 1, int(key in (2, 4, 7))) for key in range(1, 8)])
-    flagged = toxicity.flag_toxic(frame(spark, "doc_id long, lang string, score double", rows), labels)
+    scored = frame(spark, "doc_id long, lang string, score double", rows)
+    flagged = toxicity.flag_toxic(scored, labels)
     thresholds = {"en": 0.4, "de": 0.86}
     expected = [(*row, thresholds.get(row[1], 0.7), row[0] in (2, 4, 5, 7, 8)) for row in rows]
     assert_rows(flagged, expected)
@@ -87,6 +90,6 @@ def test_the_query_is_accurate_on_held_out_documents(spark):
     truth = dict(given("labels", "doc_id", "toxic", scale="sf0.1"))
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
     assert all(row.predicted == (row.score >= 0.7) for row in rows)
-    pairs = [(row.predicted, truth[row.doc_id]) for row in rows if row.held_out and row.doc_id in truth]
+    pairs = [(row.predicted, truth.get(row.doc_id)) for row in rows if row.held_out]
     hits = pairs.count((1, 1))
     assert 2 * hits / (2 * hits + pairs.count((0, 1)) + pairs.count((1, 0))) > 0.9

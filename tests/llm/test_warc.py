@@ -75,7 +75,8 @@ def test_a_cut_file_fails_a_strict_read_only(spark, tmp_path):
 
 
 def test_written_archives_are_plain_zstandard_with_a_dictionary(spark, tmp_path):
-    pages = frame(spark, PAGES, [(key, f"http://a.example/{key}", prose(key, 99)) for key in range(150)])
+    rows = [(key, f"http://a.example/{key}", prose(key, 99)) for key in range(150)]
+    pages = frame(spark, PAGES, rows)
     warc.write_archives(pages.coalesce(1), str(tmp_path), archive_bytes=60_000)
     files = [path.read_bytes() for path in sorted(tmp_path.glob("*.warc.zst"))]
     magic, size = struct.unpack_from("<II", files[0])
@@ -102,7 +103,8 @@ def test_an_empty_table_gives_no_records(spark, tmp_path):
 def test_the_query_returns_every_given_and_odd_page(spark, tmp_path):
     rows = given("pages", "page_id", "url", "html")
     rows += [(1000 + key, "http://a.example/ü\r\nX: y", "é\r\n\r\nWARC/1.1") for key in range(99)]
-    rows += [(2000, None, None), (2001, "", ""), (None, "u", ""), *[(2002, "u", prose(0, 300_000))] * 2]
+    rows += [(2000, None, None), (2001, "", ""), (None, "u", "")]
+    rows += [(2002, "u", prose(0, 300_000))] * 2
     with_clashes(frame(spark, PAGES, rows)).write.parquet(str(tmp_path / "pages.parquet"))
     last = {page or "": key for key, _, page in sorted(rows, key=lambda row: row[0] or 0)}
 
