@@ -50,11 +50,10 @@ def training_sample(docs: DataFrame, labels: DataFrame, bound: TrainingBound) ->
 
 
 def _train(settings: CnnSettings, batches: Batches) -> Iterator[dict]:
-    texts, labels = pa.array([], pa.string()), np.empty(0, int)
     if parts := list(batches):
         sample = pa.concat_batches(parts)
-        texts, labels = sample["text"], sample["label"].to_numpy()
-    yield {"model": [train_cnn(texts, labels, settings).to_bytes()]}
+        model = train_cnn(sample["text"], sample["label"].to_numpy(), settings)
+        yield {"model": [model.to_bytes()]}
 
 
 def fit_toxicity(
@@ -69,8 +68,9 @@ def fit_toxicity(
     the model scores every text 0.5.
     """
     sample = training_sample(docs, labels, bound).repartition(1).sortWithinPartitions(*DOCUMENT)
-    (trained,) = map_batches(sample, partial(_train, settings), "model binary").collect()
-    return TextCnn.from_bytes(trained.model)
+    if trained := map_batches(sample, partial(_train, settings), "model binary").collect():
+        return TextCnn.from_bytes(trained[0].model)
+    return train_cnn(pa.array([], pa.string()), np.empty(0, int), settings)
 
 
 def score_toxicity(docs: DataFrame, model: TextCnn) -> DataFrame:
