@@ -12,7 +12,7 @@ Hashes only rule suffixes out, so the result is exact.
 """
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import partial
 
@@ -33,12 +33,19 @@ from offerpath.llm.frames import (
 )
 from offerpath.llm.suffix_sort import Windows, compare_windows
 from offerpath.llm.tasks import Batches, map_batches
+from offerpath.session import session_settings
 from offerpath.workspace import release
 
 _KEY = "doc_id long, text_hash long"
 _ANCHORS = f"{_KEY}, anchor int, start int, end int, core_hash long"
-_RECORDS = f"{_KEY}, anchor int, suffix binary, flank binary"
-_SPANS_AND_RECORDS = f"{_RECORDS}, reaches array<int>, start int, end int"
+
+# Each row is either a record, with a ``suffix``, or a repeated span, with a ``start``.
+_FINDINGS = (
+    f"{_KEY}, anchor int, suffix binary, flank binary, reaches array<int>, start int, end int"
+)
+
+# Suffixes are long keys, and Spark collects its sample of them to choose the splitters.
+_THIN_SAMPLE = {"spark.sql.execution.rangeExchange.sampleSizePerPartition": 12}
 
 
 def _columns(rows: pa.RecordBatch | pa.Table, chosen: np.ndarray, *more: str) -> dict:
@@ -58,17 +65,25 @@ def _find_anchors(windows: Windows, batches: Batches) -> Iterator[dict]:
 
 
 def _cut_records(batches: Batches) -> Iterator[dict]:
-    """The record of each wanted anchor. Two copies of a repeated row show all that more would."""
+    """The record of each wanted anchor. Two copies of a repeated row show all that more would.
+
+    Text that repeats itself has many equal records. Their spans are known at once, and only one of
+    them needs sorting.
+    """
     for batch in batches:
         copies = Counter()
         for part in text_portions(batch["data"]):
-            records = []
+            places = defaultdict(list)
             for row in batch[part].to_pylist():
                 key, data = (row["doc_id"], row["text_hash"]), row["data"]
                 copies[key] += 1
                 for anchor, start, end in row["wanted"] if copies[key] <= 2 else ():
-                    records.append((*key, anchor, data[anchor:end], data[start:anchor][::-1]))
+                    sides = (data[anchor:end], data[start:anchor][::-1])
+                    places[sides].append((*key, anchor, start, end))
+            records = ((*found[0][:3], *sides) for sides, found in places.items())
             yield dict(zip((*DOCUMENT, "anchor", "suffix", "flank"), zip(*records)))
+            spans = (place for found in places.values() if len(found) > 1 for place in found)
+            yield dict(zip((*DOCUMENT, "anchor", "start", "end"), zip(*spans)))
 
 
 def _sort_bucket(windows: Windows, forwards: bool, batches: Batches) -> Iterator[dict]:
@@ -93,7 +108,8 @@ def _sort_bucket(windows: Windows, forwards: bool, batches: Batches) -> Iterator
 
 def _sort(records: DataFrame, buckets: int, windows: Windows, *, forwards: bool) -> DataFrame:
     ranges = records.repartitionByRange(max(buckets, 1), "suffix", *DOCUMENT, "anchor")
-    return store(map_batches(ranges, partial(_sort_bucket, windows, forwards), _SPANS_AND_RECORDS))
+    with session_settings(records.sparkSession, _THIN_SAMPLE):
+        return store(map_batches(ranges, partial(_sort_bucket, windows, forwards), _FINDINGS))
 
 
 def _swap_sides(records: DataFrame, windows: Windows) -> DataFrame:
@@ -150,17 +166,17 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400, bucket_rows: int = 40_
         .groupBy(*DOCUMENT)
         .agg(F.collect_set(F.array("anchor", "start", "end")).alias("wanted"))
     )
-    suffixes = shared.agg(F.sum("count")).first()[0] or 0
     release(anchors, shared)
 
-    records = store(map_batches(match(texts, wanted, DOCUMENT, "inner"), _cut_records, _RECORDS))
-    buckets = max(shuffle_partitions(docs), math.ceil(suffixes / bucket_rows))
+    cut = store(map_batches(match(texts, wanted, DOCUMENT, "inner"), _cut_records, _FINDINGS))
+    release(wanted)
+    records = cut.where(F.col("start").isNull()).drop("reaches", "start", "end")
+    buckets = max(shuffle_partitions(docs), math.ceil(records.count() / bucket_rows))
     first = _sort(records, buckets, windows, forwards=True)
-    release(wanted, records)
     unsettled = first.where(F.col("reaches").isNotNull())
     buckets = math.ceil(unsettled.count() / bucket_rows)
     second = _sort(_swap_sides(unsettled, windows), buckets, windows, forwards=False)
-    within = first.union(second).where(F.col("start").isNotNull()).select(*DOCUMENT, "start", "end")
+    within = cut.union(first).union(second).select(*DOCUMENT, "start", "end").dropna(subset="start")
     return _merged(within.union(_equal_across_boundaries(second, windows)))
 
 
