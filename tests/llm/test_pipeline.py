@@ -13,7 +13,8 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 
 CLEAN = {key: prose(key, 90) for key in range(100)}
 TOXIC = {key: f"{prose(key, 40)} snarkfish {prose(-key, 40)}" for key in range(100, 130)}
-PASSAGE = "".join(random.Random(0).choices("abcdefg ", k=500))
+# One long word, so that the documents that hold it share no shingle.
+PASSAGE = "".join(random.Random(0).choices("abcdefgh", k=500))
 REPEATING = {
     200: f"{CLEAN[1]}!\nA line of its own",
     201: CLEAN[2],
