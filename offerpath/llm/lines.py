@@ -177,13 +177,14 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, min_near_chars: int = 10
         .select(*FINGERPRINT, "first.*", "copies", "halves")
     )
     near = _near_repeats(firsts, texts, max_edits).withColumn("is_near", F.lit(True))
-    repeats = (
+    # Stored, so that it gets a shuffle of its own and Spark can split the join on a common line.
+    repeats = store(
         lookup(firsts, near, FINGERPRINT)
         .where("copies > 1 OR is_near")
         .select(*FINGERPRINT, F.struct(*_PLACE).alias("first"), "is_near")
     )
     later = F.col("is_near") | (F.struct(*_PLACE) != F.col("first"))
-    return lookup(index, repeats, FINGERPRINT, "inner").where(later).select(*_PLACE)
+    return match(index, repeats, FINGERPRINT, "inner").where(later).select(*_PLACE)
 
 
 def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_near_chars: int = 10) -> DataFrame:
