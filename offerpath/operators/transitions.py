@@ -73,6 +73,18 @@ def moves(
     )
 
 
+def numbered_moves(lines: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame:
+    """One row per move, with its place among its transaction's moves as ``move_no``, from 1."""
+    return (
+        _in_transaction_order(lines, order)
+        .with_previous("antecedent", "itemid")
+        .where(F.col("antecedent") != F.col("itemid"))
+        .with_position("move_no")
+        .rows()
+        .select("transactid", "move_no", "antecedent", F.col("itemid").alias("consequent"))
+    )
+
+
 def count_moves(
     lines: DataFrame,
     *,

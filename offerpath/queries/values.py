@@ -1,13 +1,13 @@
-"""The value function of the stored counts, looked at from different sides."""
+"""The value function of the stored counts and the log, looked at from different sides."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerpath.operators import chains, planning, values
+from offerpath.operators import chains, planning, returns, values
 from offerpath.plans.reports import report_figures, set_aside
 from offerpath.plans.training import JOB_SETTINGS
 from offerpath.queries import sql_parts as sql
-from offerpath.queries.inputs import stored_probabilities
+from offerpath.queries.inputs import logged_purchases, stored_probabilities
 from offerpath.sources.catalog import load_table
 from offerpath.workspace import new_job_folder
 
@@ -150,3 +150,25 @@ WITH {sql.stored(f"frequency > 0 AND antecedent <> {sql.END}")}, {sql.shares("st
 o0 AS (SELECT DISTINCT antecedent AS state, 0e0 AS end_chance, 0e0 AS expected_items FROM shares),
 {_OUTLOOK_LEVELS}
 SELECT * FROM o10"""
+
+
+def observed_action_returns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The discounted reward that really followed each move of the log, with its standard error."""
+    rewards = load_table(spark, sf_dir, "item_rewards")
+    return returns.observed_values(logged_purchases(spark, sf_dir), rewards)
+
+
+_TEN_MOVES_AHEAD = " + ".join(f"pow(0.5, {k}) * lead(earns, {k}, 0) OVER later" for k in range(10))
+
+OBSERVED_ACTION_RETURNS_SQL = f"""
+WITH {sql.PURCHASES}, {sql.REWARDS},
+moves AS (
+    SELECT transactid, seq, itemid AS conclusion, coalesce(reward, 1) AS earns,
+        lag(itemid) OVER (PARTITION BY transactid ORDER BY seq, itemid) AS premise
+    FROM purchases LEFT JOIN rewards ON state = itemid QUALIFY premise <> conclusion),
+followed AS (
+    SELECT premise, conclusion, {_TEN_MOVES_AHEAD} AS earned
+    FROM moves WINDOW later AS (PARTITION BY transactid ORDER BY seq, conclusion))
+SELECT premise, conclusion, count(*) AS n_moves, avg(earned) AS value,
+    stddev_samp(earned) / sqrt(count(*)) AS std_error
+FROM followed GROUP BY ALL"""
