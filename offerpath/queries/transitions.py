@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerpath.operators import transactions, transitions
+from offerpath.operators import baskets, transactions, transitions
 from offerpath.queries import sql_parts as sql
 from offerpath.queries.inputs import logged_purchases, stored_probabilities
 from offerpath.sources.catalog import load_table
@@ -135,3 +135,22 @@ def sample_whole_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A repeatable tenth of the transactions, each one whole, as a small log for trial fits."""
     log = load_table(spark, sf_dir, "translog").select("transactid", "itemid", "transtype", "seq")
     return transactions.sample_transactions(log, share=0.1)
+
+
+def bought_together_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Items that five or more baskets hold together: offers that next-item counts miss."""
+    return baskets.association_rules(logged_purchases(spark, sf_dir), min_baskets=5)
+
+
+BOUGHT_TOGETHER_RULES_SQL = f"""
+WITH {sql.PURCHASES},
+contents AS (
+    SELECT *, count(*) OVER (PARTITION BY itemid) AS n
+    FROM (SELECT DISTINCT transactid, itemid FROM purchases))
+SELECT a.itemid AS antecedent, b.itemid AS consequent, count(*) AS n_together,
+    count(*) / a.n AS confidence,
+    count(*) * (SELECT count(*) FROM (SELECT DISTINCT transactid FROM contents)) / (a.n * b.n)
+        AS lift
+FROM contents a JOIN contents b
+    ON a.transactid IS NOT DISTINCT FROM b.transactid AND a.itemid <> b.itemid
+GROUP BY a.itemid, b.itemid, a.n, b.n HAVING count(*) >= 5"""
