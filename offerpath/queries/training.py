@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from offerpath.operators.policy import top_actions
 from offerpath.plans import training
+from offerpath.plans.handover import ModelHandover
 from offerpath.plans.resumable import ResumableFit
 from offerpath.plans.stages import fitted_values, training_pipeline
 from offerpath.queries import sql_parts as sql
@@ -25,8 +26,9 @@ def train_from_log_folder(spark: SparkSession, sf_dir: str) -> DataFrame:
     return import_model(spark, f"{folder}/model")
 
 
-TRAIN_FROM_LOG_FOLDER_SQL = f"""
-WITH {sql.log_files()},
+def _folder_model_sql(folder: str) -> str:
+    return f"""
+WITH {sql.log_files(folder)},
 translog AS (
     SELECT *, fields[1] AS transactid, fields[2] AS itemid, fields[3] AS transtype
     FROM file_lines WHERE record_no > 0),
@@ -35,6 +37,28 @@ translog AS (
 SELECT * FROM model"""
 
 
+TRAIN_FROM_LOG_FOLDER_SQL = _folder_model_sql("import")
+
+
+def train_chain_replace_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fit one chain of stages on two log folders in turn: what the model's path held after each."""
+    folder = new_job_folder(spark, "model-handover")
+    logs = restored_logs(spark, sf_dir, folder)
+    job = ModelHandover(spark, training_pipeline(orderCols=["seq"], depth=4), f"{folder}/model")
+
+    def run(run_no: int, import_folder: str) -> DataFrame:
+        job.train(f"{logs}/{import_folder}")
+        return job.snapshot().select(F.lit(run_no).alias("run_no"), "*")
+
+    return run(1, "import").union(run(2, "import/run=2"))
+
+
+TRAIN_CHAIN_REPLACE_EXPORT_SQL = f"""
+SELECT 1 AS run_no, * FROM ({_folder_model_sql("import")})
+UNION ALL
+SELECT 2, * FROM ({_folder_model_sql("import/run=2")})"""
+
+
 def train_best_offers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The three best next offers for every item of the log, as published to a table."""
     log = load_table(spark, sf_dir, "translog")

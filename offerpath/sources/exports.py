@@ -2,12 +2,14 @@
 
 An export is a versioned folder, so a rerun replaces it in one step and a reader never sees half.
 For other tools, the current files are in the highest-numbered folder that holds ``_SUCCESS``.
+Tools that need the files directly at one fixed path get them from a `CsvFolder`.
 """
 
 import csv
 import io
 import posixpath
 import uuid
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +23,7 @@ from offerpath.storage import Storage, literal_path
 
 EXPORT_DIALECT = Dialect(escape='"', multi_line=True)
 
+_MARKER = "_SUCCESS"
 _LINE_END = "\r\n"
 _NEEDS_QUOTES = r'[",\r\n]|^[\x00- ]*$'
 _TIME_FORMATS = {
@@ -43,7 +46,7 @@ def _field(value: Column, kind: DataType) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def _write_files(table: DataFrame, folder: str) -> None:
+def _write_files(table: DataFrame, folder: str, stem: str = "part") -> None:
     """Spark's CSV writer would change line breaks inside fields, so the records go out as text."""
     line = io.StringIO()
     csv.writer(line, lineterminator=_LINE_END).writerow(table.columns)
@@ -62,26 +65,61 @@ def _write_files(table: DataFrame, folder: str) -> None:
         written = storage.matching(f"{literal_path(staging.path)}/files/part-*")
         # The first task leaves a file even if it has no rows.
         written = written if storage.size(written[0]) else written[1:]
-        storage.move_all({path: f"{folder}/part-{n:06d}.csv" for n, path in enumerate(written)})
+        storage.move_all({path: f"{folder}/{stem}-{n:06d}.csv" for n, path in enumerate(written)})
     finally:
         staging.remove()
     if not written:
-        storage.write_note(f"{folder}/part-000000.csv", header)
-    storage.write_note(f"{folder}/_SUCCESS", "")
+        storage.write_note(f"{folder}/{stem}-000000.csv", header)
+    storage.write_note(f"{folder}/{_MARKER}", "")
 
 
-def export_csv(table: DataFrame, path: str) -> str:
-    """Write the table in parallel, replacing an earlier export. Returns the folder of CSV files."""
+def _require_flat(table: DataFrame) -> None:
     nested = [field.name for field in table.schema if not isinstance(field.dataType, AtomicType)]
     if nested:
         raise InputError(f"CSV cannot hold nested columns: {', '.join(nested)}")
     if len(table.columns) == 1 and not table.where(table[0].isNull()).isEmpty():
         raise InputError("CSV cannot hold a null in a table's only column: it is a blank line")
+
+
+def export_csv(table: DataFrame, path: str) -> str:
+    """Write the table in parallel, replacing an earlier export. Returns the folder of CSV files."""
+    _require_flat(table)
     versions = VersionedFolder(table.sparkSession, path)
     versions.commit(partial(_write_files, table), table.schema, whole=True)
     return versions.newest().folder
 
 
+class CsvFolder:
+    """A plain folder that holds one table's CSV files and nothing of the table before.
+
+    It removes only the files that it wrote itself, so it refuses a folder that holds any others,
+    also those of an earlier application. The old files go once the new ones are all written, and
+    ``_SUCCESS`` is absent while they change places.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = str(path).rstrip("/")
+        self._storage = Storage(spark)
+        self._own: set[str] = set()
+        self._withdraw: Callable[[], None] = lambda: None
+
+    def replace(self, table: DataFrame) -> None:
+        """Write the table in parallel. If that fails, the folder stays as it was."""
+        _require_flat(table)
+        if foreign := set(self._storage.names(self.path)) - self._own:
+            raise InputError(f"{self.path} holds {min(foreign)}, which this job did not write")
+        staging = self._storage.temporary_folder(f"{self.path}/_staging")
+        try:
+            # With names of their own, two exports cannot be taken for one by a slow reader.
+            _write_files(table, staging.path, f"part-{uuid.uuid4().hex}")
+            self._withdraw()
+            written = set(self._storage.names(staging.path))
+            self._withdraw = self._storage.hand_out(staging, self.path, _MARKER)
+            self._own = written
+        finally:
+            staging.remove()
+
+
 def current_export(spark: SparkSession, path: str) -> str | None:
     """The folder with the CSV files of the newest export at ``path``; None if there is none.
 

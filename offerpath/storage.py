@@ -96,6 +96,27 @@ class Storage:
         with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
             list(pool.map(self.move, targets.keys(), targets.values()))
 
+    def hand_out(self, staging: "TemporaryFolder", folder: str, marker: str) -> Callable[[], None]:
+        """Move staged files into ``folder``, the one named ``marker`` last.
+
+        Returns the function that removes just these files again, the marker first.
+        """
+        names = [name for name in self.names(staging.path) if name != marker]
+        self.move_all({f"{staging.path}/{name}": f"{folder}/{name}" for name in names})
+        self.move(f"{staging.path}/{marker}", f"{folder}/{marker}")
+
+        def remove(name: str) -> None:
+            system, resolved = self._resolve(f"{folder}/{name}")
+            if not system.delete(resolved, False) and system.exists(resolved):
+                raise OSError(f"Could not remove {folder}/{name}")
+
+        def withdraw() -> None:
+            remove(marker)
+            with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
+                list(pool.map(remove, names))
+
+        return withdraw
+
     def _copy(self, source: str, target: str) -> None:
         draft = _draft_of(target)
         file_util = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
