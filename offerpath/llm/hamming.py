@@ -26,6 +26,7 @@ from offerpath.llm.tiles import (
     tiles_in,
 )
 from offerpath.operators.joins import lookup
+from offerpath.workspace import release
 
 
 @dataclass(frozen=True)
@@ -66,21 +67,24 @@ class MultiIndex:
         )
 
     def members(self, signatures: DataFrame) -> DataFrame:
-        """Each ``node`` of each ``bucket`` that has several, with the bucket's ``size``.
+        """Each ``node`` of each ``bucket``, such that nodes which share a key share a bucket.
 
-        Near copies share most of their keys, so only one of all buckets with the same members is
-        kept.
+        Near copies share most of their keys and would meet again under each. So the keys with the
+        same *leader*, their node of the smallest hash, make one bucket. The chance that two keys
+        are merged is the Jaccard similarity of their nodes, and a bucket never unites more keys
+        than one signature has.
         """
         entries = self._entries(signatures.repartition(shuffle_partitions(signatures), "node"))
-        buckets = store(
+        leaders = store(
             entries.groupBy("bucket")
-            .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("nodes_hash"))
+            .agg(F.count("*").alias("size"), F.min(F.xxhash64("node")).alias("leader"))
             .where(F.col("size") > 1)
-            .groupBy("size", "nodes_hash")
-            .agg(F.min("bucket").alias("bucket"))
-            .drop("nodes_hash")
+            .drop("size")
         )
-        return match(entries, buckets, ["bucket"], "inner")
+        led = match(entries, leaders, ["bucket"], "inner")
+        members = store(led.select("node", F.col("leader").alias("bucket")).distinct())
+        release(leaders)
+        return members
 
     def _signatures_in(self, batch: pa.RecordBatch) -> np.ndarray:
         joined = b"".join(batch["signature"].to_numpy(zero_copy_only=False))
@@ -111,7 +115,9 @@ class MultiIndex:
         Only blocks are searched, not whole buckets, so the cost is linear in any bucket's size.
         """
         block = random_block(block_count("size", self.block_rows))
-        blocked = lookup(members, signatures, ["node"]).withColumn("block", block)
+        sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
+        sized = lookup(members, sizes, ["bucket"])
+        blocked = lookup(sized, signatures, ["node"]).withColumn("block", block)
         schema = "node long, partner long, distance int"
         found = map_tiles(blocked, F.array("block"), self._nearest_in_blocks, schema)
         nearest = found.groupBy("node", F.col("partner") < F.col("node")).agg(

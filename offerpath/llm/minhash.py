@@ -116,7 +116,7 @@ def _grouped(docs: DataFrame, shingling: Shingling, index: MultiIndex | None) ->
     texts = keyed_texts(docs)
     nodes = _nodes(texts, shingling)
     signed = nodes.where(F.col("signature").isNotNull())
-    members = store(index.members(signed.select("node", "signature")))
+    members = index.members(signed.select("node", "signature"))
     meeting = lookup(signed, members.select("node").distinct(), ["node"], "left_semi")
     candidates = store(match(texts, meeting, DOCUMENT, "inner").dropDuplicates(["node"]))
     signatures = candidates.select("node", "signature")

@@ -57,6 +57,17 @@ def test_the_index_joins_exactly_the_pairs_within_its_distance(spark, chunk_erro
     assert_rows(index.neighbourhoods(members, table), groups.items())
 
 
+def test_near_copies_do_not_meet_under_every_key_that_they_share(spark):
+    dice = np.random.default_rng(0)
+    signatures = np.tile(dice.integers(2**16, size=160, dtype=np.uint16), (300, 1))
+    changed = dice.random(signatures.shape) < 0.1
+    signatures[changed] = dice.integers(2**16, size=changed.sum())
+    rows = [(node, signature.tobytes()) for node, signature in enumerate(signatures)]
+    members = index_for(Shingling()).members(frame(spark, "node bigint, signature binary", rows))
+    assert members.select("node").distinct().count() == 300
+    assert members.count() < 10 * 300
+
+
 def test_the_default_index_is_the_documented_one():
     index = index_for(Shingling())
     assert (index.chunks, index.chunk_errors, index.max_distance) == (32, 1, 63)
