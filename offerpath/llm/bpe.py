@@ -5,7 +5,6 @@ import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 from typing import Self
@@ -19,7 +18,7 @@ from tokenizers import Tokenizer, decoders, models, pre_tokenizers
 
 from offerpath.checks import InputError
 from offerpath.llm.arrays import bounds_of, byte_strings, portions, text_bytes, text_portions
-from offerpath.llm.tasks import Batches, map_batches, vectorised
+from offerpath.llm.tasks import Batches, map_batches, step_cache, vectorised
 
 # The bytes that a byte-level vocabulary spells as themselves; the others take U+0100 onwards.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -193,7 +192,7 @@ class Codec:
         return pc.if_else(spoiled, None, byte_strings(data, token_bounds[bounds]).cast(pa.binary()))
 
 
-@lru_cache(maxsize=1)
+@step_cache
 def codec_for(vocabulary: Vocabulary) -> Codec:
     """The worker's codec, which outlives a task. It runs on one thread, as a task has one core."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

@@ -1,10 +1,12 @@
 """Run this package's NumPy and Arrow code inside Spark tasks."""
 
+import ctypes
 import io
+import sys
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator
-from functools import cache
+from functools import cache, lru_cache
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 
@@ -20,6 +22,30 @@ from offerpath.workspace import shared_folder
 
 Batches = Iterator[pa.RecordBatch]
 
+_step_caches = []
+
+
+def step_cache(load: Callable) -> Callable:
+    """Keep what ``load`` last returned for a worker's later tasks, until it runs another step."""
+    cached = lru_cache(maxsize=1)(load)
+    _step_caches.append(cached)
+    return cached
+
+
+def _return_free_memory() -> None:
+    """Arrow's allocator and the C library's would otherwise stay at the size of their peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+@lru_cache(maxsize=1)
+def _enter(step: uuid.UUID) -> None:
+    """Free what earlier steps left in this worker, which lives as long as its executor."""
+    for cached in _step_caches:
+        cached.cache_clear()
+    _return_free_memory()
+
 
 def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
     for entry in folder.iterdir():
@@ -55,13 +81,16 @@ def map_batches(
     declared = StructType.fromDDL(schema)
     large = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     fields = to_arrow_schema(declared, prefers_large_types=large)
+    step = uuid.uuid4()
 
     def typed(batches: Batches) -> Batches:
+        _enter(step)
         for columns in function(batches):
             if count := len(next(iter(columns.values()), ())):
                 nulls = {f.name: pa.nulls(count, f.type) for f in fields if f.name not in columns}
                 yield pa.RecordBatch.from_pydict(columns | nulls, fields)
                 pa.default_memory_pool().release_unused()
+        _return_free_memory()
 
     return rows.mapInArrow(typed, declared)
 
@@ -69,8 +98,12 @@ def map_batches(
 def vectorised(function: Callable[..., pa.Array], result: str) -> Callable[..., Column]:
     """A column function that calls ``function`` with one Arrow array per argument."""
     _ship_package(SparkSession.active().sparkContext)
+    step = uuid.uuid4()
 
     def call(*arrays: pa.Array) -> pa.Array:
-        return function(*arrays)
+        _enter(step)
+        found = function(*arrays)
+        _return_free_memory()
+        return found
 
     return F.arrow_udf(call, result)

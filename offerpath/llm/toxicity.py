@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from offerpath.llm.frames import DOCUMENT, attach, keyed_texts, store
 from offerpath.llm.labels import drawn, known_labels
-from offerpath.llm.tasks import Batches, map_batches, vectorised
+from offerpath.llm.tasks import Batches, map_batches, step_cache, vectorised
 from offerpath.llm.text_cnn import CnnSettings, TextCnn, train_cnn
 
 DEFAULT_THRESHOLD = 0.7
@@ -20,7 +20,7 @@ DEFAULT_THRESHOLD = 0.7
 _STEPS = 100
 
 
-@lru_cache(maxsize=1)
+@step_cache
 def _unpacked(model: bytes) -> TextCnn:
     return TextCnn.from_bytes(model)
 
