@@ -28,6 +28,12 @@ from offerpath.llm.tiles import (
 from offerpath.operators.joins import lookup
 from offerpath.workspace import release
 
+# A member of a crowded bucket travels once per block, so larger blocks mean a smaller shuffle.
+BLOCK_ROWS = 512
+
+# So many signatures are compared with a block at once, which bounds the temporary arrays.
+_ROWS_PER_STEP = 64
+
 
 @dataclass(frozen=True)
 class MultiIndex:
@@ -37,7 +43,7 @@ class MultiIndex:
     symbol_type: np.dtype
     chunk_symbols: int = 5
     chunk_errors: int = 1
-    block_rows: int = 256
+    block_rows: int = BLOCK_ROWS
 
     def __post_init__(self) -> None:
         if not 0 <= self.chunk_errors < self.chunk_symbols or self.symbols % self.chunk_symbols:
@@ -92,8 +98,13 @@ class MultiIndex:
 
     @staticmethod
     def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        differ = left.T.copy()[:, :, None] != right.T.copy()[:, None, :]
-        return differ.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(differ)))
+        others = right.T.copy()[:, None, :]
+        distances = np.empty((len(left), len(right)), np.min_scalar_type(len(others)))
+        for first in range(0, len(left), _ROWS_PER_STEP):
+            rows = slice(first, first + _ROWS_PER_STEP)
+            differ = left[rows].T.copy()[:, :, None] != others
+            distances[rows] = differ.view(np.uint8).sum(axis=0, dtype=distances.dtype)
+        return distances
 
     def _nearest_in_blocks(self, batch: pa.RecordBatch) -> Iterator[dict]:
         signatures, nodes = self._signatures_in(batch), batch["node"].to_numpy()

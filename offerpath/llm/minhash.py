@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from offerpath.llm.components import connected_components, spanning_stars, with_roots
 from offerpath.llm.frames import DOCUMENT, keyed_texts, match, store, with_findings
-from offerpath.llm.hamming import MultiIndex
+from offerpath.llm.hamming import BLOCK_ROWS, MultiIndex
 from offerpath.llm.shingles import SKETCH, Shingling
 from offerpath.llm.tasks import vectorised
 from offerpath.llm.tiles import map_tiles_across_roots
@@ -31,7 +31,7 @@ _TEXT_WEIGHT = 4
 _SHINGLES_PER_WEIGHT = 1024
 
 
-def index_for(shingling: Shingling, block_rows: int = 256) -> MultiIndex:
+def index_for(shingling: Shingling, block_rows: int = BLOCK_ROWS) -> MultiIndex:
     """The most selective index whose distance safely covers the pairs at the threshold.
 
     For the defaults that is 32 chunks of 5 symbols with one error each, and a distance of 63. A
