@@ -7,7 +7,7 @@ from offerpath.checks import InputError
 from offerpath.functions.numbers import is_finite
 from offerpath.operators.joins import lookup
 from offerpath.operators.ranking import best_by
-from offerpath.operators.rewards import Rewards, with_rewards
+from offerpath.operators.rewards import Rewards, check_rewards, with_rewards
 from offerpath.operators.values import (
     DEFAULT_SETTINGS,
     FitSettings,
@@ -54,6 +54,7 @@ def score_candidates(
     The move need not have been observed. It is worth 0 at or beyond the depth limit, and its value
     is null if it has an `unscorable_reason`.
     """
+    rewards = check_rewards(candidates.sparkSession, rewards)
     horizons = _horizons_by_moves_made(settings)
     best = best_values(store_edges(probabilities, rewards, settings.default_reward), horizons)
     states = candidates.select("state").distinct()

@@ -1,6 +1,7 @@
 """Rewards: what selling an item earns. A reward table has the columns ``state`` and ``reward``."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,14 @@ from offerpath.operators.ordering import OrderedGroups
 
 DEFAULT_REWARD = 1.0
 
-Rewards = DataFrame | Mapping[str, float] | None
+
+class CheckedRewards(NamedTuple):
+    """A ``table`` of `usable_rewards`, which further lookups need not check again."""
+
+    table: DataFrame
+
+
+Rewards = DataFrame | Mapping[str, float] | CheckedRewards | None
 
 
 def usable_rewards(spark: SparkSession, rewards: DataFrame | Mapping[str, float]) -> DataFrame:
@@ -28,6 +36,13 @@ def usable_rewards(spark: SparkSession, rewards: DataFrame | Mapping[str, float]
     return rewards.where(is_finite(reward)).select("state", reward.alias("reward"))
 
 
+def check_rewards(spark: SparkSession, rewards: Rewards) -> CheckedRewards | None:
+    """Check rewards once for several lookups, as each check of a table is a job of its own."""
+    if rewards is None or isinstance(rewards, CheckedRewards):
+        return rewards
+    return CheckedRewards(usable_rewards(spark, rewards))
+
+
 def unusable_rewards(rewards: DataFrame) -> DataFrame:
     """The rows whose reward is null or not finite, and that therefore take the default."""
     return rewards.where(finite_or_null(F.col("reward")).isNull())
@@ -47,7 +62,7 @@ def with_rewards(
     """
     if rewards is None:
         return _fill_default(rows, F.lit(None).cast("double"), default)
-    matched = lookup(rows, usable_rewards(rows.sparkSession, rewards), [(item, "state")])
+    matched = lookup(rows, check_rewards(rows.sparkSession, rewards).table, [(item, "state")])
     return _fill_default(matched, F.col("reward"), default)
 
 
