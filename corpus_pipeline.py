@@ -56,8 +56,8 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def dedup_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the passages that occur twice, and the documents that hold nothing else."""
-    edited = passages.drop_repeated_passages(_set_aside(docs, "doc_id", "text"))
+    """Remove repeated passages of 400 bytes or over 50 words, and documents with nothing else."""
+    edited = passages.drop_repeated_passages(_set_aside(docs, "doc_id", "text"), min_words=51)
     return _without_emptied(edited, F.size("removed") > 0, docs)
 
 

@@ -9,15 +9,20 @@
    touch one in that order too are compared whole.
 
 Hashes only rule suffixes out, so the result is exact.
+
+Passages of a number of words take the same steps, over one symbol per pair of neighbouring words.
+That symbol is a 64-bit hash of the two words and of what stands between them.
 """
 
 import math
+import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,24 +52,44 @@ _FINDINGS = (
 # Suffixes are long keys, and Spark collects its sample of them to choose the splitters.
 _THIN_SAMPLE = {"spark.sql.execution.rangeExchange.sampleSizePerPartition": 12}
 
+# What white space separates, less the punctuation around it unless there is nothing else.
+_WORD = re.compile(r"(\w(?:\S*\w)?|(?<!\S)[^\w\s]++(?!\S))")
+_PAIR_BYTES = 8
+
+Spelling = Callable[[bytes], bytes]
+
+
+def _gaps_and_words(data: bytes) -> list[str]:
+    """The whole text in pieces, of which every second is a word."""
+    return _WORD.split(data.decode("utf-8", "surrogateescape"))
+
+
+def _word_pairs(data: bytes) -> bytes:
+    """The text spelt with one symbol per pair of neighbouring words."""
+    pieces = _gaps_and_words(data)
+    pairs = map("".join, zip(pieces[1::2], pieces[2::2], pieces[3::2]))
+    return b"".join([xxhash.xxh3_64_digest(p.encode("utf-8", "surrogateescape")) for p in pairs])
+
 
 def _columns(rows: pa.RecordBatch | pa.Table, chosen: np.ndarray, *more: str) -> dict:
     taken = pa.table(rows).select([*DOCUMENT, *more]).take(chosen)
     return {name: taken[name].combine_chunks() for name in taken.column_names}
 
 
-def _find_anchors(windows: Windows, batches: Batches) -> Iterator[dict]:
+def _find_anchors(windows: Windows, spell: Spelling, batches: Batches) -> Iterator[dict]:
     for batch in batches:
         for part in text_portions(batch["data"]):
-            texts = batch["data"][part].to_numpy(zero_copy_only=False)
+            texts = map(spell, batch["data"][part].to_numpy(zero_copy_only=False))
             found = [(no, each) for no, text in enumerate(texts) for each in windows.anchors(text)]
+            if not found:
+                continue
             owners = np.concatenate([np.full(each.shape[1], no) for no, each in found])
             values = np.concatenate([each for _, each in found], axis=1)
             names = ("anchor", "start", "end", "core_hash")
             yield _columns(batch[part], owners) | dict(zip(names, values))
 
 
-def _cut_records(batches: Batches) -> Iterator[dict]:
+def _cut_records(windows: Windows, spell: Spelling, batches: Batches) -> Iterator[dict]:
     """The record of each wanted anchor. Two copies of a repeated row show all that more would.
 
     Text that repeats itself has many equal records. Their spans are known at once, and only one of
@@ -75,10 +100,11 @@ def _cut_records(batches: Batches) -> Iterator[dict]:
         for part in text_portions(batch["data"]):
             places = defaultdict(list)
             for row in batch[part].to_pylist():
-                key, data = (row["doc_id"], row["text_hash"]), row["data"]
+                key, data = (row["doc_id"], row["text_hash"]), spell(row["data"])
                 copies[key] += 1
                 for anchor, start, end in row["wanted"] if copies[key] <= 2 else ():
-                    sides = (data[anchor:end], data[start:anchor][::-1])
+                    left, middle, right = (at * windows.width for at in (start, anchor, end))
+                    sides = (data[middle:right], data[left:middle][::-1])
                     places[sides].append((*key, anchor, start, end))
             records = ((*found[0][:3], *sides) for sides, found in places.items())
             yield dict(zip((*DOCUMENT, "anchor", "suffix", "flank"), zip(*records)))
@@ -114,11 +140,12 @@ def _sort(records: DataFrame, buckets: int, windows: Windows, *, forwards: bool)
 
 def _swap_sides(records: DataFrame, windows: Windows) -> DataFrame:
     """The same records with the bytes before the core in the suffix, and those after as flank."""
+    core = windows.core * windows.width
     return records.select(
         *DOCUMENT,
         "anchor",
-        F.concat(F.substring("suffix", 1, windows.core), "flank").alias("suffix"),
-        F.substring("suffix", windows.core + 1, F.array_max("reaches")).alias("flank"),
+        F.concat(F.substring("suffix", 1, core), "flank").alias("suffix"),
+        F.substring("suffix", core + 1, F.array_max("reaches") * windows.width).alias("flank"),
     )
 
 
@@ -130,8 +157,8 @@ def _equal_across_boundaries(swapped: DataFrame, windows: Windows) -> DataFrame:
     return (
         swapped.withColumn("reach", F.explode("reaches"))
         .groupBy(
-            F.substring("suffix", 1, windows.core + reach),
-            F.substring("flank", 1, windows.spread - 1 - reach),
+            F.substring("suffix", 1, (windows.core + reach) * windows.width),
+            F.substring("flank", 1, (windows.spread - 1 - reach) * windows.width),
         )
         .agg(F.collect_list(span).alias("spans"))
         .where(F.size("spans") > 1)
@@ -152,14 +179,14 @@ def _merged(spans: DataFrame) -> DataFrame:
     )
 
 
-def repeated_spans(docs: DataFrame, min_bytes: int = 400, bucket_rows: int = 40_000) -> DataFrame:
-    """The key of each document with repeats, and the byte ranges that they cover as ``removed``."""
-    if min_bytes < 1:
-        raise InputError("min_bytes must be positive")
-    windows = Windows(min_bytes)
+def _texts(docs: DataFrame, min_bytes: int) -> DataFrame:
     texts = keyed_texts(docs).where(F.octet_length("text") >= min_bytes)
-    texts = texts.select(*DOCUMENT, F.col("text").cast("binary").alias("data"))
-    anchors = store(map_batches(texts, partial(_find_anchors, windows), _ANCHORS))
+    return texts.select(*DOCUMENT, F.col("text").cast("binary").alias("data"))
+
+
+def _repeats(texts: DataFrame, windows: Windows, spell: Spelling, bucket_rows: int) -> DataFrame:
+    """The stored ``removed`` runs of each text, counted in the symbols that ``spell`` gives it."""
+    anchors = store(map_batches(texts, partial(_find_anchors, windows, spell), _ANCHORS))
     shared = store(anchors.groupBy("core_hash").count().where(F.col("count") > 1))
     wanted = store(
         match(anchors, shared, ["core_hash"], "left_semi")
@@ -168,16 +195,54 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400, bucket_rows: int = 40_
     )
     release(anchors, shared)
 
-    cut = store(map_batches(match(texts, wanted, DOCUMENT, "inner"), _cut_records, _FINDINGS))
+    suspects = match(texts, wanted, DOCUMENT, "inner")
+    cut = store(map_batches(suspects, partial(_cut_records, windows, spell), _FINDINGS))
     release(wanted)
     records = cut.where(F.col("start").isNull()).drop("reaches", "start", "end")
-    buckets = max(shuffle_partitions(docs), math.ceil(records.count() / bucket_rows))
+    buckets = max(shuffle_partitions(texts), math.ceil(records.count() / bucket_rows))
     first = _sort(records, buckets, windows, forwards=True)
     unsettled = first.where(F.col("reaches").isNotNull())
     buckets = math.ceil(unsettled.count() / bucket_rows)
     second = _sort(_swap_sides(unsettled, windows), buckets, windows, forwards=False)
     within = cut.union(first).union(second).select(*DOCUMENT, "start", "end").dropna(subset="start")
-    return _merged(within.union(_equal_across_boundaries(second, windows)))
+    runs = store(_merged(within.union(_equal_across_boundaries(second, windows))))
+    release(cut, first, second)
+    return runs
+
+
+def _pairs_to_bytes(batches: Batches) -> Iterator[dict]:
+    """The span of each run of word pairs, from its first word's start to its last word's end."""
+    for batch in batches:
+        for part in text_portions(batch["data"]):
+            spans = set()
+            for row in batch[part].to_pylist():
+                pieces = _gaps_and_words(row["data"])
+                ends = np.cumsum([len(p.encode("utf-8", "surrogateescape")) for p in pieces])
+                for run in row["removed"]:
+                    start, end = ends[[2 * run["start"], 2 * run["end"] + 1]].tolist()
+                    spans.add((row["doc_id"], row["text_hash"], start, end))
+            yield dict(zip((*DOCUMENT, "start", "end"), zip(*spans)))
+
+
+def repeated_spans(
+    docs: DataFrame, min_bytes: int = 400, bucket_rows: int = 40_000, min_words: int | None = None
+) -> DataFrame:
+    """The key of each document with repeats, and the byte ranges that they cover as ``removed``."""
+    if min_bytes < 1:
+        raise InputError("min_bytes must be positive")
+    if min_words is not None and min_words < 2:
+        raise InputError("min_words must be at least 2")
+    by_bytes = _repeats(_texts(docs, min_bytes), Windows(min_bytes), bytes, bucket_rows)
+    if min_words is None:
+        return by_bytes
+
+    texts = _texts(docs, 2 * min_words - 1)
+    by_pairs = _repeats(texts, Windows(min_words - 1, _PAIR_BYTES), _word_pairs, bucket_rows)
+    repeating = match(texts, by_pairs, DOCUMENT, "inner")
+    by_words = map_batches(repeating, _pairs_to_bytes, f"{_KEY}, start int, end int")
+    spans = store(_merged(by_bytes.select(*DOCUMENT, F.inline("removed")).union(by_words)))
+    release(by_bytes, by_pairs)
+    return spans
 
 
 def _character_edge(data: Column, position: Column, step: int) -> Column:
@@ -203,10 +268,13 @@ def _remaining(data: Column, removed: Column, *, whole_characters: bool) -> Colu
 
 
 def drop_repeated_passages(
-    docs: DataFrame, min_bytes: int = 400, bucket_rows: int = 40_000
+    docs: DataFrame, min_bytes: int = 400, bucket_rows: int = 40_000, min_words: int | None = None
 ) -> DataFrame:
     """Remove every byte that lies in a string of ``min_bytes`` which also starts somewhere else.
 
+    With ``min_words``, every repeated string of so many whole words goes too, however few bytes it
+    has. White space separates words, and punctuation before and after the string may differ.
+
     All occurrences go, also overlapping ones within one document; no match spans two documents.
     Adds ``n_bytes`` of the original text, ``removed`` (its maximal runs of removed bytes, from
     ``start`` up to ``end``) and ``kept_bytes``. The ``text`` becomes the same without what is left
@@ -216,7 +284,7 @@ def drop_repeated_passages(
     play no part, so they may be null or repeated. Other columns stay, except those named like the
     added ones.
     """
-    spans = store(repeated_spans(docs, min_bytes, bucket_rows))
+    spans = repeated_spans(docs, min_bytes, bucket_rows, min_words)
     data, removed = F.col("kept_bytes"), F.col("removed")
     marked = with_findings(docs, spans).withColumns(
         {

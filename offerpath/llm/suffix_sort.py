@@ -10,6 +10,8 @@ the suffixes at the anchors. From its anchor on, each window covers at least the
 
 A record holds a ``suffix`` (the core and one side) and the ``flank`` (the other side), both sides
 read away from the core. It stands for all the windows that fit into it.
+
+The same holds for texts whose symbols are wider than a byte. Places and lengths then count symbols.
 """
 
 from collections.abc import Iterator
@@ -25,9 +27,10 @@ _WINDOWS_PER_STEP = 2**16
 
 @dataclass(frozen=True)
 class Windows:
-    """The geometry of windows of ``length`` bytes."""
+    """The geometry of windows of ``length`` symbols, each ``width`` bytes wide (at most 8)."""
 
     length: int
+    width: int = 1
 
     @property
     def spread(self) -> int:
@@ -39,29 +42,30 @@ class Windows:
 
     def anchors(self, text: bytes) -> Iterator[np.ndarray]:
         """Four rows: anchors, the start and end of their windows, and their cores' hashes."""
-        for offset in range(0, len(text) - self.length + 1, _WINDOWS_PER_STEP):
-            found = self._anchors_in(text[offset : offset + _WINDOWS_PER_STEP + self.length - 1])
+        for offset in range(0, len(text) // self.width - self.length + 1, _WINDOWS_PER_STEP):
+            end = offset + _WINDOWS_PER_STEP + self.length - 1
+            found = self._anchors_in(text[offset * self.width : end * self.width])
             found[:3] += offset
             yield found
 
     def _anchors_in(self, text: bytes) -> np.ndarray:
-        gram_bytes = min(8, self.core)
-        grams = np.ndarray(len(text), "<u8", text + bytes(8), strides=(1,))
-        hashes = ((grams << np.uint64(64 - 8 * gram_bytes)) + np.uint64(1)) * MULTIPLIER
+        size, gram = len(text) // self.width, min(8 // self.width, self.core)
+        grams = np.ndarray(size, "<u8", text + bytes(8), strides=(self.width,))
+        hashes = ((grams << np.uint64(64 - 8 * gram * self.width)) + np.uint64(1)) * MULTIPLIER
         hashes ^= hashes >> np.uint64(32)
         # With its position in the low half, the smallest hash is also the leftmost of equal ones.
-        lowest = (hashes << np.uint64(32)) | np.arange(len(text), dtype=np.uint64)
+        lowest = (hashes << np.uint64(32)) | np.arange(size, dtype=np.uint64)
         covered = 1
         while covered < self.spread:
             step = min(covered, self.spread - covered)
             lowest = np.minimum(lowest[:-step], lowest[step:])
             covered += step
-        count = len(text) - self.length + 1
+        count = size - self.length + 1
         starts = run_starts(lowest[:count])
         anchors = lowest[starts].astype(np.uint32).astype(np.int64)
         ends = np.append(starts[1:], count) - 1 + self.length
         sums = np.cumsum(hashes)
-        cores = sums[anchors + self.core - gram_bytes] - sums[anchors] + hashes[anchors]
+        cores = sums[anchors + self.core - gram] - sums[anchors] + hashes[anchors]
         return np.array([anchors, starts, ends, cores.view(np.int64)])
 
 
@@ -89,19 +93,19 @@ def multikey_quicksort(keys: np.ndarray) -> np.ndarray:
     return order
 
 
-def _padded(strings: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def _padded(strings: pa.ChunkedArray, length: int, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The strings as rows of whole 8-byte words, padded with zeros, and their true lengths."""
     values = strings.to_numpy()
-    matrix = values.astype(f"S{8 * (width // 8 + 1)}").view(np.uint8).reshape(len(values), -1)
-    return matrix, np.fromiter(map(len, values), np.int32)
+    matrix = values.astype(f"S{8 * (length * width // 8 + 1)}").view(np.uint8)
+    return matrix.reshape(len(values), -1), np.fromiter(map(len, values), np.int32) // width
 
 
-def _sorted(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order of the rows, and how many leading bytes each shares with the one before it."""
+def _sorted(matrix: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the rows, and how many leading symbols each shares with the one before it."""
     order = multikey_quicksort(matrix.view(">u8"))
     differs = matrix[order[1:]] != matrix[order[:-1]]
     differs[:, -1] = True
-    return order, np.concatenate([[-1], differs.argmax(axis=1)]).astype(np.int32)
+    return order, np.concatenate([[-1], differs.argmax(axis=1) // width]).astype(np.int32)
 
 
 def compare_windows(records: pa.Table, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
@@ -113,10 +117,10 @@ def compare_windows(records: pa.Table, windows: Windows) -> tuple[np.ndarray, np
     with the bucket's first or last suffix as far as they reach into it.
     """
     slack = windows.spread - 1
-    suffixes, suffix_sizes = _padded(records["suffix"], windows.length)
-    flanks, flank_sizes = _padded(records["flank"], slack)
-    order, shared = _sorted(suffixes)
-    flank_order, flank_shared = _sorted(flanks[order])
+    suffixes, suffix_sizes = _padded(records["suffix"], windows.length, windows.width)
+    flanks, flank_sizes = _padded(records["flank"], slack, windows.width)
+    order, shared = _sorted(suffixes, windows.width)
+    flank_order, flank_shared = _sorted(flanks[order], windows.width)
     flank_rank = np.argsort(flank_order)
     least_reach, most_reach = slack - flank_sizes[order], suffix_sizes[order] - windows.core
 

@@ -76,6 +76,23 @@ def test_odd_long_and_self_repeating_texts(spark):
     assert_like_plain(spark, rows, 400, bucket_rows=40_000)
 
 
+def test_repeated_words_and_repeated_bytes_both_go_across_bucket_boundaries(spark):
+    dice = random.Random(0)
+    words, weights = ["a ", "é ", "a\n", "日本 ", "b" * 30 + " "], [12, 6, 1, 1, 0.5]
+    texts = ["".join(dice.choices(words, weights, k=dice.randint(0, 50))) for _ in range(99)]
+    rows = [*enumerate(texts), (0, texts[0]), (None, None)]
+    runs = [list(re.finditer(rb"(?<!\S)(?=((\S+\s){10}\S+))", (t or "").encode())) for _, t in rows]
+    times = Counter(run[1] for own in runs for run in own)
+    expected = []
+    for (key, size, removed, *_), own in zip(plain_dedup(rows, 45), runs):
+        marks = bytearray(size)
+        for start, end in removed + [run.span(1) for run in own if times[run[1]] > 1]:
+            marks[start:end] = b"x" * (end - start)
+        expected.append((key, [run.span() for run in re.finditer(rb"x+", marks)]))
+    cleaned = drop_repeated_passages(documents(spark, rows), 45, bucket_rows=40, min_words=11)
+    assert_rows(cleaned.select("doc_id", "removed"), expected)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_repeated_passages(documents(spark, [])).collect() == []
 

@@ -76,5 +76,20 @@ def test_every_remaining_document_is_packed(outputs):
     assert sorted(firsts, key=repr) == sorted(kept, key=repr)
 
 
+def test_a_passage_of_over_fifty_words_goes_however_few_bytes_it_has(spark):
+    dice = random.Random(0)
+    over, fifty = (" ".join(dice.choices("abcdefgh", k=words)) for words in (51, 50))
+    cases = [
+        (1, f"One {over} two", "One  two"),
+        (2, f"First line\nÉh «{over}», three", "First line\nÉh «», three"),
+        (3, over, None),
+        (4, f"Four {fifty} six", f"Four {fifty} six"),
+        (5, f"Your {fifty} seven", f"Your {fifty} seven"),
+    ]
+    docs = frame(spark, "doc_id bigint, text string", [case[:2] for case in cases])
+    kept = corpus_pipeline.dedup_passages(spark, docs, "")
+    assert dict(kept.collect()) == {key: text for key, _, text in cases if text}
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).collect() == []
