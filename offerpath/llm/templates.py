@@ -5,6 +5,9 @@ a template prints have the same vector and form an *equivalence class*. A class
 tokens always come in one order and it lies wholly within a slot of each class around it. The
 large, frequent and valid classes, nested, are the template; what they leave open are the slots.
 The method is that of Arasu and Garcia-Molina (2003).
+
+A page's *layout* is the set of containers that hold its text. If some are too rare for the host's
+template, the layout gets one of its own, deduced in the same way from the pages that have it.
 """
 
 from collections import Counter, defaultdict
@@ -12,13 +15,15 @@ from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
+import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerpath.llm.arrays import text_portions
 from offerpath.llm.frames import store
 from offerpath.llm.markup import Kind, Token, read_page
-from offerpath.llm.tasks import Batches, map_batches
+from offerpath.llm.tasks import Batches, map_batches, vectorised
 from offerpath.operators.joins import lookup
 from offerpath.workspace import release
 
@@ -27,10 +32,17 @@ _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 # An element is taken for the main content of its parent if it holds this share of the slot text.
 _MAIN_SHARE = 0.6
 
+# The pages that a template is deduced from. All pages of a host have the layout _ANY_LAYOUT.
+_GROUP = ("host", "layout")
+_ANY_LAYOUT = -1
+
+# The containers that all layouts have in common.
+_ROOTS = frozenset(token.name for page in ("<html><body>", "<body>") for token in read_page(page))
+
 
 @dataclass(frozen=True)
 class TemplateSettings:
-    """A class must be on ``min_pages`` pages and on ``min_share`` of its host's pages.
+    """A class must be on ``min_pages`` pages and on ``min_share`` of its host's or layout's pages.
 
     It must be ordered and nested alike on ``min_valid_share`` of those that hold it, which leaves
     room for a few broken pages. The share bounds a template by the size of an average page.
@@ -47,14 +59,40 @@ def _with_host(pages: DataFrame) -> DataFrame:
     return columns.toDF("page_id", "url", "html", "host")
 
 
+def _holders(tokens: list[Token]) -> dict[int, int]:
+    """By the place of each run of text, that of its article or else innermost container, or -1."""
+    holders, around = {}, [-1]
+    for place, token in enumerate(tokens):
+        if token.kind == Kind.END:
+            around.pop()
+        elif token.kind < Kind.END:
+            in_article = around[-1] >= 0 and tokens[around[-1]].kind == Kind.ARTICLE
+            around.append(around[-1] if in_article or token.kind == Kind.TEXT_BLOCK else place)
+        elif token.text:
+            holders[place] = around[-1]
+    return holders
+
+
+def _containers(tokens: list[Token]) -> list[int]:
+    """The names of the containers below the body that hold text."""
+    return sorted({tokens[at].name for at in _holders(tokens).values() if at >= 0} - _ROOTS)
+
+
+def _layout(containers: list[int]) -> int:
+    return xxhash.xxh3_64_intdigest(repr(containers).encode()) >> 1
+
+
 def _outline_pages(batches: Batches) -> Iterator[dict]:
     """Each page's tokens without their text, and its entry in each token's occurrence vector."""
     for batch in batches:
         for part in text_portions(batch["html"]):
             pages = [read_page(page) for page in batch["html"][part].to_pylist()]
             counted = (Counter((t.name, t.kind <= Kind.END) for t in page) for page in pages)
+            containers = [_containers(page) for page in pages]
             yield {
                 "host": batch["host"][part],
+                "layout": [_layout(each) for each in containers],
+                "containers": containers,
                 "page_hash": batch["page_hash"][part],
                 "names": [[token.name for token in page] for page in pages],
                 "kinds": [[int(token.kind) for token in page] for page in pages],
@@ -64,33 +102,35 @@ def _outline_pages(batches: Batches) -> Iterator[dict]:
 
 
 _OUTLINES = (
-    "host string, page_hash int, names array<long>, kinds array<int>, weights array<int>, "
+    "host string, layout long, containers array<long>, page_hash int, "
+    "names array<long>, kinds array<int>, weights array<int>, "
     "counts array<struct<name: long, is_tag: boolean, times: long>>"
 )
 
 
 def _equivalence_classes(outlines: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """Each host's large and frequent ``classes``, the strongest first.
+    """Each group's large and frequent ``classes``, the strongest first.
 
     A vector is summed up as its product with a hash of each page, so no task sees a whole host. A
     class without any tag is text that pages quote from each other, not a part of the template.
     """
     vectors = (
-        outlines.select("host", "page_hash", F.inline("counts"))
-        .groupBy("host", "name", "is_tag")
+        outlines.select(*_GROUP, "page_hash", F.inline("counts"))
+        .groupBy(*_GROUP, "name", "is_tag")
         .agg(F.count("*").alias("pages"), F.expr("sum(times * page_hash)").alias("vector"))
         .where(F.col("pages") >= settings.min_pages)
     )
-    hosts = outlines.where(F.size("kinds") > 0).groupBy("host").agg(F.count("*").alias("of_host"))
+    sizes = outlines.where(F.size("kinds") > 0).groupBy(*_GROUP).agg(F.count("*").alias("in_all"))
     classes = (
-        lookup(vectors, hosts, ["host"])
-        .where(F.col("pages") >= settings.min_share * F.col("of_host"))
-        .groupBy("host", "pages", "vector")
+        lookup(vectors, sizes, _GROUP)
+        .where(F.col("pages") >= settings.min_share * F.col("in_all"))
+        .groupBy(*_GROUP, "pages", "vector")
         .agg(F.sort_array(F.collect_list("name")).alias("names"), F.max("is_tag").alias("has_tag"))
         .where(F.col("has_tag") & (F.size("names") > 1))
     )
     ranked = F.struct("pages", F.size("names").alias("size"), "names")
-    return classes.groupBy("host").agg(F.sort_array(F.collect_list(ranked), False).alias("classes"))
+    strongest_first = F.sort_array(F.collect_list(ranked), False)
+    return classes.groupBy(*_GROUP).agg(strongest_first.alias("classes"))
 
 
 def nest_classes(
@@ -134,6 +174,7 @@ def _validate_classes(batches: Batches) -> Iterator[dict]:
         for first in range(0, len(batch), 256):
             for page in batch[first : first + 256].to_pylist():
                 names, classes = page["names"], page["classes"]
+                group = (page["host"], page["layout"])
                 support = {name: each["pages"] for each in classes for name in each["names"]}
                 weights = (w * (name not in support) for name, w in zip(names, page["weights"]))
                 passed = list(accumulate(weights))
@@ -141,40 +182,61 @@ def _validate_classes(batches: Batches) -> Iterator[dict]:
                 inside = {names[start]: passed[end] - passed[start] for start, end in ends.items()}
                 for order, after in nest_classes(names, [set(each["names"]) for each in classes]):
                     for position, name in enumerate(order):
-                        key = (page["host"], name, min(order), position, after, support[name])
+                        key = (*group, name, min(order), position, after, support[name])
                         agreeing[key] += 1
                         slot_chars[key] += inside.get(name, 0)
-        keys = zip(("host", "name", "class_id", "position", "after", "pages"), zip(*agreeing))
+        keys = zip((*_GROUP, "name", "class_id", "position", "after", "pages"), zip(*agreeing))
         yield dict(keys, agreeing=list(agreeing.values()), slot_chars=list(slot_chars.values()))
 
 
 _VALIDATED = (
-    "host string, name long, class_id long, position int, after long, pages long, "
+    "host string, layout long, name long, class_id long, position int, after long, pages long, "
     "agreeing long, slot_chars long"
 )
 
 
+def _group_templates(outlines: DataFrame, settings: TemplateSettings) -> DataFrame:
+    classes = store(_equivalence_classes(outlines, settings))
+    tokens = outlines.select(*_GROUP, "names", "kinds", "weights")
+    templates = store(
+        map_batches(lookup(tokens, classes, _GROUP, "inner"), _validate_classes, _VALIDATED)
+        .groupBy(*_GROUP, "name", "class_id", "position", "after", "pages")
+        .agg(F.sum("agreeing").alias("agreeing"), F.sum("slot_chars").alias("slot_chars"))
+        .where(F.col("agreeing") >= max(settings.min_valid_share, 0.51) * F.col("pages"))
+        .drop("agreeing")
+    )
+    release(classes)
+    return templates
+
+
 def deduce_templates(
     pages: DataFrame, settings: TemplateSettings = TemplateSettings()
 ) -> DataFrame:
     """One row per token of each host's template, from all of the host's pages.
 
+    These rows have the ``layout`` -1. Each layout that they don't cover gets a template of its own,
+    and the host's is then deduced again from the other pages, so that it weighs only their text.
     A token ``name`` has a ``position`` in its class, and the class lies in the slot ``after``
     another token. ``slot_chars`` is all the varying text inside the element that the token opens.
     """
     hosted = _with_host(pages).where(F.col("host").isNotNull())
     hashed = hosted.select("host", "html", F.hash("html").alias("page_hash"))
     outlines = store(map_batches(hashed, _outline_pages, _OUTLINES))
-    classes = store(_equivalence_classes(outlines, settings))
-    with_classes = lookup(outlines.drop("page_hash", "counts"), classes, ["host"], "inner")
-    templates = store(
-        map_batches(with_classes, _validate_classes, _VALIDATED)
-        .groupBy("host", "name", "class_id", "position", "after", "pages")
-        .agg(F.sum("agreeing").alias("agreeing"), F.sum("slot_chars").alias("slot_chars"))
-        .where(F.col("agreeing") >= max(settings.min_valid_share, 0.51) * F.col("pages"))
-        .drop("agreeing")
+    templates = of_hosts = _group_templates(
+        outlines.withColumn("layout", F.lit(_ANY_LAYOUT).cast("long")), settings
     )
-    release(outlines, classes)
+    used = outlines.select(*_GROUP, F.explode("containers").alias("name"))
+    frequent = used.groupBy(*_GROUP, "name").count().where(F.col("count") >= settings.min_pages)
+    unknown = lookup(frequent, of_hosts.select("host", "name"), ["host", "name"], "left_anti")
+    uncovered = store(unknown.select(*_GROUP).distinct())
+    if not uncovered.isEmpty():
+        mixed = lookup(outlines, uncovered.select("host").distinct(), ["host"], "left_semi")
+        marked = lookup(mixed, uncovered.withColumn("own", F.col("layout")), _GROUP)
+        regrouped = marked.withColumn("layout", F.coalesce("own", F.lit(_ANY_LAYOUT)))
+        of_layouts = _group_templates(regrouped, settings)
+        templates = store(lookup(of_hosts, of_layouts, _GROUP, "left_anti").unionByName(of_layouts))
+        release(of_hosts, of_layouts)
+    release(outlines, uncovered)
     return templates
 
 
@@ -196,16 +258,22 @@ def _main_region(tokens: list[Token], weights: Mapping[int, int]) -> tuple[int,
     return region
 
 
-def main_text(tokens: list[Token], template: Mapping[int, int]) -> str:
+def main_text(
+    tokens: list[Token], template: Mapping[int, int], fallback: Mapping[int, int] | None = None
+) -> str:
     """The text in the slots of a page's main region, after any headline that precedes it.
 
-    ``template`` has the ``slot_chars`` of each template token. If that leaves nothing, as on a
-    host whose pages are all copies, the page's own text decides where the region is.
+    ``template`` has the ``slot_chars`` of each template token. If it knows no container of the
+    page's varying text, that text decides where the region is. If it leaves nothing, as on a host
+    whose pages are all copies, ``fallback`` is tried, and then the page is judged on its own.
     """
-    if template:
+    varying = [token.weight * (token.name not in template) for token in tokens]
+    holders = {place: holder for place, holder in _holders(tokens).items() if varying[place]}
+    filled = {tokens[holder].name for holder in holders.values() if holder >= 0} - _ROOTS
+    if any(name in template for name in filled):
         weights = {place: template.get(token.name, 0) for place, token in enumerate(tokens)}
     else:
-        passed = list(accumulate(token.weight for token in tokens))
+        passed = list(accumulate(varying))
         ends = _element_ends([token.kind for token in tokens])
         weights = {start: passed[end] - passed[start] for start, end in ends.items()}
         weights[-1] = sum(passed[-1:])
@@ -216,14 +284,25 @@ def main_text(tokens: list[Token], template: Mapping[int, int]) -> str:
         if token.text and token.name not in template
         if place >= start or token.kind == Kind.HEADLINE
     ]
-    return "\n".join(slots) if slots or not template else main_text(tokens, {})
+    return "\n".join(slots) if slots or not template else main_text(tokens, fallback or {})
+
+
+def _page_text(page: str | None, of_host: list | None, of_layout: list | None) -> str:
+    tokens, shared = read_page(page), dict(of_host or ())
+    if not of_layout:
+        return main_text(tokens, shared)
+    return main_text(tokens, dict.fromkeys(shared, 0) | dict(of_layout), shared)
+
+
+def _layouts(pages: pa.Array) -> pa.Array:
+    return pa.array([_layout(_containers(read_page(page.as_py()))) for page in pages], pa.int64())
 
 
 def _extract_pages(batches: Batches) -> Iterator[dict]:
     for batch in batches:
         for part in text_portions(batch["html"]):
-            pages = zip(batch["html"][part].to_pylist(), batch["template"][part].to_pylist())
-            texts = [main_text(read_page(page), dict(template or ())) for page, template in pages]
+            columns = (batch[name][part].to_pylist() for name in ("html", "of_host", "of_layout"))
+            texts = list(map(_page_text, *columns))
             yield {"page_id": batch["page_id"][part], "url": batch["url"][part], "text": texts}
 
 
@@ -240,6 +319,16 @@ def extract_articles(pages: DataFrame, templates: DataFrame | None = None) -> Da
     """
     templates = deduce_templates(pages) if templates is None else templates
     template = F.map_from_entries(F.collect_list(F.struct("name", "slot_chars")))
-    by_host = store(templates.groupBy("host").agg(template.alias("template")))
+    by_group = store(templates.groupBy(*_GROUP).agg(template.alias("of_layout")))
+    by_host = by_group.where(F.col("layout") == _ANY_LAYOUT).drop("layout").toDF("host", "of_host")
+    by_layout = by_group.where(F.col("layout") != _ANY_LAYOUT)
     matched = lookup(_with_host(pages), by_host, ["host"])
+    if by_layout.isEmpty():
+        matched = matched.withColumn("of_layout", F.lit(None).cast("map<long, long>"))
+    else:
+        # Finding a page's layout takes another reading, which only mixed hosts need.
+        mixed = by_layout.select("host", F.lit(True).alias("is_mixed")).distinct()
+        layout = vectorised(_layouts, "long")(F.when(F.col("is_mixed"), F.col("html")))
+        with_layout = lookup(matched, mixed, ["host"]).withColumn("layout", layout)
+        matched = lookup(with_layout, by_layout, _GROUP)
     return map_batches(matched, _extract_pages, "page_id long, url string, text string")

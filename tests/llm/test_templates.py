@@ -38,6 +38,27 @@ def test_the_template_finds_the_article_without_any_hint_in_the_markup(spark):
     assert_rows(found, [(key, url, "\n".join(article(key))) for key, url, _ in rows])
 
 
+def test_each_layout_of_a_host_has_its_own_template(spark):
+    def page(key: int, layout: str) -> str:
+        renamed = unmarked_page(key).replace("<div class=", f"<div class={layout}")
+        return renamed.replace("<div", "<div class=wrapper><div", 1)
+
+    hosts = {"even": sorted("xyz" * 10), "uneven": "x" * 30 + "y" * 10 + "z" * 10}
+    rows = [
+        (key, f"https://{host}.example/{key}", page(key, layout))
+        for host, layouts in hosts.items()
+        for key, layout in zip((key for key in range(1, 99) if key % 5), layouts)
+    ]
+    found = extract_articles(frame(spark, PAGES, rows))
+    assert_rows(found, [(key, url, "\n".join(article(key))) for key, url, _ in rows])
+
+
+def test_a_page_whose_containers_the_template_lacks_is_weighed_on_its_own():
+    template = dict.fromkeys((token.name for token in read_page("<html><body>")), 1000)
+    page = "<html><body><div><a href=/>Home</a></div><article><p>The story.</article><div>Bye</div>"
+    assert main_text(read_page(page), template) == "The story."
+
+
 def test_odd_pages_copies_and_small_hosts_keep_their_text(spark):
     def page(text: str) -> str:
         return f"<nav>Home</nav><article><p>{text}</p></article><footer>Bye</footer>"
