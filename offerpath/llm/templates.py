@@ -240,10 +240,14 @@ def deduce_templates(
     return templates
 
 
-def _main_region(tokens: list[Token], weights: Mapping[int, int]) -> tuple[int, int]:
+def _main_region(
+    tokens: list[Token], weights: Mapping[int, int], holders: Mapping[int, int]
+) -> tuple[int, int]:
     """Descend into the container with most of the slot text, but no further than an article.
 
-    ``weights`` has the slot text of the elements, by the place of their start.
+    Short of an article, the region is the outermost container on the way that has text of its own.
+    ``weights`` has the slot text of the elements, by the place of their start, and ``holders`` are
+    the `_holders` of the varying text.
     """
     ends = _element_ends([token.kind for token in tokens])
     times = Counter(token.name for token in tokens)
@@ -254,8 +258,16 @@ def _main_region(tokens: list[Token], weights: Mapping[int, int]) -> tuple[int,
         if is_candidate and weight > _MAIN_SHARE * around:
             region, around = (start, ends[start]), weight
             if token.kind == Kind.ARTICLE:
-                break
-    return region
+                return region
+    start, end = region
+    ends[-1] = len(tokens)
+    enclosing = [
+        (holder, ends[holder])
+        for place, holder in holders.items()
+        if holder < start and ends[holder] >= end
+        if place > start or tokens[place].kind != Kind.HEADLINE
+    ]
+    return min(enclosing, default=region)
 
 
 def main_text(
@@ -277,7 +289,7 @@ def main_text(
         ends = _element_ends([token.kind for token in tokens])
         weights = {start: passed[end] - passed[start] for start, end in ends.items()}
         weights[-1] = sum(passed[-1:])
-    start, end = _main_region(tokens, weights)
+    start, end = _main_region(tokens, weights, holders)
     slots = [
         token.text
         for place, token in enumerate(tokens[:end])

@@ -86,7 +86,7 @@ def test_odd_pages_copies_and_small_hosts_keep_their_text(spark):
         ("<header>x</header><article><header><h1>T</h1></header><p>a<form>f</form>", "T\na"),
         ("<div class=has-sidebar><p>a<div id=comments><article>b</article></div></div>", "a"),
         ("<div class='cookie-notice'>x</div><p hidden>y<p>a<aside>z</aside>", "a"),
-        ("<h1>Title</h1><div><p>A much longer body.</div><p>x", "Title\nA much longer body."),
+        ("<h1>Title</h1><div><p>A much longer body.</div><p>x", "Title\nA much longer body.\nx"),
         ("<table><tr><td>a<td>b<tr><td>c</table><p class=", "a\nb\nc"),
     ],
 )
@@ -94,6 +94,21 @@ def test_a_page_on_its_own(page, text):
     assert main_text(read_page(page), {}) == text
 
 
+@pytest.mark.parametrize(
+    "body", ["<div>{}</div>", "<section>{}</section>", "<table><td>{}</table>"]
+)
+def test_paragraphs_beside_the_body_of_a_story_stay(spark, body):
+    def parts(key: int) -> list[str]:
+        return [prose(key * 10 + part, words) for part, words in enumerate((4, 15, 200, 15))]
+
+    story = f"<div class=b><h2>{{}}</h2><p>{{}}</p>{body}<p>{{}}</div>"
+    page = f"<body><div class=a><a href=/>Home</a></div>{story}<div class=c><p>{{}}</div>"
+    urls = enumerate(["http://alone.example", *["http://news.example"] * 6], 1)
+    rows = [(key, url, page.format(*parts(key), prose(key, 6))) for key, url in urls]
+    found = extract_articles(frame(spark, PAGES, rows))
+    assert_rows(found, [(key, url, "\n".join(parts(key))) for key, url, _ in rows])
+
+
 def test_classes_are_valid_only_if_ordered_and_nested():
     names = [1, 4, 5, 4, 5, 6, 2, 7, 8, 9, 9, 8, 3]
     outer, repeated, crossing, unordered, absent = {1, 2, 3}, {4, 5}, {6, 7}, {8, 9}, {10, 11}
