@@ -95,6 +95,21 @@ def write_files(folder: Path, texts: Mapping[str, str]) -> str:
     return str(folder)
 
 
+class Traffic:
+    """Counts the bytes that a local session shuffles from now on."""
+
+    def __init__(self, spark: SparkSession):
+        self._context = spark.sparkContext._jsc.sc()
+        self._before = self._total()
+
+    def shuffled_bytes(self) -> int:
+        return self._total() - self._before
+
+    def _total(self) -> int:
+        self._context.listenerBus().waitUntilEmpty()
+        return self._context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 class Interrupted(Exception):
     """Stands for a crash."""
 
