@@ -1,18 +1,18 @@
 """What to expect if customers keep moving as logged: the transitions as a Markov chain."""
 
-from itertools import combinations_with_replacement
-
 import numpy as np
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerpath.checks import InputError
 from offerpath.operators.iteration import Edges, repeat
 from offerpath.operators.joins import lookup
+from offerpath.operators.propagation import LinkedStates, cached, side_by_side
 from offerpath.operators.rewards import Rewards
 from offerpath.operators.transitions import END_MARKER, PAIR
 from offerpath.operators.values import DEFAULT_SETTINGS, FitSettings, store_edges
-from offerpath.workspace import materialise, supersede
+from offerpath.workspace import materialise, release
 
 _SWEEPS_PER_ESTIMATE = 4
 _ESTIMATES_KEPT = 8
@@ -93,56 +93,64 @@ def stationary_shares(
     if not 0 <= follow_chance < 1:
         raise InputError("The chance to follow a move must be from 0 to below 1")
     moves = materialise(probabilities.select(*PAIR, "probability"))
-    # An idle edge to itself keeps a state in every sweep even if no move enters it.
-    idle = _all_states(moves).select("state", "state", F.lit(0.0))
-    edges = Edges(supersede(moves, moves.union(idle)), "antecedent")
-    arrivals = F.sum(F.col("probability") * F.col("visits"))
+    states = materialise(_all_states(moves).dropna())
+    links = moves.where(" AND ".join(f"{name} IS NOT NULL" for name in moves.columns))
+    graph = LinkedStates(states, links.toDF("source", "target", "weight"))
+    estimates, changes = [], []
+    weights, lowest_change = [], 1.0
+    try:
+        for _ in range(_MAX_ESTIMATES):
+            estimate, moved = _next_estimate(graph, estimates, weights, follow_chance)
+            estimates.insert(0, cached(estimate))
+            changes.insert(0, cached(moved))
+            change, total, overlaps = _measure_estimates(estimate, changes[:_ESTIMATES_KEPT])
+            if change <= tolerance:
+                visits = graph.rows(side_by_side(graph.blocks, estimate))
+                share = F.col("values")[0] / total
+                return materialise(visits.select("state", share.alias("share")))
+            if len(estimates) > _ESTIMATES_KEPT:
+                estimates.pop().unpersist()
+                changes.pop().unpersist()
+            weights = _mixing_weights(overlaps) if change < _PROGRESS * lowest_change else [1.0]
+            lowest_change = min(lowest_change, change)
+    finally:
+        for table in (graph.blocks, *estimates, *changes):
+            table.unpersist()
+        release(moves, states)
+    raise InputError(f"The shares did not settle to a tolerance of {tolerance}")
 
-    def sweep(visits: DataFrame) -> DataFrame:
-        return (
-            edges.with_states(visits)
-            .groupBy(F.col("consequent").alias("state"))
-            .agg((1.0 + follow_chance * arrivals).alias("visits"))
-        )
 
-    def remember(history: str, newest: Column) -> Column:
-        return F.slice(F.array_prepend(history, newest), 1, _ESTIMATES_KEPT).alias(history)
-
-    nothing = F.array().cast("array<double>")
-    history = _all_states(edges.rows).withColumns({"estimates": nothing, "changes": nothing})
-    guess, lowest_change = F.lit(1 / (1 - follow_chance)), 1.0
-    for made in range(1, _MAX_ESTIMATES + 1):
-        swept = repeat(sweep, history.select("state", guess.alias("visits")), _SWEEPS_PER_ESTIMATE)
-        history = supersede(
-            history,
-            swept.join(history, "state").select(
-                "state",
-                remember("estimates", F.col("visits")),
-                remember("changes", F.col("visits") - guess),
-            ),
-        )
-        change, total, overlaps = _measure_estimates(history, min(made, _ESTIMATES_KEPT))
-        if change <= tolerance:
-            return history.select("state", (F.col("estimates")[0] / total).alias("share"))
-        weights = _mixing_weights(overlaps) if change < _PROGRESS * lowest_change else [1.0]
-        lowest_change = min(lowest_change, change)
-        guess = F.expr(" + ".join(f"{w!r}D * estimates[{i}]" for i, w in enumerate(weights)))
-    raise InputError(f"The shares did not settle to a tolerance of {tolerance}")
+def _next_estimate(
+    graph: LinkedStates, estimates: list[RDD], weights: list[float], follow_chance: float
+) -> tuple[RDD, RDD]:
+    """The visits after some sweeps from a mix of the ``estimates``, and their change in those."""
+
+    def guess(earlier: list[np.ndarray], size: int) -> np.ndarray:
+        if not earlier:
+            return np.full((size, 1), 1 / (1 - follow_chance))
+        return sum(weight * visits for weight, visits in zip(weights, earlier))
+
+    mixed = estimates[: len(weights)]
+    swept = side_by_side(graph.blocks, *mixed).map(
+        lambda held: (held[0], guess(held[1:], len(held[0].states)))
+    )
+    for _ in range(_SWEEPS_PER_ESTIMATE):
+        swept = graph.arrivals(swept).mapValues(lambda arrivals: 1.0 + follow_chance * arrivals)
+    estimate = swept.map(lambda valued: valued[1], True)
+    compared = side_by_side(estimate, *mixed)
+    return estimate, compared.map(lambda held: held[0] - guess(held[1:], len(held[0])), True)
 
 
-def _measure_estimates(history: DataFrame, kept: int) -> tuple[float, float, np.ndarray]:
+def _measure_estimates(newest: RDD, changes: list[RDD]) -> tuple[float, float, np.ndarray]:
     """The newest estimate's largest relative change and its sum; the kept changes' Gram matrix."""
-    pairs = list(combinations_with_replacement(range(kept), 2))
-    measured = history.selectExpr(
-        "max(abs(try_divide(changes[0], estimates[0])))",
-        "sum(estimates[0])",
-        *(f"sum(try_divide(changes[{i}] * changes[{j}], pow(estimates[0], 2)))" for i, j in pairs),
-    ).first()
-    change, total, *products = (number or 0.0 for number in measured)
-    overlaps = np.zeros((kept, kept))
-    for (i, j), product in zip(pairs, products):
-        overlaps[i, j] = overlaps[j, i] = product
-    return change, total, overlaps
+
+    def measure(held: list[np.ndarray]) -> tuple:
+        relative = np.hstack(held[1:]) / held[0]
+        return np.abs(relative[:, 0]).max(), held[0].sum(), relative.T @ relative
+
+    measured = side_by_side(newest, *changes).map(measure).collect()
+    largest, totals, overlaps = zip((0.0, 0.0, np.zeros((len(changes),) * 2)), *measured)
+    return float(np.max(largest)), float(sum(totals)), sum(overlaps)
 
 
 def _mixing_weights(overlaps: np.ndarray) -> list[float]:
