@@ -4,100 +4,114 @@ A *basket* is the set of a transaction's items. One that is never closed holds m
 catalogue, so its pairs cannot be listed. They need not be: of five baskets that hold a pair, the
 smallest is not among the four largest of either item. Each item is therefore paired only in its
 other baskets, and its largest ones are just asked about the pairs found there. Counts stay exact.
+
+Pairs far outnumber lines, so baskets and items are numbered, and pairs are shuffled as numbers.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerpath.checks import InputError, require_columns
 from offerpath.operators.joins import lookup
 from offerpath.operators.ranking import rank_top
 from offerpath.operators.transitions import line_columns
-from offerpath.workspace import materialise, release
+from offerpath.workspace import materialise, release, supersede
 
 
 def _contents(lines: DataFrame) -> tuple[DataFrame, int]:
-    """Each ``itemid`` of each ``basket``, and the number of baskets. Large baskets sort first."""
+    """Each ``itemid`` of each numbered ``basket`` with its ``size``, and the number of baskets."""
     require_columns(lines.schema, line_columns(), "the purchase lines")
     bought = materialise(lines.select("transactid", "itemid").dropna(subset="itemid").distinct())
-    sizes = materialise(bought.groupBy("transactid").agg(F.count("*").alias("size")))
-    basket = F.struct((-F.col("size")).alias("negated_size"), "transactid")
-    contents = materialise(lookup(bought, sizes, ["transactid"]).withColumn("basket", basket))
+    counted = bought.groupBy("transactid").agg(F.count("*").alias("size"))
+    sizes = materialise(counted.withColumn("basket", F.monotonically_increasing_id()))
+    contents = materialise(lookup(bought, sizes, ["transactid"]).drop("transactid"))
     n_baskets = sizes.count()
     release(bought, sizes)
     return contents, n_baskets
 
 
+def _place() -> Column:
+    """Sorts large baskets first."""
+    return F.struct((-F.col("size")).alias("negated_size"), "basket")
+
+
 def _frequent_items(contents: DataFrame, min_baskets: int) -> DataFrame:
-    """Each item's ``n_baskets``, the ``spared`` largest of them, and the ``first_paired`` one."""
+    """Each item's ``n_baskets``, the ``spared`` largest of them, and the ``first_paired`` one.
+
+    Spared baskets are listed smallest first. The later an item's pairing starts, the higher is its
+    number, ``item``.
+    """
     largest = (
-        rank_top(contents, ["itemid"], "size", "transactid", min_baskets)
+        rank_top(contents, ["itemid"], "size", "basket", min_baskets)
         .groupBy("itemid")
-        .agg(F.sort_array(F.collect_list("basket")).alias("largest"))
+        .agg(F.sort_array(F.collect_list(_place()), asc=False).alias("largest"))
     )
     counts = contents.groupBy("itemid").agg(F.count("*").alias("n_baskets"))
-    item = F.struct(
-        "itemid",
-        "n_baskets",
-        F.slice("largest", 1, min_baskets - 1).alias("spared"),
-        F.array_max("largest").alias("first_paired"),
-    )
     frequent = counts.where(F.col("n_baskets") >= min_baskets).join(largest, "itemid")
-    return materialise(frequent.select("itemid", item.alias("item")))
+    items = materialise(
+        frequent.select(
+            "itemid",
+            "n_baskets",
+            F.slice("largest.basket", 2, min_baskets - 1).alias("spared"),
+            F.array_max("largest").alias("first_paired"),
+        )
+    )
+    in_order = items.orderBy("first_paired", "itemid")
+    return supersede(items, in_order.withColumn("item", F.monotonically_increasing_id()))
 
 
 def _count_pairs(contents: DataFrame, chunk_items: int) -> DataFrame:
-    """In how many baskets each ``one_id`` is ``paired`` with each larger ``other_id``.
+    """In how many baskets each ``late`` item is ``paired`` with each ``early`` one.
 
-    A basket is cut into chunks, and any task may get the meeting of two of them.
+    A large basket is cut into chunks, and any task may get the meeting of two of them.
     """
     chunks = F.ceil(F.col("size") / chunk_items)
-    chunk = F.pmod(F.xxhash64("itemid"), chunks)
-    cut = contents.groupBy("transactid", chunks.alias("chunks"), chunk.alias("chunk")).agg(
-        F.collect_list("itemid").alias("items")
-    )
+    chunk = F.pmod(F.xxhash64("item"), chunks)
+    items = F.collect_list("item").alias("items")
+    is_small = F.col("size") <= chunk_items
+    whole = contents.where(is_small).groupBy("basket").agg(items)
+    large = contents.where(~is_small)
+    cut = large.groupBy("basket", chunks.alias("chunks"), chunk.alias("chunk")).agg(items)
     later, earlier = F.sequence("chunk", F.col("chunks") - 1), F.sequence(F.lit(0), "chunk")
-    ones = cut.select("transactid", "chunk", F.explode(later), "items")
-    others = cut.select("transactid", F.explode(earlier), "chunk", "items")
-    meeting = ["transactid", "low", "high"]
+    ones = cut.select("basket", "chunk", F.explode(later), "items")
+    others = cut.select("basket", F.explode(earlier), "chunk", "items")
+    meeting = ["basket", "low", "high"]
     ends = ("one", "other")
     return (
         lookup(ones.toDF(*meeting, "ones"), others.toDF(*meeting, "others"), meeting, "inner")
+        .selectExpr("ones", "others", "low < high AS apart")
+        .union(whole.selectExpr("items", "items", "false"))
         .withColumn("one", F.explode("ones"))
         .withColumn("other", F.explode("others"))
-        .where("low < high OR one < other")
-        .groupBy(F.least(*ends).alias("one_id"), F.greatest(*ends).alias("other_id"))
+        .where("apart OR one > other")
+        .groupBy(F.greatest(*ends).alias("late"), F.least(*ends).alias("early"))
         .agg(F.count("*").alias("paired"))
     )
 
 
-def _add_spared(pairs: DataFrame, contents: DataFrame, min_baskets: int) -> DataFrame:
+def _add_spared(
+    pairs: DataFrame, items: DataFrame, contents: DataFrame, min_baskets: int
+) -> DataFrame:
     """The pairs whose ``n_together`` is high enough once the spared baskets are counted too.
 
-    ``pairs`` has both frequent items as structs, ``one`` and ``other``. The one whose pairing
-    starts ``late`` has spared every basket that holds both and was not counted.
+    The ``late`` item has spared every basket that holds both and was not counted. Most pairs were
+    counted once and need all of those, so asking the smallest first rules most of them out.
     """
-    one_is_late = F.col("one.first_paired") > F.col("other.first_paired")
-    sided = pairs.select(
-        F.when(one_is_late, F.col("one")).otherwise(F.col("other")).alias("late"),
-        F.when(one_is_late, F.col("other")).otherwise(F.col("one")).alias("early"),
-        "paired",
-    )
-    possible = F.filter(
-        "late.spared",
-        lambda each: (each >= F.col("early.first_paired")) | F.array_contains("early.spared", each),
-    )
-    asked = sided.where(F.col("paired") + F.size(possible) >= min_baskets).select(
-        F.struct("late.itemid", "late.n_baskets").alias("one"),
-        F.struct("early.itemid", "early.n_baskets").alias("other"),
-        "paired",
-        "early.itemid",
-        F.explode_outer(possible).alias("basket"),
+    spared = items.select(F.col("item").alias("late"), "spared")
+    held = contents.select("basket", F.col("item").alias("early"), F.lit(1).alias("held"))
+
+    def ask(candidates: DataFrame, basket: Column) -> DataFrame:
+        asked = lookup(candidates, spared, ["late"]).select(*pairs.columns, basket.alias("basket"))
+        return lookup(asked, held, ["basket", "early"])
+
+    hopeful = (
+        ask(pairs, F.get("spared", 0))
+        .selectExpr("late", "early", "paired + coalesce(held, 0) AS paired")
+        .where(F.col("paired") >= min(2, min_baskets))
     )
-    held = contents.select("basket", "itemid", F.lit(True).alias("held"))
     return (
-        lookup(asked, held, ["basket", "itemid"])
-        .groupBy("one", "other")
+        ask(hopeful, F.explode_outer(F.slice("spared", 2, min_baskets)))
+        .groupBy("late", "early")
         .agg((F.max("paired") + F.count("held")).alias("n_together"))
         .where(F.col("n_together") >= min_baskets)
     )
@@ -114,26 +128,26 @@ def association_rules(lines: DataFrame, min_baskets: int = 5, chunk_items: int =
         raise InputError("min_baskets and chunk_items must be positive")
     contents, n_baskets = _contents(lines)
     items = _frequent_items(contents, min_baskets)
-    to_pair = lookup(contents, items, ["itemid"], "inner").where("basket >= item.first_paired")
-    pairs = _count_pairs(to_pair, chunk_items)
-    for side in ("one", "other"):
-        pairs = lookup(pairs, items.withColumnRenamed("item", side), [(f"{side}_id", "itemid")])
+    is_paired = (_place() >= F.col("first_paired")).alias("is_paired")
+    numbered = lookup(contents, items, ["itemid"], "inner")
+    contents = supersede(contents, numbered.select("basket", "size", "item", is_paired))
+    pairs = _count_pairs(contents.where("is_paired"), chunk_items)
+    pairs = _add_spared(pairs, items, contents, min_baskets)
+    for number, side in (("late", "one"), ("early", "other")):
+        named = items.select("item", F.struct("itemid", "n_baskets").alias(side))
+        pairs = lookup(pairs, named, [(number, "item")])
     directions = (
         F.struct(F.col(start).alias("start"), F.col(end).alias("end"))
         for start, end in (("one", "other"), ("other", "one"))
     )
     confidence = F.col("n_together") / F.col("start.n_baskets")
-    return (
-        _add_spared(pairs, contents, min_baskets)
-        .select(F.inline(F.array(*directions)), "n_together")
-        .select(
-            F.col("start.itemid").alias("antecedent"),
-            F.col("end.itemid").alias("consequent"),
-            "n_together",
-            confidence.alias("confidence"),
-            (
-                (F.col("n_together") * float(n_baskets))
-                / (F.col("start.n_baskets").cast("double") * F.col("end.n_baskets"))
-            ).alias("lift"),
-        )
+    return pairs.select(F.inline(F.array(*directions)), "n_together").select(
+        F.col("start.itemid").alias("antecedent"),
+        F.col("end.itemid").alias("consequent"),
+        "n_together",
+        confidence.alias("confidence"),
+        (
+            (F.col("n_together") * float(n_baskets))
+            / (F.col("start.n_baskets").cast("double") * F.col("end.n_baskets"))
+        ).alias("lift"),
     )

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from offerpath.operators.baskets import association_rules
-from tests.support import assert_rows, log_of
+from tests.support import Traffic, assert_rows, log_of, settings
 
 
 def plain_rules(transactions: dict, min_baskets: int) -> list[tuple]:
@@ -40,3 +40,13 @@ def test_a_basket_of_the_whole_catalogue_counts_without_being_paired(spark):
 
 def test_an_empty_log_has_no_rules(spark):
     assert_rows(association_rules(log_of(spark, {})), [])
+
+
+def test_pairs_that_occur_once_are_cheap_to_rule_out(spark):
+    dice = random.Random(1)
+    items = [dice.randbytes(16).hex() for _ in range(2000)]
+    transactions = {str(no): dice.sample(items, 30) for no in range(600)}
+    traffic = Traffic(spark)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert_rows(association_rules(log_of(spark, transactions)), plain_rules(transactions, 5))
+    assert traffic.shuffled_bytes() < 45 * (600 * 30 * 29 // 2)
