@@ -1,8 +1,10 @@
 """Sweeps over a graph: join the edges with one row per state, aggregate, and repeat."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerpath.operators.blocks import has_long_groups
@@ -18,16 +20,25 @@ _NEVER_NULL = ("antecedent", "consequent", "gain")
 class Edges:
     """Stored rows with an ``antecedent`` and a ``consequent``, ready to be joined many times.
 
-    The joins are on the item at ``end``; columns in ``by`` separate independent graphs.
+    The joins are on the item at ``end``; columns in ``by`` separate independent graphs. With
+    ``few_groups``, an item's edges in all of those are shuffled together.
     """
 
-    def __init__(self, stored: DataFrame, end: str = "consequent", by: Sequence[str] = ()):
+    def __init__(
+        self,
+        stored: DataFrame,
+        end: str = "consequent",
+        by: Sequence[str] = (),
+        few_groups: bool = False,
+    ):
         # Spark would add some of these filters to some of the sweeps, which would then no longer
         # share their shuffle.
         filled = (f"`{name}` IS NOT NULL" for name in _NEVER_NULL if name in stored.columns)
         self.rows = stored.where(" AND ".join(filled))
         self.by = list(by)
         self._end = end
+        self._unshuffled = self.by if few_groups else []
+        self._groups = self.rows.select(*by).distinct().collect() if self._unshuffled else []
         self._balanced = not by and not has_long_groups(stored, [end])
 
     def with_states(self, states: DataFrame | None) -> DataFrame:
@@ -35,12 +46,32 @@ class Edges:
         if states is None:
             return self.rows
         if not self._balanced:
-            return lookup(self.rows, states, [*self.by, (self._end, "state")])
+            keys = [*self.by, (self._end, "state")]
+            return lookup(self.rows, states, keys, unshuffled=self._unshuffled)
         # No item has enough edges to need splitting, so the states can stay where the last sweep's
         # aggregate left them. A sweep is then a single stage.
         same_item = F.expr(f"{self._end} = state")
         return self.rows.join(states, same_item, "left").drop("state")
 
+    def highest(self, continued: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+        """Per graph and ``state``, the highest of each value over the edges that leave it."""
+        state = F.col("antecedent").alias("state")
+        if not self._groups:
+            maxima = (F.max(value).alias(name) for name, value in values.items())
+            return continued.groupBy(*self.by, state).agg(*maxima)
+        # A state's maxima in all graphs cross the shuffle as columns of one row.
+        maxima, entries = [], []
+        for number, group in enumerate(self._groups):
+            keys = {key: F.lit(group[key]).cast(self.rows.schema[key].dataType) for key in self.by}
+            inside = reduce(and_, (F.col(key).eqNullSafe(value) for key, value in keys.items()))
+            maxima += [F.max(F.when(inside, v)).alias(f"{n}_{number}") for n, v in values.items()]
+            fields = keys | {name: F.col(f"{name}_{number}") for name in values}
+            entries.append(F.struct(*(value.alias(name) for name, value in fields.items())))
+        wide = continued.groupBy(state).agg(*maxima)
+        return wide.select("state", F.inline(F.array(*entries))).where(
+            F.coalesce(*values).isNotNull()
+        )
+
 
 def repeat(sweep: Callable[[DataFrame], DataFrame], states: DataFrame, times: int) -> DataFrame:
     """Apply ``sweep``, which must read its argument only once, ``times`` times."""

@@ -1,20 +1,24 @@
 """Transition counts for overlapping periods of weeks, without sorting the log once per period."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerpath.functions.clock import week_start
 from offerpath.operators.ordering import with_successor
 from offerpath.operators.transitions import PAIR
-from offerpath.workspace import materialise
+from offerpath.workspace import materialise, supersede
 
 _LINE = ("seq", "itemid", "week")
 
 
+def _period_starts(weeks: int) -> Column:
+    """The starts of the periods that ``week`` lies in, latest first."""
+    return F.array(*(F.date_sub("week", 7 * back) for back in range(weeks)))
+
+
 def _in_periods(rows: DataFrame, weeks: int) -> DataFrame:
     """Repeat each row for every period that its ``week`` lies in, adding ``period_start``."""
-    starts = F.array(*(F.date_sub("week", 7 * back) for back in range(weeks)))
-    return rows.withColumn("period_start", F.explode(starts))
+    return rows.withColumn("period_start", F.explode(_period_starts(weeks)))
 
 
 def _pairs_between_runs(week_changes: DataFrame, weeks: int) -> DataFrame:
@@ -39,19 +43,30 @@ def count_rolling_moves(lines: DataFrame, weeks: int, day: str = "delivered_on")
     dated = lines.withColumn("week", week_start(F.col(day)))
     paired = with_successor(dated, ["transactid"], _LINE, F.struct(*_LINE), "after")
     change = F.struct("transactid", F.struct(*_LINE).alias("before"), "after")
+    changes_week = F.col("after.week") != F.col("week")
     weekly = materialise(
-        paired.groupBy(
+        paired.where(changes_week | (F.col("after.itemid") != F.col("itemid")))
+        .groupBy(
             "week",
             F.col("itemid").alias("antecedent"),
             F.col("after.itemid").alias("consequent"),
-            F.when(F.col("after.week") != F.col("week"), change).alias("change"),
-        ).agg(F.count("*").alias("frequency"))
+            F.when(changes_week, change).alias("change"),
+        )
+        .agg(F.count("*").alias("frequency"))
     )
-    within = _in_periods(weekly.where("change IS NULL"), weeks).drop("week", "change")
+    within = weekly.where("change IS NULL").select(*PAIR, "frequency", "week", F.lit(weeks))
     between = _pairs_between_runs(weekly.where("change IS NOT NULL").select("change.*"), weeks)
-    return (
-        within.unionByName(between)
+    starts = F.slice(_period_starts(weeks), 1, F.col("periods"))
+    # Counts are repeated for their periods only after the shuffle. Storing a pair's periods side
+    # by side also lets every later shuffle compress them well.
+    counts = (
+        within.union(between.select(*PAIR, "frequency", "period_start", F.lit(1)))
+        .toDF(*PAIR, "frequency", "week", "periods")
         .where(F.col("antecedent") != F.col("consequent"))
+        .repartitionByRange(*PAIR)
+        .withColumn("period_start", F.explode(starts))
         .groupBy("period_start", *PAIR)
         .agg(F.sum("frequency").alias("frequency"))
+        .sortWithinPartitions(*PAIR, "period_start")
     )
+    return supersede(weekly, counts)

@@ -12,7 +12,7 @@ from pyspark.sql.types import NumericType, StringType
 from offerpath.checks import require_columns
 from offerpath.functions.numbers import is_finite
 from offerpath.operators.joins import lookup
-from offerpath.operators.ranking import best_by, rank_all, rank_top
+from offerpath.operators.ranking import best_by, best_score, rank_all, rank_top
 
 MODEL_COLUMNS = {"premise": StringType, "conclusion": StringType, "value": NumericType}
 
@@ -33,8 +33,8 @@ def greedy_actions(model: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return (
         finite_actions(model, by)
         .groupBy(*by, "premise")
-        .agg(best_by(F.col("value"), "conclusion", "value").alias("best"))
-        .select(*by, "premise", "best.conclusion", "best.value")
+        .agg(best_by(F.col("value"), "conclusion").alias("best"))
+        .select(*by, "premise", "best.conclusion", best_score("best").alias("value"))
     )
 
 

@@ -70,10 +70,12 @@ def store_edges(
     *,
     by: Sequence[str] = (),
     keep: Sequence[str] = (),
+    few_groups: bool = False,
 ) -> Edges:
     """Write what the sweeps read: each pair with its ``gain`` and the columns to keep."""
     gains = with_gains(probabilities, rewards, default_reward)
-    return Edges(materialise(gains.select(*by, "antecedent", "consequent", *keep, "gain")), by=by)
+    stored = materialise(gains.select(*by, "antecedent", "consequent", *keep, "gain"))
+    return Edges(stored, by=by, few_groups=few_groups)
 
 
 def edge_value(continued: DataFrame, name: str, discount: float) -> Column:
@@ -85,8 +87,8 @@ def edge_value(continued: DataFrame, name: str, discount: float) -> Column:
 def sweep(edges: Edges, best: DataFrame | None, discounts: Mapping[str, float]) -> DataFrame:
     """Look one move further ahead in each named column. One that ``best`` lacks starts at 0."""
     continued = edges.with_states(best)
-    maxima = [F.max(edge_value(continued, name, d)).alias(name) for name, d in discounts.items()]
-    return continued.groupBy(*edges.by, F.col("antecedent").alias("state")).agg(*maxima)
+    values = {name: edge_value(continued, name, discount) for name, discount in discounts.items()}
+    return edges.highest(continued, values)
 
 
 def best_values(edges: Edges, horizons: Mapping[str, Horizon]) -> DataFrame | None:
@@ -121,12 +123,16 @@ def action_values(
     *,
     by: Sequence[str] = (),
     keep: Sequence[str] = (),
+    few_groups: bool = False,
 ) -> DataFrame:
     """Fit a model: a row (``premise``, ``conclusion``, ``value``) per pair with a probability.
 
     Columns in ``by`` separate independent models; columns in ``keep`` are passed through.
+    ``few_groups`` makes the shuffles smaller where a few models share most of their pairs.
     """
-    edges = store_edges(probabilities, rewards, settings.default_reward, by=by, keep=keep)
+    edges = store_edges(
+        probabilities, rewards, settings.default_reward, by=by, keep=keep, few_groups=few_groups
+    )
     best = best_values(edges, {"best": Horizon(settings.discount, settings.depth - 1)})
     model = as_model(edges.with_states(best), settings.discount)
     return model if settings.depth > 0 else model.withColumn("value", F.lit(0.0))

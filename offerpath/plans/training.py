@@ -28,6 +28,9 @@ logger = logging.getLogger(__name__)
 # What the regular training jobs use: paths of four moves.
 JOB_SETTINGS = FitSettings(depth=4)
 
+# Up to so many periods, a join can afford to compare a move with each period of its item.
+_FEW_PERIODS = 128
+
 
 def fit_log(
     log: DataFrame,
@@ -106,8 +109,10 @@ def backfill_best_offers(
     """Each state's best offer under weekly retraining on ``weeks`` weeks, for all periods."""
     period = ["period_start"]
     counts = count_rolling_moves(purchase_lines(log), weeks)
-    probabilities = transitions.with_probabilities(counts, by=period)
-    return greedy_actions(action_values(probabilities, settings=settings, by=period), period)
+    few = counts.select(*period).distinct().count() <= _FEW_PERIODS
+    probabilities = transitions.with_probabilities(counts, by=period, few_groups=few)
+    model = action_values(probabilities, settings=settings, by=period, few_groups=few)
+    return greedy_actions(model, period)
 
 
 def fit_with_history(
