@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from offerpath.functions.clock import MICROS_PER_MINUTE, epoch_micros
 from offerpath.operators.feedback import CONVERSION_MINUTES
-from offerpath.operators.joins import lookup
 from offerpath.operators.transactions import purchase_lines
 from offerpath.sources.tables import SlicedTable
 from offerpath.streaming.job import StreamJob
@@ -53,15 +52,15 @@ class ConversionMatcher(StreamJob):
         return offers.unionByName(purchases, allowMissingColumns=True).dropna(subset=list(_CELL))
 
     def apply(self, batch: DataFrame, load: str) -> None:
-        # Leaves one row per offer and cell, and one per cell for all its purchases.
-        condensed = batch.groupBy(*_CELL, "request_id", "slot", "shown_at").agg(
-            F.min("bought").alias("first"), F.max("bought").alias("last")
-        )
-        self._events.append(self.settle(condensed), load)
-        cells = self._events.read_loads(load).select(*_CELL).distinct()
-        if not (days := self._events.slices_of(cells)):
+        # A purchase is stored as a span without an end. Spans are merged in the join's own shuffle.
+        events = batch.withColumnRenamed("bought", "first")
+        self._events.append(events.withColumn("last", F.lit(None).cast("long")), load)
+        periods = materialise(self._events.read_loads(load).select("period").distinct())
+        if not (days := self._events.slices_of(periods)):
             return
-        converted = materialise(self._converted(self._events.read_slices(days), cells))
+        # The periods grow with the time that a batch spans, not with its rows.
+        touched = self._events.read_slices(days).join(F.broadcast(periods), "period", "left_semi")
+        converted = materialise(self._converted(touched))
         emitted = self._conversions.read_slices(self._conversions.slices_of(converted))
         self._conversions.append(converted.join(emitted, ["request_id", "slot"], "left_anti"), load)
 
@@ -71,19 +70,21 @@ class ConversionMatcher(StreamJob):
     def _period(self, micros: Column) -> Column:
         return micros - F.pmod(micros, F.lit(self._within))
 
-    def _converted(self, events: DataFrame, cells: DataFrame) -> DataFrame:
-        """The offers that the purchases in the given cells convert."""
+    def _converted(self, events: DataFrame) -> DataFrame:
+        """The offers that the purchases among ``events`` convert, shuffling each side once."""
         is_purchase = F.col("first").isNotNull()
+        offers = events.where(~is_purchase).drop("first", "last").alias("offer")
         spans = (
             events.where(is_purchase)
-            .join(cells, list(_CELL), "left_semi")
             .groupBy(*_CELL)
-            .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+            .agg(F.min("first").alias("first"), F.max(F.coalesce("last", "first")).alias("last"))
+            .alias("span")
         )
         shown = epoch_micros(F.col("shown_at"))
+        same_cell = [F.col(f"offer.{name}") == F.col(f"span.{name}") for name in _CELL]
+        in_time = [F.col("last") >= shown, F.col("first") <= shown + self._within]
         return (
-            lookup(events.where(~is_purchase).drop("first", "last"), spans, _CELL, "inner")
-            .where((F.col("last") >= shown) & (F.col("first") <= shown + self._within))
+            offers.join(spans, same_cell + in_time, "left_semi")
             .select(*_CONVERSION, self._period(shown).alias("period"))
             .distinct()
         )

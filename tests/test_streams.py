@@ -22,9 +22,11 @@ from tests.support import (
     LOG,
     MODEL,
     REQUESTS,
+    Traffic,
     assert_rows,
     crash_before_commit,
     frame,
+    settings,
     tables_at,
     write_files,
 )
@@ -176,3 +178,15 @@ def test_online_learning_does_not_depend_on_the_layout_of_its_tables(spark, tmp_
     assert_rows(one, four)
     slots = recommend(*(load_table(spark, given, t) for t in ("slate_requests", "model_actions")))
     assert one.agg(F.sum("n_served")).first()[0] >= slots.count()
+
+
+def test_matching_conversions_shuffles_a_purchase_at_most_twice(spark, tmp_path):
+    owners = spark.range(20_000).selectExpr("id", "sha2(string(id), 512) AS transactid")
+    now = F.lit(NOON.isoformat()).cast("timestamp_ntz")
+    log = owners.selectExpr("transactid", "'A' itemid", "'-1' transtype", "id seq")
+    served = owners.where("id < 10").selectExpr("transactid", "id request_id", "1 slot", "'A' item")
+    job, traffic = ConversionMatcher(spark, str(tmp_path)), Traffic(spark)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        job.apply(job.prepare(served.withColumn("shown_at", now), log.withColumn("ts", now)), "all")
+    assert_rows(job.read(), [(number, 1, "A", NOON) for number in range(10)])
+    assert traffic.shuffled_bytes() < 3 * 128 * 20_000
