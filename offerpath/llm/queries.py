@@ -116,12 +116,18 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Remove every 400-byte passage that occurs twice, and report what each document loses."""
-    cleaned = passages.drop_repeated_passages(load_table(spark, folder, "documents"))
+    """Remove every 400-byte passage that occurs twice, and report what each document loses.
+
+    A repeated passage of over 50 words may have fewer bytes. Only the last two columns take those
+    out as well: ``n_removed_with_words`` counts the bytes of both kinds, and ``text`` is the rest.
+    """
+    cleaned = passages.drop_repeated_passages(load_table(spark, folder, "documents"), min_words=51)
     return cleaned.select(
         "doc_id",
         "n_bytes",
-        (F.col("n_bytes") - F.octet_length("kept_bytes")).alias("n_removed"),
-        F.size("removed").cast("long").alias("n_spans"),
-        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        (F.col("n_bytes") - F.octet_length("kept_by_bytes")).alias("n_removed"),
+        F.size("removed_by_bytes").cast("long").alias("n_spans"),
+        F.sha2("kept_by_bytes", 256).alias("kept_sha256"),
+        (F.col("n_bytes") - F.octet_length("kept_bytes")).alias("n_removed_with_words"),
+        "text",
     )

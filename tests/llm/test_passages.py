@@ -2,6 +2,7 @@ import hashlib
 import random
 import re
 from collections import Counter
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pytest
@@ -9,8 +10,11 @@ import pytest
 from offerpath.llm import queries
 from offerpath.llm.passages import drop_repeated_passages
 from offerpath.llm.suffix_sort import multikey_quicksort
-from tests.llm.corpus import ODD_DOCUMENTS, documents, given, prose
-from tests.support import assert_rows, tables_at
+from offerpath.llm.word_pairs import spell_pairs, word_edges
+from tests.llm.corpus import DOCS, ODD_DOCUMENTS, documents, given, prose
+from tests.support import assert_rows, frame, tables_at
+
+WORD = re.compile(r"\w(?:\S*\w)?|(?<!\S)[^\w\s]++(?!\S)")
 
 
 def plain_dedup(rows: list[tuple], length: int) -> list[tuple]:
@@ -29,6 +33,23 @@ def plain_dedup(rows: list[tuple], length: int) -> list[tuple]:
     return results
 
 
+def plain_dedup_with_words(rows: list[tuple], length: int, words: int) -> list[tuple]:
+    """The digest of `plain_dedup`, then the bytes lost and the text left by both rules."""
+    texts = [text or "" for _, text in rows]
+    found = [list(WORD.finditer(text)) for text in texts]
+    runs = [[(a.start(), b.end()) for a, b in zip(own, own[words - 1 :])] for own in found]
+    times = Counter(text[start:end] for text, own in zip(texts, runs) for start, end in own)
+    results = []
+    for (key, size, removed, kept, rest), text, own in zip(plain_dedup(rows, length), texts, runs):
+        at = [0, *accumulate(len(character.encode()) for character in text)]
+        marked = bytearray(text.encode())
+        for start, end in removed + [(at[a], at[b]) for a, b in own if times[text[a:b]] > 1]:
+            marked[start:end] = b"\xff" * (end - start)
+        digest = (key, size, size - len(kept), len(removed), hashlib.sha256(kept).hexdigest())
+        results.append((*digest, marked.count(b"\xff"), rest and marked.decode(errors="ignore")))
+    return results
+
+
 def assert_like_plain(spark, rows: list[tuple], length: int, bucket_rows: int) -> None:
     cleaned = drop_repeated_passages(documents(spark, rows), length, bucket_rows)
     found = cleaned.select("doc_id", "n_bytes", "removed", "kept_bytes", "text", "data")
@@ -93,13 +114,51 @@ def test_repeated_words_and_repeated_bytes_both_go_across_bucket_boundaries(spar
     assert_rows(cleaned.select("doc_id", "removed"), expected)
 
 
+def test_words_are_found_to_the_byte_in_any_script_and_in_broken_text():
+    dice = random.Random(0)
+    # The invalid UTF-8 is made up for the test.
+    pieces = [*(c.encode() for c in "a_7é日𝒜²(.’😀\0\u0301  \n\x1c\xa0\u3000"), b"\xff", b"\xe6"]
+    for size in [*range(30)] * 50:
+        data = b"".join(dice.choices(pieces, k=size))
+        text = data.decode(errors="surrogateescape")
+        at = [0, *accumulate(len(c.encode(errors="surrogateescape")) for c in text)]
+        expected = [(at[word.start()], at[word.end()]) for word in WORD.finditer(text)]
+        assert list(zip(*word_edges(data))) == expected
+
+
+@pytest.mark.parametrize("count", [0, 1, 2, 3000])
+def test_pairs_of_words_share_a_symbol_only_when_they_are_equal(count):
+    dice = random.Random(0)
+    pieces = ["a", "b", "é", "\0", ",", "c" * 7, "c" * 20, " ", " ", " ", "\n"]
+    texts = ["".join(dice.choices(pieces, k=no % 30)) for no in range(count)]
+    named = set()
+    for text, spelt in zip(texts, spell_pairs([text.encode() for text in texts]), strict=True):
+        pairs = [text[a.start() : b.end()] for a, b in pairwise(WORD.finditer(text))]
+        named.update(zip(pairs, np.frombuffer(spelt, np.uint64).tolist(), strict=True))
+    assert len(named) == len({pair for pair, _ in named}) == len({symbol for _, symbol in named})
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_repeated_passages(documents(spark, [])).collect() == []
 
 
 def test_the_query_cleans_the_given_documents(spark):
-    expected = [
-        (key, size, size - len(kept), len(removed), hashlib.sha256(kept).hexdigest())
-        for key, size, removed, kept, _ in plain_dedup(given("documents", "doc_id", "text"), 400)
-    ]
+    expected = plain_dedup_with_words(given("documents", "doc_id", "text"), 400, 51)
     assert_rows(queries.passage_dedup(spark, tables_at("sf0.01")), expected)
+
+
+def test_the_query_catches_passages_of_over_50_words_and_under_400_bytes(spark, tmp_path):
+    over, exactly = (" ".join(f"{c}{no}" for no in range(n)) for c, n in (("é", 51), ("b", 50)))
+    long_passage = prose(1, 100)
+    rows = [
+        (1, f"one ({over}) two"),
+        (None, f"three {over}, four {long_passage}"),
+        (3, f"five {exactly} six"),
+        (3, f"seven {exactly} eight {long_passage}"),
+        *ODD_DOCUMENTS,
+    ]
+    frame(spark, DOCS, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.passage_dedup(spark, str(tmp_path))
+    assert_rows(found, plain_dedup_with_words(rows, 400, 51))
+    short_only = found.where("doc_id = 1").select("n_removed", "n_removed_with_words", "text")
+    assert_rows(short_only, [(0, len(over.encode()), "one () two")])
